@@ -1,124 +1,124 @@
-"""The audits, run on a folder of exported tables."""
+"""The audits, run on a warehouse or a folder of exported tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.audits import charges, deliveries, profiles, repeats, validity
-from flagfall.dataset import DEFAULT_RUN_DATE, Dataset
+from flagfall.dataset import DEFAULT_RUN_DATE, open_dataset
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Staged trips counted by the reason they are quarantined, undecided or valid."""
-    return validity.quarantine_summary(Dataset(spark, data_dir, run_date).staged, run_date)
+    return validity.quarantine_summary(open_dataset(spark, data_dir, run_date).staged, run_date)
 
 
 def quarantine_audit_sample(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Twenty random quarantined trips per reason."""
-    return validity.quarantine_sample(Dataset(spark, data_dir, run_date).staged, run_date)
+    return validity.quarantine_sample(open_dataset(spark, data_dir, run_date).staged, run_date)
 
 
 def split_row_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Record-by-record proof, per file, of what the validity split lost or doubled."""
-    data = Dataset(spark, data_dir, run_date)
+    data = open_dataset(spark, data_dir, run_date)
     return validity.split_row_audit(data.staged, data.valid, data.quarantined)
 
 
 def validity_rule_comparison(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The validity rule's verdicts against those of judging a trip by its file's month."""
-    return validity.compare_with_file_month_rule(Dataset(spark, data_dir, run_date).staged, run_date)
+    return validity.compare_with_file_month_rule(open_dataset(spark, data_dir, run_date).staged, run_date)
 
 
 def zone_join_loss(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The valid trips that the two zone joins lose, and the zone ids that cause it."""
-    data = Dataset(spark, data_dir, run_date)
+    data = open_dataset(spark, data_dir, run_date)
     return validity.zone_join_loss(data.valid, data.zones)
 
 
 def file_quality_scorecard(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each file's rows and revenue followed through the layers."""
-    data = Dataset(spark, data_dir, run_date)
+    data = open_dataset(spark, data_dir, run_date)
     return validity.file_quality_scorecard(data.staged, data.zones, data.vendors, run_date)
 
 
 def file_month_mismatches(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Per file, the trips picked up outside the month that its name declares."""
-    return deliveries.file_month_mismatches(Dataset(spark, data_dir, run_date).staged)
+    return deliveries.file_month_mismatches(open_dataset(spark, data_dir, run_date).staged)
 
 
 def late_arrival_restatement(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How each pickup month was restated as later files arrived."""
-    return deliveries.late_arrival_restatement(Dataset(spark, data_dir, run_date).fact)
+    return deliveries.late_arrival_restatement(open_dataset(spark, data_dir, run_date).fact)
 
 
 def load_history_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Files that were never loaded, went unrecorded, or can no longer be replayed."""
-    data = Dataset(spark, data_dir, run_date)
+    data = open_dataset(spark, data_dir, run_date)
     return deliveries.load_history_audit(data.landing_objects, data.load_history, data.raw)
 
 
 def epoch_unit_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The units in which the older layout's integer times were sent."""
-    return deliveries.epoch_unit_audit(Dataset(spark, data_dir, run_date).old_layout_source)
+    return deliveries.epoch_unit_audit(open_dataset(spark, data_dir, run_date).old_layout_source)
 
 
 def source_revision_diff(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How the loaded months differ from what the publisher offers now."""
-    data = Dataset(spark, data_dir, run_date)
+    data = open_dataset(spark, data_dir, run_date)
     return deliveries.source_revision_diff(data.raw, data.publisher, data.publisher.months())
 
 
 def fare_anomalies(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Trips with a negative fare, or with a fare but no distance."""
-    return charges.fare_anomalies(Dataset(spark, data_dir, run_date).staged)
+    return charges.fare_anomalies(open_dataset(spark, data_dir, run_date).staged)
 
 
 def total_amount_reconciliation(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Totals that don't equal the sum of their charges, by vendor and payment type."""
-    return charges.total_amount_reconciliation(Dataset(spark, data_dir, run_date).staged)
+    return charges.total_amount_reconciliation(open_dataset(spark, data_dir, run_date).staged)
 
 
 def surcharge_rule_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Airport fees elsewhere, congestion fees before their start, and cash tips."""
-    data = Dataset(spark, data_dir, run_date)
+    data = open_dataset(spark, data_dir, run_date)
     return charges.surcharge_rule_audit(data.fact, data.zones)
 
 
 def fare_reversal_matching(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Negative totals paired with the charges that they cancel, by pickup month."""
-    return charges.fare_reversal_matching(Dataset(spark, data_dir, run_date).staged)
+    return charges.fare_reversal_matching(open_dataset(spark, data_dir, run_date).staged)
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Trips charged more than twice or less than half of their route's median fare."""
-    return charges.route_fare_outliers(Dataset(spark, data_dir, run_date).fact)
+    return charges.route_fare_outliers(open_dataset(spark, data_dir, run_date).fact)
 
 
 def repeated_trips_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Records repeated within or across files, and the revenue that they add."""
-    return repeats.repeated_trips_audit(Dataset(spark, data_dir, run_date).staged)
+    return repeats.repeated_trips_audit(open_dataset(spark, data_dir, run_date).staged)
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Estimated distinct records and routes, per file and overall."""
-    return repeats.approx_distinct_trips(Dataset(spark, data_dir, run_date).staged)
+    return repeats.approx_distinct_trips(open_dataset(spark, data_dir, run_date).staged)
 
 
 def code_domain_checks(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Codes in use that the data dictionary doesn't list."""
-    return profiles.code_domain_checks(Dataset(spark, data_dir, run_date).raw)
+    return profiles.code_domain_checks(open_dataset(spark, data_dir, run_date).raw)
 
 
 def column_profile(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """A profile of every measure in every loaded file."""
-    return profiles.column_profile(Dataset(spark, data_dir, run_date).raw)
+    return profiles.column_profile(open_dataset(spark, data_dir, run_date).raw)
 
 
 def vendor_metric_profile(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Per vendor code, whether duration or tip is zero on every trip."""
-    return profiles.vendor_metric_profile(Dataset(spark, data_dir, run_date).fact)
+    return profiles.vendor_metric_profile(open_dataset(spark, data_dir, run_date).fact)
 
 
 def fare_distribution_drift(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How far each delivery's fares moved from those of the delivery before."""
-    return profiles.fare_distribution_drift(Dataset(spark, data_dir, run_date).staged)
+    return profiles.fare_distribution_drift(open_dataset(spark, data_dir, run_date).staged)

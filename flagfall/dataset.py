@@ -1,4 +1,4 @@
-"""A folder of exported tables, and the layers derived from it. Every query starts from one."""
+"""What a query reads: a folder of exported tables or a warehouse, and the layers derived from it."""
 
 from dataclasses import dataclass
 from datetime import date, datetime, time
@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from flagfall import schemas
 from flagfall.operators.fact import dim_vendors, dim_zones, fact_trips
 from flagfall.operators.staging import quarantined_trips, stage_trips, valid_trips
-from flagfall.sources.filesystem import literal_path
+from flagfall.plans.warehouse import Warehouse
+from flagfall.sources.filesystem import FileSystem, literal_path
 from flagfall.sources.lookups import Lookups
 from flagfall.sources.publisher import TablePublisher
 
@@ -98,3 +99,38 @@ class Dataset:
     def _read(self, table: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(literal_path(self.path(table)))
+
+
+class WarehouseDataset(Dataset):
+    """The same tables, taken from the warehouse whose root is `folder`."""
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        return self._warehouse.raw.rows()
+
+    @cached_property
+    def load_history(self) -> DataFrame:
+        return self._warehouse.raw.history()
+
+    @cached_property
+    def zone_lookup(self) -> DataFrame:
+        return self._warehouse.tables().read("zone_lookup")
+
+    @cached_property
+    def vendor_lookup(self) -> DataFrame:
+        return self._warehouse.tables().read("vendor_lookup")
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        """The fact as last published, so that reports agree with the marts."""
+        return self._warehouse.tables().read("fct_trips")
+
+    @cached_property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.folder)
+
+
+def open_dataset(spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE) -> Dataset:
+    """Open a warehouse's root as such, and any other folder as exported tables."""
+    kind = WarehouseDataset if FileSystem(spark, folder).exists("raw") else Dataset
+    return kind(spark, folder, run_date)

@@ -1,11 +1,11 @@
-"""The models, fitted and scored on a folder of exported tables."""
+"""The models, fitted and scored on a warehouse or a folder of exported tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.dataset import DEFAULT_RUN_DATE, Dataset
+from flagfall.dataset import DEFAULT_RUN_DATE, open_dataset
 from flagfall.functions.clock import wall_clock
 from flagfall.functions.measures import is_measurable_ride, trip_minutes
 from flagfall.models import anomalies, clusters, durations, forecast, tariffs, tips
@@ -19,7 +19,7 @@ DEFAULT_FORECAST_MONTH = date(2026, 5, 1)
 
 def fare_tariff_fit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each vendor's effective tariff per year."""
-    data = Dataset(spark, data_dir, run_date)
+    data = open_dataset(spark, data_dir, run_date)
     return tariffs.fit_tariffs(data.fact, data.vendors)
 
 
@@ -27,7 +27,7 @@ def trip_duration_model(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, scored_from: date = DEFAULT_SCORED_FROM
 ) -> DataFrame:
     """Learn durations from earlier trips, and predict those of the trips from `scored_from` on."""
-    data = Dataset(spark, data_dir, run_date)
+    data = open_dataset(spark, data_dir, run_date)
     earlier, later = _split_at(data.fact, scored_from)
     scored = durations.DurationModel.fit(earlier, data.zones).predict(later.where(is_measurable_ride()))
     actual = trip_minutes().alias("actual_minutes")
@@ -38,7 +38,7 @@ def card_tip_model(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, scored_from: date = DEFAULT_SCORED_FROM
 ) -> DataFrame:
     """Learn from earlier card trips how likely a tip is, and score those from `scored_from` on."""
-    earlier, later = _split_at(tips.card_trips(Dataset(spark, data_dir, run_date).fact), scored_from)
+    earlier, later = _split_at(tips.card_trips(open_dataset(spark, data_dir, run_date).fact), scored_from)
     scored = tips.TipModel.fit(earlier).predict(later)
     return scored.select("vendor_id", "pickup_datetime", *ROUTE, "fare_amount", "tipped", "tip_probability")
 
@@ -47,17 +47,17 @@ def borough_demand_forecast(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, month: date = DEFAULT_FORECAST_MONTH
 ) -> DataFrame:
     """A month of hourly pickups per borough, forecast from earlier trips and set against what happened."""
-    return forecast.forecast_hourly_pickups(Dataset(spark, data_dir, run_date).fact, month)
+    return forecast.forecast_hourly_pickups(open_dataset(spark, data_dir, run_date).fact, month)
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Zones in four groups by the shape of their day."""
-    return clusters.cluster_zones(clusters.hourly_profiles(Dataset(spark, data_dir, run_date).fact))
+    return clusters.cluster_zones(clusters.hourly_profiles(open_dataset(spark, data_dir, run_date).fact))
 
 
 def estimate_unrecorded_durations(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Publish estimated minutes for vendors that record none, and show them beside the unchanged vendor mart."""
-    data = Dataset(spark, data_dir, run_date)
+    data = open_dataset(spark, data_dir, run_date)
     warehouse = Warehouse.scratch(spark)
     mart = warehouse.publish_table("mart_vendor_performance", marts.vendor_performance(data.fact, data.vendors))
     estimates = durations.estimate_unrecorded_durations(data.fact, data.zones, data.vendors)
@@ -66,7 +66,7 @@ def estimate_unrecorded_durations(spark: SparkSession, data_dir: str, run_date:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Every valid trip scored by how unusual its distance, duration, fare, tip and route are together."""
-    data = Dataset(spark, data_dir, run_date)
+    data = open_dataset(spark, data_dir, run_date)
     return anomalies.score_trips(data.valid, data.zones)
 
 

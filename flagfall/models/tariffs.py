@@ -9,8 +9,8 @@ from flagfall.schemas import STANDARD_RATE
 
 MAX_METERED_FARE = 250
 
-# Miles and minutes count as collinear when their squared correlation is this close to 1.
-_COLLINEARITY_TOLERANCE = 1e-12
+# A difference this small, relative to the numbers subtracted, is floating-point noise and counts as zero.
+_NOISE = 1e-13
 
 
 def fit_tariffs(fact: DataFrame, vendors: DataFrame, min_trips: int = 10) -> DataFrame:
@@ -36,7 +36,7 @@ def fit_tariffs(fact: DataFrame, vendors: DataFrame, min_trips: int = 10) -> Dat
     solvable = (
         (F.min("miles") < F.max("miles"))
         & (F.min("minutes") < F.max("minutes"))
-        & (determinant > var_miles * var_minutes * _COLLINEARITY_TOLERANCE)
+        & (determinant > var_miles * var_minutes * _NOISE)
     )
     per_mile = F.try_divide(by_miles * var_minutes - by_minutes * shared, determinant)
     per_minute = F.try_divide(by_minutes * var_miles - by_miles * shared, determinant)
@@ -45,7 +45,7 @@ def fit_tariffs(fact: DataFrame, vendors: DataFrame, min_trips: int = 10) -> Dat
         "base_fare": F.avg("fare") - per_mile * F.avg("miles") - per_minute * F.avg("minutes"),
         "per_mile": per_mile,
         "per_minute": per_minute,
-        "rmse": F.sqrt(F.greatest(unexplained, F.lit(0.0))),
+        "rmse": F.when(unexplained > F.var_pop("fare") * _NOISE, F.sqrt(unexplained)).otherwise(0.0),
     }
     fits = (
         metered.groupBy("vendor_id", "pickup_year")

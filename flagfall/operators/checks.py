@@ -32,6 +32,10 @@ class CheckResult(NamedTuple):
     failed_rows: int
     passed: bool
 
+    def __str__(self) -> str:
+        subject = f"{self.model}.{self.column_name}" if self.column_name else self.model
+        return f"{self.check_name} on {subject} ({self.failed_rows} of {self.checked_rows} rows)"
+
 
 def null_counts(rows: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
     """One not-null check per column, all from a single scan."""

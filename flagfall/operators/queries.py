@@ -1,20 +1,20 @@
-"""The build's checks, run on a folder of exported tables."""
+"""The build's checks, run on a warehouse or a folder of exported tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.dataset import DEFAULT_RUN_DATE, Dataset
+from flagfall.dataset import DEFAULT_RUN_DATE, open_dataset
 from flagfall.operators import checks
 
 
 def not_null_checks(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The outcome of each not-null check on staged and on valid trips."""
-    data = Dataset(spark, data_dir, run_date)
+    data = open_dataset(spark, data_dir, run_date)
     return checks.not_null_checks(data.staged, data.valid)
 
 
 def reconcile_split(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """One row of counts if valid and quarantined trips don't add up to the staged trips."""
-    data = Dataset(spark, data_dir, run_date)
+    data = open_dataset(spark, data_dir, run_date)
     return checks.reconcile_split(data.staged, data.valid, data.quarantined)

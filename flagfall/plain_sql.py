@@ -17,7 +17,12 @@ def has_plain_sql(query: Callable) -> bool:
 
 def plain_sql(query: Callable) -> str:
     """One complete statement over the exported tables, for the default run date."""
-    return f"{_SHARED_LAYERS.read_text()}SELECT * FROM (\n{_statement_file(query).read_text()})"
+    return with_trip_layers(_statement_file(query).read_text())
+
+
+def with_trip_layers(statement: str) -> str:
+    """Complete a statement that uses the relations of `trip_layers.sql`."""
+    return f"{_SHARED_LAYERS.read_text()}SELECT * FROM (\n{statement})"
 
 
 def _statement_file(query: Callable) -> Path:

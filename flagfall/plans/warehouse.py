@@ -113,8 +113,8 @@ class Warehouse:
         tables.notes.update(raw_version=raw.version, run_date=run_date.isoformat(), held_back=held_back)
         self._publish(tables)
         report = BuildReport(checks, GATED_TABLES if held_back else ())
-        for check in report.failed_checks:
-            log.warning("Failed check: %s", check)
+        if report.failed_checks:
+            log.warning("Failed checks: %s", "; ".join(map(str, report.failed_checks)))
         return report
 
     def has_unchecked_loads(self) -> bool:

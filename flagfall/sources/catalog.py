@@ -1,12 +1,14 @@
 """Expose views and stored tables to SQL users, with one catalog database per warehouse layer."""
 
+import re
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 
 def sql_text(text: str) -> str:
-    """A string as a Spark SQL literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string as a Spark SQL literal. Dollar signs are escaped too, or `${...}` would be substituted."""
+    return "'" + re.sub(r"[\\'$]", lambda special: f"\\u{ord(special[0]):04x}", text) + "'"
 
 
 class Catalog:

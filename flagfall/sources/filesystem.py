@@ -59,6 +59,9 @@ class FileSystem:
         finally:
             stream.close()
 
+    def make_folder(self, path: str) -> None:
+        self._store.mkdirs(self._resolve(path))
+
     def move_into_place(self, draft: str, target: str) -> None:
         """Give a finished file or folder its final name in one step; fails if the name is taken."""
         if self.exists(target):

@@ -27,6 +27,7 @@ def start_file_load(
     only file names, and each batch is an ordinary load of those files. The load history makes a
     replayed batch harmless, and lets batch loads and this stream take turns on the same table.
     """
+    landing.files.make_folder(LANDING_PREFIX)
     pieces = (
         watch_files(landing.spark)
         .format("binaryFile")
