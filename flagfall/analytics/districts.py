@@ -1,48 +1,48 @@
 """Group zones into service districts that exchange many trips inside and few outside.
 
-The measure is modularity (Newman and Girvan, 2004). Districts start as the boroughs, and zones then
-move to the district that suits them best, as in the first phase of the Louvain method.
+The measure is modularity (Newman and Girvan, 2004). From a first grouping, zones keep moving to the
+district that suits them best, as in the first phase of the Louvain method (Blondel et al., 2008).
 """
 
 from dataclasses import dataclass
-from itertools import count
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.cluster import broadcast_if_small, materialize
+from flagfall.cluster import broadcast_if_small, in_parallel, materialize
 from flagfall.functions.measures import sum_or_zero, sums
 
-
-@dataclass(frozen=True)
-class _Grouping:
-    """Zones with their `district`, and the `gain` in modularity of moving each, alone, to its `target`."""
-
-    zones: DataFrame
-    modularity: float
-    best_gain: float
-    best_zone: int
+# A zone with this share of all trip ends is a hub, and starts a district of its own.
+HUB_SHARE = 0.02
 
 
 def group_into_districts(flows: DataFrame, zones: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     """Assign each zone of `zone_flows` to a district, named by its smallest zone id.
 
     The result is at least as good as the boroughs, and no single move gains more than `min_gain`.
+    The search starts around the hubs, because single moves alone rarely split a large borough.
     """
-    ends = ["location_id", "neighbour", "trips"]
     both_ways = flows.select("origin", "destination", "trips").union(flows.select("destination", "origin", "trips"))
-    links = materialize(both_ways.toDF(*ends).groupBy("location_id", "neighbour").agg(*sums("trips")))
-    all_ends = links.agg(F.sum("trips")).first()[0]
-    members = (
+    links = materialize(
+        both_ways.toDF("location_id", "neighbour", "trips").groupBy("location_id", "neighbour").agg(*sums("trips"))
+    )
+    members = materialize(
         links.groupBy("location_id")
         .agg(F.sum("trips").alias("trip_ends"))
-        .join(zones.select("location_id", F.concat(F.lit("borough "), "borough").alias("district")), "location_id")
+        .join(zones.select("location_id", _label("borough", F.col("borough")).alias("district")), "location_id")
     )
 
     modularity = 0.0
-    if all_ends:
-        grouping = _improve(_assess(materialize(members), links, all_ends), links, all_ends, min_gain)
-        members, modularity = grouping.zones, grouping.modularity
+    if all_ends := members.agg(F.sum("trip_ends")).first()[0]:
+        city = _City(links, all_ends)
+        best, boroughs = in_parallel(
+            flows.sparkSession,
+            [lambda: city.improve(city.assess(city.around_hubs(members)), min_gain), partial(city.assess, members)],
+        )
+        if best.modularity < boroughs.modularity:
+            best = city.improve(boroughs, min_gain)
+        members, modularity = best.members, best.modularity
     return members.select(
         "location_id",
         "trip_ends",
@@ -51,54 +51,92 @@ def group_into_districts(flows: DataFrame, zones: DataFrame, min_gain: float = 1
     )
 
 
-def _improve(grouping: _Grouping, links: DataFrame, all_ends: int, min_gain: float) -> _Grouping:
-    """Make many moves at once. They can undo each other, so try fewer until modularity really rises.
+@dataclass(frozen=True)
+class _Grouping:
+    """Zones with their `district`, and the `gain` in modularity of moving each, alone, to its `target`."""
 
-    The last resort, the best move alone, always does. Hence the search ends.
-    """
-    gain = F.col("gain")
-    for step in count(1):
-        if grouping.best_gain <= min_gain:
-            return grouping
-        destination = F.coalesce("target", F.concat_ws(" ", F.lit(f"step {step}"), "location_id"))
-        for moves in (gain > min_gain, gain > grouping.best_gain / 2, F.col("location_id") == grouping.best_zone):
-            moved = grouping.zones.withColumn("district", F.when(moves, destination).otherwise(F.col("district")))
-            trial = _assess(moved, links, all_ends)
-            if trial.modularity > grouping.modularity + min_gain:
-                break
-        grouping = trial
-
-
-def _assess(members: DataFrame, links: DataFrame, all_ends: int) -> _Grouping:
-    """Score a grouping and find each zone's best move. A null `target` stands for a district of its own."""
-    members = members.select("location_id", "trip_ends", "district")
-    sized = broadcast_if_small(
-        members.withColumn("district_ends", F.sum("trip_ends").over(Window.partitionBy("district")))
-    )
-    neighbours = sized.select("location_id", "district", "district_ends").toDF("neighbour", "other", "other_ends")
-    ties = (
-        links.join(neighbours, "neighbour")
-        .join(sized, "location_id")
-        .groupBy(*sized.columns, "other", "other_ends")
-        .agg(*sums("trips"))
-    )
+    members: DataFrame
+    modularity: float
+    best_gain: float
+    best_zone: int
+
+
+@dataclass(frozen=True)
+class _City:
+    """The `trips` between each zone and each `neighbour`, whichever way they went, and their total."""
+
+    links: DataFrame
+    all_ends: int
+
+    def affinity(self, trips: Column, others_ends: Column) -> Column:
+        """What a zone adds to modularity by joining zones with which it shares `trips`."""
+        return 2 * (trips - F.col("trip_ends") * (others_ends / self.all_ends)) / self.all_ends
+
+    def around_hubs(self, members: DataFrame) -> DataFrame:
+        """Put each zone with the hub that attracts it most. A zone that none attracts stays where it is."""
+        is_hub = F.col("trip_ends") >= HUB_SHARE * self.all_ends
+        hubs = members.where(is_hub).select("location_id", "trip_ends").toDF("neighbour", "hub_ends")
+        pull = self.affinity(F.col("trips"), F.col("hub_ends"))
+        favourites = (
+            self.links.join(hubs, "neighbour")
+            .join(members, "location_id")
+            .where(pull > 0)
+            .groupBy("location_id")
+            .agg(F.max(F.struct(pull, "neighbour"))["neighbour"].alias("favourite"))
+        )
+        hub = F.when(is_hub, F.col("location_id")).otherwise(F.col("favourite"))
+        district = F.coalesce(_label("hub", hub), "district")
+        return members.join(favourites, "location_id", "left").withColumn("district", district)
+
+    def improve(self, grouping: _Grouping, min_gain: float) -> _Grouping:
+        """Make many moves at once. They can undo each other, so try fewer until modularity really rises.
+
+        The last resort, the best move alone, always does. Hence the search ends.
+        """
+        zone, gain, step = F.col("location_id"), F.col("gain"), 0
+        while grouping.best_gain > min_gain:
+            step += 1
+            destination = F.coalesce("target", _label(f"step {step}", zone))
+            for moves in (gain > 0, gain > grouping.best_gain / 2, zone == grouping.best_zone):
+                district = F.when(moves, destination).otherwise(F.col("district"))
+                trial = self.assess(grouping.members.withColumn("district", district))
+                if trial.modularity > grouping.modularity + min_gain:
+                    break
+            grouping = trial
+        return grouping
+
+    def assess(self, members: DataFrame) -> _Grouping:
+        """Score a grouping and find each zone's best move. A null `target` stands for a district of its own."""
+        members = members.select("location_id", "trip_ends", "district")
+        sized = broadcast_if_small(
+            members.withColumn("district_ends", F.sum("trip_ends").over(Window.partitionBy("district")))
+        )
+        neighbours = sized.select("location_id", "district", "district_ends").toDF("neighbour", "other", "other_ends")
+        ties = (
+            self.links.join(neighbours, "neighbour")
+            .join(sized, "location_id")
+            .groupBy(*sized.columns, "other", "other_ends")
+            .agg(*sums("trips"))
+        )
 
-    def affinity(trips: Column, others_ends: Column) -> Column:
-        """What a zone adds to modularity by sharing a district with zones that have `others_ends` trip ends."""
-        return 2 * (trips - F.col("trip_ends") * (others_ends / all_ends)) / all_ends
-
-    elsewhere = F.col("other") != F.col("district")
-    offer = F.struct(affinity(F.col("trips"), F.col("other_ends")).alias("affinity"), "other")
-    inside, district_ends = F.col("inside"), F.col("district_ends")
-    assessed = materialize(
-        ties.groupBy(*sized.columns)
-        .agg(sum_or_zero("trips", where=~elsewhere).alias("inside"), F.max(F.when(elsewhere, offer)).alias("best"))
-        .select(
-            *members.columns,
-            F.when(F.col("best.affinity") > 0, F.col("best.other")).alias("target"),
-            (F.greatest("best.affinity", F.lit(0.0)) - affinity(inside, district_ends - F.col("trip_ends"))).alias("gain"),
-            (affinity(inside, district_ends) / 2).alias("contribution"),
+        elsewhere = F.col("other") != F.col("district")
+        offer = F.struct(self.affinity(F.col("trips"), F.col("other_ends")).alias("affinity"), "other")
+        inside, district_ends = F.col("inside"), F.col("district_ends")
+        staying = self.affinity(inside, district_ends - F.col("trip_ends"))
+        assessed = materialize(
+            ties.groupBy(*sized.columns)
+            .agg(sum_or_zero("trips", where=~elsewhere).alias("inside"), F.max(F.when(elsewhere, offer)).alias("best"))
+            .select(
+                *members.columns,
+                F.when(F.col("best.affinity") > 0, F.col("best.other")).alias("target"),
+                (F.greatest("best.affinity", F.lit(0.0)) - staying).alias("gain"),
+                (self.affinity(inside, district_ends) / 2).alias("contribution"),
+            )
         )
-    )
-    modularity, best = assessed.agg(F.sum("contribution"), F.max(F.struct("gain", "location_id"))).first()
-    return _Grouping(assessed, modularity, best.gain, best.location_id)
+        modularity, best = assessed.agg(F.sum("contribution"), F.max(F.struct("gain", "location_id"))).first()
+        return _Grouping(assessed, modularity, best.gain, best.location_id)
+
+
+def _label(kind: str, name: Column) -> Column:
+    """A working name for a district; null if `name` is."""
+    return F.concat(F.lit(f"{kind}: "), name.cast("string"))

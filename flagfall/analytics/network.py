@@ -4,11 +4,11 @@ Trips are read once and reduced to one row per pair of zones. The iterations are
 rows, and store their state in shared scratch space, so they survive the loss of executors.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.cluster import broadcast_if_small, materialize, union_all
-from flagfall.functions.measures import sum_or_zero, trip_whole_seconds
+from flagfall.functions.measures import sums, trip_whole_seconds
 from flagfall.operators.fact import with_zone_attributes
 from flagfall.operators.percentiles import exact_percentiles
 from flagfall.schemas import PLACEHOLDER_SERVICE
@@ -42,29 +42,17 @@ def rank_zones(flows: DataFrame, follow: float = 0.85, tolerance: float = 1e-10)
     Jumps feed all zones alike, so their total only scales the result. It is therefore held fixed
     during a pass, which saves a global sum at every step.
     """
-    flows = materialize(flows)
-    ends = [
-        flows.select(F.col("origin").alias("location_id"), F.col("trips").alias("trips_out")),
-        flows.select(F.col("destination").alias("location_id"), F.col("trips").alias("trips_in")),
-    ]
-    traffic = materialize(
-        union_all(ends).groupBy("location_id").agg(*(sum_or_zero(n).alias(n) for n in ("trips_out", "trips_in")))
-    )
-    zone_count = traffic.count()
+    moves = materialize(_moves(flows, follow))
+    traffic = moves.where(_is_loop()).select(F.col("origin").alias("location_id"), "trips_out", "trips_in")
+    zone_count, all_trips = traffic.agg(F.count("*"), F.sum("trips_in")).first()
     if not zone_count:
         return traffic.withColumn("score", F.lit(0.0))
 
-    # Each zone gets a loop that carries nothing. It keeps zones without arrivals in the result.
-    origins = traffic.withColumnRenamed("location_id", "origin")
-    moves = flows.join(origins, "origin").select(*EDGE, (follow * F.col("trips") / F.col("trips_out")).alias("chance"))
-    loops = origins.select("origin", F.col("origin").alias("destination"), F.lit(0.0).alias("chance"))
-    moves = materialize(moves.unionByName(loops))
-
-    scores, jump = traffic.select("location_id", F.lit(1 / zone_count).alias("score")), (1 - follow) / zone_count
+    jump = (1 - follow) / zone_count
+    first_guess = jump + follow * F.col("trips_in") / all_trips
+    scores = traffic.select("location_id", first_guess.alias("score"))
     while True:
-        for _ in range(_WALK_STEPS_PER_PASS):
-            scores = _walk_one_step(scores, moves, jump)
-        scores = materialize(scores)
+        scores = materialize(_walk(scores, broadcast_if_small(moves), jump))
         total, drift, moved = scores.agg(F.sum("score"), F.sum("change"), F.sum(F.abs("change"))).first()
         if 2 * moved * follow / (1 - follow) <= tolerance * total:
             return traffic.join(scores.select("location_id", (F.col("score") / total).alias("score")), "location_id")
@@ -117,11 +105,40 @@ def quickest_paths(legs: DataFrame) -> DataFrame:
     )
 
 
-def _walk_one_step(scores: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
-    new_score = F.sum(F.col("chance") * F.col("score")) + jump
-    old_score = F.max(F.when(F.col("origin") == F.col("destination"), F.col("score")))
+def _is_loop() -> Column:
+    return F.col("origin") == F.col("destination")
+
+
+def _moves(flows: DataFrame, follow: float) -> DataFrame:
+    """The `chance` of taking each edge, plus a loop at each zone that is never taken.
+
+    A loop holds its zone's `trips_out` and `trips_in`, and keeps a zone without arrivals in the walk.
+    """
+
+    def edge(origin: str, destination: str, counted_as: str) -> Column:
+        counts = ((F.col("trips") * int(name == counted_as)).alias(name) for name in ("trips", "trips_out", "trips_in"))
+        return F.struct(F.col(origin).alias("origin"), F.col(destination).alias("destination"), *counts)
+
+    edges = F.array(
+        edge("origin", "destination", "trips"),
+        edge("origin", "origin", "trips_out"),
+        edge("destination", "destination", "trips_in"),
+    )
+    share_of_origin = F.try_divide("trips", F.sum("trips").over(Window.partitionBy("origin")))
     return (
-        moves.join(scores.select(F.col("location_id").alias("origin"), "score"), "origin")
-        .groupBy(F.col("destination").alias("location_id"))
-        .agg(new_score.alias("score"), (new_score - old_score).alias("change"))
+        flows.select(F.inline(edges))
+        .groupBy(*EDGE)
+        .agg(*sums("trips", "trips_out", "trips_in"))
+        .withColumn("chance", follow * F.zeroifnull(share_of_origin))
     )
+
+
+def _walk(scores: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
+    """The scores after one pass of steps, with the `change` that its last step made."""
+    from_zone = F.col("origin") == F.col("location_id")
+    to_zone = F.col("destination").alias("location_id")
+    new_score = F.sum(F.col("chance") * F.col("score")) + jump
+    change = new_score - F.max(F.when(_is_loop(), F.col("score")))
+    for _ in range(_WALK_STEPS_PER_PASS):
+        scores = scores.join(moves, from_zone).groupBy(to_zone).agg(new_score.alias("score"), change.alias("change"))
+    return scores

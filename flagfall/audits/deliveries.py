@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flagfall.cluster import union_all
 from flagfall.functions.clock import month_number
 from flagfall.functions.measures import pickup_month, row_count, sum_or_zero, sums, to_cents, trip_count
-from flagfall.functions.months import LANDING_PREFIX, file_month, landing_path
+from flagfall.functions.months import LANDING_PREFIX, file_month, landing_path, with_file_month
 from flagfall.schemas import TRIP_SCHEMA
 from flagfall.sources.conform import conform_trips
 from flagfall.sources.publisher import Publisher
@@ -23,7 +23,7 @@ _BELIEVABLE_FROM, _BELIEVABLE_UNTIL = (int(datetime(year, 1, 1, tzinfo=UTC).time
 
 def file_month_mismatches(staged: DataFrame) -> DataFrame:
     """Per file that declares a month, the trips picked up before and after that month."""
-    months = _with_file_month(staged.groupBy("source_file", pickup_month()).agg(row_count()))
+    months = with_file_month(staged.groupBy("source_file", pickup_month()).agg(row_count()))
     return (
         months.groupBy("source_file", "file_month")
         .agg(
@@ -38,7 +38,7 @@ def file_month_mismatches(staged: DataFrame) -> DataFrame:
 def late_arrival_restatement(fact: DataFrame) -> DataFrame:
     """How each pickup month's trips and revenue grew as one monthly file after another arrived."""
     per_file = fact.groupBy(pickup_month(), "source_file").agg(trip_count(), *sums("total_amount"))
-    arrivals = _with_file_month(per_file).groupBy("pickup_month", "file_month").agg(*sums("trip_count", "total_amount"))
+    arrivals = with_file_month(per_file).groupBy("pickup_month", "file_month").agg(*sums("trip_count", "total_amount"))
     whole_month = Window.partitionBy("pickup_month")
     so_far = whole_month.orderBy("file_month")
     return arrivals.select(
@@ -131,10 +131,6 @@ def source_revision_diff(raw: DataFrame, publisher: Publisher, months: Iterable[
     return per_file.select(file_month("path").alias("file_month"), "*").drop("path")
 
 
-def _with_file_month(per_file: DataFrame) -> DataFrame:
-    return per_file.withColumn("file_month", file_month("source_file")).where(F.col("file_month").isNotNull())
-
-
 def _unit(ticks: Column) -> Column:
     unit = F.when(ticks.isNull(), "missing")
     for name, scale in TICKS_PER_SECOND.items():

@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType
 
 from flagfall.cluster import broadcast_if_small, local_frame, materialize
 from flagfall.functions.measures import log_band, row_count, sum_or_zero, sums, trip_count
-from flagfall.functions.months import file_month
+from flagfall.functions.months import with_file_month
 from flagfall.schemas import PAYMENT_TYPES, RATE_CODES, STORE_AND_FORWARD_FLAGS, TRIP_SCHEMA
 
 MEASURES = [field.name for field in TRIP_SCHEMA if isinstance(field.dataType, DoubleType)]
@@ -93,9 +93,10 @@ def fare_distribution_drift(staged: DataFrame) -> DataFrame:
         staged.where(F.col("fare_amount").isNotNull())
         .groupBy("source_file", "fare_amount")
         .agg(F.count("*").alias("copies"))
-        .select(file_month("source_file").alias("month"), "fare_amount", "copies")
+        .transform(with_file_month)
+        .select(F.col("file_month").alias("month"), "fare_amount", "copies")
     )
-    sizes = sorted(fares.dropna(subset="month").groupBy("month").agg(*sums("copies")).collect())
+    sizes = sorted(fares.groupBy("month").agg(*sums("copies")).collect())
 
     # A month's fares raise the running sum of its own comparison, and lower that of the next month's.
     weights = [

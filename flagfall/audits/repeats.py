@@ -24,7 +24,9 @@ def repeated_trips_audit(staged: DataFrame) -> DataFrame:
     per_file = staged.groupBy(*RECORD_COLUMNS, "source_file").agg(
         F.count("*").alias("copies"), F.min("ingested_at").alias("first_loaded")
     )
-    arrival = Window.partitionBy(*RECORD_COLUMNS).orderBy("first_loaded", "source_file")
+    # Spark sorts fastest when the first column alone tells most rows apart.
+    pickup_first = sorted(RECORD_COLUMNS, key=lambda name: name != "pickup_datetime")
+    arrival = Window.partitionBy(*pickup_first).orderBy("first_loaded", "source_file")
     spare_copies = F.col("copies") - F.col("at_home").cast("int")
     return (
         per_file.withColumn("at_home", F.row_number().over(arrival) == 1)

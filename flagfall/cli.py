@@ -12,10 +12,9 @@ from flagfall.analytics import queries as analytics_queries
 from flagfall.audits import queries as audit_queries
 from flagfall.functions.months import FIRST_MONTH, PUBLICATION_LAG_MONTHS
 from flagfall.incremental import queries as incremental_queries
-from flagfall.incremental.refresh import IncrementalFact, IncrementalRevenueMart, IncrementalVendorMart
+from flagfall.incremental.refresh import refresh_warehouse
 from flagfall.models import queries as model_queries
 from flagfall.operators import queries as check_queries
-from flagfall.operators.fact import dim_zones
 from flagfall.plans import queries as warehouse_queries
 from flagfall.plans.monthly import MonthStatus, RunStatus, backfill, run_month
 from flagfall.plans.warehouse import Warehouse
@@ -128,12 +127,7 @@ def _build(args: Namespace) -> int:
 
 def _refresh(args: Namespace) -> int:
     """Bring the incrementally kept fact and marts up to date with the raw table."""
-    warehouse = _warehouse(args)
-    zones = dim_zones(read_zone_lookup(warehouse.spark, args.zones))
-    kinds = {"fact": IncrementalFact, "revenue": IncrementalRevenueMart, "vendors": IncrementalVendorMart}
-    for name, kind in kinds.items():
-        table = kind(warehouse.spark, f"{warehouse.root}/incremental/{name}")
-        table.catch_up(warehouse.raw, zones, args.run_date, datetime.now())
+    refresh_warehouse(_warehouse(args), _lookups(args), args.run_date, datetime.now())
     return DONE
 
 
@@ -208,7 +202,7 @@ def _parser() -> ArgumentParser:
         _reload: stored,
         _revise: one_month,
         _build: [*building, "--no-gate"],
-        _refresh: [*stored, "--zones", "--run-date"],
+        _refresh: building,
         _unused: stored,
         _queries: [],
         _query: ["name", "--data", "--run-date", "--output"],

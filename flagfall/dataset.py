@@ -11,7 +11,7 @@ from flagfall import schemas
 from flagfall.operators.fact import dim_vendors, dim_zones, fact_trips
 from flagfall.operators.staging import quarantined_trips, stage_trips, valid_trips
 from flagfall.plans.warehouse import Warehouse
-from flagfall.sources.filesystem import FileSystem, literal_path
+from flagfall.sources.filesystem import literal_path
 from flagfall.sources.lookups import Lookups
 from flagfall.sources.publisher import TablePublisher
 
@@ -132,5 +132,5 @@ class WarehouseDataset(Dataset):
 
 def open_dataset(spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE) -> Dataset:
     """Open a warehouse's root as such, and any other folder as exported tables."""
-    kind = WarehouseDataset if FileSystem(spark, folder).exists("raw") else Dataset
+    kind = WarehouseDataset if Warehouse(spark, folder).raw.tables().version else Dataset
     return kind(spark, folder, run_date)

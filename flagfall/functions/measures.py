@@ -51,10 +51,14 @@ def has_plausible_distance() -> Column:
     return (F.col("trip_distance") > 0) & (F.col("trip_distance") <= MAX_PLAUSIBLE_MILES)
 
 
+def has_plausible_duration() -> Column:
+    shortest, longest = timedelta(minutes=MIN_PLAUSIBLE_MINUTES), timedelta(minutes=MAX_PLAUSIBLE_MINUTES)
+    return clock.lasts_between(*_trip_ends(), shortest, longest)
+
+
 def is_measurable_ride() -> Column:
     """Whether both distance and duration are believable enough to derive a speed or a tariff from."""
-    shortest, longest = timedelta(minutes=MIN_PLAUSIBLE_MINUTES), timedelta(minutes=MAX_PLAUSIBLE_MINUTES)
-    return has_plausible_distance() & clock.lasts_between(*_trip_ends(), shortest, longest)
+    return has_plausible_distance() & has_plausible_duration()
 
 
 def tip_percentage() -> Column:

@@ -6,7 +6,7 @@ A month is always given as its first day.
 from calendar import monthrange
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DATASET = "yellow_tripdata"
@@ -55,8 +55,14 @@ def file_month_sql(path_column: str) -> str:
 
 
 def file_month(path_column: str) -> Column:
-    """The month that a file's path declares, or null if it declares none.
+    """The month that a file's path declares, or null if it declares none."""
+    return F.expr(file_month_sql(path_column))
+
 
-    This runs a regular expression, so reports group by path first and parse each path once.
+def with_file_month(per_file: DataFrame, path_column: str = "source_file") -> DataFrame:
+    """Add `file_month` to rows that are already grouped by path, leaving out files without one.
+
+    A plain filter would be pushed below the grouping and parse the path of every trip. Exploding
+    an array of at most one month parses it once per group.
     """
-    return F.expr(file_month_sql(path_column))
+    return per_file.withColumn("file_month", F.explode(F.array_compact(F.array(file_month(path_column)))))

@@ -45,18 +45,18 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str, run_date: date
 
 
 def revenue_mart_merge(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The stored revenue mart after merging the released months one by one, the last of them twice."""
+    """The stored revenue mart after merging the new months one by one, the last of them twice."""
     mart = IncrementalRevenueMart(spark, scratch_folder(spark, "revenue-mart"))
     _merge_month_by_month(Dataset(spark, data_dir, run_date), mart)
     return mart.read()
 
 
 def vendor_mart_merge(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The stored vendor mart after merging the released months one by one, the last of them twice."""
+    """The stored vendor mart after merging the new months one by one, the last of them twice."""
     data = Dataset(spark, data_dir, run_date)
-    mart = IncrementalVendorMart(spark, scratch_folder(spark, "vendor-mart"))
+    mart = IncrementalVendorMart(spark, scratch_folder(spark, "vendor-mart"), data.vendors)
     _merge_month_by_month(data, mart)
-    return mart.averages(data.vendors)
+    return mart.read()
 
 
 def vendor_lookup_upsert(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -99,6 +99,7 @@ def _deliver(data: Dataset, table: IncrementalTable, months: Sequence[date]) ->
 
 def _merge_month_by_month(data: Dataset, mart: IncrementalTable) -> None:
     mart.start(data.fact, data.load_history)
-    months = data.publisher.months()
-    for month in months + months[-1:]:
+    released = {landing_path(month): month for month in data.publisher.months()}
+    new_months = [released[path] for path in mart.uncovered(released)]
+    for month in new_months + new_months[-1:]:
         _deliver(data, mart, [month])

@@ -15,105 +15,139 @@ from pyspark.sql import functions as F
 
 from flagfall.cluster import in_parallel
 from flagfall.operators import marts
-from flagfall.operators.fact import fact_from_raw
+from flagfall.operators.fact import dim_vendors, dim_zones, fact_from_raw
+from flagfall.plans.warehouse import Warehouse
 from flagfall.schemas import RAW_SCHEMA
 from flagfall.sources.ledger import LOAD_HISTORY, Ledger
-from flagfall.sources.raw_table import TRIPS, RawTable, restatements
+from flagfall.sources.lookups import Lookups, require_unique_key
+from flagfall.sources.raw_table import TRIPS, restatements
 from flagfall.sources.tables import TableSet
 
-_CONTENT = "content"
+LAYER = "incremental"
 
 
 class IncrementalTable(ABC):
     """A table derived from fact rows, stored below `root` with a ledger of the files it covers."""
 
+    name: str
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
+    def tables(self) -> TableSet:
+        return TableSet(self.spark, self.root)
+
     def read(self) -> DataFrame:
-        return self._tables().read(_CONTENT)
+        return self.tables().read(self.name)
+
+    def uncovered(self, paths: Iterable[str]) -> list[str]:
+        return Ledger(self.tables()).unrecorded(paths)
 
-    def start(self, fact: DataFrame, covered_files: DataFrame, restatement: int = 0) -> None:
+    def start(self, fact: DataFrame, covered_files: DataFrame, **notes) -> None:
         """Build from scratch. `covered_files` is the load history behind `fact`."""
-        tables = self._tables()
-        in_parallel(
-            self.spark,
-            [
-                partial(tables.replace, _CONTENT, self._derive(fact)),
-                partial(tables.replace, LOAD_HISTORY, covered_files),
-            ],
-        )
-        tables.notes["restatements"] = restatement
-        tables.publish()
-
-    def add_files(self, fact: DataFrame, paths: Iterable[str], added_at: datetime) -> list[str]:
+        tables = self.tables()
+        writes = [partial(self._rebuild, tables, fact), partial(tables.replace, LOAD_HISTORY, covered_files)]
+        in_parallel(self.spark, writes)
+        tables.publish(**notes)
+
+    def add_files(self, fact: DataFrame, paths: Iterable[str], added_at: datetime, **notes) -> list[str]:
         """Take in the fact rows of those `paths` that aren't covered yet, and return these paths."""
-        tables = self._tables()
+        tables = self.tables()
         ledger = Ledger(tables)
         new_paths = ledger.unrecorded(paths)
         if new_paths:
-            addition = self._derive(fact.where(F.col("source_file").isin(new_paths)))
-            in_parallel(
-                self.spark, [partial(self._absorb, tables, addition), partial(ledger.record, new_paths, added_at)]
-            )
-            tables.publish()
+            new_trips = fact.where(F.col("source_file").isin(new_paths))
+            writes = [partial(self._absorb, tables, new_trips), partial(ledger.record, new_paths, added_at)]
+            in_parallel(self.spark, writes)
+            tables.publish(**notes)
         return new_paths
 
-    def catch_up(self, raw: RawTable, zones: DataFrame, run_date: date, added_at: datetime) -> None:
-        """Follow a raw table: add the files loaded since, or start anew if loaded rows were replaced."""
-        source, own = raw.tables(), self._tables()
-        fact = fact_from_raw(source.read(TRIPS, empty_schema=RAW_SCHEMA), zones, run_date)
-        loaded = Ledger(source).entries()
-        if _CONTENT not in own or restatements(own) != restatements(source):
-            self.start(fact, loaded, restatements(source))
-        else:
-            unseen = loaded.join(Ledger(own).entries(), "source_file", "left_anti")
-            self.add_files(fact, [entry.source_file for entry in unseen.collect()], added_at)
-
-    def _tables(self) -> TableSet:
-        return TableSet(self.spark, self.root)
+    def catch_up(self, raw: TableSet, zones: DataFrame, run_date: date, added_at: datetime) -> None:
+        """Follow the raw table: add the loads made since, or start anew if loaded rows were replaced.
+
+        The folders of earlier loads aren't even listed.
+        """
+        seen = self.tables().notes
+        position = {"restatements": restatements(raw), "loads": len(raw.parts(TRIPS))}
+        history = Ledger(raw).entries()
+        if seen.get("restatements") != position["restatements"]:
+            self.start(fact_from_raw(raw.read(TRIPS, empty_schema=RAW_SCHEMA), zones, run_date), history, **position)
+        elif seen["loads"] < position["loads"]:
+            fact = fact_from_raw(raw.read(TRIPS, from_part=seen["loads"]), zones, run_date)
+            unseen = history.join(Ledger(self.tables()).entries(), "source_file", "left_anti")
+            self.add_files(fact, [entry.source_file for entry in unseen.collect()], added_at, **position)
 
     @abstractmethod
-    def _derive(self, fact: DataFrame) -> DataFrame:
-        """The table's content for some fact rows."""
+    def _rebuild(self, tables: TableSet, fact: DataFrame) -> None:
+        """Store the content that these fact rows alone give."""
 
     @abstractmethod
-    def _absorb(self, tables: TableSet, addition: DataFrame) -> None:
-        """Combine derived content with what is stored."""
+    def _absorb(self, tables: TableSet, fact: DataFrame) -> None:
+        """Combine further fact rows with what is stored."""
 
 
 class IncrementalFact(IncrementalTable):
     """The trip fact. It grows by file rather than by pickup month, so late trips rewrite nothing."""
 
-    def _derive(self, fact: DataFrame) -> DataFrame:
-        return fact
+    name = "fct_trips"
+
+    def _rebuild(self, tables: TableSet, fact: DataFrame) -> None:
+        tables.replace(self.name, fact)
 
-    def _absorb(self, tables: TableSet, addition: DataFrame) -> None:
-        tables.append(_CONTENT, addition)
+    def _absorb(self, tables: TableSet, fact: DataFrame) -> None:
+        tables.append(self.name, fact)
 
 
 class IncrementalRevenueMart(IncrementalTable):
     """Trips and revenue by pickup borough and hour."""
 
-    def _derive(self, fact: DataFrame) -> DataFrame:
-        return marts.revenue_by_borough_hour(fact)
+    name = "mart_revenue_by_borough_hour"
 
-    def _absorb(self, tables: TableSet, addition: DataFrame) -> None:
-        tables.replace(_CONTENT, marts.add_totals(tables.read(_CONTENT), addition, marts.REVENUE_KEYS))
+    def _rebuild(self, tables: TableSet, fact: DataFrame) -> None:
+        tables.replace(self.name, marts.revenue_by_borough_hour(fact))
+
+    def _absorb(self, tables: TableSet, fact: DataFrame) -> None:
+        addition = marts.revenue_by_borough_hour(fact)
+        tables.replace(self.name, marts.add_totals(tables.read(self.name), addition, marts.REVENUE_KEYS))
 
 
 class IncrementalVendorMart(IncrementalTable):
-    """Vendor performance, stored as sums and counts because averages cannot be merged.
+    """Vendor performance. Averages cannot be merged, so the sums and counts behind them are stored too.
 
-    Totals are kept for unknown vendors too, so one that joins the lookup later has its full history.
+    Those cover unknown vendors as well, so one that joins the lookup later has its full history.
     """
 
-    def averages(self, vendors: DataFrame) -> DataFrame:
-        return marts.vendor_averages(self.read(), vendors)
+    name = "mart_vendor_performance"
+    _TOTALS = "vendor_totals"
+
+    def __init__(self, spark: SparkSession, root: str, vendors: DataFrame):
+        super().__init__(spark, root)
+        self._vendors = vendors
+
+    def _rebuild(self, tables: TableSet, fact: DataFrame) -> None:
+        self._store(tables, marts.vendor_totals(fact))
+
+    def _absorb(self, tables: TableSet, fact: DataFrame) -> None:
+        self._store(tables, marts.add_totals(tables.read(self._TOTALS), marts.vendor_totals(fact), ["vendor_id"]))
 
-    def _derive(self, fact: DataFrame) -> DataFrame:
-        return marts.vendor_totals(fact)
+    def _store(self, tables: TableSet, totals: DataFrame) -> None:
+        tables.replace(self.name, marts.vendor_averages(tables.replace(self._TOTALS, totals), self._vendors))
 
-    def _absorb(self, tables: TableSet, addition: DataFrame) -> None:
-        tables.replace(_CONTENT, marts.add_totals(tables.read(_CONTENT), addition, ["vendor_id"]))
+
+def refresh_warehouse(warehouse: Warehouse, lookups: Lookups, run_date: date, added_at: datetime) -> None:
+    """Bring the fact and both marts of the layer `incremental` up to one version of the raw table.
+
+    Unlike a build, a refresh runs no checks on trips and holds nothing back.
+    """
+    for lookup in lookups:
+        require_unique_key(lookup)
+    spark, root, raw = warehouse.spark, f"{warehouse.root}/{LAYER}", warehouse.raw.tables()
+    for table in (
+        IncrementalFact(spark, f"{root}/fact"),
+        IncrementalRevenueMart(spark, f"{root}/revenue"),
+        IncrementalVendorMart(spark, f"{root}/vendors", dim_vendors(lookups.vendors)),
+    ):
+        table.catch_up(raw, dim_zones(lookups.zones), run_date, added_at)
+        stored = table.tables()
+        warehouse.catalog.publish_parts(LAYER, table.name, stored.parts(table.name), stored.schema(table.name))

@@ -29,7 +29,7 @@ class StoredSplit:
         Batch ids must rise. All batches must use the stored run date, which only `requalify` moves.
         """
         tables = TableSet(self.spark, self.root)
-        stored_date = tables.notes.setdefault("run_date", run_date.isoformat())
+        stored_date = tables.notes.get("run_date", run_date.isoformat())
         if stored_date != run_date.isoformat():
             raise ValueError(f"The split was made for {stored_date}; requalify it before using {run_date}.")
         if batch_id <= tables.notes.get("batch_id", -1):
@@ -41,8 +41,7 @@ class StoredSplit:
                 partial(tables.append, QUARANTINED, quarantined_trips(staged, run_date)),
             ],
         )
-        tables.notes["batch_id"] = batch_id
-        tables.publish()
+        tables.publish(batch_id=batch_id, run_date=stored_date)
 
     def requalify(self, run_date: date) -> DataFrame:
         """Move to a later run date, and return the trips that this releases from quarantine.
@@ -62,6 +61,5 @@ class StoredSplit:
                 partial(tables.replace, QUARANTINED, quarantined_trips(held, run_date)),
             ],
         )
-        tables.notes["run_date"] = run_date.isoformat()
-        tables.publish()
+        tables.publish(run_date=run_date.isoformat())
         return released

@@ -1,121 +1,94 @@
 """Predict how long a trip takes from its distance, its two ends and its pickup time."""
 
-from dataclasses import dataclass
 from math import log
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.audits.profiles import vendor_metric_profile
 from flagfall.cluster import broadcast_if_small, materialize
+from flagfall.functions.clock import HOURS_PER_DAY
 from flagfall.functions.measures import (
     MAX_PLAUSIBLE_MINUTES,
     MIN_PLAUSIBLE_MINUTES,
     has_plausible_distance,
-    is_measurable_ride,
+    has_plausible_duration,
     log_band,
     trip_minutes,
 )
-from flagfall.operators.fact import ROUTE, with_vendor_name, with_zone_attributes
+from flagfall.models.additive import AdditiveModel, fit_additive_model
+from flagfall.operators.fact import with_vendor_name, with_zone_attributes
 
-_CATEGORIES = ["pu_area", "do_area", "time_slot"]
+_CATEGORIES = ["pu_area", "do_area", "time_slot", "unmeasured_route"]
 _NUMBERS = ["log_miles", "log_miles_squared"]
 
-# Assumed when there is nothing to learn from: ordinary city traffic, 12 miles an hour.
-_DEFAULT_MINUTES_PER_MILE = 5
+# With nothing to learn from: five minutes to get going, and five more per mile.
+_CITY_TRAFFIC = AdditiveModel(intercept=log(5), slopes={"log_miles": 1.0})
 
 
-@dataclass(frozen=True)
-class DurationModel:
-    """Ridge regression on log minutes, so that areas and times of day scale the effect of distance."""
+def fit_duration_model(fact: DataFrame, zones: DataFrame) -> AdditiveModel:
+    """Ridge regression on log minutes, so that areas and times of day scale the effect of distance.
 
-    zones: DataFrame
-    pipeline: PipelineModel | None
+    Trips that agree in areas, time slot and distance band are averaged first. The lookup bounds the
+    number of such cells, so the regression costs the same for any number of trips.
+    """
+    cells = (
+        _with_features(fact.where(has_plausible_duration()), zones)
+        .groupBy(*_CATEGORIES, log_band(F.col("miles"), 3).alias("distance_band"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.avg(F.log(trip_minutes())).alias("label"),
+            *(F.avg(name).alias(name) for name in _NUMBERS),
+        )
+    )
+    regression = LinearRegression(solver="normal")
+    return fit_additive_model(cells, _CATEGORIES, _NUMBERS, regression, prior_trips=1) or _CITY_TRAFFIC
 
-    @classmethod
-    def fit(cls, fact: DataFrame, zones: DataFrame) -> "DurationModel":
-        """Learn from the measurable rides of `fact`.
 
-        Trips that agree in areas, time slot and distance band are averaged first. The lookup bounds
-        the number of such cells, so the regression costs the same for any number of trips.
-        """
-        cells = materialize(
-            _with_features(fact.where(is_measurable_ride()), zones)
-            .groupBy(*_CATEGORIES, log_band(F.col("trip_distance"), 3).alias("distance_band"))
-            .agg(
-                F.count("*").alias("trips"),
-                F.avg(F.log(trip_minutes())).alias("label"),
-                *(F.avg(name).alias(name) for name in _NUMBERS),
-            )
-        )
-        trips, lowest, highest = cells.agg(F.sum("trips"), F.min("label"), F.max("label")).first()
-        if not trips or lowest == highest == 0:
-            return cls(zones, None)
-        indexes, indicators = ([f"{name}_{suffix}" for name in _CATEGORIES] for suffix in ("index", "indicator"))
-        stages = [
-            StringIndexer(inputCols=_CATEGORIES, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=indicators),
-            VectorAssembler(inputCols=indicators + _NUMBERS, outputCol="features"),
-            LinearRegression(weightCol="trips", solver="normal", regParam=0.1 / trips, standardization=False),
-        ]
-        return cls(zones, Pipeline(stages=stages).fit(cells))
-
-    def predict(self, trips: DataFrame) -> DataFrame:
-        """Add `predicted_minutes` to fact rows that have a plausible distance. Their dropoff isn't read."""
-        if self.pipeline is None:
-            scored = trips.withColumn("prediction", F.log(F.col("trip_distance") * _DEFAULT_MINUTES_PER_MILE))
-        else:
-            scored = self.pipeline.transform(_with_features(trips, self.zones))
-        shortest, longest = F.lit(log(MIN_PLAUSIBLE_MINUTES)), F.lit(log(MAX_PLAUSIBLE_MINUTES))
-        minutes = F.exp(F.greatest(shortest, F.least("prediction", longest)))
-        return scored.select(*trips.columns, minutes.alias("predicted_minutes"))
+def predict_durations(model: AdditiveModel, fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add `predicted_minutes`, within the range that the model learns from. The dropoff time isn't read."""
+    trips = _with_features(fact, zones)
+    minutes = F.greatest(F.lit(MIN_PLAUSIBLE_MINUTES), F.least(F.exp(model.score(trips)), F.lit(MAX_PLAUSIBLE_MINUTES)))
+    return trips.select(*fact.columns, minutes.alias("predicted_minutes"))
 
 
 def estimate_unrecorded_durations(fact: DataFrame, zones: DataFrame, vendors: DataFrame) -> DataFrame:
     """Per known vendor, whether it records durations, and if not, an estimate of its average minutes.
 
-    Some meters log one timestamp for both ends. Their trips are timed by a model of the other
-    vendors' trips. Where the distance is faulty too, the route's mean distance stands in for it;
-    `estimated_trips` tells for how many trips either was available.
+    Some meters log one timestamp for both ends. Their trips are timed by a model of the other vendors' trips.
     """
     profile = materialize(vendor_metric_profile(fact).select("vendor_id", "trip_count", "duration_always_zero"))
     untimed_vendors = broadcast_if_small(profile.where("duration_always_zero").select("vendor_id"))
-    route_miles = materialize(
-        fact.where(has_plausible_distance()).groupBy(*ROUTE).agg(F.avg("trip_distance").alias("route_miles"))
-    )
-    miles = F.when(has_plausible_distance(), F.col("trip_distance")).otherwise(F.col("route_miles"))
-    untimed = (
-        fact.join(untimed_vendors, "vendor_id", "left_semi")
-        .join(broadcast_if_small(route_miles), ROUTE)
-        .withColumn("trip_distance", miles)
-    )
+    untimed = fact.join(untimed_vendors, "vendor_id", "left_semi")
     estimates = (
-        DurationModel.fit(fact, zones)
-        .predict(untimed)
+        predict_durations(fit_duration_model(fact, zones), untimed, zones)
         .groupBy("vendor_id")
-        .agg(F.count("*").alias("estimated_trips"), F.avg("predicted_minutes").alias("estimated_trip_minutes"))
+        .agg(F.avg("predicted_minutes").alias("estimated_trip_minutes"))
     )
     return with_vendor_name(profile.join(estimates, "vendor_id", "left"), vendors).select(
         "vendor_id",
         "vendor_name",
         "trip_count",
         (~F.col("duration_always_zero")).alias("records_durations"),
-        F.zeroifnull("estimated_trips").alias("estimated_trips"),
         "estimated_trip_minutes",
     )
 
 
 def _with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Zones enter through their borough and service zone, which also covers zones without earlier trips."""
+    """Zones enter through their borough and service zone, which also covers zones without earlier trips.
+
+    Where the distance is missing or faulty, the pair of areas stands in for it.
+    """
     areas = zones.withColumn("area", F.concat_ws(" / ", "borough", "service_zone"))
     is_weekend = F.weekday("pickup_datetime") >= 5
-    log_miles = F.log1p("trip_distance")
+    miles = F.when(has_plausible_distance(), F.col("trip_distance"))
+    log_miles = F.log1p(F.zeroifnull(miles))
     return with_zone_attributes(trips, areas, ["area"]).withColumns(
         {
-            "time_slot": F.hour("pickup_datetime") + 24 * is_weekend.cast("int"),
+            "time_slot": F.hour("pickup_datetime") + HOURS_PER_DAY * is_weekend.cast("int"),
+            "unmeasured_route": F.when(miles.isNull(), F.concat_ws(" to ", "pu_area", "do_area")),
+            "miles": miles,
             "log_miles": log_miles,
             "log_miles_squared": log_miles * log_miles,
         }

@@ -28,8 +28,8 @@ def trip_duration_model(
 ) -> DataFrame:
     """Learn durations from earlier trips, and predict those of the trips from `scored_from` on."""
     data = open_dataset(spark, data_dir, run_date)
-    earlier, later = _split_at(data.fact, scored_from)
-    scored = durations.DurationModel.fit(earlier, data.zones).predict(later.where(is_measurable_ride()))
+    earlier, later = _split_at(data.fact.where(is_measurable_ride()), scored_from)
+    scored = durations.predict_durations(durations.fit_duration_model(earlier, data.zones), later, data.zones)
     actual = trip_minutes().alias("actual_minutes")
     return scored.select("pickup_datetime", *ROUTE, "trip_distance", actual, "predicted_minutes")
 
@@ -39,7 +39,7 @@ def card_tip_model(
 ) -> DataFrame:
     """Learn from earlier card trips how likely a tip is, and score those from `scored_from` on."""
     earlier, later = _split_at(tips.card_trips(open_dataset(spark, data_dir, run_date).fact), scored_from)
-    scored = tips.TipModel.fit(earlier).predict(later)
+    scored = tips.predict_tips(tips.fit_tip_model(earlier), later)
     return scored.select("vendor_id", "pickup_datetime", *ROUTE, "fare_amount", "tipped", "tip_probability")
 
 

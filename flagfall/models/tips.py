@@ -1,28 +1,17 @@
 """Predict whether a trip paid by card is tipped. Cash tips aren't recorded, so cash trips can't be judged."""
 
-from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.cluster import materialize
 from flagfall.functions.measures import log_band, pickup_hour
+from flagfall.models.additive import AdditiveModel, fit_additive_model
 from flagfall.operators.fact import ROUTE
 from flagfall.schemas import CARD_PAYMENT
 
 # Boroughs add no cells beyond those of their zones, and give a zone with few trips a sensible start.
 _CATEGORIES = ["vendor_id", *ROUTE, "pu_borough", "do_borough", "pickup_hour", "fare_band"]
 
-# Hashing fixes the model's size, whatever codes turn up, and needs no special case for unseen ones.
-_HASHED_FEATURES = 2**14
-
-# The ridge penalty, in trips: it fades as evidence grows.
-_PRIOR_STRENGTH = 3
-
 
 def card_trips(fact: DataFrame) -> DataFrame:
     """Card-paid trips with a fare and a recorded tip amount, labelled `tipped`."""
@@ -31,43 +20,25 @@ def card_trips(fact: DataFrame) -> DataFrame:
     return fact.where(paid_by_card & tip.isNotNull()).withColumn("tipped", tip > 0)
 
 
-@dataclass(frozen=True)
-class TipModel:
-    """Logistic regression on vendor, zones, hour and size of fare. It never sees the tip or the total."""
-
-    pipeline: PipelineModel | None
+def fit_tip_model(labelled: DataFrame) -> AdditiveModel:
+    """Logistic regression of `card_trips` on vendor, zones, hour and size of fare.
 
-    @classmethod
-    def fit(cls, labelled: DataFrame) -> "TipModel":
-        """Learn from `card_trips`.
+    All inputs are categories, so equal trips become one weighted cell without changing the fit.
+    With nothing to learn from, the model gives even odds.
+    """
+    cells = (
+        _with_features(labelled)
+        .groupBy(*_CATEGORIES, F.col("tipped").cast("double").alias("label"))
+        .agg(F.count("*").alias("trips"))
+    )
+    regression = LogisticRegression(family="binomial", tol=1e-4)
+    return fit_additive_model(cells, _CATEGORIES, [], regression, prior_trips=3) or AdditiveModel()
 
-        All inputs are categories, so equal trips become one weighted row without changing the fit.
-        The optimiser's many passes then run over those rows, and trips are read only once.
-        """
-        cells = materialize(
-            _with_features(labelled)
-            .groupBy(*_CATEGORIES, F.col("tipped").cast("double").alias("label"))
-            .agg(F.count("*").alias("trips"))
-        )
-        trips = cells.agg(F.sum("trips")).first()[0]
-        if not trips:
-            return cls(None)
-        stages = [
-            FeatureHasher(
-                inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, outputCol="features", numFeatures=_HASHED_FEATURES
-            ),
-            LogisticRegression(
-                family="binomial", weightCol="trips", regParam=_PRIOR_STRENGTH / trips, standardization=False, tol=1e-4
-            ),
-        ]
-        return cls(Pipeline(stages=stages).fit(cells))
 
-    def predict(self, trips: DataFrame) -> DataFrame:
-        """Add `tip_probability`. A model that had nothing to learn from says one half."""
-        if self.pipeline is None:
-            return trips.withColumn("tip_probability", F.lit(0.5))
-        scored = self.pipeline.transform(_with_features(trips))
-        return scored.select(*trips.columns, vector_to_array(F.col("probability"))[1].alias("tip_probability"))
+def predict_tips(model: AdditiveModel, fact: DataFrame) -> DataFrame:
+    """Add `tip_probability`. Neither the tip nor the total is read."""
+    trips = _with_features(fact)
+    return trips.select(*fact.columns, (1 / (1 + F.exp(-model.score(trips)))).alias("tip_probability"))
 
 
 def _with_features(trips: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagfall.cluster import broadcast_if_small, materialize
 from flagfall.functions.measures import log_band
 
-_BANDS_PER_DOUBLING = 64
+_BANDS_PER_DOUBLING = 16
 
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
@@ -18,25 +19,20 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     The p-th percentile is the smallest value with at least p percent of the group at or below it,
     so the 50th is the lower median. Rows with a null key or value are left out.
 
-    Spark's `percentile` gathers a group in one task, and so does a window over it. Here equal values
-    are counted first and put into bands about one percent wide. The bands' totals show in which
-    band a percentile lies, and only the distinct values of that band are ever sorted together.
+    Spark's `percentile` gathers a group in one task, and so does a window over it. Here a first
+    scan only counts values in bands about four percent wide, which shows in which band each
+    percentile lies. A second scan keeps those bands, and only their distinct values are sorted.
     """
-    counts = (
-        rows.dropna(subset=[*keys, value])
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("band", log_band(F.col(value), _BANDS_PER_DOUBLING))
-    )
+    banded = rows.select(*keys, value).dropna().withColumn("band", log_band(F.col(value), _BANDS_PER_DOUBLING))
 
     def reaches(rows_so_far: Column, percent: int) -> Column:
         return rows_so_far * 100 >= F.col("group_size") * percent
 
     group = Window.partitionBy(*keys)
     before, in_band = F.col("before_band"), F.col("in_band")
-    wanted_bands = (
-        counts.groupBy(*keys, "band")
-        .agg(F.sum("copies").alias("in_band"))
+    wanted_bands = materialize(
+        banded.groupBy(*keys, "band")
+        .agg(F.count("*").alias("in_band"))
         .withColumns(
             {
                 "before_band": F.sum(in_band).over(group.orderBy("band")) - in_band,
@@ -48,7 +44,9 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
 
     at_or_below = before + F.sum("copies").over(Window.partitionBy(*keys, "band").orderBy(value))
     return (
-        counts.join(wanted_bands, [*keys, "band"])
+        banded.join(broadcast_if_small(wanted_bands), [*keys, "band"])
+        .groupBy(*keys, "group_size", "band", "before_band", value)
+        .agg(F.count("*").alias("copies"))
         .withColumn("at_or_below", at_or_below)
         .groupBy(*keys, "group_size")
         .agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flagfall.cluster import local_frame, union_all
 from flagfall.dataset import DEFAULT_RUN_DATE, SCHEDULED_START, Dataset
 from flagfall.functions.measures import row_count, sum_or_zero, total_revenue
-from flagfall.functions.months import FIRST_MONTH, PUBLICATION_LAG_MONTHS, add_months, file_month
+from flagfall.functions.months import FIRST_MONTH, PUBLICATION_LAG_MONTHS, add_months, with_file_month
 from flagfall.operators import marts
 from flagfall.plans.monthly import backfill, run_month
 from flagfall.plans.warehouse import LAYER_OF, Warehouse
@@ -115,7 +115,7 @@ def backfill_months(spark: SparkSession, data_dir: str, run_date: date = DEFAULT
 
     raw = warehouse.read("stg_trips").groupBy("source_file").agg(F.count("*").alias("raw_rows"))
     fact = warehouse.read("fct_trips").groupBy("source_file").agg(F.count("*").alias("fact_rows"), total_revenue())
-    per_file = union_all([raw, fact]).withColumn("file_month", file_month("source_file")).drop("source_file")
+    per_file = with_file_month(union_all([raw, fact])).drop("source_file")
     months = [(month, status.value) for month, status in first.months.items()]
     return _with_totals(local_frame(spark, months, "file_month date, status string"), per_file, "file_month")
 

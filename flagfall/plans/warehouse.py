@@ -110,8 +110,7 @@ class Warehouse:
             writes.append(partial(_store_fact_and_marts, tables, valid, zones, vendors))
         in_parallel(self.spark, writes)
 
-        tables.notes.update(raw_version=raw.version, run_date=run_date.isoformat(), held_back=held_back)
-        self._publish(tables)
+        self._publish(tables, raw_version=raw.version, run_date=run_date.isoformat(), held_back=held_back)
         report = BuildReport(checks, GATED_TABLES if held_back else ())
         if report.failed_checks:
             log.warning("Failed checks: %s", "; ".join(map(str, report.failed_checks)))
@@ -128,7 +127,10 @@ class Warehouse:
     def publish_views(self, run_date: date) -> None:
         """Expose raw, staged, valid and quarantined trips. Views store nothing, so this reads no rows."""
         raw, rule = self.raw.tables(), validity_rule_sql(run_date)
-        views = {name: raw.select_sql(name) for name in (TRIPS, LOAD_HISTORY) if name in raw} | {
+        for name in (TRIPS, LOAD_HISTORY):
+            if name in raw:
+                self.catalog.publish_parts(LAYER_OF[name], name, raw.parts(name), raw.schema(name))
+        views = {
             "stg_trips": f"SELECT {', '.join(staging.STAGING_COLUMNS_SQL)} FROM {self.full_name(TRIPS)}",
             "int_trips_valid": f"SELECT * FROM {self.full_name('stg_trips')} WHERE {rule}",
             "int_trips_quarantined": f"SELECT * FROM {self.full_name('stg_trips')} WHERE NOT {rule}",
@@ -159,15 +161,15 @@ class Warehouse:
             self.publish_views(date.fromisoformat(tables.notes["run_date"]))
         self._register(tables)
 
-    def _publish(self, tables: TableSet) -> None:
-        tables.publish()
+    def _publish(self, tables: TableSet, **notes) -> None:
+        tables.publish(**notes)
         self._register(tables)
 
     def _register(self, tables: TableSet) -> None:
         for name, layer in LAYER_OF.items():
             if name in tables:
-                [location] = tables.locations(name)
-                self.catalog.publish_table(layer, name, location, tables.schema(name))
+                [part] = tables.parts(name)
+                self.catalog.publish_table(layer, name, part.location, tables.schema(name))
 
 
 def _store_lookup(tables: TableSet, name: str, lookup: DataFrame) -> DataFrame:

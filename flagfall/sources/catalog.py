@@ -1,10 +1,14 @@
 """Expose views and stored tables to SQL users, with one catalog database per warehouse layer."""
 
 import re
+from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from flagfall.sources.tables import Part
+
 
 def sql_text(text: str) -> str:
     """A string as a Spark SQL literal. Dollar signs are escaped too, or `${...}` would be substituted."""
@@ -43,6 +47,16 @@ class Catalog:
         else:
             self._spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {folder}")
 
+    def publish_parts(self, layer: str, name: str, parts: Sequence[Part], schema: StructType) -> None:
+        """Expose a table of several folders as a view over one table per folder, in `<layer>_parts`."""
+        selects = []
+        for location, condition in parts:
+            part = f"{layer}_parts", f"{name}_{sha256(location.encode()).hexdigest()[:16]}"
+            if not self._spark.catalog.tableExists(self.full_name(*part)):
+                self.publish_table(*part, location, schema)
+            selects.append(f"SELECT * FROM {self.full_name(*part)} WHERE {condition}")
+        self.publish_view(layer, name, " UNION ALL ".join(selects))
+
     def _create_layer(self, layer: str) -> None:
         database = f"`{self._prefix}{layer}`"
         if not self._spark.catalog.databaseExists(database):

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from flagfall.cluster import in_parallel, local_frame
-from flagfall.functions.months import PUBLICATION_LAG_MONTHS, add_months, due_months, file_month, landing_path
+from flagfall.functions.months import PUBLICATION_LAG_MONTHS, add_months, due_months, landing_path, with_file_month
 from flagfall.sources.landing import LandingZone
 from flagfall.sources.publisher import Publisher
 from flagfall.sources.raw_table import RawTable
@@ -87,5 +87,5 @@ def pending_months(
         ],
         "file_month date, due_date date, landing_path string",
     )
-    present = raw.select("_source_file").distinct().select(file_month("_source_file").alias("file_month"))
+    present = with_file_month(raw.select("_source_file").distinct(), "_source_file")
     return due.join(present, "file_month", "left_anti")

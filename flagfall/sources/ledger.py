@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flagfall.cluster import local_frame
 from flagfall.schemas import LOAD_HISTORY_SCHEMA
@@ -26,9 +27,8 @@ class Ledger:
         paths = sorted(set(paths))
         if not paths or LOAD_HISTORY not in self._tables:
             return paths
-        offered = local_frame(self._tables.spark, [(path,) for path in paths], "source_file string")
-        unlisted = offered.join(self.entries(), "source_file", "left_anti")
-        return sorted(row.source_file for row in unlisted.collect())
+        listed = self.entries().where(F.col("source_file").isin(paths)).collect()
+        return sorted(set(paths) - {entry.source_file for entry in listed})
 
     def record(self, paths: Iterable[str], loaded_at: datetime) -> None:
         self._tables.append(LOAD_HISTORY, self._new_entries(paths, loaded_at))

@@ -72,8 +72,8 @@ class RawTable:
         tables = self.tables()
         tables.withdraw(TRIPS, f"_source_file IN ({', '.join(map(sql_text, paths))})")
         tables.append(TRIPS, self._read(landing, paths, loaded_at))
-        _count_restatement(tables)
-        self.record_load(tables, paths, loaded_at)
+        Ledger(tables).record(paths, loaded_at)
+        tables.publish(restatements=restatements(tables) + 1)
 
     def reload_all(self, landing: LandingZone, loaded_at: datetime) -> list[str]:
         """Replace all rows and the history by replaying the landing zone, as after a fix to the load."""
@@ -81,8 +81,7 @@ class RawTable:
         paths = landing.paths()
         tables.replace(TRIPS, self._read(landing, paths, loaded_at))
         Ledger(tables).start_over(paths, loaded_at)
-        _count_restatement(tables)
-        tables.publish()
+        tables.publish(restatements=restatements(tables) + 1)
         log.info("Reloaded %d file(s)", len(paths))
         return paths
 
@@ -100,7 +99,3 @@ class RawTable:
 def restatements(tables: TableSet) -> int:
     """How often loaded rows were replaced. Tables kept up file by file must start over when it changes."""
     return tables.notes.get("restatements", 0)
-
-
-def _count_restatement(tables: TableSet) -> None:
-    tables.notes["restatements"] = restatements(tables) + 1

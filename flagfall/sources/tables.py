@@ -6,6 +6,7 @@ to a fresh folder, and a small manifest, written last, lists the folders that co
 """
 
 import json
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,13 @@ from flagfall.sources.filesystem import FileSystem, literal_path
 _MANIFESTS = "_manifests"
 
 
+class Part(NamedTuple):
+    """A folder of a table, and the SQL condition that those of its rows meet which still count."""
+
+    location: str
+    condition: str
+
+
 class TableSet:
     """The tables below `root` as last published, plus the changes made through this object.
 
@@ -41,34 +49,30 @@ class TableSet:
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._tables[name]["schema"])
 
-    def locations(self, name: str) -> list[str]:
-        return [self._location(part) for part in self._tables[name]["parts"]]
+    def parts(self, name: str) -> list[Part]:
+        """The table's folders in the order in which they were added."""
+        return [Part(self._location(part), _condition(part)) for part in self._listed_parts(name)]
+
+    def read(self, name: str, empty_schema: StructType | None = None, from_part: int = 0) -> DataFrame:
+        """The table's rows, or those appended from some part on.
 
-    def read(self, name: str, empty_schema: StructType | None = None) -> DataFrame:
-        """The table's rows. Given `empty_schema`, a table that was never written reads as empty."""
+        Given `empty_schema`, a table that was never written reads as empty.
+        """
         if name not in self and empty_schema is not None:
             return local_frame(self.spark, [], empty_schema)
         by_condition: dict[str, list[str]] = {}
-        for part in self._tables[name]["parts"]:
-            by_condition.setdefault(_condition(part), []).append(literal_path(self._location(part)))
+        for location, condition in self.parts(name)[from_part:]:
+            by_condition.setdefault(condition, []).append(literal_path(location))
         reader = self.spark.read.schema(self.schema(name))
         return union_all(reader.parquet(*paths).where(condition) for condition, paths in by_condition.items())
 
-    def select_sql(self, name: str) -> str:
-        """The same rows as `read`, as the text of a view."""
-        columns = ", ".join(self.schema(name).names)
-        return " UNION ALL ".join(
-            f"SELECT {columns} FROM parquet.`{literal_path(self._location(part))}` WHERE {_condition(part)}"
-            for part in self._tables[name]["parts"]
-        )
-
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content. Returns them as stored."""
         return self._write(name, rows, kept_parts=[])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` without touching earlier ones. Returns the added rows as stored."""
-        return self._write(name, rows, kept_parts=self._tables[name]["parts"] if name in self else [])
+        return self._write(name, rows, kept_parts=self._listed_parts(name))
 
     def adopt(self, name: str, location: str, schema: StructType) -> None:
         """Make Parquet data that lies elsewhere the table's content, without copying or ever changing it."""
@@ -77,12 +81,13 @@ class TableSet:
 
     def withdraw(self, name: str, condition_sql: str) -> None:
         """Hide the rows stored so far that meet a condition, without rewriting the others."""
-        for part in self._tables[name]["parts"] if name in self else []:
+        for part in self._listed_parts(name):
             if condition_sql not in part["withdrawn"]:
                 part["withdrawn"].append(condition_sql)
 
-    def publish(self) -> None:
-        """Show all changes to other readers at once."""
+    def publish(self, **notes) -> None:
+        """Show all changes to other readers at once, together with any new `notes`."""
+        self.notes.update(notes)
         draft = f"{_MANIFESTS}/_draft-{uuid4().hex}"
         self._files.create_text(draft, json.dumps({"tables": self._tables, "notes": self.notes}))
         self._files.move_into_place(draft, _manifest_path(self.version + 1))
@@ -90,7 +95,7 @@ class TableSet:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes. They can expire once no running job needs them."""
-        used = {location for name in self._tables for location in self.locations(name)}
+        used = {part.location for name in self._tables for part in self.parts(name)}
         written = (
             self._files.url(f"{table.name}/{part.name}")
             for table in self._files.entries("")
@@ -106,6 +111,9 @@ class TableSet:
         self._tables[name] = {"schema": stored.schema.jsonValue(), "parts": [*kept_parts, part]}
         return stored
 
+    def _listed_parts(self, name: str) -> list[dict]:
+        return self._tables[name]["parts"] if name in self else []
+
     def _location(self, part: dict) -> str:
         return part.get("adopted") or self._files.url(part["folder"])
 

@@ -4,7 +4,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from flagfall.cli import main
-from flagfall.incremental.refresh import IncrementalRevenueMart
 from tests.tables import FEBRUARY, JANUARY, MARCH, new_layout, offer_month, old_layout, trip
 
 
@@ -16,35 +15,34 @@ def run(spark, tmp_path, request):
     placeholders = {
         "at": f"--warehouse {tmp_path}/warehouse --prefix {request.node.name}_",
         "source": f"--source {tmp_path}/source",
-        "zones": f"--zones {tmp_path}/zones.csv",
-        "vendors": f"--vendors {tmp_path}/vendors.csv",
+        "lookups": f"--zones {tmp_path}/zones.csv --vendors {tmp_path}/vendors.csv",
         "tmp": tmp_path,
     }
     return lambda line: main(line.format(**placeholders).split())
 
 
 def test_scheduled_jobs_tell_their_outcome_by_exit_code(run, tmp_path):
-    monthly = "monthly {at} {source} {zones} {vendors} --run-date "
+    monthly = "monthly {at} {source} {lookups} --run-date "
     assert [run(monthly + day) for day in ("2024-04-01", "2024-04-01", "2024-05-01")] == [0, 99, 75]
 
     offer_month(tmp_path / "source", MARCH, new_layout([trip()]))
-    backfill = "backfill {at} {source} {zones} {vendors} --run-date 2024-06-01"
+    backfill = "backfill {at} {source} {lookups} --run-date 2024-06-01"
     assert run(backfill) == 75
     offer_month(tmp_path / "source", FEBRUARY, new_layout([trip(total_amount=None)]))
     assert [run(monthly + "2024-05-01"), run(backfill), run(backfill + " --no-gate")] == [1, 1, 0]
 
 
-def test_single_steps_lead_to_a_report(spark, run, tmp_path, capsys):
+def test_single_steps_lead_to_a_report(spark, run, tmp_path, capsys, request):
     january = " {at} {source} --year 2024 --month 1"
     assert [run("land" + january), run("land" + january), run("watch {at}"), run("load {at}")] == [0, 99, 0, 99]
     offer_month(tmp_path / "source", JANUARY, new_layout([trip(), trip(), trip(dropoff=-1)]))
-    for line in ("revise" + january, "reload {at}", "build {at} {zones} {vendors}", "refresh {at} {zones}"):
+    for line in ("revise" + january, "reload {at}", "build {at} {lookups}", "refresh {at} {lookups}"):
         assert run(line) == 0
 
     assert run("query borough_flow_matrix --data {tmp}/warehouse --output {tmp}/flows") == 0
     assert pq.read_table(tmp_path / "flows")["trip_count"].to_pylist() == [2]
-    mart = IncrementalRevenueMart(spark, f"{tmp_path}/warehouse/incremental/revenue")
-    assert mart.read().collect() == [("Harbour", 10, 2, 24.0)]
+    mart = spark.table(f"{request.node.name}_incremental.mart_revenue_by_borough_hour")
+    assert mart.collect() == [("Harbour", 10, 2, 24.0)]
 
     for line in ("query quarantine_summary --data {tmp}/warehouse", "unused {at}", "queries"):
         assert run(line) == 0

@@ -6,13 +6,13 @@ from unittest.mock import patch
 import pytest
 
 from flagfall.functions.months import landing_path
-from flagfall.incremental.refresh import IncrementalFact, IncrementalRevenueMart, IncrementalVendorMart
+from flagfall.incremental.refresh import IncrementalRevenueMart, IncrementalVendorMart, refresh_warehouse
 from flagfall.incremental.split import QUARANTINED, VALID, StoredSplit
 from flagfall.incremental.vendors import add_unlisted_vendors, vendor_activity
 from flagfall.operators import marts
 from flagfall.operators.fact import fact_from_raw
 from flagfall.operators.staging import quarantined_trips, valid_trips
-from flagfall.plans.warehouse import Warehouse
+from flagfall.plans.warehouse import GATED_TABLES, Warehouse
 from flagfall.sources.tables import TableSet
 from tests.compare import rows_of
 from tests.tables import (
@@ -29,43 +29,55 @@ from tests.tables import (
     zone_frame,
 )
 
-KINDS = {
-    IncrementalFact: lambda fact: fact,
-    IncrementalRevenueMart: marts.revenue_by_borough_hour,
-    IncrementalVendorMart: marts.vendor_totals,
-}
 
+def load(warehouse, month, trips):
+    warehouse.landing.land(raw_frame(warehouse.spark, trips), landing_path(month))
+    warehouse.raw.load_new_files(warehouse.landing, LOADED_AT)
 
-@pytest.mark.parametrize("kind", KINDS)
-def test_following_the_raw_table_equals_a_rebuild(spark, tmp_path, kind):
-    warehouse, table, zones = Warehouse.scratch(spark), kind(spark, str(tmp_path)), zone_frame(spark)
+
+def test_following_the_raw_table_equals_a_rebuild(spark):
+    warehouse = Warehouse.scratch(spark)
 
     def assert_catches_up():
-        table.catch_up(warehouse.raw, zones, RUN_DATE, LOADED_AT)
-        assert rows_of(table.read()) == rows_of(KINDS[kind](fact_from_raw(warehouse.raw.rows(), zones, RUN_DATE)))
-
-    late_and_new_keys = [trip(), trip("2024-02-02 23:00:00", pu=4, vendorid=2), trip(pu=6, total_amount=None)]
-    for month, trips in ((JANUARY, [trip(), trip(), trip(fare_amount=0.0)]), (FEBRUARY, late_and_new_keys)):
-        warehouse.landing.land(raw_frame(spark, trips), landing_path(month))
-        warehouse.raw.load_new_files(warehouse.landing, LOADED_AT)
-        assert_catches_up()
+        refresh_warehouse(warehouse, lookups(spark), RUN_DATE, LOADED_AT)
+        fact = fact_from_raw(warehouse.raw.rows(), zone_frame(spark), RUN_DATE)
+        rebuilt = [fact, marts.revenue_by_borough_hour(fact), marts.vendor_performance(fact, lookups(spark).vendors)]
+        for name, expected in zip(GATED_TABLES, rebuilt, strict=True):
+            refreshed = spark.table(warehouse.catalog.full_name("incremental", name))
+            assert rows_of(refreshed, *expected.columns) == rows_of(expected)
+
+    load(warehouse, JANUARY, [trip(), trip(), trip(fare_amount=0.0)])
+    assert_catches_up()
+    load(warehouse, FEBRUARY, [trip(), trip("2024-02-02 23:00:00", pu=4, vendorid=2), trip(pu=6, total_amount=None)])
+    assert_catches_up()
     assert_catches_up()
-    assert TableSet(spark, table.root).version == 2
-
     warehouse.landing.land_revision(raw_frame(spark, [trip(vendorid=7)]), JANUARY)
     warehouse.raw.reload_files(warehouse.landing, [landing_path(JANUARY)], LOADED_AT)
     assert_catches_up()
 
 
+def test_catching_up_doesnt_open_earlier_loads(spark, tmp_path):
+    warehouse, mart = Warehouse(spark, str(tmp_path)), IncrementalRevenueMart(spark, str(tmp_path / "mart"))
+    load(warehouse, JANUARY, [trip()])
+    mart.catch_up(warehouse.raw.tables(), zone_frame(spark), RUN_DATE, LOADED_AT)
+    # The first load's files are ruined on purpose, so that any attempt to read them fails.
+    for piece in tmp_path.glob("raw/trips/*/*.parquet"):
+        piece.write_text("ruined")
+
+    load(warehouse, FEBRUARY, [trip()])
+    mart.catch_up(warehouse.raw.tables(), zone_frame(spark), RUN_DATE, LOADED_AT)
+    assert mart.read().collect() == [("Harbour", 10, 2, 24.0)]
+
+
 def test_a_file_counts_once_however_often_it_is_delivered(spark, tmp_path):
-    mart = IncrementalVendorMart(spark, str(tmp_path))
+    mart = IncrementalVendorMart(spark, str(tmp_path), lookups(spark).vendors)
     mart.start(fact_frame(spark, [trip(dropoff=60)] * 3), Warehouse.scratch(spark).raw.history())
     delivery = fact_frame(spark, [trip(dropoff=300, tip_amount=6.0, _source_file="new")])
 
     with patch.object(TableSet, "publish", side_effect=InterruptedError), pytest.raises(InterruptedError):
         mart.add_files(delivery, ["new"], LOADED_AT)
     assert [mart.add_files(delivery, ["new"], LOADED_AT) for _ in range(2)] == [["new"], []]
-    assert mart.averages(lookups(spark).vendors).collect() == [(1, "Alpha Meters", 4, 2.0, 30.0)]
+    assert mart.read().collect() == [(1, "Alpha Meters", 4, 2.0, 30.0)]
 
 
 def test_requalifying_equals_a_fresh_split(spark, tmp_path):

@@ -78,15 +78,16 @@ def test_predicted_durations_halve_the_error_of_the_median(spark, small_dir):
     ids=["none", "one trip", "one minute each", "steep"],
 )
 def test_durations_stay_sane_with_little_history_and_unseen_zones(spark, history):
-    model = durations.DurationModel.fit(fact_frame(spark, history), zone_frame(spark))
+    model = durations.fit_duration_model(fact_frame(spark, history), zone_frame(spark))
     unseen = [
         trip("2026-02-01 03:00:00", seconds, pu=6, do=265, trip_distance=miles)
-        for miles in (0.001, 100.0)
+        for miles in (0.001, 100.0, None, -5.0)
         for seconds in (60, 9000)
     ]
-    predictions = model.predict(fact_frame(spark, unseen)).select("trip_distance", "predicted_minutes").collect()
-    assert len(predictions) == 4 and len(set(predictions)) == 2
-    assert all(1 <= minutes <= 180.001 for _, minutes in predictions)
+    scored = durations.predict_durations(model, fact_frame(spark, unseen), zone_frame(spark))
+    predictions = scored.select("trip_distance", "predicted_minutes").collect()
+    assert len(predictions) == 8 and len(set(predictions)) == 4
+    assert all(1 <= minutes <= 180 for _, minutes in predictions)
 
 
 def test_hidden_durations_are_recovered(spark, medium_dir):
@@ -98,8 +99,8 @@ def test_hidden_durations_are_recovered(spark, medium_dir):
     rows = {row.vendor_id: row for row in durations.estimate_unrecorded_durations(hidden, data.zones, data.vendors).collect()}
 
     assert rows[1].estimated_trip_minutes == pytest.approx(true_minutes, rel=0.05)
-    assert not rows[1].records_durations and rows[1].estimated_trips >= 0.99 * rows[1].trip_count
-    assert rows[2].records_durations and (rows[2].estimated_trips, rows[2].estimated_trip_minutes) == (0, None)
+    assert not rows[1].records_durations
+    assert rows[2].records_durations and rows[2].estimated_trip_minutes is None
 
 
 def test_estimates_leave_the_vendor_mart_unchanged(spark, small_dir):
@@ -130,9 +131,9 @@ def test_tip_probabilities_rank_well_and_are_calibrated(spark, medium_dir):
 
 @pytest.mark.parametrize("amounts", [[], [2.0], [0.0], [0.0, 2.0]], ids=["none", "all tip", "none tips", "mixed"])
 def test_tip_probabilities_exist_for_null_and_unseen_inputs(spark, amounts):
-    model = tips.TipModel.fit(tips.card_trips(fact_frame(spark, [trip(tip_amount=amount) for amount in amounts])))
+    model = tips.fit_tip_model(tips.card_trips(fact_frame(spark, [trip(tip_amount=amount) for amount in amounts])))
     unseen = fact_frame(spark, [trip(vendorid=None, pu=6), trip(vendorid=10**15, fare_amount=1e300)])
-    assert [0 <= row.tip_probability <= 1 for row in model.predict(unseen).collect()] == [True, True]
+    assert [0 <= row.tip_probability <= 1 for row in tips.predict_tips(model, unseen).collect()] == [True, True]
 
 
 def test_the_forecast_covers_every_hour_with_the_right_counts(spark, data_dir):

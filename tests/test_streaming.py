@@ -60,8 +60,8 @@ def run_and_die_after_publishing(start):
     """Fail where Spark doesn't yet know that the batch is stored, so that it is replayed."""
     publish = TableSet.publish
 
-    def publish_then_die(tables):
-        publish(tables)
+    def publish_then_die(tables, **notes):
+        publish(tables, **notes)
         raise InterruptedError
 
     with patch.object(TableSet, "publish", publish_then_die), pytest.raises(StreamingQueryException):

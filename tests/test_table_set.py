@@ -5,6 +5,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from flagfall.sources.catalog import Catalog
 from flagfall.sources.tables import TableSet
 from tests.compare import values_of
 
@@ -21,10 +22,9 @@ def test_changes_appear_together_on_publish(spark, reopen):
     tables = reopen()
     tables.append("numbers", spark.range(3, 5))
     tables.replace("others", spark.range(1))
-    tables.notes["step"] = 2
     assert (values_of(reopen().read("numbers"), "id"), "others" in reopen(), reopen().notes) == ([0, 1, 2], False, {})
 
-    tables.publish()
+    tables.publish(step=2)
     assert values_of(reopen().read("numbers"), "id") == [0, 1, 2, 3, 4]
     assert "others" in reopen() and reopen().notes == {"step": 2}
 
@@ -52,22 +52,24 @@ def test_the_later_of_two_writers_fails(spark, reopen):
     assert values_of(reopen().read("numbers"), "id") == [0, 1, 2, 3]
 
 
-def test_withdrawing_spares_later_rows(spark, reopen):
+def test_withdrawing_spares_later_rows(spark, reopen, tmp_path):
     tables = reopen()
     tables.withdraw("numbers", "id > 0")
     tables.append("numbers", spark.range(2, 4))
     tables.publish()
     assert values_of(reopen().read("numbers"), "id") == [0, 2, 3]
-    assert values_of(spark.sql(reopen().select_sql("numbers")), "id") == [0, 2, 3]
+
+    Catalog(spark, str(tmp_path)).publish_parts("trial", "numbers", tables.parts("numbers"), tables.schema("numbers"))
+    assert values_of(spark.table("trial.numbers"), "id") == [0, 2, 3]
 
 
 def test_superseded_and_abandoned_folders_are_listed_as_unused(spark, reopen):
     abandoned, tables = reopen(), reopen()
-    superseded = tables.locations("numbers")
+    superseded = tables.parts("numbers")
     abandoned.replace("numbers", spark.range(1))
     tables.replace("numbers", spark.range(2))
     tables.publish()
-    assert reopen().unused_folders() == sorted(superseded + abandoned.locations("numbers"))
+    assert reopen().unused_folders() == sorted(part.location for part in superseded + abandoned.parts("numbers"))
 
 
 def test_a_copied_set_reads_its_own_files(spark, tmp_path, reopen):
