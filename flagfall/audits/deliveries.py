@@ -1,24 +1,15 @@
-"""Audits of the monthly files: what was delivered, what was loaded, and how late its trips were."""
+"""Audits of the loaded files: whether they are accounted for, and how late they and their trips came."""
 
-from collections.abc import Iterable
-from datetime import UTC, date, datetime
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.cluster import union_all
 from flagfall.functions.clock import month_number
-from flagfall.functions.measures import pickup_month, row_count, sum_or_zero, sums, to_cents, trip_count
-from flagfall.functions.months import LANDING_PREFIX, file_month, landing_path, with_file_month
-from flagfall.schemas import TRIP_SCHEMA
-from flagfall.sources.conform import conform_trips
-from flagfall.sources.publisher import Publisher
-
-TIME_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
-TICKS_PER_SECOND = {"seconds": 1, "milliseconds": 10**3, "microseconds": 10**6, "nanoseconds": 10**9}
+from flagfall.functions.measures import pickup_date, pickup_month, row_count, sum_or_zero, sums, to_cents, trip_count
+from flagfall.functions.months import LANDING_PREFIX, PUBLICATION_LAG_MONTHS, with_file_month
 
-# An integer time is taken to be in the unit that puts it into these years. At most one unit can.
-_BELIEVABLE_FROM, _BELIEVABLE_UNTIL = (int(datetime(year, 1, 1, tzinfo=UTC).timestamp()) for year in (2000, 2100))
+# How long after its due date a month may arrive before a person should look into it.
+GRACE_DAYS = 14
 
 
 def file_month_mismatches(staged: DataFrame) -> DataFrame:
@@ -84,55 +75,26 @@ def load_history_audit(landing_objects: DataFrame, history: DataFrame, raw: Data
     )
 
 
-def epoch_unit_audit(delivered: DataFrame) -> DataFrame:
-    """Per `file_month` and time column, the units in which integer times appear to have been sent.
-
-    The load reads them as microseconds. Any other unit loads without an error and is still wrong.
-    """
-    readings = [F.struct(F.lit(name).alias("column_name"), _unit(F.col(name)).alias("unit")) for name in TIME_COLUMNS]
-    counts = (
-        delivered.select("file_month", F.inline(F.array(*readings)))
-        .groupBy("file_month", "column_name", "unit")
-        .agg(row_count())
+def delivery_timeliness(valid: DataFrame, lag_months: int = PUBLICATION_LAG_MONTHS) -> DataFrame:
+    """Per file that declares a month: how long after its due date it was loaded, and how old its trips then were."""
+    loaded_on = F.col("ingested_at").cast("date")
+    age = F.datediff(loaded_on, pickup_date())
+    files = valid.groupBy("source_file").agg(
+        F.min(loaded_on).alias("loaded_on"),
+        trip_count(),
+        F.avg(age).alias("avg_age_days"),
+        F.max(age).alias("max_age_days"),
     )
-    month_rows = F.sum("row_count").over(Window.partitionBy("file_month", "column_name"))
-    return counts.withColumn("share", F.col("row_count") / month_rows)
-
-
-def source_revision_diff(raw: DataFrame, publisher: Publisher, months: Iterable[date]) -> DataFrame:
-    """Compare the loaded snapshot of each of `months` with what the publisher offers now.
-
-    Trips have no key, so the sides are compared as bags of records, and an edited trip counts as one
-    removed and one added. Months that were never loaded have no row, and aren't read.
-    """
-    month_at = {landing_path(month): month for month in months}
-    snapshots = raw.where(F.col("_source_file").isin(list(month_at)))
-    loaded_paths = [path for (path,) in snapshots.select("_source_file").distinct().collect()]
-
-    def tagged(rows: DataFrame, path: Column, is_loaded: bool) -> DataFrame:
-        return rows.select(*TRIP_SCHEMA.names, path.alias("path"), F.lit(is_loaded).alias("is_loaded"))
-
-    offered = [tagged(conform_trips(publisher.read_month(month_at[p])), F.lit(p), False) for p in loaded_paths]
-    records = (
-        union_all([tagged(snapshots, F.col("_source_file"), True), *offered])
-        .groupBy("path", *TRIP_SCHEMA.names)
-        .agg(F.count_if("is_loaded").alias("loaded_rows"), F.count_if(~F.col("is_loaded")).alias("source_rows"))
-    )
-    loaded, source = F.col("loaded_rows"), F.col("source_rows")
-    unchanged = F.least(loaded, source)
-    per_file = records.groupBy("path").agg(
-        *sums("loaded_rows", "source_rows"),
-        F.sum(unchanged).alias("unchanged_rows"),
-        F.sum(loaded - unchanged).alias("removed_rows"),
-        F.sum(source - unchanged).alias("added_rows"),
-        F.sum(F.when(loaded > 0, loaded * F.col("total_amount"))).alias("loaded_amount"),
-        F.sum(F.when(source > 0, source * F.col("total_amount"))).alias("source_amount"),
+    due_date = F.add_months("file_month", lag_months)
+    days_late = F.datediff("loaded_on", due_date)
+    return with_file_month(files).select(
+        "source_file",
+        "file_month",
+        due_date.alias("due_date"),
+        "loaded_on",
+        days_late.alias("days_late"),
+        (days_late > GRACE_DAYS).alias("overdue"),
+        "trip_count",
+        "avg_age_days",
+        "max_age_days",
     )
-    return per_file.select(file_month("path").alias("file_month"), "*").drop("path")
-
-
-def _unit(ticks: Column) -> Column:
-    unit = F.when(ticks.isNull(), "missing")
-    for name, scale in TICKS_PER_SECOND.items():
-        unit = unit.when((ticks >= _BELIEVABLE_FROM * scale) & (ticks < _BELIEVABLE_UNTIL * scale), name)
-    return unit.otherwise("none")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.audits import charges, deliveries, profiles, repeats, validity
+from flagfall.audits import charges, deliveries, incoming, profiles, repeats, validity
 from flagfall.dataset import DEFAULT_RUN_DATE, open_dataset
 
 
@@ -18,6 +18,11 @@ def quarantine_audit_sample(spark: SparkSession, data_dir: str, run_date: date =
     return validity.quarantine_sample(open_dataset(spark, data_dir, run_date).staged, run_date)
 
 
+def reversed_trip_causes(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Whether trips that end before they start had a clock an hour behind or their times swapped."""
+    return validity.reversed_trip_causes(open_dataset(spark, data_dir, run_date).staged)
+
+
 def split_row_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Record-by-record proof, per file, of what the validity split lost or doubled."""
     data = open_dataset(spark, data_dir, run_date)
@@ -57,15 +62,36 @@ def load_history_audit(spark: SparkSession, data_dir: str, run_date: date = DEFA
     return deliveries.load_history_audit(data.landing_objects, data.load_history, data.raw)
 
 
+def delivery_timeliness(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """How long after its due date each monthly file was loaded, and how old its trips were by then."""
+    return deliveries.delivery_timeliness(open_dataset(spark, data_dir, run_date).valid)
+
+
+def layout_drift_report(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The fields of each offered file that the load would fill with nulls, drop or convert."""
+    return incoming.layout_drift(spark, open_dataset(spark, data_dir, run_date).offered_files)
+
+
 def epoch_unit_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The units in which the older layout's integer times were sent."""
-    return deliveries.epoch_unit_audit(open_dataset(spark, data_dir, run_date).old_layout_source)
+    return incoming.epoch_unit_audit(open_dataset(spark, data_dir, run_date).old_layout_source)
+
+
+def epoch_repair_preview(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The trips whose times were sent in the wrong unit, with their true times and verdicts."""
+    return incoming.epoch_repair_preview(open_dataset(spark, data_dir, run_date).old_layout_source, run_date)
 
 
 def source_revision_diff(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How the loaded months differ from what the publisher offers now."""
     data = open_dataset(spark, data_dir, run_date)
-    return deliveries.source_revision_diff(data.raw, data.publisher, data.publisher.months())
+    return incoming.source_revision_diff(data.raw, data.offered_files)
+
+
+def revision_revenue_impact(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """How the revenue mart would change if every month were taken as the publisher offers it now."""
+    data = open_dataset(spark, data_dir, run_date)
+    return incoming.revision_revenue_impact(data.raw, data.offered_files, data.zones, run_date)
 
 
 def fare_anomalies(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.cluster import broadcast_if_small, local_frame, materialize, union_all
-from flagfall.functions.measures import pickup_date, row_count, sum_or_zero, sums
+from flagfall.functions.clock import MICROS_PER_HOUR
+from flagfall.functions.measures import pickup_date, row_count, sum_or_zero, sums, trip_micros
 from flagfall.functions.months import file_month
 from flagfall.functions.validity import quarantine_reason, verdict
 from flagfall.operators.fact import ROUTE, with_zone_attributes
@@ -15,6 +16,9 @@ from flagfall.operators.staging import RECORD_COLUMNS
 # A pickup this close to its file's month is ordinary export batching, not a fault.
 NEAR_MONTH_DAYS = 2
 
+# Average speeds at which a repaired trip looks like an ordinary ride.
+ORDINARY_MPH = (4, 40)
+
 
 def quarantine_summary(staged: DataFrame, run_date: date) -> DataFrame:
     """Count and share of staged trips per quarantine reason, and of undecided and valid ones."""
@@ -40,6 +44,30 @@ def quarantine_sample(staged: DataFrame, run_date: date, per_reason: int = 20, s
     return drawn.join(sizes, "reason").select("reason", "sample_no", "reason_rows", *shown)
 
 
+def reversed_trip_causes(staged: DataFrame) -> DataFrame:
+    """Per file and vendor, the likely cause of trips that end before they start, the bulk of the quarantine.
+
+    Two repairs are tried: adding an hour to the dropoff ('hour_behind', as after a clock change) and
+    exchanging the two times ('swapped'). A repair fits if it gives an ordinary speed.
+    """
+
+    def fits(micros: Column) -> Column:
+        return F.when(micros > 0, F.col("trip_distance") * MICROS_PER_HOUR / micros).between(*ORDINARY_MPH)
+
+    hour_behind, swapped = fits(trip_micros() + MICROS_PER_HOUR), fits(-trip_micros())
+    cause = (
+        F.when(hour_behind & swapped, "either")
+        .when(hour_behind, "hour_behind")
+        .when(swapped, "swapped")
+        .otherwise("unexplained")
+    )
+    return (
+        staged.where(F.col("dropoff_datetime") < F.col("pickup_datetime"))
+        .groupBy("source_file", "vendor_id", cause.alias("cause"))
+        .agg(row_count(), *sums("total_amount"))
+    )
+
+
 def split_row_audit(staged: DataFrame, valid: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Per file, the copies of records that the split lost, and those that it produced from nowhere.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flagfall import schemas
+from flagfall.functions.months import landing_path
 from flagfall.operators.fact import dim_vendors, dim_zones, fact_trips
 from flagfall.operators.staging import quarantined_trips, stage_trips, valid_trips
 from flagfall.plans.warehouse import Warehouse
@@ -72,6 +73,11 @@ class Dataset:
     def publisher(self) -> TablePublisher:
         return TablePublisher([self.old_layout_source, self.new_layout_source])
 
+    @cached_property
+    def offered_files(self) -> dict[str, DataFrame]:
+        """The publisher's months, oldest first, each in its own layout and keyed by its landing path."""
+        return {landing_path(month): self.publisher.read_month(month) for month in self.publisher.months()}
+
     @cached_property
     def staged(self) -> DataFrame:
         return stage_trips(self.raw)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from flagfall.cluster import materialize, scratch_folder
 from flagfall.dataset import DEFAULT_RUN_DATE, Dataset
 from flagfall.functions.measures import pickup_month, total_revenue, trip_count
-from flagfall.functions.months import landing_path
 from flagfall.incremental.refresh import (
     IncrementalFact,
     IncrementalRevenueMart,
@@ -26,14 +25,15 @@ DEFAULT_LATER_RUN_DATE = date(2027, 1, 31)
 
 
 def incremental_fact_refresh(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Store the fact, deliver all released months twice, and show what each pickup month gained."""
+    """Store the fact, deliver the new months twice, and show what each pickup month gained."""
     data = Dataset(spark, data_dir, run_date)
     fact = IncrementalFact(spark, scratch_folder(spark, "fact"))
     fact.start(data.fact, data.load_history)
     before = fact.read().groupBy(pickup_month()).agg(F.count("*").alias("trips_before"))
 
+    new_paths = fact.uncovered(data.offered_files)
     for _ in range(2):
-        _deliver(data, fact, data.publisher.months())
+        _deliver(data, fact, new_paths)
 
     after = fact.read().groupBy(pickup_month()).agg(trip_count(), total_revenue())
     added = (F.col("trip_count") - F.col("trips_before")).alias("trips_added")
@@ -90,16 +90,14 @@ def requalify_quarantine(
     )
 
 
-def _deliver(data: Dataset, table: IncrementalTable, months: Sequence[date]) -> None:
-    files = {landing_path(month): data.publisher.read_month(month) for month in months}
-    if files:
-        fact = fact_from_raw(as_raw_rows(files, data.load_time), data.zones, data.run_date)
-        table.add_files(fact, files, data.load_time)
+def _deliver(data: Dataset, table: IncrementalTable, paths: Sequence[str]) -> None:
+    if paths:
+        raw = as_raw_rows({path: data.offered_files[path] for path in paths}, data.load_time)
+        table.add_files(fact_from_raw(raw, data.zones, data.run_date), paths, data.load_time)
 
 
 def _merge_month_by_month(data: Dataset, mart: IncrementalTable) -> None:
     mart.start(data.fact, data.load_history)
-    released = {landing_path(month): month for month in data.publisher.months()}
-    new_months = [released[path] for path in mart.uncovered(released)]
-    for month in new_months + new_months[-1:]:
-        _deliver(data, mart, [month])
+    new_paths = mart.uncovered(data.offered_files)
+    for path in new_paths + new_paths[-1:]:
+        _deliver(data, mart, [path])

@@ -155,6 +155,9 @@ def write_awkward_tables(folder) -> str:
         return [(month, row) for row in kept + [_awkward_trip(rng) for _ in range(40)]]
 
     clean_month = [(date(2023, 12, 1), trip("2023-12-31 23:50:00", 1200, vendorid=n)) for n in (1, 1, 2, 3)]
+    # A time sent in seconds or milliseconds reads, as microseconds, like one in January 1970.
+    in_seconds, in_millis = (datetime(1970, 1, 1) + timedelta(microseconds=1_706_745_600 * n) for n in (1, 1000))
+    wrong_units = [trip(in_seconds, 0.0006), trip(in_millis, None), trip("2024-01-31 23:50:00", in_millis)]
     # The file of 2025-01 is in the raw table and on offer, but missing from the history.
     history = [(path, load_times[0]) for path in [*paths[:3], *paths[4:], paths[1], "raw/empty.parquet"]]
     keys = [*paths[:5], "raw/empty.parquet", "raw/never.parquet", "_tmp/raw/x.parquet", "rawhide.parquet"]
@@ -162,7 +165,7 @@ def write_awkward_tables(folder) -> str:
     return write_tables(
         folder,
         raw=raw,
-        old=clean_month + revised(FEBRUARY) + revised(MARCH),
+        old=clean_month + [(FEBRUARY, row) for row in wrong_units] + revised(FEBRUARY) + revised(MARCH),
         new=revised(date(2025, 1, 1)) + revised(date(2026, 8, 1)),
         history=history,
         objects=objects,

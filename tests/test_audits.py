@@ -1,13 +1,18 @@
 """What plain SQL cannot state about the audits: sampling, estimates, and their reaction to a faulty split."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from flagfall.audits import queries, repeats, validity
+from flagfall.audits import incoming, queries, repeats, validity
+from flagfall.cluster import local_frame
+from flagfall.dataset import Dataset
+from flagfall.functions.validity import quarantine_reason
 from flagfall.operators.staging import RECORD_COLUMNS
 from tests.compare import rows_of, select
-from tests.tables import RUN_DATE, staged_frame, trip
+from tests.tables import JANUARY, RUN_DATE, raw_frame, staged_frame, trip
 
 SHOWN = ["source_file", "vendor_id", "pickup_datetime", "dropoff_datetime", "total_amount"]
 
@@ -20,8 +25,8 @@ def test_a_lost_record_isnt_hidden_by_a_doubled_one(spark):
 
 def test_the_quarantine_sample_holds_real_rows_in_exact_numbers(spark, any_dir):
     sample = queries.quarantine_audit_sample(spark, any_dir).collect()
-    staged = queries.open_dataset(spark, any_dir).staged
-    population = rows_of(staged.select(validity.quarantine_reason(RUN_DATE), *SHOWN))
+    staged = Dataset(spark, any_dir).staged
+    population = rows_of(staged.select(quarantine_reason(RUN_DATE), *SHOWN))
     sizes = Counter(reason for reason, *_ in population.elements() if reason)
 
     assert sorted(row[:3] for row in sample) == [
@@ -53,3 +58,22 @@ def test_distinct_estimates_are_close(spark, any_dir):
 def test_distinct_estimates_tell_where_a_null_stands(spark):
     trips = [trip(pu=None, do=5), trip(pu=5, do=None), trip(pu=None, extra=0.0), trip(pu=None, extra=-0.0)]
     assert rows_of(repeats.approx_distinct_trips(staged_frame(spark, trips)).drop("source_file")) == {(4, 3, 0): 2}
+
+
+def test_layout_drift_ignores_case_and_copes_with_odd_names(spark):
+    exact = raw_frame(spark, [trip(), trip()]).drop("_ingested_at", "_source_file")
+    odd = exact.withColumnRenamed("vendorid", "VendorID").withColumn("Meter.`v2`", F.lit(1))
+    assert incoming.layout_drift(spark, {"exact": exact, "odd": odd}).collect() == [
+        ("odd", "meter.`v2`", "unknown", "int", None, 2)
+    ]
+
+
+def test_nanoseconds_are_repaired_and_nonsense_is_left_alone(spark):
+    delivered = local_frame(
+        spark,
+        [(JANUARY, 1, 1_704_067_200_000_001_999, 1_704_067_800, 9.0), (JANUARY, 1, 5, 6, 9.0)],
+        "file_month date, vendorid long, tpep_pickup_datetime long, tpep_dropoff_datetime long, total_amount double",
+    )
+    [row] = incoming.epoch_repair_preview(delivered, RUN_DATE).collect()
+    assert row[2:6] == ("nanoseconds", "seconds", datetime(2024, 1, 1, microsecond=1), datetime(2024, 1, 1, 0, 10))
+    assert (row.verdict_as_sent, row.verdict_if_repaired) == ("quarantined", "valid")
