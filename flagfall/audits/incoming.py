@@ -141,7 +141,7 @@ def _drift_of(path: str, rows: DataFrame) -> DataFrame | None:
     for name in wanted | delivered:
         if wanted.get(name) != delivered.get(name):
             change = "missing" if name not in delivered else "unknown" if name not in wanted else "retyped"
-            labels = (F.lit(text).cast("string") for text in (path, name, change, delivered.get(name), wanted.get(name)))
+            labels = map(F.lit, (path, name, change, delivered.get(name), wanted.get(name)))
             value = F.col("`" + name.replace("`", "``") + "`") if name in delivered else F.lit(None)
             findings.append(F.struct(*labels, F.count(value)).cast(f"struct<{_DRIFT_SCHEMA}>"))
     return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings")) if findings else None

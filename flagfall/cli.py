@@ -22,7 +22,9 @@ from flagfall.sources import queries as source_queries
 from flagfall.sources.ingestion import NOTHING_NEW_EXIT_CODE, land_month, replace_months
 from flagfall.sources.lookups import Lookups, read_vendor_lookup, read_zone_lookup
 from flagfall.sources.publisher import FolderPublisher
+from flagfall.streaming.jobs import await_all, start_all
 from flagfall.streaming.load import start_file_load
+from flagfall.streaming.runner import read_raw_stream
 
 DONE = 0
 FAILED = 1
@@ -131,6 +133,14 @@ def _refresh(args: Namespace) -> int:
     return DONE
 
 
+def _stream(args: Namespace) -> int:
+    """Keep the validity split, both marts, hourly demand and alerts up to date from arriving raw trips."""
+    spark = _session(args)
+    streams = start_all(read_raw_stream(spark, args.inbox), _lookups(args), args.run_date, args.tables, args.every)
+    await_all(streams)
+    return DONE
+
+
 def _unused(args: Namespace) -> int:
     """List the folders of superseded and unfinished writes, which may be expired."""
     warehouse = _warehouse(args)
@@ -182,10 +192,15 @@ def _parser() -> ArgumentParser:
         "--year": dict(required=True, type=int),
         "--month": dict(required=True, type=int, choices=range(1, 13), metavar="1..12"),
         "--run-date": dict(type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD; today by default"),
+        "--as-of": dict(
+            required=True, dest="run_date", type=date.fromisoformat, help="the run date; keep it across restarts"
+        ),
         "--first-month": dict(type=date.fromisoformat, default=FIRST_MONTH, help="YYYY-MM-01"),
         "--lag": dict(type=int, default=PUBLICATION_LAG_MONTHS, help="months until a month is released"),
         "--no-gate": dict(action="store_true", help="record failed checks, but publish all the same"),
         "--every": dict(help="keep running at this interval, such as '5 minutes'; else stop when caught up"),
+        "--inbox": dict(required=True, help="folder in which Parquet files of raw trips appear"),
+        "--tables": dict(required=True, help="root folder of the streams' tables and progress"),
         "name": dict(choices=sorted(all_queries()), metavar="NAME", help="see the command 'queries'"),
         "--data": dict(required=True, help="a warehouse's root, or a folder of exported tables"),
         "--output": dict(help="new folder for the whole result as Parquet; else the first rows are shown"),
@@ -203,6 +218,7 @@ def _parser() -> ArgumentParser:
         _revise: one_month,
         _build: [*building, "--no-gate"],
         _refresh: building,
+        _stream: ["--inbox", "--tables", "--zones", "--vendors", "--as-of", "--every"],
         _unused: stored,
         _queries: [],
         _query: ["name", "--data", "--run-date", "--output"],

@@ -23,15 +23,16 @@ class StoredSplit:
     def read(self, side: str) -> DataFrame:
         return TableSet(self.spark, self.root).read(side)
 
-    def add_batch(self, staged: DataFrame, batch_id: int, run_date: date) -> None:
-        """Route staged trips to their sides. A batch that is offered again is ignored.
+    def require_run_date(self, run_date: date) -> None:
+        """All batches must be judged by one run date, which only `requalify` moves."""
+        stored_date = TableSet(self.spark, self.root).notes.get("run_date")
+        if stored_date not in (None, run_date.isoformat()):
+            raise ValueError(f"The split was made for {stored_date}; requalify it before using {run_date}.")
 
-        Batch ids must rise. All batches must use the stored run date, which only `requalify` moves.
-        """
+    def add_batch(self, staged: DataFrame, batch_id: int, run_date: date) -> None:
+        """Route staged trips to their sides. Batch ids must rise; a batch that is offered again is ignored."""
+        self.require_run_date(run_date)
         tables = TableSet(self.spark, self.root)
-        stored_date = tables.notes.get("run_date", run_date.isoformat())
-        if stored_date != run_date.isoformat():
-            raise ValueError(f"The split was made for {stored_date}; requalify it before using {run_date}.")
         if batch_id <= tables.notes.get("batch_id", -1):
             return
         in_parallel(
@@ -41,7 +42,7 @@ class StoredSplit:
                 partial(tables.append, QUARANTINED, quarantined_trips(staged, run_date)),
             ],
         )
-        tables.publish(batch_id=batch_id, run_date=stored_date)
+        tables.publish(batch_id=batch_id, run_date=run_date.isoformat())
 
     def requalify(self, run_date: date) -> DataFrame:
         """Move to a later run date, and return the trips that this releases from quarantine.

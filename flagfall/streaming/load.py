@@ -15,7 +15,7 @@ from flagfall.sources.landing import LandingZone
 from flagfall.sources.raw_table import RawTable
 from flagfall.streaming.runner import start_stream, watch_files
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length long, content binary"
 
 
 def start_file_load(
@@ -47,6 +47,7 @@ def start_validity_split(
     raw_stream: DataFrame, split: StoredSplit, run_date: date, every: str | None = None
 ) -> StreamingQuery:
     """Stage arriving trips and append them to the valid or the quarantined table, exactly once."""
+    split.require_run_date(run_date)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         split.add_batch(stage_trips(batch), batch_id, run_date)

@@ -2,14 +2,16 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from flagfall.cli import main
-from tests.tables import FEBRUARY, JANUARY, MARCH, new_layout, offer_month, old_layout, trip
+from flagfall.streaming.live_tables import LiveTable
+from tests.tables import FEBRUARY, JANUARY, MARCH, new_layout, offer_month, old_layout, raw_layout, trip, write_file
 
 
 @pytest.fixture
 def run(spark, tmp_path, request):
-    (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone,service_zone\n1,Harbour,Pier,Core\n2,Hills,Top,Outer\n")
+    (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone,service_zone\n1,Harbour,Pier,Core\n2,Hills,Top,Outer")
     (tmp_path / "vendors.csv").write_text("vendor_id,vendor_name\n1,Alpha Meters")
     offer_month(tmp_path / "source", JANUARY, old_layout([trip(), trip(dropoff=-1)]))
     placeholders = {
@@ -50,6 +52,25 @@ def test_single_steps_lead_to_a_report(spark, run, tmp_path, capsys, request):
     assert all(text in printed for text in ("reversed", "warehouse/raw/trips/000001-", "zone_flow_rank"))
 
 
+def test_streams_run_as_one_job_and_fail_loudly(spark, run, tmp_path):
+    write_file(tmp_path / "inbox/first.parquet", raw_layout([trip(), trip(dropoff=-1), trip(dropoff=-1)]))
+    stream = "stream --inbox {tmp}/inbox --tables {tmp}/live {lookups} --as-of "
+    assert run(stream + "2024-04-01") == 0
+    for name in ("revenue", "vendors", "demand", "alerts"):
+        assert LiveTable(spark, f"{tmp_path}/live/{name}").read().count() == 1
+
+    write_file(tmp_path / "inbox/second.parquet", raw_layout([trip()]))
+    with pytest.raises(ValueError, match="made for 2024-04-01"):
+        run(stream + "2024-05-01")
+    assert spark.streams.active == []
+
+    # This file is broken on purpose.
+    (tmp_path / "inbox/third.parquet").write_text("not Parquet")
+    with pytest.raises(StreamingQueryException, match="third.parquet"):
+        run(stream + "2024-04-01")
+    assert spark.streams.active == []
+
+
 def test_a_month_out_of_range_is_a_usage_error(run):
     with pytest.raises(SystemExit):
         run("land {at} {source} --year 2024 --month 13")

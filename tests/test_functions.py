@@ -19,10 +19,10 @@ MICROSECOND = timedelta(microseconds=1)
 def test_clock_arithmetic_ignores_the_session_zone(spark, session_setting, zone):
     session_setting("spark.sql.session.timeZone", zone)
     rng = random.Random(1)
-    awkward = [datetime(2024, 3, 10, 2), datetime(2024, 11, 3, 1), datetime(2024, 10, 6, 2), datetime(2024, 3, 1), EPOCH]
+    clock_changes = [datetime(2024, 3, 10, 2), datetime(2024, 11, 3, 1), datetime(2024, 10, 6, 2)]
     pairs = [
         tuple(anchor + rng.randrange(-(10**10), 10**10) * MICROSECOND for _ in range(2))
-        for anchor in awkward
+        for anchor in [*clock_changes, datetime(2024, 3, 1), EPOCH]
         for _ in range(40)
     ] + [(datetime(2020, 1, 1), datetime.max)]
     start, end = F.col("start"), F.col("end")

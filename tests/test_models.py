@@ -93,12 +93,13 @@ def test_durations_stay_sane_with_little_history_and_unseen_zones(spark, history
 def test_hidden_durations_are_recovered(spark, medium_dir):
     data = Dataset(spark, medium_dir)
     dropoff = F.when(F.col("vendor_id") == 1, F.col("pickup_datetime")).otherwise(F.col("dropoff_datetime"))
-    [[true_minutes]] = select(medium_dir, f"SELECT avg(seconds) / 60 FROM trips WHERE vendor_id = 1 AND {MEASURABLE}").values
+    truth = select(medium_dir, f"SELECT seconds / 60 AS minutes FROM trips WHERE vendor_id = 1 AND {MEASURABLE}")
 
     hidden = data.fact.withColumn("dropoff_datetime", dropoff)
-    rows = {row.vendor_id: row for row in durations.estimate_unrecorded_durations(hidden, data.zones, data.vendors).collect()}
+    estimates = durations.estimate_unrecorded_durations(hidden, data.zones, data.vendors)
+    rows = {row.vendor_id: row for row in estimates.collect()}
 
-    assert rows[1].estimated_trip_minutes == pytest.approx(true_minutes, rel=0.05)
+    assert rows[1].estimated_trip_minutes == pytest.approx(truth.minutes.mean(), rel=0.05)
     assert not rows[1].records_durations
     assert rows[2].records_durations and rows[2].estimated_trip_minutes is None
 
@@ -137,7 +138,7 @@ def test_tip_probabilities_exist_for_null_and_unseen_inputs(spark, amounts):
 
 
 def test_the_forecast_covers_every_hour_with_the_right_counts(spark, data_dir):
-    pickups = Counter(map(tuple, select(data_dir, "SELECT pu_borough, date_trunc('hour', pickup_datetime) FROM fact").values))
+    pickups = bag(select(data_dir, "SELECT pu_borough, date_trunc('hour', pickup_datetime) FROM fact"))
     start = datetime(2026, 5, 1)
     expected = [
         (borough, hour, pickups[borough, hour], pickups[borough, start + timedelta(hours=number % 168 - 168)])
@@ -156,8 +157,8 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, medium_di
         for trips in (fact, fact.where(F.col("pickup_datetime") < wall_clock(month)))
     )
     assert list(informed.forecast_trips) == pytest.approx(list(blind.forecast_trips))
-    error, naive_error = (np.linalg.norm(informed[n] - informed.actual_trips) for n in ("forecast_trips", "naive_trips"))
-    assert error < 0.85 * naive_error
+    naive_error = np.linalg.norm(informed.naive_trips - informed.actual_trips)
+    assert np.linalg.norm(informed.forecast_trips - informed.actual_trips) < 0.85 * naive_error
 
 
 def test_every_zone_lies_nearest_to_its_own_centre(spark, data_dir):

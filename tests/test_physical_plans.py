@@ -73,7 +73,8 @@ def test_paths_are_parsed_after_grouping(spark, small_dir, plan_of, name):
 
 
 def test_the_quarantine_sample_is_cut_before_the_shuffle(spark, small_dir, plan_of):
-    assert lines_with(lines_with(plan_of(QUERIES["quarantine_audit_sample"](spark, small_dir)), "GroupLimit"), "Partial")
+    plan = plan_of(QUERIES["quarantine_audit_sample"](spark, small_dir))
+    assert any("Partial" in line for line in lines_with(plan, "WindowGroupLimit"))
 
 
 @pytest.mark.parametrize("name", ["vendor_performance", "route_fare_outliers", "file_quality_scorecard"])

@@ -58,7 +58,7 @@ def retyped(table, types):
 
 def test_every_layout_loads_to_the_same_values(raw, landing, land):
     plain = new_layout(TRIPS)
-    shouting = plain.select(plain.column_names[::-1]).rename_columns([name.upper() for name in plain.column_names[::-1]])
+    shouting = pa.table({name.upper(): plain[name] for name in reversed(plain.column_names)})
     zoned = retyped(plain, {pa.timestamp("us"): pa.timestamp("us", "UTC"), pa.int64(): pa.int32()})
     layouts = {"raw/new.parquet": plain, "raw/upper.parquet": shouting, "raw/utc.parquet": zoned}
     for path, table in (layouts | {"raw/old.parquet": old_layout(TRIPS)}).items():
