@@ -4,6 +4,9 @@ Trips are read once and reduced to one row per pair of zones. The iterations are
 rows, and store their state in shared scratch space, so they survive the loss of executors.
 """
 
+from itertools import combinations_with_replacement, pairwise
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +43,7 @@ def rank_zones(flows: DataFrame, follow: float = 0.85, tolerance: float = 1e-10)
     it jumps to any zone. The scores' summed error is at most `tolerance`.
 
     Jumps feed all zones alike, so their total only scales the result. It is therefore held fixed
-    during a pass, which saves a global sum at every step.
+    until the end, which saves a global sum at every step.
     """
     moves = materialize(_moves(flows, follow))
     traffic = moves.where(_is_loop()).select(F.col("origin").alias("location_id"), "trips_out", "trips_in")
@@ -52,11 +55,11 @@ def rank_zones(flows: DataFrame, follow: float = 0.85, tolerance: float = 1e-10)
     first_guess = jump + follow * F.col("trips_in") / all_trips
     scores = traffic.select("location_id", first_guess.alias("score"))
     while True:
-        scores = materialize(_walk(scores, broadcast_if_small(moves), jump))
-        total, drift, moved = scores.agg(F.sum("score"), F.sum("change"), F.sum(F.abs("change"))).first()
-        if 2 * moved * follow / (1 - follow) <= tolerance * total:
-            return traffic.join(scores.select("location_id", (F.col("score") / total).alias("score")), "location_id")
-        jump -= drift / zone_count
+        steps = materialize(_walk(scores, broadcast_if_small(moves), jump))
+        score, total, residual = _extrapolate(steps)
+        if 2 * residual * follow / (1 - follow) <= tolerance * total:
+            return traffic.join(steps.select("location_id", (score / total).alias("score")), "location_id")
+        scores = steps.select("location_id", score.alias("score"))
 
 
 def typical_legs(fact: DataFrame, zones: DataFrame, min_trips: int = 3, min_seconds: int = 60) -> DataFrame:
@@ -81,8 +84,10 @@ def quickest_paths(legs: DataFrame) -> DataFrame:
     best, length = legs.withColumn("legs", F.lit(1)), 1
     while not (improved := best.where(F.col("legs") == length)).isEmpty():
         length += 1
+        # The join multiplies few rows into many, so they are spread out before it and not by their size.
         extended = (
-            improved.withColumnRenamed("destination", "via")
+            improved.repartition(legs.sparkSession.sparkContext.defaultParallelism, "origin")
+            .withColumnRenamed("destination", "via")
             .join(onward, "via")
             .where(F.col("origin") != F.col("destination"))
             .select(*EDGE, (F.col("seconds") + F.col("leg_seconds")).alias("offered"))
@@ -134,11 +139,38 @@ def _moves(flows: DataFrame, follow: float) -> DataFrame:
 
 
 def _walk(scores: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
-    """The scores after one pass of steps, with the `change` that its last step made."""
-    from_zone = F.col("origin") == F.col("location_id")
-    to_zone = F.col("destination").alias("location_id")
-    new_score = F.sum(F.col("chance") * F.col("score")) + jump
-    change = new_score - F.max(F.when(_is_loop(), F.col("score")))
-    for _ in range(_WALK_STEPS_PER_PASS):
-        scores = scores.join(moves, from_zone).groupBy(to_zone).agg(new_score.alias("score"), change.alias("change"))
-    return scores
+    """Walk one pass from `scores`, keeping every step's scores as the columns `step_0`, `step_1`, ..."""
+    from_zone, to_zone = F.col("origin") == F.col("location_id"), F.col("destination").alias("location_id")
+    steps, kept = scores.withColumnRenamed("score", "step_0"), []
+    for number in range(_WALK_STEPS_PER_PASS):
+        latest = f"step_{number}"
+        kept.append(F.max(F.when(_is_loop(), F.col(latest))).alias(latest))
+        arriving = F.sum(F.col("chance") * F.col(latest)) + jump
+        steps = steps.join(moves, from_zone).groupBy(to_zone).agg(*kept, arriving.alias(f"step_{number + 1}"))
+    return steps
+
+
+def _extrapolate(steps: DataFrame) -> tuple[Column, float, float]:
+    """The best score that a pass yields, its total, and the summed change of the step that led to it.
+
+    Blending the steps so that their changes cancel (reduced rank extrapolation; Sidi, 2008) gets
+    much closer to the limit than the last step. That step is the fallback, so every pass gains.
+    """
+    scores = [F.col(name) for name in steps.columns if name != "location_id"]
+    changes = [after - before for before, after in pairwise(scores)]
+    products = np.zeros((len(changes), len(changes)))
+    pairs = combinations_with_replacement(changes, 2)
+    products[np.triu_indices_from(products)] = steps.agg(*(F.sum(a * b) for a, b in pairs)).first()
+    products = products + np.triu(products, 1).T
+
+    # The changes are nearly parallel, so a slight ridge keeps the system solvable.
+    ridge = np.diag(products.diagonal() * 1e-13 + 1e-200)
+    weights = np.linalg.solve(products + ridge, np.ones(len(changes)))
+
+    def blend(columns: list[Column]) -> Column:
+        return sum(column * float(weight / weights.sum()) for column, weight in zip(columns, weights, strict=True))
+
+    candidates = [(scores[-1], changes[-1]), (blend(scores[1:]), blend(changes))]
+    measured = steps.agg(*(F.array(F.sum(score), F.sum(F.abs(change))) for score, change in candidates)).first()
+    outcomes = [(score, total, residual) for (score, _), (total, residual) in zip(candidates, measured, strict=True)]
+    return min(outcomes, key=lambda outcome: outcome[2])

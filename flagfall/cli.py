@@ -13,6 +13,7 @@ from flagfall.audits import queries as audit_queries
 from flagfall.functions.months import FIRST_MONTH, PUBLICATION_LAG_MONTHS
 from flagfall.incremental import queries as incremental_queries
 from flagfall.incremental.refresh import refresh_warehouse
+from flagfall.incremental.vendors import cover_unlisted_vendors
 from flagfall.models import queries as model_queries
 from flagfall.operators import queries as check_queries
 from flagfall.plans import queries as warehouse_queries
@@ -127,6 +128,12 @@ def _build(args: Namespace) -> int:
     return FAILED if report.skipped_tables else DONE
 
 
+def _vendors(args: Namespace) -> int:
+    """After a build, add vendor codes that the lookup lacks to the dimension and the vendor mart."""
+    cover_unlisted_vendors(_warehouse(args))
+    return DONE
+
+
 def _refresh(args: Namespace) -> int:
     """Bring the incrementally kept fact and marts up to date with the raw table."""
     refresh_warehouse(_warehouse(args), _lookups(args), args.run_date, datetime.now())
@@ -143,8 +150,7 @@ def _stream(args: Namespace) -> int:
 
 def _unused(args: Namespace) -> int:
     """List the folders of superseded and unfinished writes, which may be expired."""
-    warehouse = _warehouse(args)
-    for folder in warehouse.raw.tables().unused_folders() + warehouse.tables().unused_folders():
+    for folder in _warehouse(args).unused_folders():
         print(folder)
     return DONE
 
@@ -217,6 +223,7 @@ def _parser() -> ArgumentParser:
         _reload: stored,
         _revise: one_month,
         _build: [*building, "--no-gate"],
+        _vendors: stored,
         _refresh: building,
         _stream: ["--inbox", "--tables", "--zones", "--vendors", "--as-of", "--every"],
         _unused: stored,

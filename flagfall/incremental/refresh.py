@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 from flagfall.cluster import in_parallel
 from flagfall.operators import marts
 from flagfall.operators.fact import dim_vendors, dim_zones, fact_from_raw
-from flagfall.plans.warehouse import Warehouse
+from flagfall.plans.warehouse import INCREMENTAL, Warehouse
 from flagfall.schemas import RAW_SCHEMA
 from flagfall.sources.ledger import LOAD_HISTORY, Ledger
 from flagfall.sources.lookups import Lookups, require_unique_key
 from flagfall.sources.raw_table import TRIPS, restatements
 from flagfall.sources.tables import TableSet
 
-LAYER = "incremental"
-
 
 class IncrementalTable(ABC):
     """A table derived from fact rows, stored below `root` with a ledger of the files it covers."""
@@ -142,7 +140,7 @@ def refresh_warehouse(warehouse: Warehouse, lookups: Lookups, run_date: date, ad
     """
     for lookup in lookups:
         require_unique_key(lookup)
-    spark, root, raw = warehouse.spark, f"{warehouse.root}/{LAYER}", warehouse.raw.tables()
+    spark, root, raw = warehouse.spark, f"{warehouse.root}/{INCREMENTAL}", warehouse.raw.tables()
     for table in (
         IncrementalFact(spark, f"{root}/fact"),
         IncrementalRevenueMart(spark, f"{root}/revenue"),
@@ -150,4 +148,4 @@ def refresh_warehouse(warehouse: Warehouse, lookups: Lookups, run_date: date, ad
     ):
         table.catch_up(raw, dim_zones(lookups.zones), run_date, added_at)
         stored = table.tables()
-        warehouse.catalog.publish_parts(LAYER, table.name, stored.parts(table.name), stored.schema(table.name))
+        warehouse.catalog.publish_parts(INCREMENTAL, table.name, stored.parts(table.name), stored.schema(table.name))

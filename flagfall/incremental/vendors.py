@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.cluster import union_all
+from flagfall.cluster import materialize, union_all
 from flagfall.functions.measures import total_revenue, trip_count
+from flagfall.operators.marts import vendor_performance
 from flagfall.plans.warehouse import Warehouse
 
 
@@ -34,3 +35,13 @@ def add_unlisted_vendors(warehouse: Warehouse, activity: DataFrame) -> int:
     if inserted:
         warehouse.publish_table("dim_vendors", union_all([vendors, unlisted]))
     return inserted
+
+
+def cover_unlisted_vendors(warehouse: Warehouse) -> None:
+    """Bring unlisted vendors into the dimension and the vendor mart.
+
+    A build starts from the lookup again, so this follows each build until the lookup lists them.
+    """
+    fact = warehouse.tables().read("fct_trips")
+    add_unlisted_vendors(warehouse, materialize(vendor_activity(fact)))
+    warehouse.publish_table("mart_vendor_performance", vendor_performance(fact, warehouse.tables().read("dim_vendors")))

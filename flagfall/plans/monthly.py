@@ -57,6 +57,8 @@ def run_month(
     land_month(publisher, warehouse.landing, month.year, month.month)
     warehouse.raw.load_new_files(warehouse.landing, loaded_at)
     if not warehouse.has_unchecked_loads():
+        # The last run may have been killed between publishing its tables and updating the catalog.
+        warehouse.attach()
         return RunReport(month, RunStatus.SKIPPED)
     build = warehouse.build(lookups, run_date)
     return RunReport(month, RunStatus.FAILED if build.failed_checks else RunStatus.BUILT, build)

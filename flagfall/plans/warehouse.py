@@ -41,6 +41,9 @@ LAYER_OF = {
     "check_results": "audit",
 }
 
+# The layer, and the folder, of the tables that are kept up file by file instead of being rebuilt.
+INCREMENTAL = "incremental"
+
 # The tables that depend on trips, and that a failed check therefore holds back.
 GATED_TABLES = ("fct_trips", "mart_revenue_by_borough_hour", "mart_vendor_performance")
 
@@ -63,7 +66,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
-        self.root = FileSystem(spark, root).root
+        self._files = FileSystem(spark, root)
+        self.root = self._files.root
         self.landing = LandingZone(spark, f"{self.root}/landing")
         self.raw = RawTable(spark, f"{self.root}/raw")
         self.catalog = Catalog(spark, f"{self.root}/catalog", prefix)
@@ -95,17 +99,16 @@ class Warehouse:
         staged = staging.stage_trips(raw.read(TRIPS))
         valid = staging.valid_trips(staged, run_date)
 
-        checks, zones, vendors, _ = in_parallel(
+        checks, zones, vendors = in_parallel(
             self.spark,
             [
                 partial(run_checks, staged, valid, staging.quarantined_trips(staged, run_date)),
                 partial(_store_zones, tables, lookups.zones),
                 partial(_store_vendors, tables, lookups.vendors),
-                partial(self.publish_views, run_date),
             ],
         )
         held_back = gated and not all(check.passed for check in checks)
-        writes = [partial(_store_checks, tables, checks, run_date)]
+        writes = [partial(_store_checks, tables, checks, run_date), partial(self.publish_views, run_date)]
         if not held_back:
             writes.append(partial(_store_fact_and_marts, tables, valid, zones, vendors))
         in_parallel(self.spark, writes)
@@ -161,6 +164,12 @@ class Warehouse:
             self.publish_views(date.fromisoformat(tables.notes["run_date"]))
         self._register(tables)
 
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded or unfinished writes. They can expire once no running job needs them."""
+        kept_up = [f"{INCREMENTAL}/{entry.name}" for entry in self._files.entries(INCREMENTAL)]
+        table_sets = [self.raw.tables(), self.tables(), *(TableSet(self.spark, self._files.url(p)) for p in kept_up)]
+        return [folder for tables in table_sets for folder in tables.unused_folders()]
+
     def _publish(self, tables: TableSet, **notes) -> None:
         tables.publish(**notes)
         self._register(tables)

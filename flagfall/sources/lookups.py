@@ -48,5 +48,8 @@ def require_unique_key(lookup: DataFrame) -> None:
 
 
 def _read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read with declared types and exact text. A wrong header or a malformed line fails the read."""
+    """Read with declared types. A wrong header or a malformed line fails the read.
+
+    Text comes back exactly, except that the file's own line ending becomes a plain newline inside quotes.
+    """
     return spark.read.schema(schema).options(**_STRICT_CSV).csv(literal_path(path))

@@ -1,12 +1,14 @@
 """Compare Spark's results with plain SQL run by DuckDB."""
 
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 
+from flagfall.cluster import in_parallel
 from flagfall.plain_sql import plain_sql, with_trip_layers
 
 
@@ -24,10 +26,13 @@ def select(data_dir: str, statement: str) -> pd.DataFrame:
     return _run(data_dir, with_trip_layers(statement)).to_pandas()
 
 
-def assert_matches_plain_sql(spark, query, data_dir: str) -> None:
-    actual, expected = query(spark, data_dir).toArrow(), _run(data_dir, plain_sql(query))
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    pd.testing.assert_frame_equal(_in_order(actual), _in_order(expected), rtol=1e-9, atol=1e-7)
+def assert_matches_plain_sql(spark, query, *data_dirs: str) -> None:
+    def compare(data_dir):
+        actual, expected = query(spark, data_dir).toArrow(), _run(data_dir, plain_sql(query))
+        assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+        pd.testing.assert_frame_equal(_in_order(actual), _in_order(expected), rtol=1e-9, atol=1e-7, obj=data_dir)
+
+    in_parallel(spark, [partial(compare, data_dir) for data_dir in data_dirs])
 
 
 def _run(data_dir: str, sql: str) -> pa.Table:

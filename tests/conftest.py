@@ -18,6 +18,11 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Toronto")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        # The tests start thousands of tiny jobs, and these settings make each a little cheaper.
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -44,6 +49,11 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def every_dir(small_dir, awkward_dir, empty_dir):
+    return small_dir, awkward_dir, empty_dir
+
+
 @pytest.fixture(params=["small_dir", "awkward_dir", "empty_dir"])
 def any_dir(request):
     return request.getfixturevalue(request.param)

@@ -8,7 +8,7 @@ import pytest
 from flagfall.functions.months import landing_path
 from flagfall.incremental.refresh import IncrementalRevenueMart, IncrementalVendorMart, refresh_warehouse
 from flagfall.incremental.split import QUARANTINED, VALID, StoredSplit
-from flagfall.incremental.vendors import add_unlisted_vendors, vendor_activity
+from flagfall.incremental.vendors import add_unlisted_vendors, cover_unlisted_vendors, vendor_activity
 from flagfall.operators import marts
 from flagfall.operators.fact import fact_from_raw
 from flagfall.operators.staging import quarantined_trips, valid_trips
@@ -107,3 +107,14 @@ def test_unlisted_vendors_are_inserted_once(spark):
 
     assert [add_unlisted_vendors(warehouse, activity) for _ in range(2)] == [1, 0]
     assert rows_of(warehouse.read("dim_vendors")) == dict.fromkeys([*VENDORS, (3, None)], 1)
+
+
+def test_an_unlisted_vendors_trips_reach_the_mart(spark):
+    warehouse = Warehouse.scratch(spark)
+    load(warehouse, JANUARY, [trip(), trip(vendorid=3)])
+    warehouse.build(lookups(spark), RUN_DATE)
+    cover_unlisted_vendors(warehouse)
+    assert sorted(warehouse.read("mart_vendor_performance").collect()) == [
+        (1, "Alpha Meters", 10.0, 20.0),
+        (3, None, 10.0, 20.0),
+    ]

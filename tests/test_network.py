@@ -49,8 +49,11 @@ def test_ranks_of_real_flows(spark, data_dir):
 
 @pytest.mark.parametrize(
     "flows",
-    [[(1, zone, zone) for zone in range(2, 9)], [(1, 2, 5), (2, 1, 1), (3, 1, 1), (4, 5, 10**12)]],
-    ids=["dead ends", "a closed loop beside another part"],
+    [
+        pytest.param([(1, zone, zone) for zone in range(2, 9)], id="dead ends"),
+        pytest.param([(1, 2, 5), (2, 1, 1), (3, 1, 1), (4, 5, 10**12)], id="a closed loop beside another part"),
+        pytest.param([(1, 2, 3), (2, 1, 3)], id="right from the start"),
+    ],
 )
 def test_ranks_of_odd_graphs(spark, flows):
     assert_is_stationary(network.rank_zones(edge_frame(spark, flows, "trips")), flows)

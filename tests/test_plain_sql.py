@@ -10,8 +10,8 @@ QUERIES = all_queries()
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if has_plain_sql(query)])
-def test_query_agrees_with_plain_sql(spark, any_dir, name):
-    assert_matches_plain_sql(spark, QUERIES[name], any_dir)
+def test_query_agrees_with_plain_sql(spark, every_dir, name):
+    assert_matches_plain_sql(spark, QUERIES[name], *every_dir)
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not has_plain_sql(query)])

@@ -121,11 +121,18 @@ def test_only_a_built_run_touches_the_marts(spark, warehouse, publisher, tmp_pat
     assert warehouse.raw.rows().count() == 7 and warehouse.read("int_trips_quarantined").count() == 2
 
 
-@pytest.mark.parametrize("step", [(RawTable, "load_new_files"), (Warehouse, "build")], ids=["load", "build"])
-def test_a_killed_run_is_finished_by_its_retry(spark, warehouse, publisher, step):
-    with patch.object(*step, side_effect=InterruptedError), pytest.raises(InterruptedError):
+@pytest.mark.parametrize(
+    ("owner", "step", "outcome"),
+    [
+        (RawTable, "load_new_files", RunStatus.BUILT),
+        (Warehouse, "build", RunStatus.BUILT),
+        (Warehouse, "_register", RunStatus.SKIPPED),
+    ],
+)
+def test_a_killed_run_is_finished_by_its_retry(spark, warehouse, publisher, owner, step, outcome):
+    with patch.object(owner, step, side_effect=InterruptedError), pytest.raises(InterruptedError):
         run_month(warehouse, publisher, lookups(spark), APRIL, LOADED_AT)
-    assert run_month(warehouse, publisher, lookups(spark), APRIL, LOADED_AT).status is RunStatus.BUILT
+    assert run_month(warehouse, publisher, lookups(spark), APRIL, LOADED_AT).status is outcome
     assert warehouse.read("fct_trips").count() == 3
 
 
