@@ -11,6 +11,9 @@ from flagfall.schemas import PAYMENT_TYPES, RATE_CODES, STORE_AND_FORWARD_FLAGS,
 
 MEASURES = [field.name for field in TRIP_SCHEMA if isinstance(field.dataType, DoubleType)]
 
+# The measures that take many values. The others are codes and flat fees, which take few.
+_METERED = ("trip_distance", "fare_amount", "tip_amount", "total_amount")
+
 
 def code_domain_checks(raw: DataFrame) -> DataFrame:
     """The rate codes, payment types and flags in use that the data dictionary doesn't list."""
@@ -43,13 +46,21 @@ def column_profile(raw: DataFrame) -> DataFrame:
     """Nulls, zeros, negatives, exact distinct values, extremes and mean of every measure in every file.
 
     All of it follows from how often each value occurs, so one scan serves all columns and only
-    distinct values are shuffled.
+    distinct values are shuffled. Codes and flat fees are first counted jointly, which turns a trip
+    into five rows instead of fourteen.
     """
+    counted_together = [[name] for name in _METERED] + [[name for name in MEASURES if name not in _METERED]]
+    readings = [
+        F.when(F.grouping(name) == 0, F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")))
+        for name in MEASURES
+    ]
     value, copies = F.col("value"), F.col("copies")
     return (
-        raw.unpivot(F.col("_source_file").alias("source_file"), MEASURES, "column_name", "value")
+        raw.groupingSets([["_source_file", *names] for names in counted_together], "_source_file", *MEASURES)
+        .agg(F.count("*").alias("copies"), F.array(*readings).alias("readings"))
+        .select(F.col("_source_file").alias("source_file"), F.inline(F.array_compact("readings")), copies)
         .groupBy("source_file", "column_name", "value")
-        .agg(F.count("*").alias("copies"))
+        .agg(*sums("copies"))
         .groupBy("source_file", "column_name")
         .agg(
             F.sum(copies).alias("row_count"),

@@ -1,12 +1,10 @@
 """Repeated records. Trips have no key, so repeats are measured here but never removed."""
 
-from functools import reduce
-from operator import add
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.cluster import union_all
+from flagfall.functions.fingerprints import fingerprint
 from flagfall.functions.measures import row_count, sum_or_zero, to_cents
 from flagfall.operators.fact import ROUTE
 from flagfall.operators.staging import RECORD_COLUMNS
@@ -49,7 +47,7 @@ def approx_distinct_trips(staged: DataFrame) -> DataFrame:
     """
     pickup_zone, dropoff_zone = map(F.col, ROUTE)
     route = F.when(pickup_zone.isNotNull() & dropoff_zone.isNotNull(), F.xxhash64(*ROUTE))
-    sketches = {"distinct_records": _record_hash(), "distinct_routes": route}
+    sketches = {"distinct_records": fingerprint(RECORD_COLUMNS), "distinct_routes": route}
     per_file = (
         staged.select("source_file", *(value.alias(name) for name, value in sketches.items()))
         .groupBy("source_file")
@@ -59,9 +57,3 @@ def approx_distinct_trips(staged: DataFrame) -> DataFrame:
         sum_or_zero("row_count").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in sketches)
     )
     return union_all([per_file, overall]).withColumns({name: F.hll_sketch_estimate(name) for name in sketches})
-
-
-def _record_hash() -> Column:
-    """Spark's hash skips nulls, so (1, null) would equal (null, 1) without a mask of their positions."""
-    null_mask = reduce(add, (F.isnull(name).cast("int") * 2**bit for bit, name in enumerate(RECORD_COLUMNS)))
-    return F.xxhash64(null_mask, *RECORD_COLUMNS)

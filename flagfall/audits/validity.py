@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.cluster import broadcast_if_small, local_frame, materialize, union_all
 from flagfall.functions.clock import MICROS_PER_HOUR
+from flagfall.functions.fingerprints import fingerprint
 from flagfall.functions.measures import pickup_date, row_count, sum_or_zero, sums, trip_micros
 from flagfall.functions.months import file_month
 from flagfall.functions.validity import quarantine_reason, verdict
@@ -71,19 +72,31 @@ def reversed_trip_causes(staged: DataFrame) -> DataFrame:
 def split_row_audit(staged: DataFrame, valid: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Per file, the copies of records that the split lost, and those that it produced from nowhere.
 
-    Totals can hide a loss behind a duplicate, so whole rows are compared. One aggregation over the
-    three outputs does it; copies of a record collapse before the shuffle.
+    Totals can hide a loss behind a duplicate, so whole rows are compared. To spare shuffling all of
+    them, each file is cut into slices by pickup date, and both sides of a slice are first compared
+    by the sum of their rows' fingerprints, which misses a difference once in 2^64 times. Only the
+    rows of slices that disagree are matched one by one.
     """
     record = [*RECORD_COLUMNS, "ingested_at", "source_file"]
     outputs = {"staged_rows": staged, "valid_rows": valid, "quarantined_rows": quarantined}
-    tagged = union_all(
-        rows.select(*record, *(F.lit(int(name == other)).alias(other) for other in outputs))
-        for name, rows in outputs.items()
-    )
-    shortfall = F.col("staged_rows") - F.col("valid_rows") - F.col("quarantined_rows")
+    rows = union_all(
+        output.select(*record, *(F.lit(int(name == other)).alias(other) for other in outputs))
+        for name, output in outputs.items()
+    ).withColumn("slice", F.xxhash64("source_file", pickup_date(), F.isnull("dropoff_datetime")))
+
+    routed = F.col("valid_rows") + F.col("quarantined_rows")
+    shortfall = F.col("staged_rows") - routed
+    imbalance = F.sum(fingerprint(record).cast("decimal(19,0)") * shortfall).alias("imbalance")
+    slices = materialize(rows.groupBy("source_file", "slice").agg(*sums(*outputs), imbalance))
+
+    # Where one side of a slice is empty, as for trips with a null time, its counts say all there is to say.
+    in_doubt = (F.col("imbalance") != 0) & (F.col("staged_rows") > 0) & (routed > 0)
+    settled, doubtful = [slices.where(~in_doubt)], slices.where(in_doubt).select("source_file", "slice")
+    if not doubtful.isEmpty():
+        disputed = rows.join(broadcast_if_small(doubtful), doubtful.columns, "left_semi")
+        settled.append(disputed.groupBy(*record).agg(*sums(*outputs)))
     return (
-        tagged.groupBy(*record)
-        .agg(*sums(*outputs))
+        union_all(settled)
         .groupBy("source_file")
         .agg(
             *sums(*outputs),

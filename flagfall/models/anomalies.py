@@ -5,10 +5,11 @@ reading is compared with trips that are alike in other ways, so a 60 dollar fare
 airport run and stands out for a mile. Counts need no training, and extreme values don't distort them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.cluster import broadcast_if_small, materialize
+from flagfall.functions.fingerprints import fingerprint
 from flagfall.functions.measures import log_band, trip_minutes
 from flagfall.operators.fact import ROUTE, with_zone_attributes
 from flagfall.schemas import CARD_PAYMENT
@@ -47,9 +48,10 @@ def score_trips(valid: DataFrame, zones: DataFrame) -> DataFrame:
         .withColumns({f"{name}_band": log_band(value, _BANDS_PER_DOUBLING) for name, value in readings.items()})
     )
 
+    cell_of = {signal: fingerprint([*peers, reading]) for signal, (reading, peers) in _SIGNALS.items()}
     cells = [
-        F.struct(F.lit(signal).alias("signal"), _key(peers).alias("peers"), _key([*peers, reading]).alias("cell"))
-        for signal, (reading, peers) in _SIGNALS.items()
+        F.struct(F.lit(signal).alias("signal"), fingerprint(peers).alias("peers"), cell_of[signal].alias("cell"))
+        for signal, (_, peers) in _SIGNALS.items()
     ]
     most_common = F.max("count").over(Window.partitionBy("signal", "peers"))
     rarity = materialize(
@@ -60,9 +62,9 @@ def score_trips(valid: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
     scores = {signal: f"{signal}_score" for signal in _SIGNALS}
-    for signal, (reading, peers) in _SIGNALS.items():
+    for signal, cell in cell_of.items():
         lookup = rarity.where(F.col("signal") == signal).select("cell", F.col("score").alias(scores[signal]))
-        trips = trips.withColumn("cell", _key([*peers, reading])).join(broadcast_if_small(lookup), "cell", "left")
+        trips = trips.withColumn("cell", cell).join(broadcast_if_small(lookup), "cell", "left")
 
     highest = F.greatest(*scores.values())
     main_signal = F.coalesce(*(F.when(F.col(score) == highest, signal) for signal, score in scores.items()))
@@ -79,8 +81,3 @@ def score_trips(valid: DataFrame, zones: DataFrame) -> DataFrame:
         F.sqrt(sum(F.col(score) * F.col(score) for score in scores.values())).alias("anomaly_score"),
         F.when(highest > 0, main_signal).otherwise("none").alias("main_signal"),
     )
-
-
-def _key(names: list[str]) -> Column:
-    """One number for a combination of values. Spark's hash skips nulls, so they are flagged."""
-    return F.xxhash64(*(part for name in names for part in (F.isnull(name), F.col(name))))

@@ -23,6 +23,23 @@ def test_a_lost_record_isnt_hidden_by_a_doubled_one(spark):
     assert validity.split_row_audit(*outputs).drop("source_file").collect() == [(3, 2, 1, 1, 1)]
 
 
+def test_the_split_audit_equals_a_comparison_of_bags(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    # The split is broken on purpose: it drops, alters and doubles records.
+    flag = F.when(F.col("vendor_id") == 3, "?").otherwise(F.col("store_and_fwd_flag"))
+    valid = data.valid.where("pu_location_id != 4").withColumn("store_and_fwd_flag", flag)
+    quarantined = data.quarantined.unionByName(data.valid.where("vendor_id = 7"))
+
+    def per_file(bag):
+        return Counter(row[data.staged.columns.index("source_file")] for row in bag.elements())
+
+    before, after = rows_of(data.staged), rows_of(valid) + rows_of(quarantined)
+    expected = [per_file(bag) for bag in (before, rows_of(valid), rows_of(quarantined), before - after, after - before)]
+    assert sorted(validity.split_row_audit(data.staged, valid, quarantined).collect()) == [
+        (path, *(counts[path] for counts in expected)) for path in sorted(expected[0])
+    ]
+
+
 def test_the_quarantine_sample_holds_real_rows_in_exact_numbers(spark, any_dir):
     sample = queries.quarantine_audit_sample(spark, any_dir).collect()
     staged = Dataset(spark, any_dir).staged
