@@ -1,6 +1,6 @@
 """The city as a graph, with zones as nodes and passenger flows as edges.
 
-Trips are read once and reduced to one row per pair of zones. The iterations are joins over those
+Trips are first reduced to one row per pair of zones. The iterations are joins over those
 rows, and store their state in shared scratch space, so they survive the loss of executors.
 """
 

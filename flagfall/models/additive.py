@@ -16,6 +16,11 @@ from flagfall.cluster import materialize
 # Dirty codes could otherwise grow a model without bound. Rarer values score like unseen ones.
 MAX_WEIGHTS = 4000
 
+# A record that was delivered millions of times is not that much evidence. Beyond a modest number of
+# trips, no single cell gets more than this share of the say.
+_MAX_CELL_SHARE = 0.01
+_ALWAYS_COUNTED_TRIPS = 100
+
 
 @dataclass(frozen=True)
 class AdditiveModel:
@@ -55,13 +60,15 @@ def fit_additive_model(
     if not trips:
         return None
 
+    evidence = F.least("trips", F.lit(max(trips * _MAX_CELL_SHARE, _ALWAYS_COUNTED_TRIPS)))
     values = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in categories)))
     stages = [
         CountVectorizer(inputCol="values", outputCol="indicators", vocabSize=MAX_WEIGHTS),
         VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features"),
-        regression.setParams(weightCol="trips", regParam=prior_trips / trips, standardization=False),
+        regression.setParams(weightCol="evidence", regParam=prior_trips / trips, standardization=False),
     ]
-    vectorizer, _, fitted = Pipeline(stages=stages).fit(cells.withColumn("values", values)).stages
+    examples = cells.withColumns({"values": values, "evidence": evidence})
+    vectorizer, _, fitted = Pipeline(stages=stages).fit(examples).stages
 
     coefficients = fitted.coefficients.toArray().tolist()
     weights = {name: {} for name in categories}

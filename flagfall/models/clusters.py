@@ -33,7 +33,8 @@ def cluster_zones(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
     A cluster is named by its smallest zone id, and `distance` is a zone's distance from its centre.
     """
-    profiles = materialize(profiles)
+    # K-means draws its start by row position, so a fixed order gives the same clusters on every run.
+    profiles = materialize(profiles.sortWithinPartitions("location_id"))
     assigned = _assign(profiles, min(clusters, profiles.select("profile").distinct().count()))
     centres = assigned.groupBy("cluster").agg(
         F.min("location_id").alias("cluster_id"),

@@ -21,6 +21,10 @@ _RHYTHM_HALF_LIFE_WEEKS = 26
 # A borough's rhythm starts as the city's, held with the weight of this many trips.
 _CITY_RHYTHM_TRIPS = 500
 
+# An hour shapes the rhythm with at most this multiple of the borough's busy hours (its 98th percentile),
+# so that one event or one record delivered very often isn't forecast for every week.
+_BURST_FACTOR = 2
+
 
 def forecast_hourly_pickups(fact: DataFrame, month: date) -> DataFrame:
     """Each borough's pickups in every hour of `month`, forecast from earlier trips alone.
@@ -56,12 +60,16 @@ def _typical_week(history: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("hour", F.explode(F.sequence(F.lit(-HOURS_PER_WEEK), F.lit(-1))))
     )
+    busy_hours = history.groupBy("pu_borough").agg(F.percentile_approx("trips", 0.98).alias("busy_hour"))
+    history = history.join(busy_hours, "pu_borough").withColumn(
+        "usual_trips", F.least("trips", F.col("busy_hour") * _BURST_FACTOR)
+    )
     recent = [f"week_{number}" for number in range(1, _LEVEL_WEEKS + 1)]
     slots = (
         union_all([history, every_slot])
         .groupBy("pu_borough", F.pmod("hour", F.lit(HOURS_PER_WEEK)).alias("slot"))
         .agg(
-            sum_or_zero(F.col("trips") * F.pow(0.5, weeks_ago / _RHYTHM_HALF_LIFE_WEEKS)).alias("weight"),
+            sum_or_zero(F.col("usual_trips") * F.pow(0.5, weeks_ago / _RHYTHM_HALF_LIFE_WEEKS)).alias("weight"),
             *(sum_or_zero("trips", where=weeks_ago == n).alias(name) for n, name in enumerate(recent, start=1)),
         )
         .withColumn("city_weight", F.sum("weight").over(Window.partitionBy("slot")))

@@ -23,7 +23,7 @@ def card_trips(fact: DataFrame) -> DataFrame:
 def fit_tip_model(labelled: DataFrame) -> AdditiveModel:
     """Logistic regression of `card_trips` on vendor, zones, hour and size of fare.
 
-    All inputs are categories, so equal trips become one weighted cell without changing the fit.
+    All inputs are categories, so equal trips become one weighted cell.
     With nothing to learn from, the model gives even odds.
     """
     cells = (

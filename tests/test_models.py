@@ -130,6 +130,13 @@ def test_tip_probabilities_rank_well_and_are_calibrated(spark, medium_dir):
     assert scored.tip_probability.mean() == pytest.approx(scored.tipped.mean(), abs=0.02)
 
 
+def test_one_record_delivered_very_often_doesnt_steer_a_model(spark):
+    varied = [trip(datetime(2024, 1, 5, n % 24), do=1 + n % 5, tip_amount=float(n % 7 > 0)) for n in range(4000)]
+    model = tips.fit_tip_model(tips.card_trips(fact_frame(spark, varied + [trip(tip_amount=0.0)] * 2000)))
+    same_route_later = fact_frame(spark, [trip("2024-01-05 15:00:00")])
+    assert tips.predict_tips(model, same_route_later).first().tip_probability > 0.78
+
+
 @pytest.mark.parametrize("amounts", [[], [2.0], [0.0], [0.0, 2.0]], ids=["none", "all tip", "none tips", "mixed"])
 def test_tip_probabilities_exist_for_null_and_unseen_inputs(spark, amounts):
     model = tips.fit_tip_model(tips.card_trips(fact_frame(spark, [trip(tip_amount=amount) for amount in amounts])))
@@ -161,6 +168,14 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, medium_di
     assert np.linalg.norm(informed.forecast_trips - informed.actual_trips) < 0.85 * naive_error
 
 
+def test_one_burst_isnt_forecast_for_every_week(spark):
+    start = datetime(2024, 3, 1)
+    steady = [trip(start - timedelta(hours=hours)) for hours in range(1, 6 * 168 + 1)]
+    burst = [trip(start - timedelta(days=10))] * 600
+    rows = forecast.forecast_hourly_pickups(fact_frame(spark, steady + burst), start.date()).collect()
+    assert [row.forecast_trips for row in rows] == pytest.approx([1] * 744, abs=0.2)
+
+
 def test_every_zone_lies_nearest_to_its_own_centre(spark, data_dir):
     pickups = select(data_dir, "SELECT pu_location_id, pickup_hour FROM trips")
     counts = pd.crosstab(pickups.pu_location_id, pickups.pickup_hour).reindex(columns=range(24), fill_value=0)
