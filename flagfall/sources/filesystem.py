@@ -44,6 +44,11 @@ class FileSystem:
             if not name.startswith(("_", ".")):
                 yield Entry(name, status.isDirectory())
 
+    def count_entries(self, folder: str) -> int:
+        """The number of `entries`, in one call however many there are."""
+        pattern = self._hadoop_path(f"{literal_path(self.url(folder))}/[!_.]*")
+        return len(self._store.globStatus(pattern) or [])
+
     def read_text(self, path: str) -> str:
         stream = self._store.open(self._resolve(path))
         try:
@@ -63,7 +68,7 @@ class FileSystem:
         self._store.mkdirs(self._resolve(path))
 
     def move_into_place(self, draft: str, target: str) -> None:
-        """Give a finished file or folder its final name in one step; fails if the name is taken."""
+        """Give a finished file or folder its final name; fails if the name is taken."""
         if self.exists(target):
             raise FileExistsError(self.url(target))
         destination = self._resolve(target)

@@ -70,7 +70,7 @@ def replace_months(
     missing = [str(month) for month in months if not publisher.offers(month)]
     if missing:
         raise ValueError(f"The publisher doesn't offer {', '.join(missing)}")
-    copies = [partial(landing.land_revision, publisher.read_month(month), month) for month in months]
+    copies = [partial(landing.land, publisher.read_month(month), landing_path(month)) for month in months]
     in_parallel(landing.spark, copies)
     raw.reload_files(landing, [landing_path(month) for month in months], loaded_at)
 

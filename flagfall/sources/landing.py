@@ -2,6 +2,7 @@
 
     raw/<dataset>/YYYY/MM/<dataset>_YYYY-MM.parquet    a month as first delivered
     revisions/<that path>/NNNN                         later deliveries of the same month
+    piece_counts/<either path>/N                       the number of pieces that a delivery must have
     _tmp/                                              copies under way, or left by a stopped job
 
 A landed file is either one Parquet file or a folder of pieces whose name ends in `.parquet`.
@@ -15,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.cluster import in_parallel
-from flagfall.functions.months import LANDING_PREFIX, landing_folder, landing_path
+from flagfall.functions.months import LANDING_PREFIX, landing_folder
 from flagfall.sources.filesystem import FileSystem, literal_path
 
 
@@ -38,15 +39,24 @@ class LandingZone:
         self.files = FileSystem(spark, root)
 
     def paths(self) -> list[str]:
-        """Every landed file, at any depth. The walk stops at a folder of pieces, however many it holds."""
+        """Every completely landed file, at any depth."""
         return sorted(self._walk(LANDING_PREFIX))
 
     def has_month(self, month: date) -> bool:
         return any(self._walk(landing_folder(month).rstrip("/")))
 
     def land(self, rows: DataFrame, path: str) -> None:
-        """Store rows unchanged under a new path, which appears only once the copy is complete."""
-        self.files.move_into_place(self.write_draft(rows), path)
+        """Store rows unchanged as the newest delivery of `path`. Earlier deliveries are kept for audit.
+
+        The copy is made aside and then renamed. Object stores rename a folder piece by piece, so the
+        number of pieces is noted first, and a folder that falls short of it doesn't count.
+        """
+        draft = self.write_draft(rows)
+        target = f"revisions/{path}/{len(self._deliveries(path)):04}" if self.files.exists(path) else path
+        promise = f"piece_counts/{target}/{self.files.count_entries(draft)}"
+        if not self.files.exists(promise):
+            self.files.create_text(promise, "")
+        self.files.move_into_place(draft, target)
 
     def write_draft(self, rows: DataFrame) -> str:
         """Copy rows to a place where no reader looks, and return its path."""
@@ -54,15 +64,8 @@ class LandingZone:
         rows.write.parquet(self.files.url(draft))
         return draft
 
-    def land_revision(self, rows: DataFrame, month: date) -> None:
-        """Land a month whether or not it is landed already. Earlier deliveries are kept for audit."""
-        path = landing_path(month)
-        if self.files.exists(path):
-            path = _revision_path(path, self._latest_revision(path) + 1)
-        self.land(rows, path)
-
     def open(self, paths: Iterable[str]) -> dict[str, DataFrame]:
-        """The latest delivery of each path, each in its own layout.
+        """The newest complete delivery of each path, each in its own layout.
 
         Files are opened one by one because a single scan cannot read a column that is an integer
         in one file and a double in the next.
@@ -71,14 +74,24 @@ class LandingZone:
         return dict(zip(paths, in_parallel(self.spark, [partial(self._open, path) for path in paths])))
 
     def _open(self, path: str) -> DataFrame:
-        revision = self._latest_revision(path)
+        delivery = self._newest_complete(path)
+        if delivery is None:
+            raise UnreadableFileError(f"{path} has not been landed completely")
         try:
-            return read_delivery(self.spark, self.files.url(_revision_path(path, revision) if revision else path))
+            return read_delivery(self.spark, self.files.url(delivery))
         except Exception as error:
             raise UnreadableFileError(f"Cannot read the landed file {path}") from error
 
-    def _latest_revision(self, path: str) -> int:
-        return max((int(entry.name) for entry in self.files.entries(f"revisions/{path}")), default=0)
+    def _deliveries(self, path: str) -> list[str]:
+        return [path, *sorted(f"revisions/{path}/{entry.name}" for entry in self.files.entries(f"revisions/{path}"))]
+
+    def _newest_complete(self, path: str) -> str | None:
+        """A file that others put here has no piece count, and is taken as it is."""
+        for delivery in reversed(self._deliveries(path)):
+            promised = [int(entry.name) for entry in self.files.entries(f"piece_counts/{delivery}")]
+            if not promised or self.files.count_entries(delivery) in promised:
+                return delivery
+        return None
 
     def _walk(self, folder: str) -> Iterator[str]:
         for name, is_folder in self.files.entries(folder):
@@ -87,9 +100,5 @@ class LandingZone:
                 yield path
             elif not name.endswith(".parquet"):
                 yield from self._walk(path)
-            elif any(self._walk(path)):
+            elif self.files.count_entries(path) and self._newest_complete(path):
                 yield path
-
-
-def _revision_path(path: str, number: int) -> str:
-    return f"revisions/{path}/{number:04}"

@@ -38,7 +38,9 @@ def start_file_load(
     landed_path = F.regexp_replace(below_root, r"(?<=\.parquet)/.*", "")
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        raw.load_new_files(landing, now(), among=[row.path for row in batch.distinct().collect()])
+        # A file that is still arriving is left to the batch that brings its last piece.
+        arrived = {row.path for row in batch.distinct().collect()}
+        raw.load_new_files(landing, now(), among=arrived.intersection(landing.paths()))
 
     return start_stream(pieces.select(landed_path.alias("path")), load, raw.root, every)
 

@@ -51,7 +51,7 @@ def test_following_the_raw_table_equals_a_rebuild(spark):
     load(warehouse, FEBRUARY, [trip(), trip("2024-02-02 23:00:00", pu=4, vendorid=2), trip(pu=6, total_amount=None)])
     assert_catches_up()
     assert_catches_up()
-    warehouse.landing.land_revision(raw_frame(spark, [trip(vendorid=7)]), JANUARY)
+    warehouse.landing.land(raw_frame(spark, [trip(vendorid=7)]), landing_path(JANUARY))
     warehouse.raw.reload_files(warehouse.landing, [landing_path(JANUARY)], LOADED_AT)
     assert_catches_up()
 

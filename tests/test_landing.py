@@ -1,13 +1,14 @@
 """Copying months from the publisher into the landing zone."""
 
 from datetime import date
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from flagfall.functions.months import landing_path
+from flagfall.sources.filesystem import FileSystem
 from flagfall.sources.ingestion import LandingStatus, land_month, land_months, pending_months
 from flagfall.sources.inventory import landed_file_summary
 from flagfall.sources.landing import LandingZone
@@ -65,6 +66,25 @@ def test_a_copy_that_dies_midway_doesnt_look_landed(spark, publisher, landing):
     assert land_month(publisher, landing, 2024, 1) is LandingStatus.LANDED
 
 
+def test_a_folder_that_was_renamed_only_in_part_doesnt_count(spark, publisher, landing):
+    move = FileSystem.move_into_place
+
+    def move_one_piece_and_die(files, draft, target):
+        piece = next(files.entries(draft)).name
+        move(files, f"{draft}/{piece}", f"{target}/{piece}")
+        raise InterruptedError
+
+    def land_in_part():
+        with patch.object(FileSystem, "move_into_place", move_one_piece_and_die), pytest.raises(InterruptedError):
+            landing.land(spark.range(0, 40, numPartitions=4), landing_path(JANUARY))
+
+    land_in_part()
+    assert not landing.has_month(JANUARY) and landing.paths() == []
+    assert land_month(publisher, landing, 2024, 1) is LandingStatus.LANDED
+    land_in_part()
+    assert rows_of(landed_file_summary(landing), "source_file", "row_count") == {(landing_path(JANUARY), 3): 1}
+
+
 def test_files_are_found_at_any_depth_but_only_below_the_prefix(landing, tmp_path):
     for path in ("raw/top.parquet", "raw/a/b/c/deep.parquet", "_tmp/left.parquet", "rawhide/x.parquet", "raw/_notes"):
         write_file(tmp_path / "landing" / path, DELIVERY)
