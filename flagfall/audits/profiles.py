@@ -1,5 +1,7 @@
 """Profiles that expose a load which succeeded with wrong, missing or shifted values."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -14,6 +16,8 @@ MEASURES = [field.name for field in TRIP_SCHEMA if isinstance(field.dataType, Do
 # The measures that take many values. The others are codes and flat fees, which take few.
 _METERED = ("trip_distance", "fare_amount", "tip_amount", "total_amount")
 
+_COMPARISON = ("file_month", "previous_month", "fare_count", "previous_count")
+
 
 def code_domain_checks(raw: DataFrame) -> DataFrame:
     """The rate codes, payment types and flags in use that the data dictionary doesn't list."""
@@ -107,35 +111,33 @@ def fare_distribution_drift(staged: DataFrame) -> DataFrame:
         .transform(with_file_month)
         .select(F.col("file_month").alias("month"), "fare_amount", "copies")
     )
-    sizes = sorted(fares.groupBy("month").agg(*sums("copies")).collect())
-
-    # A month's fares raise the running sum of its own comparison, and lower that of the next month's.
-    weights = [
-        (side.month, sign * side.copies, later.month, earlier.month, later.copies, earlier.copies)
-        for earlier, later in zip(sizes, sizes[1:])
-        for side, sign in ((later, 1), (earlier, -1))
-    ]
-    comparison = ["file_month", "previous_month", "fare_count", "previous_count"]
-    roles = local_frame(
-        staged.sparkSession,
-        weights,
-        "month date, signed_size long, file_month date, previous_month date, fare_count long, previous_count long",
-    )
+    roles = _comparison_roles(fares.groupBy("month").agg(*sums("copies")))
     steps = (
         fares.join(broadcast_if_small(roles), "month")
-        .groupBy(*comparison, "fare_amount", "signed_size")
+        .groupBy(*_COMPARISON, "fare_amount", "signed_size")
         .agg((F.sum("copies") / F.col("signed_size")).alias("step"))
-        .withColumn("band", log_band(F.col("fare_amount"), 64))
+        .withColumn("band", log_band(F.col("fare_amount"), per_doubling=64))
     )
     bands = (
-        steps.withColumn("gap", F.sum("step").over(Window.partitionBy(*comparison, "band").orderBy("fare_amount")))
-        .groupBy(*comparison, "band")
+        steps.withColumn("gap", F.sum("step").over(Window.partitionBy(*_COMPARISON, "band").orderBy("fare_amount")))
+        .groupBy(*_COMPARISON, "band")
         .agg(*sums("step"), F.max("gap").alias("highest"), F.min("gap").alias("lowest"))
     )
-    carried = F.sum("step").over(Window.partitionBy(*comparison).orderBy("band")) - F.col("step")
+    carried = F.sum("step").over(Window.partitionBy(*_COMPARISON).orderBy("band")) - F.col("step")
     widest = F.greatest(F.abs(carried + F.col("highest")), F.abs(carried + F.col("lowest")))
     return (
         bands.withColumn("widest", widest)
-        .groupBy(*comparison)
+        .groupBy(*_COMPARISON)
         .agg(F.least(F.max("widest"), F.lit(1.0)).alias("max_gap"))
     )
+
+
+def _comparison_roles(month_sizes: DataFrame) -> DataFrame:
+    """A month's fares raise the running sum of its own comparison, and lower that of the next month's."""
+    roles = [
+        (later.month, earlier.month, later.copies, earlier.copies, side.month, sign * side.copies)
+        for earlier, later in pairwise(sorted(month_sizes.collect()))
+        for side, sign in ((later, 1), (earlier, -1))
+    ]
+    schema = "file_month date, previous_month date, fare_count long, previous_count long, month date, signed_size long"
+    return local_frame(month_sizes.sparkSession, roles, schema)

@@ -164,12 +164,23 @@ def _queries(_: Namespace) -> int:
 
 def _query(args: Namespace) -> int:
     """Run one query, and show or store its result."""
-    result = all_queries()[args.name](_session(args), args.data, args.run_date)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(all_queries()[args.name](_session(args), args.data, args.run_date), args.output)
+    return DONE
+
+
+def _sql(args: Namespace) -> int:
+    """Run a SQL statement on the published layers, and show or store its result."""
+    warehouse = _warehouse(args)
+    warehouse.attach()
+    _deliver(warehouse.spark.sql(args.statement), args.output)
+    return DONE
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(50, truncate=False)
-    return DONE
 
 
 def _session(args: Namespace) -> SparkSession:
@@ -208,6 +219,7 @@ def _parser() -> ArgumentParser:
         "--inbox": dict(required=True, help="folder in which Parquet files of raw trips appear"),
         "--tables": dict(required=True, help="root folder of the streams' tables and progress"),
         "name": dict(choices=sorted(all_queries()), metavar="NAME", help="see the command 'queries'"),
+        "statement": dict(help="such as 'SELECT * FROM marts.mart_vendor_performance'"),
         "--data": dict(required=True, help="a warehouse's root, or a folder of exported tables"),
         "--output": dict(help="new folder for the whole result as Parquet; else the first rows are shown"),
     }
@@ -227,6 +239,7 @@ def _parser() -> ArgumentParser:
         _refresh: building,
         _stream: ["--inbox", "--tables", "--zones", "--vendors", "--as-of", "--every"],
         _unused: stored,
+        _sql: ["statement", *stored, "--output"],
         _queries: [],
         _query: ["name", "--data", "--run-date", "--output"],
     }

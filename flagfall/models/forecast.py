@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flagfall.cluster import materialize, union_all
-from flagfall.functions.clock import HOURS_PER_DAY, wall_clock
+from flagfall.functions.clock import HOURS_PER_DAY, wall_clock, whole_units
 from flagfall.functions.measures import pickup_date, sum_or_zero
 from flagfall.functions.months import add_months
 
@@ -65,6 +65,7 @@ def _typical_week(history: DataFrame) -> DataFrame:
         "usual_trips", F.least("trips", F.col("busy_hour") * _BURST_FACTOR)
     )
     recent = [f"week_{number}" for number in range(1, _LEVEL_WEEKS + 1)]
+    same_day = Window.partitionBy("pu_borough", whole_units(F.col("slot"), HOURS_PER_DAY))
     slots = (
         union_all([history, every_slot])
         .groupBy("pu_borough", F.pmod("hour", F.lit(HOURS_PER_WEEK)).alias("slot"))
@@ -73,13 +74,23 @@ def _typical_week(history: DataFrame) -> DataFrame:
             *(sum_or_zero("trips", where=weeks_ago == n).alias(name) for n, name in enumerate(recent, start=1)),
         )
         .withColumn("city_weight", F.sum("weight").over(Window.partitionBy("slot")))
+        .withColumn("last_weeks_day", F.sum(recent[0]).over(same_day))
     )
 
     week = Window.partitionBy("pu_borough")
     city_share = F.col("city_weight") / F.sum("city_weight").over(week)
     share = (F.col("weight") + _CITY_RHYTHM_TRIPS * city_share) / (F.sum("weight").over(week) + _CITY_RHYTHM_TRIPS)
-    totals = [F.sum(name).over(week) for name in recent]
-    level = (sum(totals) - F.greatest(*totals) - F.least(*totals)) / (_LEVEL_WEEKS - 2)
     return slots.select(
-        "pu_borough", "slot", F.col(recent[0]).alias("naive_trips"), (level * share).alias("forecast_trips")
+        "pu_borough",
+        "slot",
+        F.col(recent[0]).alias("naive_trips"),
+        (_weekly_level(recent, week) * share).alias("forecast_trips"),
     )
+
+
+def _weekly_level(recent_weeks: list[str], week: WindowSpec) -> Column:
+    """The trimmed mean of recent weeks, unless every day of the last one shows that demand has shifted."""
+    totals = [F.sum(name).over(week) for name in recent_weeks]
+    usual = (sum(totals) - F.greatest(*totals) - F.least(*totals)) / (len(totals) - 2)
+    quietest, busiest = F.min("last_weeks_day").over(week), F.max("last_weeks_day").over(week)
+    return F.greatest(7 * quietest, F.least(usual, 7 * busiest))

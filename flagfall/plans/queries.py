@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.cluster import local_frame, union_all
-from flagfall.dataset import DEFAULT_RUN_DATE, SCHEDULED_START, Dataset
+from flagfall.dataset import DEFAULT_RUN_DATE, SCHEDULED_START, Dataset, open_dataset
 from flagfall.functions.measures import row_count, sum_or_zero, total_revenue
 from flagfall.functions.months import FIRST_MONTH, PUBLICATION_LAG_MONTHS, add_months, with_file_month
 from flagfall.operators import marts
@@ -48,19 +48,19 @@ def quarantined_trips(spark: SparkSession, data_dir: str, run_date: date = DEFAU
 
 def fact_trips(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The stored trip fact: valid trips with the borough and zone name of both ends."""
-    return Warehouse.scratch(spark).publish_table("fct_trips", Dataset(spark, data_dir, run_date).fact)
+    return Warehouse.scratch(spark).publish_table("fct_trips", open_dataset(spark, data_dir, run_date).fact)
 
 
 def revenue_by_borough_hour(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The stored mart of trips and revenue by pickup borough and hour of day, in that order."""
-    mart = marts.revenue_by_borough_hour(Dataset(spark, data_dir, run_date).fact)
+    mart = marts.revenue_by_borough_hour(open_dataset(spark, data_dir, run_date).fact)
     stored = Warehouse.scratch(spark).publish_table("mart_revenue_by_borough_hour", mart)
     return stored.orderBy(*marts.REVENUE_KEYS)
 
 
 def vendor_performance(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The stored mart of average trip minutes and tip percentage per vendor."""
-    data = Dataset(spark, data_dir, run_date)
+    data = open_dataset(spark, data_dir, run_date)
     mart = marts.vendor_performance(data.fact, data.vendors)
     return Warehouse.scratch(spark).publish_table("mart_vendor_performance", mart)
 

@@ -1,5 +1,7 @@
 """The command line, from an empty folder to a report."""
 
+import shlex
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,7 +22,7 @@ def run(spark, tmp_path, request):
         "lookups": f"--zones {tmp_path}/zones.csv --vendors {tmp_path}/vendors.csv",
         "tmp": tmp_path,
     }
-    return lambda line: main(line.format(**placeholders).split())
+    return lambda line: main(shlex.split(line.format(**placeholders)))
 
 
 def test_scheduled_jobs_tell_their_outcome_by_exit_code(run, tmp_path):
@@ -46,10 +48,11 @@ def test_single_steps_lead_to_a_report(spark, run, tmp_path, capsys, request):
     mart = spark.table(f"{request.node.name}_incremental.mart_revenue_by_borough_hour")
     assert mart.collect() == [("Harbour", 10, 2, 24.0)]
 
-    for line in ("query quarantine_summary --data {tmp}/warehouse", "unused {at}", "queries"):
+    select = f"sql {{at}} 'SELECT * FROM {request.node.name}_marts.mart_vendor_performance'"
+    for line in ("query quarantine_summary --data {tmp}/warehouse", select, "unused {at}", "queries"):
         assert run(line) == 0
     printed = capsys.readouterr().out
-    assert all(text in printed for text in ("reversed", "warehouse/raw/trips/000001-", "zone_flow_rank"))
+    assert all(text in printed for text in ("reversed", "Alpha Meters", "/raw/trips/000001-", "zone_flow_rank"))
 
 
 def test_streams_run_as_one_job_and_fail_loudly(spark, run, tmp_path):

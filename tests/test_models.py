@@ -168,12 +168,15 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, medium_di
     assert np.linalg.norm(informed.forecast_trips - informed.actual_trips) < 0.85 * naive_error
 
 
-def test_one_burst_isnt_forecast_for_every_week(spark):
+@pytest.mark.parametrize(
+    ("extra_hours_ago", "expected"),
+    [pytest.param([240] * 600, 1, id="one burst"), pytest.param(list(range(1, 169)) * 2, 3, id="a lasting rise")],
+)
+def test_the_forecast_follows_a_shift_but_not_a_burst(spark, extra_hours_ago, expected):
     start = datetime(2024, 3, 1)
-    steady = [trip(start - timedelta(hours=hours)) for hours in range(1, 6 * 168 + 1)]
-    burst = [trip(start - timedelta(days=10))] * 600
-    rows = forecast.forecast_hourly_pickups(fact_frame(spark, steady + burst), start.date()).collect()
-    assert [row.forecast_trips for row in rows] == pytest.approx([1] * 744, abs=0.2)
+    trips = [trip(start - timedelta(hours=hours)) for hours in [*range(1, 6 * 168 + 1), *extra_hours_ago]]
+    rows = forecast.forecast_hourly_pickups(fact_frame(spark, trips), start.date()).collect()
+    assert [row.forecast_trips for row in rows] == pytest.approx([expected] * 744, abs=0.2)
 
 
 def test_every_zone_lies_nearest_to_its_own_centre(spark, data_dir):
