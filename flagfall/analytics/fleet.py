@@ -161,10 +161,11 @@ def next_pickup_wait(fact: DataFrame, max_wait_seconds: int = 3600) -> DataFrame
 def _fold_load(parts: DataFrame, stretch_micros: int) -> DataFrame:
     """Combine summaries of short stretches of time into those of longer ones."""
     in_order = Window.partitionBy("stretch").orderBy("first_at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_stretch = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         parts.withColumn("stretch", whole_units(F.col("first_at"), stretch_micros))
-        .withColumn("level", F.sum("change").over(in_order) - F.col("change") + F.col("peak"))
+        .withColumn("level", F.sum("change").over(so_far) - F.col("change") + F.col("peak"))
         .withColumn("top_level", F.max("level").over(whole_stretch))
         .groupBy("stretch")
         .agg(

@@ -6,7 +6,7 @@ from operator import add
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.cluster import broadcast_if_small, materialize
+from flagfall.cluster import join_lookup, materialize
 from flagfall.functions.clock import wall_clock
 from flagfall.functions.measures import pickup_month, sum_or_zero, trip_count
 from flagfall.operators.fact import ROUTE, with_zone_attributes
@@ -124,7 +124,7 @@ def route_fare_outliers(fact: DataFrame, factor: float = 2, min_route_trips: int
     fare, median = F.col("fare_amount"), F.col("median_fare")
     high, low = fare > median * factor, fare < median / factor
     return (
-        paid.join(broadcast_if_small(medians), ROUTE)
+        join_lookup(paid, medians, ROUTE)
         .where(high | low)
         .select(
             "vendor_id",

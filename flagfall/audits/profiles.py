@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from flagfall.cluster import broadcast_if_small, local_frame, materialize
+from flagfall.cluster import join_lookup, local_frame, materialize
 from flagfall.functions.measures import log_band, row_count, sum_or_zero, sums, trip_count
 from flagfall.functions.months import with_file_month
 from flagfall.schemas import PAYMENT_TYPES, RATE_CODES, STORE_AND_FORWARD_FLAGS, TRIP_SCHEMA
@@ -113,7 +113,7 @@ def fare_distribution_drift(staged: DataFrame) -> DataFrame:
     )
     roles = _comparison_roles(fares.groupBy("month").agg(*sums("copies")))
     steps = (
-        fares.join(broadcast_if_small(roles), "month")
+        join_lookup(fares, roles, ["month"])
         .groupBy(*_COMPARISON, "fare_amount", "signed_size")
         .agg((F.sum("copies") / F.col("signed_size")).alias("step"))
         .withColumn("band", log_band(F.col("fare_amount"), per_doubling=64))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.cluster import union_all
+from flagfall.cluster import join_lookup, materialize, union_all
 from flagfall.functions.fingerprints import fingerprint
-from flagfall.functions.measures import row_count, sum_or_zero, to_cents
+from flagfall.functions.measures import row_count, sum_or_zero, sums, to_cents
 from flagfall.operators.fact import ROUTE
 from flagfall.operators.staging import RECORD_COLUMNS
 
@@ -16,24 +16,35 @@ _SKETCH_BITS = 14
 def repeated_trips_audit(staged: DataFrame) -> DataFrame:
     """Per file, the records repeated within it or first delivered in another, and the revenue they add.
 
-    A record's home is the file that brought it first. Copies collapse to one row per record and file
-    before the shuffle, so the window that finds the home never holds more rows than there are files.
+    A record's home is the file that brought it first. A row whose fingerprint occurs only once is
+    certainly no repeat, so fingerprints are counted first, and only the other rows are compared in
+    full. Their copies collapse to one row per record and file, so the window that finds the home
+    never holds more rows than there are files.
     """
-    per_file = staged.groupBy(*RECORD_COLUMNS, "source_file").agg(
-        F.count("*").alias("copies"), F.min("ingested_at").alias("first_loaded")
+    marked = staged.withColumn("fingerprint", fingerprint(RECORD_COLUMNS))
+    seen_again = materialize(marked.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"))
+    suspects = (
+        join_lookup(marked, seen_again, ["fingerprint"], "left_semi")
+        .groupBy("fingerprint", *RECORD_COLUMNS, "source_file")
+        .agg(F.count("*").alias("copies"), F.min("ingested_at").alias("first_loaded"))
     )
-    # Spark sorts fastest when the first column alone tells most rows apart.
-    pickup_first = sorted(RECORD_COLUMNS, key=lambda name: name != "pickup_datetime")
-    arrival = Window.partitionBy(*pickup_first).orderBy("first_loaded", "source_file")
-    spare_copies = F.col("copies") - F.col("at_home").cast("int")
+
+    arrival = Window.partitionBy("fingerprint", *RECORD_COLUMNS).orderBy("first_loaded", "source_file")
+    repeats = suspects.select(
+        "source_file",
+        "total_amount",
+        (F.col("copies") - 1).alias("within_file"),
+        (F.row_number().over(arrival) > 1).cast("int").alias("from_elsewhere"),
+    )
+    spare_copies = F.col("within_file") + F.col("from_elsewhere")
     return (
-        per_file.withColumn("at_home", F.row_number().over(arrival) == 1)
+        union_all([staged.groupBy("source_file").agg(row_count()), repeats])
         .groupBy("source_file")
         .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("distinct_records"),
-            F.sum(F.col("copies") - 1).alias("repeats_within_file"),
-            F.count_if(~F.col("at_home")).alias("records_from_elsewhere"),
+            *sums("row_count"),
+            (F.sum("row_count") - sum_or_zero("within_file")).alias("distinct_records"),
+            sum_or_zero("within_file").alias("repeats_within_file"),
+            sum_or_zero("from_elsewhere").alias("records_from_elsewhere"),
             to_cents(sum_or_zero(spare_copies * F.col("total_amount"))).alias("repeated_amount"),
         )
     )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.cluster import broadcast_if_small, local_frame, materialize, union_all
+from flagfall.cluster import join_lookup, local_frame, materialize, union_all
 from flagfall.functions.clock import MICROS_PER_HOUR
 from flagfall.functions.fingerprints import fingerprint
 from flagfall.functions.measures import pickup_date, row_count, sum_or_zero, sums, trip_micros
@@ -93,7 +93,7 @@ def split_row_audit(staged: DataFrame, valid: DataFrame, quarantined: DataFrame)
     in_doubt = (F.col("imbalance") != 0) & (F.col("staged_rows") > 0) & (routed > 0)
     settled, doubtful = [slices.where(~in_doubt)], slices.where(in_doubt).select("source_file", "slice")
     if not doubtful.isEmpty():
-        disputed = rows.join(broadcast_if_small(doubtful), doubtful.columns, "left_semi")
+        disputed = join_lookup(rows, doubtful, doubtful.columns, "left_semi")
         settled.append(disputed.groupBy(*record).agg(*sums(*outputs)))
     return (
         union_all(settled)
@@ -163,8 +163,8 @@ def zone_join_loss(valid: DataFrame, zones: DataFrame) -> DataFrame:
 
 def file_quality_scorecard(staged: DataFrame, zones: DataFrame, vendors: DataFrame, run_date: date) -> DataFrame:
     """Per file, how many rows drop out at each step to the marts, and how much revenue reaches the fact."""
-    known_vendors = broadcast_if_small(vendors.select("vendor_id", F.lit(True).alias("vendor_known")))
-    trips = _with_zones_known(staged, zones).join(known_vendors, "vendor_id", "left")
+    known_vendors = vendors.select("vendor_id", F.lit(True).alias("vendor_known"))
+    trips = join_lookup(_with_zones_known(staged, zones), known_vendors, ["vendor_id"], "left")
     fate = (
         F.when(verdict(run_date) != "valid", verdict(run_date))
         .when(F.col("pu_known").isNull() | F.col("do_known").isNull(), "unknown_zone")

@@ -1,4 +1,4 @@
-"""Helpers that keep jobs safe on a cluster: shared scratch space, checked broadcasts, parallel actions."""
+"""Helpers that keep jobs safe on a cluster: shared scratch space, skew-safe joins, parallel actions."""
 
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+JOIN_SALTS = 16
 MAX_PARALLEL_ACTIONS = 8
 
 T = TypeVar("T")
@@ -45,13 +46,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the size of its files shows that a frame is safe to broadcast. This starts no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if the size of its files shows that it is small.
+    """Mark a side for broadcast if it is small, for a join without hot keys. See also `join_lookup`."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def join_lookup(trips: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left or semi join of trips, in which one key may hold much of the data, to a smaller table.
 
-    A larger side is left to a shuffle join, in which adaptive execution splits hot keys.
+    A small lookup is broadcast. A larger one is copied once per salt, and each key's trips are
+    spread over the salts. Adaptive execution alone would not do: it judges skew by compressed
+    bytes, of which repeated rows have few. The salt is the number of a row's input partition,
+    so a retried task sends its rows to the same places.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+    if is_small(lookup):
+        return trips.join(F.broadcast(lookup), list(on), how)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
+    salted = trips.withColumn("_salt", F.spark_partition_id() % JOIN_SALTS)
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -8,7 +8,7 @@ airport run and stands out for a mile. Counts need no training, and extreme valu
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.cluster import broadcast_if_small, materialize
+from flagfall.cluster import join_lookup, materialize
 from flagfall.functions.fingerprints import fingerprint
 from flagfall.functions.measures import log_band, trip_minutes
 from flagfall.operators.fact import ROUTE, with_zone_attributes
@@ -64,7 +64,7 @@ def score_trips(valid: DataFrame, zones: DataFrame) -> DataFrame:
     scores = {signal: f"{signal}_score" for signal in _SIGNALS}
     for signal, cell in cell_of.items():
         lookup = rarity.where(F.col("signal") == signal).select("cell", F.col("score").alias(scores[signal]))
-        trips = trips.withColumn("cell", cell).join(broadcast_if_small(lookup), "cell", "left")
+        trips = join_lookup(trips.withColumn("cell", cell), lookup, ["cell"], "left")
 
     highest = F.greatest(*scores.values())
     main_signal = F.coalesce(*(F.when(F.col(score) == highest, signal) for signal, score in scores.items()))

@@ -1,5 +1,6 @@
 """Predict how long a trip takes from its distance, its two ends and its pickup time."""
 
+from functools import partial
 from math import log
 
 from pyspark.ml.regression import LinearRegression
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.audits.profiles import vendor_metric_profile
-from flagfall.cluster import broadcast_if_small, materialize
+from flagfall.cluster import in_parallel, join_lookup, materialize
 from flagfall.functions.clock import HOURS_PER_DAY
 from flagfall.functions.measures import (
     MAX_PLAUSIBLE_MINUTES,
@@ -58,11 +59,14 @@ def estimate_unrecorded_durations(fact: DataFrame, zones: DataFrame, vendors: Da
 
     Some meters log one timestamp for both ends. Their trips are timed by a model of the other vendors' trips.
     """
-    profile = materialize(vendor_metric_profile(fact).select("vendor_id", "trip_count", "duration_always_zero"))
-    untimed_vendors = broadcast_if_small(profile.where("duration_always_zero").select("vendor_id"))
-    untimed = fact.join(untimed_vendors, "vendor_id", "left_semi")
+    habits = vendor_metric_profile(fact).select("vendor_id", "trip_count", "duration_always_zero")
+    profile, model = in_parallel(
+        fact.sparkSession, [partial(materialize, habits), partial(fit_duration_model, fact, zones)]
+    )
+    untimed_vendors = profile.where("duration_always_zero").select("vendor_id")
+    untimed = join_lookup(fact, untimed_vendors, ["vendor_id"], "left_semi")
     estimates = (
-        predict_durations(fit_duration_model(fact, zones), untimed, zones)
+        predict_durations(model, untimed, zones)
         .groupBy("vendor_id")
         .agg(F.avg("predicted_minutes").alias("estimated_trip_minutes"))
     )

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.cluster import broadcast_if_small
+from flagfall.cluster import join_lookup
 from flagfall.operators.staging import stage_trips, valid_trips
 
 # The column prefixes of a trip's two ends, and the ordered pair of zones that makes a route.
@@ -29,11 +29,11 @@ def with_zone_attributes(
 
     The inner join drops a trip whose zone is null or unknown at either end.
     """
-    zones = broadcast_if_small(zones.select("location_id", *attributes))
+    zones = zones.select("location_id", *attributes)
     columns = list(trips.columns)
     for end in TRIP_ENDS:
-        added = [f"{end}_{attribute}" for attribute in attributes]
-        trips = trips.join(zones.toDF(f"{end}_location_id", *added), f"{end}_location_id", how)
+        key, added = f"{end}_location_id", [f"{end}_{attribute}" for attribute in attributes]
+        trips = join_lookup(trips, zones.toDF(key, *added), [key], how)
         columns += added
     return trips.select(*columns)
 
@@ -43,7 +43,7 @@ def with_vendor_name(rows: DataFrame, vendors: DataFrame) -> DataFrame:
 
     One vendor holds most trips, so callers aggregate by vendor first and join the result.
     """
-    return rows.join(broadcast_if_small(vendors), "vendor_id")
+    return join_lookup(rows, vendors, ["vendor_id"])
 
 
 def fact_trips(valid: DataFrame, zones: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.cluster import broadcast_if_small, materialize
+from flagfall.cluster import join_lookup, materialize
 from flagfall.functions.measures import log_band
 
 _BANDS_PER_DOUBLING = 16
@@ -44,7 +44,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
 
     at_or_below = before + F.sum("copies").over(Window.partitionBy(*keys, "band").orderBy(value))
     return (
-        banded.join(broadcast_if_small(wanted_bands), [*keys, "band"])
+        join_lookup(banded, wanted_bands, [*keys, "band"])
         .groupBy(*keys, "group_size", "band", "before_band", value)
         .agg(F.count("*").alias("copies"))
         .withColumn("at_or_below", at_or_below)

@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from flagfall import cluster
 from flagfall.cli import all_queries
 from flagfall.dataset import Dataset
 from flagfall.operators import marts
-from tests.compare import assert_matches_plain_sql
+from tests.compare import assert_matches_plain_sql, values_of
 
 QUERIES = all_queries()
 
@@ -55,7 +56,6 @@ def test_the_revenue_mart_prunes_columns_and_pushes_the_date_bounds(spark, small
         "fare_reversal_matching",
         "fare_tariff_fit",
         "next_pickup_wait",
-        "repeated_trips_audit",
         "revenue_cube",
         "zone_net_flow",
     ],
@@ -77,8 +77,27 @@ def test_the_quarantine_sample_is_cut_before_the_shuffle(spark, small_dir, plan_
     assert any("Partial" in line for line in lines_with(plan, "WindowGroupLimit"))
 
 
-@pytest.mark.parametrize("name", ["vendor_performance", "route_fare_outliers", "file_quality_scorecard"])
-def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, session_setting, monkeypatch, name):
+def test_only_suspected_repeats_are_shuffled_in_full(spark, small_dir, plan_of):
+    plan = "".join(plan_of(QUERIES["repeated_trips_audit"](spark, small_dir)))
+    assert re.search("BroadcastHashJoin .*? LeftSemi", plan.rsplit("Exchange hashpartitioning(fingerprint", 1)[1])
+
+
+@pytest.fixture
+def nothing_is_small(session_setting, monkeypatch):
     monkeypatch.setattr(cluster, "BROADCAST_LIMIT_BYTES", 0)
     session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.mark.parametrize(
+    "name", ["vendor_performance", "route_fare_outliers", "file_quality_scorecard", "repeated_trips_audit"]
+)
+def test_results_hold_without_broadcasts(spark, awkward_dir, nothing_is_small, name):
     assert_matches_plain_sql(spark, QUERIES[name], awkward_dir)
+
+
+def test_a_hot_key_is_spread_when_its_lookup_cannot_be_broadcast(spark, nothing_is_small, session_setting):
+    session_setting("spark.sql.adaptive.enabled", "false")
+    trips = spark.range(0, 3200, numPartitions=32).withColumn("key", (F.col("id") < 10).cast("long"))
+    joined = cluster.join_lookup(trips, spark.range(5).toDF("key"), ["key"])
+    task_sizes = values_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(task_sizes) == 3200 and max(task_sizes) < 3200 / 3
