@@ -80,15 +80,15 @@ def quickest_paths(legs: DataFrame) -> DataFrame:
     chain replaces a known one only if strictly quicker, so ties keep the one with fewer legs.
     """
     legs = materialize(legs)
-    onward = broadcast_if_small(legs.select(*EDGE, "seconds").toDF("via", "destination", "leg_seconds"))
     best, length = legs.withColumn("legs", F.lit(1)), 1
     while not (improved := best.where(F.col("legs") == length)).isEmpty():
         length += 1
+        unbeaten_legs = best.where(F.col("legs") == 1).select(*EDGE, "seconds")
         # The join multiplies few rows into many, so they are spread out before it and not by their size.
         extended = (
             improved.repartition(legs.sparkSession.sparkContext.defaultParallelism, "origin")
             .withColumnRenamed("destination", "via")
-            .join(onward, "via")
+            .join(broadcast_if_small(unbeaten_legs.toDF("via", "destination", "leg_seconds")), "via")
             .where(F.col("origin") != F.col("destination"))
             .select(*EDGE, (F.col("seconds") + F.col("leg_seconds")).alias("offered"))
         )

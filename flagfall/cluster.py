@@ -1,9 +1,9 @@
 """Helpers that keep jobs safe on a cluster: shared scratch space, skew-safe joins, parallel actions."""
 
-import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import cache, reduce
+from tempfile import TemporaryDirectory
 from typing import TypeVar
 from uuid import uuid4
 
@@ -24,15 +24,14 @@ T = TypeVar("T")
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh folder that every executor can reach, below `spark.checkpoint.dir`.
 
-    Only a local session may leave that setting unset; it then gets a temporary folder.
+    Only a local session may leave that setting unset; it then gets a temporary folder that ends with the process.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="flagfall-"))
-        shared = context.getCheckpointDir()
+        shared = _local_scratch().name
     return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
@@ -92,3 +91,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats. A column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+@cache
+def _local_scratch() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="flagfall-", ignore_cleanup_errors=True)

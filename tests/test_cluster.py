@@ -1,5 +1,6 @@
 """Scratch space, checked broadcasts and parallel actions."""
 
+import tempfile
 import time
 from types import SimpleNamespace
 
@@ -14,10 +15,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    def unconfigured(master):
+        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+    assert cluster.scratch_folder(unconfigured("local[2]"), "anything").startswith(tempfile.gettempdir())
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        cluster.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+        cluster.scratch_folder(unconfigured("yarn"), "anything")
 
 
 def test_only_a_side_known_to_be_small_is_broadcast(spark):
