@@ -23,7 +23,9 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     scan only counts values in bands about four percent wide, which shows in which band each
     percentile lies. A second scan keeps those bands, and only their distinct values are sorted.
     """
-    banded = rows.select(*keys, value).dropna().withColumn("band", log_band(F.col(value), _BANDS_PER_DOUBLING))
+    # Null values are left uncounted rather than filtered, as a filter would compute a derived value again.
+    band = F.zeroifnull(log_band(F.col(value), _BANDS_PER_DOUBLING))
+    banded = rows.dropna(subset=list(keys)).select(*keys, value, band.alias("band"))
 
     def reaches(rows_so_far: Column, percent: int) -> Column:
         return rows_so_far * 100 >= F.col("group_size") * percent
@@ -32,7 +34,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     before, in_band = F.col("before_band"), F.col("in_band")
     wanted_bands = materialize(
         banded.groupBy(*keys, "band")
-        .agg(F.count("*").alias("in_band"))
+        .agg(F.count(value).alias("in_band"))
         .withColumns(
             {
                 "before_band": F.sum(in_band).over(group.orderBy("band")) - in_band,
@@ -46,7 +48,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     return (
         join_lookup(banded, wanted_bands, [*keys, "band"])
         .groupBy(*keys, "group_size", "band", "before_band", value)
-        .agg(F.count("*").alias("copies"))
+        .agg(F.count(value).alias("copies"))
         .withColumn("at_or_below", at_or_below)
         .groupBy(*keys, "group_size")
         .agg(

@@ -18,11 +18,13 @@ def test_exact_percentiles_equal_those_from_sorting(spark):
         "single": [4.0],
         "even": [1.0, 2.0, 3.0, 4.0],
         "mostly one value": [7.0] * 500 + [rng.uniform(0, 20) for _ in range(100)],
+        "mostly zero": [0.0, 0.0, 0.0, 5.0],
         "within one band": [1000 + rng.random() for _ in range(300)],
         "both signs": [0.0, -1e300, 1e300] + [rng.gauss(0, 1e4) for _ in range(298)],
     }
     percents = {f"p{percent}": percent for percent in (1, 50, 90, 99, 100)}
-    rows = [(name, value) for name, values in groups.items() for value in values] + [("even", None), (None, 1.0)]
+    rows = [(name, value) for name, values in groups.items() for value in values]
+    rows += [("even", None), ("mostly zero", None), ("only nulls", None), (None, 1.0)]
 
     actual = exact_percentiles(local_frame(spark, rows, "name string, value double"), ["name"], "value", percents)
 
