@@ -49,11 +49,11 @@ class FrequentWords:
         log_counts = np.append(np.log10(self.times + SMOOTHING), 0)[position]
         rare_at = np.flatnonzero(is_rare)
         rare_offsets = np.searchsorted(rare_at, words.offsets)
-        n_words = np.diff(words.offsets).astype(np.int64)
+        n_words, knows_end = np.diff(words.offsets).astype(np.int64), self.n_texts > 0
         return (
             n_words + 1,
-            n_words - np.diff(rare_offsets) + (self.n_texts > 0),
-            sum_runs(log_counts[words.codes], words.offsets) + log10(self.n_texts + SMOOTHING),
+            n_words - np.diff(rare_offsets) + knows_end,
+            sum_runs(log_counts[words.codes], words.offsets) + knows_end * log10(self.n_texts + SMOOTHING),
             pa.ListArray.from_arrays(rare_offsets, words.distinct.take(words.codes[rare_at])),
         )
 
