@@ -213,15 +213,22 @@ class _Decoder:
     def _decode_part(self, lists: pa.ListArray) -> pa.Array:
         ids, offsets = lists.flatten().to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy())
         ids = np.where((ids >= 0) & (ids < self._size), ids, self._unknown_id)
-        visible = np.append(np.flatnonzero(self._visible[ids]), len(ids))
+        is_visible = self._visible[ids]
+        visible = np.append(np.flatnonzero(is_visible), len(ids))
         first = visible[np.searchsorted(visible, offsets[:-1])]
         ids[first[first < offsets[1:]]] += self._size
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(ids)), b"")
-        try:
-            return joined.cast(pa.string())
-        except pa.ArrowInvalid:
-            escaped = (data.decode(errors="surrogateescape") for data in joined.to_pylist())
-            return pa.array([re.sub(r"[\udc80-\udcff]", "�", text) for text in escaped], pa.string())
+        # Bytes on both sides of a control id never make one character, so the stretches between them decode apart.
+        edges = np.union1d(offsets, np.flatnonzero(~is_visible))
+        stretches = _as_text(pc.binary_join(pa.ListArray.from_arrays(edges, self._surfaces.take(ids)), b""))
+        return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(edges, offsets), stretches), "")
+
+
+def _as_text(encoded: pa.BinaryArray) -> pa.StringArray:
+    try:
+        return encoded.cast(pa.string())
+    except pa.ArrowInvalid:
+        escaped = (data.decode(errors="surrogateescape") for data in encoded.to_pylist())
+        return pa.array([re.sub(r"[\udc80-\udcff]", "\ufffd", text) for text in escaped], pa.string())
 
 
 def _marked_words(marked: pa.StringArray) -> Words:
