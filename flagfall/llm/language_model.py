@@ -90,7 +90,8 @@ class SubwordModel:
         network, (windows, log_shares) = Network(self.shape, self.weights), self.windows(words)
         batches = (windows[start : start + _SCORED_WINDOWS] for start in range(0, len(windows), _SCORED_WINDOWS))
         by_window = np.concatenate([network.log_probabilities(*batch).sum(axis=1, dtype=float) for batch in batches])
-        return (np.bincount(windows.text, by_window) + sum_runs(log_shares[words.codes], words.offsets)) / np.log(10)
+        shares = sum_runs(log_shares[words.codes], words.offsets) + self.log_shares[self.subwords.end]
+        return (np.bincount(windows.text, by_window) + shares) / np.log(10)
 
 
 @dataclass(frozen=True)
