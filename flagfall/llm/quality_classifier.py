@@ -1,7 +1,7 @@
 """Score documents for quality with histogram gradient-boosted trees over their statistics.
 
 The trees are fitted on a bounded sample of labelled documents. Each is complete, so the forest is three flat arrays
-and a task moves a whole batch through all trees one level at a time. Only a dozen numbers per document reach Python.
+and a task moves a whole block through all trees one level at a time. Scoring is one scan without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -12,8 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.blocks import with_computed
-from flagfall.llm.statistics import FEATURES, labelled_sample, with_statistics
+from flagfall.llm.blocks import text_blocks, with_computed
+from flagfall.llm.labels import labelled_sample
+from flagfall.llm.profiles import PROFILE, profile
+from flagfall.llm.text import or_empty
+
+_BLOCK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -54,21 +58,28 @@ def train_classifier(
 
     With one class alone, every document gets that class. With no examples, every document counts as good.
     """
-    return boost(*labelled_sample(docs, labels, max_examples), boosting)
+
+    def columns(batches: Iterator[pa.Array]) -> Iterator[tuple]:
+        return (tuple(profile(texts).T) for texts in text_blocks(batches, _BLOCK_BYTES))
+
+    def describe(rows: DataFrame) -> DataFrame:
+        return with_computed(rows, or_empty("text"), columns, ", ".join(f"{name} double" for name in PROFILE))
+
+    return boost(*labelled_sample(docs, labels, max_examples, describe, PROFILE), boosting)
 
 
 def with_quality_scores(docs: DataFrame, forest: Forest, threshold: float = 0.7) -> DataFrame:
-    """Add the columns of `with_statistics`, `score` from 0 to 1, and `predicted`: 1 from `threshold` up, else 0.
+    """Add `score` from 0 to 1, and `predicted`: 1 from `threshold` up, else 0.
 
     A score depends on the whole text and on nothing else, so equal texts score alike; null counts as empty. Every row
     is returned, repeats too, with all its columns; those of the same names are replaced.
     """
 
     def score(batches: Iterator[pa.Array]) -> Iterator[tuple]:
-        for rows in batches:
-            yield (forest.probability(rows.flatten().to_numpy().reshape(-1, len(FEATURES))),)
+        for texts in text_blocks(batches, _BLOCK_BYTES):
+            yield (forest.probability(profile(texts)),)
 
-    scored = with_computed(with_statistics(docs), F.array(*FEATURES), score, "score double")
+    scored = with_computed(docs, or_empty("text"), score, "score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

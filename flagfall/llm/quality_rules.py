@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.statistics import FEATURES, labelled_sample, with_statistics
+from flagfall.llm.labels import labelled_sample
+from flagfall.llm.statistics import FEATURES, with_statistics
 
 
 class Condition(NamedTuple):
@@ -49,7 +50,7 @@ class DecisionList:
 
 def learn_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> DecisionList:
     """Learn from at most `max_examples` labelled documents (see `labelled_sample`). No bad examples give no rules."""
-    features, good = labelled_sample(docs, labels, max_examples)
+    features, good = labelled_sample(docs, labels, max_examples, with_statistics, FEATURES)
     return cover(features, ~good)
 
 

@@ -1,11 +1,11 @@
-"""Statistics of whole documents, in Spark expressions alone, and the labelled sample that quality models learn from."""
+"""The statistics of whole documents that quality rules test, in Spark expressions alone."""
+
+from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.cluster import materialize
-from flagfall.llm.text import WORD, let, or_empty, shingles, words_of
+from flagfall.llm.text import WORD, let, or_empty
 
 REPEAT_WINDOW = 8
 
@@ -20,8 +20,6 @@ _RATIOS = {
     "digit_share": ("n_digits", "word_chars"),
     "punctuation_share": ("n_punctuation", "word_chars"),
     "stops_per_word": ("n_stops", "n_words"),
-    "short_word_share": ("n_short_words", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
 }
@@ -32,63 +30,39 @@ FEATURES = (*_RATIOS, "n_words")
 def with_statistics(docs: DataFrame) -> DataFrame:
     """Add the columns `COUNTS` and `FEATURES` for the whole of `text`, replacing any of the same names.
 
-    `word_chars` counts code points inside words, and `n_symbols` the characters `#*$%&|<>`. `n_dup_lines` counts
-    lines with a word that equal an earlier line. `n_repeat_words` counts words inside any window of eight words that
-    occurs twice or more, its first occurrence included. All statistics of a null, empty or blank text are 0.
+    Words lie between ASCII white space. `word_chars` counts their code points, and `n_symbols` the characters
+    `#*$%&|<>`. `n_dup_lines` counts lines with a word that equal an earlier line. `n_repeat_words` counts words inside
+    any window of eight words that occurs twice or more, its first occurrence included. All statistics of a null, empty
+    or blank text are 0.
     """
-
-    def describe(words: Column) -> Column:
-        return let(_counts(or_empty("text"), words), _with_ratios)
-
-    # As the output of a generator, the statistics are computed once however many later filters name them.
-    described = F.inline(F.transform(F.array(words_of(or_empty("text"))), describe))
-    return docs.drop(*COUNTS, *_RATIOS).select("*", described)
-
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """`FEATURES` and goodness of at most `max_rows` documents that `labels` (doc_id, quality) marks 0 or 1.
-
-    Rows are chosen and ordered by a hash of their id, so the sample doesn't depend on partitioning. Null ids, null
-    labels and ids with both labels teach nothing, and a repeated row counts once.
-    """
-    quality, draw = F.col("quality").cast("int"), F.xxhash64("doc_id")
-    votes = labels.where(quality.isin(0, 1)).groupBy("doc_id").agg(F.avg(quality).alias("good"))
-    known = materialize(votes.where("good IN (0, 1)").join(docs.select("doc_id").distinct(), "doc_id"))
-    # Thinning first keeps the top-k small, however many partitions contribute to it.
-    thinned = known.where(F.pmod(draw, F.lit(max(known.count(), 1))) < 2 * max_rows)
-    chosen = thinned.orderBy(draw, "doc_id").limit(max_rows)
-    examples = with_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    rows = examples.select("doc_id", "good", *FEATURES).distinct().orderBy(draw, *FEATURES).limit(max_rows).collect()
-    table = np.array([row[1:] for row in rows], float).reshape(-1, 1 + len(FEATURES))
-    return table[:, 1:], table[:, 0] == 1
-
-
-def _counts(text: Column, words: Column) -> Column:
-    def count(parts: Column) -> Column:
-        lines, lengths, unusual = parts["lines"], parts["lengths"], parts["unusual"]
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.aggregate(lengths, F.lit(0), lambda total, length: total + length),
-            "n_short_words": F.size(F.filter(lengths, lambda length: length.between(2, 3))),
-            "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_repeat_words": _repeat_words(words),
-            "n_lines": F.size(lines),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_symbols": _count_chars(unusual, "#*$%&|<>"),
-            "n_capitals": _count_chars(unusual, r"\p{Lu}"),
-            "n_digits": _count_chars(unusual, r"\p{N}"),
-            "n_punctuation": _count_chars(unusual, r"\p{P}\p{S}"),
-            "n_stops": _count_chars(unusual, ".!?"),
-        }
-        return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
-
+    text = or_empty("text")
     parts = F.struct(
+        # Splitting at a single character needs no regular expression, and is the cheapest way to words.
+        F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        F.transform(words, lambda word: F.length(word)).alias("lengths"),
         # Most characters are in none of the counted classes, so one pass sets them aside for all the others.
         F.regexp_replace(text, "[a-z ]+", "").alias("unusual"),
     )
-    return let(parts, count)
+    # As the output of a generator, the statistics are computed once however many later filters name them.
+    described = F.inline(F.array(let(let(parts, _counts), _with_ratios)))
+    return docs.drop(*COUNTS, *_RATIOS).select("*", described)
+
+
+def _counts(parts: Column) -> Column:
+    words, lines, unusual = parts["words"], parts["lines"], parts["unusual"]
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_repeat_words": let(_window_hashes(words), _repeat_words),
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_symbols": _count_chars(unusual, "#*$%&|<>"),
+        "n_capitals": _count_chars(unusual, r"\p{Lu}"),
+        "n_digits": _count_chars(unusual, r"\p{N}"),
+        "n_punctuation": _count_chars(unusual, r"\p{P}\p{S}"),
+        "n_stops": _count_chars(unusual, ".!?"),
+    }
+    return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
 
 def _with_ratios(counts: Column) -> Column:
@@ -101,22 +75,32 @@ def _count_chars(text: Column, char_class: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{char_class}]+", ""))
 
 
-def _repeat_words(words: Column) -> Column:
-    """Sort the windows so that equal ones are neighbours, then measure what those cover: O(n log n) inside the row."""
+def _window_hashes(words: Column) -> Column:
+    """A 64-bit hash of every window, built by doubling: single words, pairs, fours and eights."""
 
-    def covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
+    def doubled(hashes: Column, span: int) -> Column:
+        def pair_up(parts: Column) -> Column:
+            n = F.greatest(F.size(parts) - span, F.lit(0))
+            return F.zip_with(F.slice(parts, 1, n), F.slice(parts, 1 + span, n), lambda a, b: F.xxhash64(a, b))
+
+        return let(hashes, pair_up)
+
+    return reduce(doubled, (1, 2, 4), F.transform(words, lambda word: F.xxhash64(word)))
+
+
+def _repeat_words(windows: Column) -> Column:
+    """Sort the windows so that equal ones are neighbours, then measure what those cover: O(n log n) inside the row."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, i: Column) -> Column:
-            return window["words"].isin(F.get(ordered, i - 1)["words"], F.get(ordered, i + 1)["words"])
+            return window["hash"].isin(F.get(ordered, i - 1)["hash"], F.get(ordered, i + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def measure(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, i: F.struct(window.alias("words"), i.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+    def covered(starts: Column) -> Column:
+        fresh = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
+        return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    return let(shingles(words, REPEAT_WINDOW), measure)
+    placed = F.transform(windows, lambda window, i: F.struct(window.alias("hash"), i.alias("start")))
+    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
+    return F.when(has_repeats, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)

@@ -6,15 +6,18 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from flagfall.cluster import local_frame
 from flagfall.llm import queries
 from flagfall.llm.inputs import read_table
-from flagfall.llm.quality_classifier import boost, with_quality_scores
+from flagfall.llm.labels import labelled_sample
+from flagfall.llm.profiles import PROFILE, profile
+from flagfall.llm.quality_classifier import boost, train_classifier, with_quality_scores
 from flagfall.llm.quality_rules import Condition, DecisionList, apply_rules, cover, learn_rules
-from flagfall.llm.statistics import COUNTS, FEATURES, labelled_sample
+from flagfall.llm.statistics import COUNTS, FEATURES, with_statistics
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, with_decoys, words
 
 
@@ -53,7 +56,8 @@ def test_statistics_of_odd_long_and_repeated_texts(spark):
 
 def test_the_first_fitting_rule_rejects_and_a_tie_counts_as_below(spark):
     above, below = Condition("n_words", True, 30), Condition("n_words", False, 40)
-    judged = apply_rules(documents(spark, [prose(5, n) for n in (30, 40, 41)]), DecisionList(((above, below), (above,))))
+    docs = documents(spark, [prose(5, n) for n in (30, 40, 41)])
+    judged = apply_rules(docs, DecisionList(((above, below), (above,))))
     assert [(row.kept, row.rejected_by) for row in sorted(judged.collect())] == [
         (True, None),
         (False, "n_words > 30 AND n_words <= 40"),
@@ -79,7 +83,8 @@ def test_boosting_learns_an_interaction_and_flat_arrays_equal_a_tree_walk():
     def walk(row, tree, node=0):
         if node >= 15:
             return forest.leaves[tree, node - 15]
-        return walk(row, tree, 2 * node + (2 if row[forest.features[tree, node]] > forest.thresholds[tree, node] else 1))
+        goes_right = row[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return walk(row, tree, 2 * node + (2 if goes_right else 1))
 
     margins = np.array([forest.prior + sum(walk(row, tree) for tree in range(60)) for row in values[:20]])
     assert scores[:20] == pytest.approx(1 / (1 + np.exp(-margins)))
@@ -93,13 +98,25 @@ def test_without_bad_examples_nothing_is_rejected(count):
 
 
 def test_the_sample_is_bounded_and_skips_doubtful_labels(spark):
-    docs = with_decoys(documents(spark, [*((n, "w " * n) for n in range(9)), (1, "w "), (None, "w")]), "good", "quality")
+    rows = [*((n, "w " * n) for n in range(9)), (1, "w "), (None, "w")]
+    docs = with_decoys(documents(spark, rows), "good", "quality")
     marks = [(0, 0), (1, 1), (1, 1), (2, 1), (3, None), (4, 0), (4, 1), (None, 1), (77, 0)]
     labels = with_decoys(local_frame(spark, marks, "doc_id long, quality int"), "text")
-    values, good = labelled_sample(docs, labels, 10)
+    values, good = labelled_sample(docs, labels, 10, with_statistics, FEATURES)
     assert sorted(zip(values[:, FEATURES.index("n_words")], good)) == [(0, False), (1, True), (2, True)]
-    assert len(labelled_sample(docs, labels, 2)[1]) == 2
-    assert labelled_sample(docs, labels.limit(0), 2)[0].shape == (0, len(FEATURES))
+    assert len(labelled_sample(docs, labels, 2, with_statistics, FEATURES)[1]) == 2
+    assert with_quality_scores(docs, train_classifier(docs, labels.limit(0))).where("predicted = 0").isEmpty()
+
+
+def test_word_profiles_against_brute_force():
+    texts = [*ODD_TEXTS[1:], "a b c d " * 9, "a b", "c d a b c d a b", prose(7, 5000)]
+    for text, row in zip(texts, profile(pa.array(texts)), strict=True):
+        tokens, found = words(text), dict(zip(PROFILE, row, strict=True))
+        assert found["words"] == len(tokens) and row.tolist() == profile(pa.array([text]))[0].tolist()
+        assert found["commonest_word"] * len(tokens) == pytest.approx(max(Counter(tokens).values(), default=0))
+        for name, span in (("distinct_words", 1), ("distinct_pairs", 2), ("distinct_fours", 4)):
+            runs = [tuple(tokens[i : i + span]) for i in range(len(tokens) - span + 1)]
+            assert (1 - found[name]) * len(tokens) == pytest.approx(len(runs) - len(set(runs)))
 
 
 def test_scores_of_odd_long_and_repeated_texts(spark):
@@ -120,7 +137,7 @@ def test_rules_hold_on_unseen_documents_and_stay_in_the_jvm(spark, medium_dir, c
 
     judged.where("kept").explain()
     plan = capsys.readouterr().out
-    assert not re.search("Python|Exchange", plan) and plan.count("regexp_extract_all") == 1
+    assert not re.search("Python|Exchange", plan) and plan.count("array_remove") == 1
 
 
 def test_the_rules_query_judges_every_document(spark, medium_dir):
