@@ -45,7 +45,8 @@ def test_differencing_is_tighter_than_greedy():
 
 def test_all_cells_make_up_for_a_heavy_group(spark):
     rng = random.Random(10)
-    rows = list(enumerate([f"{n}" + "x" * rng.randrange(300) for n in range(1000)] + ["copy" * 5] * 500 + ["y" * 30_000]))
+    light = [f"{n}" + "x" * rng.randrange(300) for n in range(1000)]
+    rows = list(enumerate(light + ["copy" * 5] * 500 + ["y" * 30_000]))
     places = assign_shards(documents(spark, rows), 4, cell_groups=100).collect()
     loads = checked_loads(places, rows, 4)
     assert loads[-1] < 1.005 * loads[0]

@@ -51,7 +51,8 @@ def test_bit_slices_find_exactly_the_close_pairs_of_each_group(radius):
     prints, sizes = wandering_prints(400, radius), [1, 63, 64, 2, 129, 1, 140]
     ends = np.repeat(np.cumsum(sizes), sizes)
     found = [pair for left, right in close_pairs(prints, ends, radius) for pair in zip(left, right)]
-    expected = [(i, j) for i in range(400) for j in range(i + 1, ends[i]) if (prints[i] ^ prints[j]).bit_count() <= radius]
+    pairs = ((i, j) for i in range(400) for j in range(i + 1, ends[i]))
+    expected = [(i, j) for i, j in pairs if (prints[i] ^ prints[j]).bit_count() <= radius]
     assert expected and sorted(found) == expected
 
 
@@ -81,8 +82,9 @@ def test_odd_long_and_repeated_texts(spark):
 def test_exactly_one_row_of_each_group_stays_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(cluster, "BROADCAST_LIMIT_BYTES", 0)
     a, b, c, d = (prose(seed) for seed in range(4))
-    docs = documents(spark, [(2, a), (1, a.upper()), (None, a), (3, b), (3, b), (None, c), (None, c), (2, d), (4, None)])
-    assert rows_of(drop_near_duplicates(docs)) == dict.fromkeys([(1, a.upper()), (3, b), (None, c), (2, d), (4, None)], 1)
+    staying = [(1, a.upper()), (3, b), (None, c), (2, d), (4, None)]
+    docs = documents(spark, [(2, a), (None, a), (3, b), (None, c), *staying])
+    assert rows_of(drop_near_duplicates(docs)) == dict.fromkeys(staying, 1)
     assert drop_near_duplicates(docs.limit(0)).collect() == []
 
 

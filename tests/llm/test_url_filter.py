@@ -25,7 +25,7 @@ CASES = [
     ("http://example.net", "example.net", "", None, ALLOW),
     ("http://example.net?q=/en/", "example.net", "", None, ALLOW),
     ("http://example.net:80/", "example.net:80", "/", None, ALLOW),
-    ("http://É.example.com/de/\nhttp://example.org/fr/", "É.example.com", "/de/\nhttp://example.org/fr/", "example.com/de/", BLOCK),
+    ("http://É.example.com/de/\nx://org/fr/", "É.example.com", "/de/\nx://org/fr/", "example.com/de/", BLOCK),
     ("://example.org/fr/" + "x" * 200_000, "example.org", "/fr/" + "x" * 200_000, "org/fr/", ALLOW),
     ("example.net/", "", "", None, ALLOW),
     ("", "", "", None, ALLOW),
