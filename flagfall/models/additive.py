@@ -13,13 +13,8 @@ from pyspark.sql import functions as F
 
 from flagfall.cluster import materialize
 
-# Dirty codes could otherwise grow a model without bound. Rarer values score like unseen ones.
-MAX_WEIGHTS = 4000
-
-# A record that was delivered millions of times is not that much evidence. Beyond a modest number of
-# trips, no single cell gets more than this share of the say.
-_MAX_CELL_SHARE = 0.01
-_ALWAYS_COUNTED_TRIPS = 100
+# MLlib wants a vocabulary size, and takes fewer values if there are fewer. This is the largest it accepts.
+_EVERY_VALUE = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -52,6 +47,7 @@ def fit_additive_model(
 ) -> AdditiveModel | None:
     """Fit `label` over cells that each stand for `trips` trips. Returns None if there are none.
 
+    Every trip weighs the same, and every value of a category gets a weight.
     The regression passes over cells only, so trips are read once. Its ridge penalty weighs about
     as much as `prior_trips` trips, and so fades as evidence grows.
     """
@@ -60,15 +56,13 @@ def fit_additive_model(
     if not trips:
         return None
 
-    evidence = F.least("trips", F.lit(max(trips * _MAX_CELL_SHARE, _ALWAYS_COUNTED_TRIPS)))
     values = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in categories)))
     stages = [
-        CountVectorizer(inputCol="values", outputCol="indicators", vocabSize=MAX_WEIGHTS),
+        CountVectorizer(inputCol="values", outputCol="indicators", vocabSize=_EVERY_VALUE),
         VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features"),
-        regression.setParams(weightCol="evidence", regParam=prior_trips / trips, standardization=False),
+        regression.setParams(weightCol="trips", regParam=prior_trips / trips, standardization=False),
     ]
-    examples = cells.withColumns({"values": values, "evidence": evidence})
-    vectorizer, _, fitted = Pipeline(stages=stages).fit(examples).stages
+    vectorizer, _, fitted = Pipeline(stages=stages).fit(cells.withColumn("values", values)).stages
 
     coefficients = fitted.coefficients.toArray().tolist()
     weights = {name: {} for name in categories}

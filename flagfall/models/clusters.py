@@ -58,6 +58,8 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     for seed in range(_MAX_STARTS):
         estimator = KMeans(k=clusters, seed=seed, initSteps=2 + seed, tol=0.0, maxIter=_MAX_ITERATIONS)
         model = estimator.setPredictionCol("cluster").fit(points)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"K-means did not settle in {_MAX_ITERATIONS} iterations.")
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(points).drop("features")
     raise RuntimeError(f"K-means found no {clusters} non-empty clusters in {_MAX_STARTS} starts.")

@@ -10,20 +10,16 @@ from pyspark.sql import functions as F
 from flagfall.audits.profiles import vendor_metric_profile
 from flagfall.cluster import in_parallel, join_lookup, materialize
 from flagfall.functions.clock import HOURS_PER_DAY
-from flagfall.functions.measures import (
-    MAX_PLAUSIBLE_MINUTES,
-    MIN_PLAUSIBLE_MINUTES,
-    has_plausible_distance,
-    has_plausible_duration,
-    log_band,
-    trip_minutes,
-)
+from flagfall.functions.measures import has_plausible_distance, has_plausible_duration, log_band, trip_minutes
 from flagfall.models.additive import AdditiveModel, fit_additive_model
 from flagfall.operators.fact import with_vendor_name, with_zone_attributes
 
 _CATEGORIES = ["pu_area", "do_area", "time_slot", "unmeasured_route"]
 _NUMBERS = ["log_miles", "log_miles_squared"]
 
+# Only a guard against overflow and underflow: no prediction that means anything comes near it.
+_SAFE_EXPONENT = 600
+
 # With nothing to learn from: five minutes to get going, and five more per mile.
 _CITY_TRAFFIC = AdditiveModel(intercept=log(5), slopes={"log_miles": 1.0})
 
@@ -43,14 +39,15 @@ def fit_duration_model(fact: DataFrame, zones: DataFrame) -> AdditiveModel:
             *(F.avg(name).alias(name) for name in _NUMBERS),
         )
     )
-    regression = LinearRegression(solver="normal")
+    # MLlib solves the normal equations while the weights are few, and iterates beyond that.
+    regression = LinearRegression(solver="auto")
     return fit_additive_model(cells, _CATEGORIES, _NUMBERS, regression, prior_trips=1) or _CITY_TRAFFIC
 
 
 def predict_durations(model: AdditiveModel, fact: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add `predicted_minutes`, within the range that the model learns from. The dropoff time isn't read."""
+    """Add `predicted_minutes`, which is finite and positive. The dropoff time isn't read."""
     trips = _with_features(fact, zones)
-    minutes = F.greatest(F.lit(MIN_PLAUSIBLE_MINUTES), F.least(F.exp(model.score(trips)), F.lit(MAX_PLAUSIBLE_MINUTES)))
+    minutes = F.exp(F.greatest(F.lit(-_SAFE_EXPONENT), F.least(model.score(trips), F.lit(_SAFE_EXPONENT))))
     return trips.select(*fact.columns, minutes.alias("predicted_minutes"))
 
 

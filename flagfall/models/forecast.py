@@ -21,9 +21,9 @@ _RHYTHM_HALF_LIFE_WEEKS = 26
 # A borough's rhythm starts as the city's, held with the weight of this many trips.
 _CITY_RHYTHM_TRIPS = 500
 
-# An hour shapes the rhythm with at most this multiple of the borough's busy hours (its 98th percentile),
-# so that one event or one record delivered very often isn't forecast for every week.
-_BURST_FACTOR = 2
+# Weeks are dealt in turn into this many groups, and the rhythm is the median of the groups. One event, or one
+# record delivered very often, moves a single group, and so isn't forecast for every week.
+_WEEK_GROUPS = 5
 
 
 def forecast_hourly_pickups(fact: DataFrame, month: date) -> DataFrame:
@@ -60,25 +60,27 @@ def _typical_week(history: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("hour", F.explode(F.sequence(F.lit(-HOURS_PER_WEEK), F.lit(-1))))
     )
-    busy_hours = history.groupBy("pu_borough").agg(F.percentile_approx("trips", 0.98).alias("busy_hour"))
-    history = history.join(busy_hours, "pu_borough").withColumn(
-        "usual_trips", F.least("trips", F.col("busy_hour") * _BURST_FACTOR)
-    )
+    # All weeks of one deal fade alike, so that the groups stay comparable.
+    fading = F.pow(0.5, F.ceil(weeks_ago / _WEEK_GROUPS) * _WEEK_GROUPS / _RHYTHM_HALF_LIFE_WEEKS)
+    groups = [sum_or_zero(F.col("trips") * fading, where=weeks_ago % _WEEK_GROUPS == n) for n in range(_WEEK_GROUPS)]
     recent = [f"week_{number}" for number in range(1, _LEVEL_WEEKS + 1)]
     same_day = Window.partitionBy("pu_borough", whole_units(F.col("slot"), HOURS_PER_DAY))
     slots = (
         union_all([history, every_slot])
         .groupBy("pu_borough", F.pmod("hour", F.lit(HOURS_PER_WEEK)).alias("slot"))
         .agg(
-            sum_or_zero(F.col("usual_trips") * F.pow(0.5, weeks_ago / _RHYTHM_HALF_LIFE_WEEKS)).alias("weight"),
+            F.sort_array(F.array(*groups))[_WEEK_GROUPS // 2].alias("weight"),
+            sum_or_zero("trips").alias("trips"),
             *(sum_or_zero("trips", where=weeks_ago == n).alias(name) for n, name in enumerate(recent, start=1)),
         )
-        .withColumn("city_weight", F.sum("weight").over(Window.partitionBy("slot")))
+        .withColumns({f"city_{name}": F.sum(name).over(Window.partitionBy("slot")) for name in ("weight", "trips")})
         .withColumn("last_weeks_day", F.sum(recent[0]).over(same_day))
     )
 
     week = Window.partitionBy("pu_borough")
-    city_share = F.col("city_weight") / F.sum("city_weight").over(week)
+    # A history too short or thin for any median falls back on its plain shares.
+    plain_share = F.col("city_trips") / F.sum("city_trips").over(week)
+    city_share = F.coalesce(F.try_divide("city_weight", F.sum("city_weight").over(week)), plain_share)
     share = (F.col("weight") + _CITY_RHYTHM_TRIPS * city_share) / (F.sum("weight").over(week) + _CITY_RHYTHM_TRIPS)
     return slots.select(
         "pu_borough",

@@ -7,11 +7,13 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from flagfall.dataset import Dataset
 from flagfall.functions.clock import wall_clock
 from flagfall.models import anomalies, clusters, durations, forecast, queries, tariffs, tips
+from flagfall.models.additive import fit_additive_model
 from tests.compare import select
 from tests.tables import fact_frame, lookups, staged_frame, trip, zone_frame
 
@@ -87,7 +89,13 @@ def test_durations_stay_sane_with_little_history_and_unseen_zones(spark, history
     scored = durations.predict_durations(model, fact_frame(spark, unseen), zone_frame(spark))
     predictions = scored.select("trip_distance", "predicted_minutes").collect()
     assert len(predictions) == 8 and len(set(predictions)) == 4
-    assert all(1 <= minutes <= 180 for _, minutes in predictions)
+    assert all(0 < minutes < np.inf for _, minutes in predictions)
+
+
+def test_a_long_ride_is_not_cut_to_three_hours(spark):
+    model = durations.fit_duration_model(fact_frame(spark, []), zone_frame(spark))
+    scored = durations.predict_durations(model, fact_frame(spark, [trip(trip_distance=99.0)]), zone_frame(spark))
+    assert scored.first().predicted_minutes == pytest.approx(500)
 
 
 def test_hidden_durations_are_recovered(spark, medium_dir):
@@ -130,11 +138,18 @@ def test_tip_probabilities_rank_well_and_are_calibrated(spark, medium_dir):
     assert scored.tip_probability.mean() == pytest.approx(scored.tipped.mean(), abs=0.02)
 
 
-def test_one_record_delivered_very_often_doesnt_steer_a_model(spark):
-    varied = [trip(datetime(2024, 1, 5, n % 24), do=1 + n % 5, tip_amount=float(n % 7 > 0)) for n in range(4000)]
-    model = tips.fit_tip_model(tips.card_trips(fact_frame(spark, varied + [trip(tip_amount=0.0)] * 2000)))
-    same_route_later = fact_frame(spark, [trip("2024-01-05 15:00:00")])
-    assert tips.predict_tips(model, same_route_later).first().tip_probability > 0.78
+def test_tips_stay_calibrated_when_one_record_is_a_third_of_the_trips(spark):
+    varied = [trip(datetime(2024, 1, 5, n % 24), do=1 + n % 5, tip_amount=float(n % 7 > 0)) for n in range(8000)]
+    trips = tips.card_trips(fact_frame(spark, varied + [trip(tip_amount=0.0)] * 4000))
+    scored = tips.predict_tips(tips.fit_tip_model(trips), trips)
+    assert scored.agg(F.avg("tip_probability")).first()[0] == pytest.approx(2 / 3 * 6 / 7, abs=0.005)
+
+
+def test_every_value_gets_a_weight_however_many_there_are(spark):
+    cells = spark.range(4200).withColumns({"label": (F.col("id") % 2).cast("double"), "trips": F.lit(100)})
+    model = fit_additive_model(cells, ["id"], [], LinearRegression(solver="auto"), prior_trips=1)
+    assert len(model.weights["id"]) == 4200
+    assert cells.where(F.abs(model.score(cells) - F.col("label")) > 0.05).isEmpty()
 
 
 @pytest.mark.parametrize("amounts", [[], [2.0], [0.0], [0.0, 2.0]], ids=["none", "all tip", "none tips", "mixed"])
