@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.cluster import union_all
+from flagfall.cluster import join_lookup, materialize, union_all
 from flagfall.functions.clock import (
     HOURS_PER_DAY,
     MICROS_PER_DAY,
@@ -16,6 +16,11 @@ from flagfall.functions.clock import (
 )
 from flagfall.functions.measures import sum_or_zero, sums
 
+_MINUTES_PER_DAY = MICROS_PER_DAY // MICROS_PER_MINUTE
+
+# A zone's day is hot if it holds this share of all events, which takes much-repeated records.
+_HOT_SHARE = 0.01
+
 
 def zone_net_flow(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Dropoffs minus pickups for every zone and hour of day, and their running sum through the day."""
@@ -43,35 +48,57 @@ def zone_net_flow(fact: DataFrame, zones: DataFrame) -> DataFrame:
 def concurrent_trips_peak(fact: DataFrame) -> DataFrame:
     """The most trips under way at once on each date, and the first instant with that many.
 
-    The load is a running sum of +1 at pickups and -1 at dropoffs. Sorting the whole timeline would
-    take one task, so it is folded in steps: instants into minutes, minutes into days. A stretch of
-    time is summed up by its net change and by its peak relative to its own start. Only the last
-    running sum is global, and it has one row per day.
+    The load is a running sum of +1 at pickups and -1 at dropoffs. A first scan only counts those per minute,
+    which the calendar bounds. That gives the load at each minute's end, and a ceiling within it: the load
+    at its start plus its pickups. A second scan sorts the instants of just the minutes whose ceiling reaches
+    their day's highest known load. The only global running sum has one row per day.
     """
     pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
-    events = F.array(
-        F.struct(pickup.alias("moment"), F.lit(1).alias("change")),
-        F.struct(dropoff.alias("moment"), F.lit(-1).alias("change")),
+    moment, minute, change = F.col("moment"), F.col("minute"), F.col("change")
+    ends = F.array(
+        F.struct(epoch_micros(pickup).alias("moment"), F.lit(1).alias("change")),
+        F.struct(epoch_micros(dropoff).alias("moment"), F.lit(-1).alias("change")),
     )
-    instants = (
-        fact.where(dropoff > pickup)
-        .select(F.inline(events))
-        .groupBy("moment")
-        .agg(*sums("change"), F.count_if(F.col("change") > 0).alias("started_trips"))
-        .withColumn("first_at", epoch_micros(F.col("moment")))
-        .withColumns({"peak": F.col("change"), "peak_at": F.col("first_at")})
+    events = fact.where(dropoff > pickup).select(F.inline(ends))
+    events = events.withColumn("minute", whole_units(moment, MICROS_PER_MINUTE))
+
+    so_far = Window.partitionBy("day").orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_day = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    promising = materialize(
+        events.groupBy("minute")
+        .agg(*sums("change"), F.count_if(change > 0).alias("pickups"))
+        .withColumn("day", whole_units(minute, _MINUTES_PER_DAY))
+        .withColumn("opening", F.sum(change).over(so_far) - change)
+        .withColumns(
+            {
+                "best_known": F.max(F.col("opening") + change).over(whole_day),
+                "day_change": F.sum(change).over(whole_day),
+                "started_trips": F.sum("pickups").over(whole_day),
+            }
+        )
+        .where((F.col("opening") + F.col("pickups") >= F.col("best_known")) | (minute % _MINUTES_PER_DAY == 0))
+    )
+
+    level = F.col("opening") + F.sum(change).over(Window.partitionBy("minute").orderBy(moment))
+    peaks = (
+        join_lookup(events, promising.select("minute", "day", "opening"), ["minute"])
+        .groupBy("day", "minute", "opening", "moment")
+        .agg(*sums("change"))
+        .withColumn("peak", F.struct(level.alias("level"), (-moment).alias("earliness")))
+        .groupBy("day")
+        .agg(F.max("peak").alias("peak"), F.min(moment).alias("first_at"))
     )
-    days = _fold_load(_fold_load(instants, MICROS_PER_MINUTE), MICROS_PER_DAY)
+    days = peaks.join(promising.select("day", "day_change", "started_trips").distinct(), "day")
 
-    # The load carried over from the day before holds from midnight until the day's first event.
-    midnight = F.col("stretch") * MICROS_PER_DAY
-    peaks_at_midnight = (F.col("first_at") > midnight) & (F.col("peak") <= 0)
-    carried = F.sum("change").over(Window.orderBy("stretch")) - F.col("change")
+    # Levels are relative to the load carried over, which holds from midnight until the day's first event.
+    midnight, peak = F.col("day") * MICROS_PER_DAY, F.col("peak")
+    peaks_at_midnight = (F.col("first_at") > midnight) & (peak["level"] <= 0)
+    carried = F.sum("day_change").over(Window.orderBy("day")) - F.col("day_change")
     return days.select(
         from_epoch_micros(midnight).cast("date").alias("trip_date"),
         "started_trips",
-        (carried + F.when(peaks_at_midnight, 0).otherwise(F.col("peak"))).alias("peak_trips"),
-        from_epoch_micros(F.when(peaks_at_midnight, midnight).otherwise(F.col("peak_at"))).alias("peak_at"),
+        (carried + F.when(peaks_at_midnight, 0).otherwise(peak["level"])).alias("peak_trips"),
+        from_epoch_micros(F.when(peaks_at_midnight, midnight).otherwise(-peak["earliness"])).alias("peak_at"),
     ).where(F.col("started_trips") > 0)
 
 
@@ -109,69 +136,60 @@ def occupied_time_by_hour(fact: DataFrame) -> DataFrame:
     )
 
 
-def next_pickup_wait(fact: DataFrame, max_wait_seconds: int = 3600) -> DataFrame:
+def next_pickup_wait(fact: DataFrame, max_wait_seconds: int = 3600, slot_events: int = 100_000) -> DataFrame:
     """Per zone, how many dropoffs see a later pickup there within `max_wait_seconds`, and the mean wait.
 
-    This is an as-of join without the join. Time is cut into slots as long as the longest wait, and
-    each zone's slot is scanned backwards on its own, so a busy zone spreads over many tasks. A slot
-    also gets the first pickup of the slot after it, the only later one that can matter.
-    """
-    slot_micros = max_wait_seconds * MICROS_PER_SECOND
-    pickup, dropoff = F.col("pickup"), F.col("dropoff")
-    pickup_slot = whole_units(pickup, slot_micros)
+    This is an as-of join without the join. Time is cut into slots, and each zone's slot is scanned backwards on
+    its own. Pickups and dropoffs are shuffled once, as an offset and a count. Only the few dropoffs after a
+    slot's last pickup move again, to meet the first pickup of the next slot.
 
-    def event(zone: str, slot: Column, moment: Column, dropoffs: int, pickup_at: Column) -> Column:
-        return F.struct(
-            F.col(zone).alias("location_id"),
-            slot.alias("slot"),
-            moment.alias("moment"),
-            F.lit(dropoffs).alias("dropoffs"),
-            pickup_at.alias("pickup_at"),
+    A count per zone and day comes first. It sets the slots' length, from a day down to the longest wait, so that
+    the busiest hold about `slot_events`. It also shows the hot days, whose repeats collapse before the shuffle.
+    """
+    max_wait, day = max_wait_seconds * MICROS_PER_SECOND, whole_units(F.col("moment"), MICROS_PER_DAY).alias("day")
+    offset, dropoffs, wait = F.col("offset"), F.col("dropoffs"), F.col("wait")
+    ends = [
+        F.struct(F.col(zone).alias("location_id"), epoch_micros(F.col(at)).alias("moment"), F.lit(n).alias("dropoffs"))
+        for zone, at, n in (("pu_location_id", "pickup_datetime", 0), ("do_location_id", "dropoff_datetime", 1))
+    ]
+    events = fact.select(F.inline(F.array(*ends))).withColumn("zone_day", F.xxhash64("location_id", day))
+    sizes = materialize(events.groupBy("zone_day").count())
+    total, busiest = sizes.agg(F.sum("count"), F.max("count")).first()
+    length = max(max_wait, MICROS_PER_DAY * slot_events // max(busiest or 0, slot_events))
+    events = events.withColumns({"slot": whole_units(F.col("moment"), length), "offset": F.col("moment") % length})
+    if total and busiest > (hot_size := max(slot_events, total * _HOT_SHARE)):
+        is_hot = F.col("zone_day").isin([row.zone_day for row in sizes.where(F.col("count") > hot_size).collect()])
+        merged = events.where(is_hot).groupBy("location_id", "slot", "offset", dropoffs > 0).agg(*sums("dropoffs"))
+        events = union_all([events.where(~is_hot), merged])
+
+    # At one instant dropoffs sort first, so they see only strictly later pickups.
+    backwards = Window.partitionBy("location_id", "slot").orderBy(offset.desc(), dropoffs.desc())
+    is_pickup = dropoffs == 0
+    next_pickup = F.min(F.when(is_pickup, offset)).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    is_open = ~is_pickup & wait.isNull() & (length - offset <= max_wait)
+    is_early_pickup = is_pickup & (offset < max_wait)
+    borders = (
+        events.withColumn("wait", next_pickup - offset)
+        .groupBy(
+            "location_id",
+            F.when(is_open, F.col("slot") + 1).when(is_early_pickup, F.col("slot")).alias("border"),
+            F.when(is_open, length - offset).alias("until_border"),
         )
-
-    events = F.array(
-        event("do_location_id", whole_units(dropoff, slot_micros), dropoff, 1, F.lit(None).cast("long")),
-        event("pu_location_id", pickup_slot, pickup, 0, pickup),
-        # Copies for the slot before all sit at its very end, so they collapse to one row before the shuffle.
-        event("pu_location_id", pickup_slot - 1, pickup_slot * slot_micros, 0, pickup),
-    )
-    instants = (
-        fact.withColumns({end: epoch_micros(F.col(f"{end}_datetime")) for end in ("pickup", "dropoff")})
-        .select(F.inline(events))
-        .groupBy("location_id", "slot", "moment")
-        .agg(*sums("dropoffs"), F.min("pickup_at").alias("pickup_at"))
+        .agg(*_wait_totals(wait, max_wait), F.min(F.when(is_early_pickup, offset)).alias("after_border"))
     )
-    later = (
-        Window.partitionBy("location_id", "slot").orderBy(F.desc("moment")).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    wait, dropoffs = F.col("wait"), F.col("dropoffs")
-    matched = F.when(wait <= slot_micros, dropoffs)
-    return (
-        instants.withColumn("wait", F.min("pickup_at").over(later) - F.col("moment"))
-        .where(dropoffs > 0)
+    across = F.col("until_border") + F.min("after_border").over(Window.partitionBy("location_id", "border"))
+    totals = (
+        borders.withColumn("wait", across)
         .groupBy("location_id")
-        .agg(
-            *sums("dropoffs"),
-            sum_or_zero(matched).alias("matched"),
-            (F.sum(matched * (wait / MICROS_PER_SECOND)) / F.sum(matched)).alias("avg_wait_seconds"),
-        )
+        .agg(*_wait_totals(wait, max_wait), F.sum("matched").alias("matched_inside"), F.sum("seconds").alias("inside"))
+        .withColumn("matched", F.col("matched") + F.col("matched_inside"))
+        .where(dropoffs > 0)
     )
+    average = F.try_divide(F.col("seconds") + F.col("inside"), F.col("matched"))
+    return totals.select("location_id", "dropoffs", "matched", average.alias("avg_wait_seconds"))
 
 
-def _fold_load(parts: DataFrame, stretch_micros: int) -> DataFrame:
-    """Combine summaries of short stretches of time into those of longer ones."""
-    in_order = Window.partitionBy("stretch").orderBy("first_at")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_stretch = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        parts.withColumn("stretch", whole_units(F.col("first_at"), stretch_micros))
-        .withColumn("level", F.sum("change").over(so_far) - F.col("change") + F.col("peak"))
-        .withColumn("top_level", F.max("level").over(whole_stretch))
-        .groupBy("stretch")
-        .agg(
-            *sums("change", "started_trips"),
-            F.min("first_at").alias("first_at"),
-            F.max("level").alias("peak"),
-            F.min(F.when(F.col("level") == F.col("top_level"), F.col("peak_at"))).alias("peak_at"),
-        )
-    )
+def _wait_totals(wait: Column, max_wait: int) -> list[Column]:
+    matched = F.when(wait <= max_wait, F.col("dropoffs"))
+    seconds = matched * (wait / MICROS_PER_SECOND)
+    return [*sums("dropoffs"), sum_or_zero(matched).alias("matched"), sum_or_zero(seconds).alias("seconds")]

@@ -6,7 +6,7 @@ from operator import add
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.cluster import join_lookup, materialize
+from flagfall.cluster import is_small, join_lookup, materialize
 from flagfall.functions.clock import wall_clock
 from flagfall.functions.measures import pickup_month, sum_or_zero, trip_count
 from flagfall.operators.fact import ROUTE, with_zone_attributes
@@ -91,14 +91,19 @@ def fare_reversal_matching(staged: DataFrame) -> DataFrame:
     """Per pickup month, how many negative totals cancel a charge for the same trip, one to one.
 
     Equal charges are interchangeable, so a trip's pairs are the smaller of its two counts. Counting
-    avoids the self-join, which would square the rows of a much-repeated trip.
+    avoids the self-join, which would square the rows of a much-repeated trip. While the hashes of the
+    reversals fit a broadcast, charges that match none of them are dropped before the shuffle.
     """
     same_trip = ["vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE]
     total = F.col("total_amount")
     has_all_keys = reduce(lambda both, name: both & F.col(name).isNotNull(), same_trip, F.lit(True))
+    candidates = staged.where((total < 0) | ((total > 0) & has_all_keys))
+    candidates = candidates.withColumn("trip_hash", F.xxhash64(*same_trip, F.abs(total)))
+    reversed_trips = materialize(candidates.where(total < 0).select("trip_hash").distinct())
+    if is_small(reversed_trips):
+        candidates = candidates.join(F.broadcast(reversed_trips), "trip_hash", "left_semi")
     trips = (
-        staged.where((total < 0) | ((total > 0) & has_all_keys))
-        .groupBy(*same_trip, F.abs(total).alias("amount"))
+        candidates.groupBy(*same_trip, F.abs(total).alias("amount"))
         .agg(F.count_if(total < 0).alias("reversals"), F.count_if(total > 0).alias("charges"))
         .where(F.col("reversals") > 0)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.cluster import join_lookup, materialize, union_all
+from flagfall.cluster import is_small, materialize, union_all
 from flagfall.functions.fingerprints import fingerprint
 from flagfall.functions.measures import row_count, sum_or_zero, sums, to_cents
 from flagfall.operators.fact import ROUTE
@@ -17,16 +17,18 @@ def repeated_trips_audit(staged: DataFrame) -> DataFrame:
     """Per file, the records repeated within it or first delivered in another, and the revenue they add.
 
     A record's home is the file that brought it first. A row whose fingerprint occurs only once is
-    certainly no repeat, so fingerprints are counted first, and only the other rows are compared in
-    full. Their copies collapse to one row per record and file, so the window that finds the home
-    never holds more rows than there are files.
+    certainly no repeat, so one scan counts fingerprints and files. While the repeated fingerprints fit a
+    broadcast, the second scan compares only their rows in full; beyond that it groups all rows, which
+    costs less than a join would. Copies collapse to one row per record and file, so the window that
+    finds the home never holds more rows than there are files.
     """
-    marked = staged.withColumn("fingerprint", fingerprint(RECORD_COLUMNS))
-    seen_again = materialize(marked.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"))
-    suspects = (
-        join_lookup(marked, seen_again, ["fingerprint"], "left_semi")
-        .groupBy("fingerprint", *RECORD_COLUMNS, "source_file")
-        .agg(F.count("*").alias("copies"), F.min("ingested_at").alias("first_loaded"))
+    marked, is_file = staged.withColumn("fingerprint", fingerprint(RECORD_COLUMNS)), F.isnull("fingerprint")
+    counts = marked.groupingSets([["fingerprint"], ["source_file"]], "fingerprint", "source_file").agg(row_count())
+    counts = materialize(counts.where(is_file | (F.col("row_count") > 1)))
+    if is_small(counts):
+        marked = marked.join(F.broadcast(counts.select("fingerprint")), "fingerprint", "left_semi")
+    suspects = marked.groupBy("fingerprint", *RECORD_COLUMNS, "source_file").agg(
+        F.count("*").alias("copies"), F.min("ingested_at").alias("first_loaded")
     )
 
     arrival = Window.partitionBy("fingerprint", *RECORD_COLUMNS).orderBy("first_loaded", "source_file")
@@ -38,7 +40,7 @@ def repeated_trips_audit(staged: DataFrame) -> DataFrame:
     )
     spare_copies = F.col("within_file") + F.col("from_elsewhere")
     return (
-        union_all([staged.groupBy("source_file").agg(row_count()), repeats])
+        union_all([counts.where(is_file), repeats])
         .groupBy("source_file")
         .agg(
             *sums("row_count"),

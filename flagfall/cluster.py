@@ -90,7 +90,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats. A column that a frame lacks is null there."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) <= 2:
+        return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    # Spark analyses every union again in full, so halves are joined rather than one frame after another.
+    return union_all([union_all(frames[: len(frames) // 2]), union_all(frames[len(frames) // 2 :])])
 
 
 @cache

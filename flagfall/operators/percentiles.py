@@ -10,44 +10,52 @@ from pyspark.sql import functions as F
 from flagfall.cluster import join_lookup, materialize
 from flagfall.functions.measures import log_band
 
-_BANDS_PER_DOUBLING = 16
+# Coarse bands are about four percent wide, and fine ones about a hundred thousandth.
+_BANDS_PER_DOUBLING = (16, 65_536)
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], sorted_rows: int = 100_000
+) -> DataFrame:
     """Per group: `group_size`, and one column for each entry of `percents`.
 
     The p-th percentile is the smallest value with at least p percent of the group at or below it,
     so the 50th is the lower median. Rows with a null key or value are left out.
 
     Spark's `percentile` gathers a group in one task, and so does a window over it. Here a first
-    scan only counts values in bands about four percent wide, which shows in which band each
-    percentile lies. A second scan keeps those bands, and only their distinct values are sorted.
+    scan only counts values in bands, which shows in which band each percentile lies. If such a band
+    holds over `sorted_rows`, another scan counts in fine bands within it. A last scan keeps the
+    wanted bands, and only their distinct values are sorted.
     """
-    # Null values are left uncounted rather than filtered, as a filter would compute a derived value again.
-    band = F.zeroifnull(log_band(F.col(value), _BANDS_PER_DOUBLING))
-    banded = rows.dropna(subset=list(keys)).select(*keys, value, band.alias("band"))
+    before, in_band = F.col("before_band"), F.col("in_band")
+    coarse, fine = ([*keys, *bands] for bands in (["band"], ["band", "fine_band"]))
+
+    def band(level: int) -> Column:
+        # Null values are left uncounted rather than filtered, as a filter would compute a derived value again.
+        return F.zeroifnull(log_band(F.col(value), _BANDS_PER_DOUBLING[level]))
 
     def reaches(rows_so_far: Column, percent: int) -> Column:
         return rows_so_far * 100 >= F.col("group_size") * percent
 
+    def wanted(bands: DataFrame) -> DataFrame:
+        holds_percentile = (~reaches(before, p) & reaches(before + in_band, p) for p in percents.values())
+        return materialize(bands.where(reduce(or_, holds_percentile)))
+
+    banded = rows.dropna(subset=list(keys)).select(*keys, value, band(0).alias("band"), band(1).alias("fine_band"))
     group = Window.partitionBy(*keys)
-    before, in_band = F.col("before_band"), F.col("in_band")
-    wanted_bands = materialize(
-        banded.groupBy(*keys, "band")
-        .agg(F.count(value).alias("in_band"))
-        .withColumns(
-            {
-                "before_band": F.sum(in_band).over(group.orderBy("band")) - in_band,
-                "group_size": F.sum(in_band).over(group),
-            }
-        )
-        .where(reduce(or_, (~reaches(before, p) & reaches(before + in_band, p) for p in percents.values())))
-    )
+    place, bands = coarse, banded.groupBy(coarse).agg(F.count(value).alias("in_band"))
+    bands = bands.withColumn("before_band", F.sum(in_band).over(group.orderBy("band")) - in_band)
+    bands = wanted(bands.withColumn("group_size", F.sum(in_band).over(group)))
+    if not bands.where(in_band > sorted_rows).isEmpty():
+        inside = join_lookup(banded, bands, coarse).groupBy(*fine, "group_size", "before_band")
+        so_far = F.sum(in_band).over(Window.partitionBy(coarse).orderBy("fine_band"))
+        bands = inside.agg(F.count(value).alias("in_band")).withColumn("before_band", before + so_far - in_band)
+        place, bands = fine, wanted(bands)
 
-    at_or_below = before + F.sum("copies").over(Window.partitionBy(*keys, "band").orderBy(value))
+    at_or_below = before + F.sum("copies").over(Window.partitionBy(place).orderBy(value))
     return (
-        join_lookup(banded, wanted_bands, [*keys, "band"])
-        .groupBy(*keys, "group_size", "band", "before_band", value)
+        join_lookup(banded, bands, place)
+        .groupBy(*place, "group_size", "before_band", value)
         .agg(F.count(value).alias("copies"))
         .withColumn("at_or_below", at_or_below)
         .groupBy(*keys, "group_size")

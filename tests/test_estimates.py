@@ -4,6 +4,7 @@ import random
 from math import sqrt
 
 import numpy as np
+import pytest
 
 from flagfall.analytics import estimates, queries
 from flagfall.cluster import local_frame
@@ -12,7 +13,8 @@ from tests.compare import select
 from tests.tables import fact_frame, trip
 
 
-def test_exact_percentiles_equal_those_from_sorting(spark):
+@pytest.mark.parametrize("sorted_rows", [100_000, 1])
+def test_exact_percentiles_equal_those_from_sorting(spark, sorted_rows):
     rng = random.Random(3)
     groups = {
         "single": [4.0],
@@ -26,7 +28,8 @@ def test_exact_percentiles_equal_those_from_sorting(spark):
     rows = [(name, value) for name, values in groups.items() for value in values]
     rows += [("even", None), ("mostly zero", None), ("only nulls", None), (None, 1.0)]
 
-    actual = exact_percentiles(local_frame(spark, rows, "name string, value double"), ["name"], "value", percents)
+    frame = local_frame(spark, rows, "name string, value double")
+    actual = exact_percentiles(frame, ["name"], "value", percents, sorted_rows)
 
     assert sorted(actual.collect()) == [
         (name, len(values), *(sorted(values)[-(-len(values) * percent // 100) - 1] for percent in percents.values()))
@@ -34,6 +37,14 @@ def test_exact_percentiles_equal_those_from_sorting(spark):
     ]
 
 
+def test_a_million_distinct_values_in_one_band_arent_sorted_in_one_task(spark):
+    rows = spark.range(600_000_000, 601_000_000).selectExpr("'route' AS name", "id AS micros")
+    result = exact_percentiles(rows, ["name"], "micros", {"median": 50, "tail": 99})
+    assert result.collect() == [("route", 1_000_000, 600_499_999, 600_989_999)]
+    sorted_bands = spark.read.parquet(*result.inputFiles())
+    assert max(band.in_band for band in sorted_bands.collect()) < 10_000
+
+
 def test_fare_quantiles_keep_their_rank_error(spark, any_dir):
     fares = select(any_dir, "SELECT pickup_month, fare_amount FROM trips WHERE fare_amount IS NOT NULL")
     groups = {month: rows.fare_amount for month, rows in fares.groupby("pickup_month")}

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from flagfall.analytics import fleet
+from flagfall.dataset import Dataset
 from tests.tables import fact_frame, trip
 
 
@@ -55,3 +56,10 @@ def test_a_wait_needs_a_strictly_later_pickup_within_the_hour(spark):
         (3, 1, 1, 0.5),
         (6, 4, 0, None),
     ]
+
+
+@pytest.mark.parametrize("slot_events", [1, 700])
+def test_waits_are_the_same_with_short_slots_and_hot_days(spark, awkward_dir, slot_events):
+    fact = Dataset(spark, awkward_dir).fact
+    expected = [pytest.approx(tuple(row)) for row in sorted(fleet.next_pickup_wait(fact).collect())]
+    assert sorted(map(tuple, fleet.next_pickup_wait(fact, slot_events=slot_events).collect())) == expected
