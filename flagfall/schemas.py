@@ -6,6 +6,7 @@ Every field is nullable: nulls must reach the checks that report them, not fail
 from datetime import date
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     LongType,
@@ -45,6 +46,12 @@ TRIP_SCHEMA = _layout(
     cbd_congestion_fee=DoubleType(),
 )
 RAW_SCHEMA = StructType([*TRIP_SCHEMA, *_layout(_ingested_at=TimestampNTZType(), _source_file=StringType())])
+
+# Stored raw trips are divided by the month that their file declares, and then by file. The fact follows that month.
+RAW_MONTH = "_file_month"
+RAW_PARTITIONS = (RAW_MONTH, "_file_key")
+FACT_MONTH = "file_start_date"
+
 ZONE_LOOKUP_SCHEMA = _layout(
     locationid=LongType(), borough=StringType(), zone=StringType(), service_zone=StringType()
 )
@@ -53,6 +60,13 @@ LOAD_HISTORY_SCHEMA = _layout(source_file=StringType(), loaded_at=TimestampNTZTy
 LANDING_OBJECTS_SCHEMA = _layout(
     object_key=StringType(), version_id=StringType(), last_modified=TimestampNTZType()
 )
+LANDING_INVENTORY_SCHEMA = _layout(
+    version_id=LongType(),
+    object_key=StringType(),
+    last_modified=TimestampNTZType(),
+    size_bytes=LongType(),
+    is_delete_marker=BooleanType(),
+)
 
 # Values that the data dictionary lists for the coded columns.
 RATE_CODES = (1, 2, 3, 4, 5, 6, 99)

@@ -109,7 +109,9 @@ def offer_month(source_dir, month, table: pa.Table) -> None:
     write_file(source_dir / file_name(month), table)
 
 
-def write_tables(folder, raw=(), old=(), new=(), history=(), objects=(), zones=ZONES, vendors=VENDORS) -> str:
+def write_tables(
+    folder, raw=(), old=(), new=(), history=(), objects=(), versions=(), loads=(), zones=ZONES, vendors=VENDORS
+) -> str:
     """Write a folder of exported tables. `old` and `new` hold (file month, trip) pairs."""
     tables = {"raw_trips": raw_layout(raw)}
     for name, layout, rows in (("source_trips_old", old_layout, old), ("source_trips_new", new_layout, new)):
@@ -120,6 +122,8 @@ def write_tables(folder, raw=(), old=(), new=(), history=(), objects=(), zones=Z
         ("vendor_lookup", schemas.VENDOR_LOOKUP_SCHEMA, vendors),
         ("load_history", schemas.LOAD_HISTORY_SCHEMA, history),
         ("landing_objects", schemas.LANDING_OBJECTS_SCHEMA, objects),
+        ("landing_inventory", schemas.LANDING_INVENTORY_SCHEMA, versions),
+        ("inventory_loads", schemas.LOAD_HISTORY_SCHEMA, loads),
     ):
         tables[name] = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
     for name, table in tables.items():
@@ -169,9 +173,26 @@ def write_awkward_tables(folder) -> str:
         new=revised(date(2025, 1, 1)) + revised(date(2026, 8, 1)),
         history=history,
         objects=objects,
+        **_awkward_store(rng),
     )
 
 
+def _awkward_store(rng: random.Random) -> dict:
+    """Versions and loads on and beside every deadline, with many ties, in which one path holds a third."""
+    prefixes = ["raw/", "raw/", "raw/", "_tmp/", "_TMP/", "rawhide/"]
+    keys = [f"{rng.choice(prefixes)}{number}" for number in range(400)] + ["raw/busy"] * 200
+
+    def moment():
+        anchor = rng.choice(["2026-03-08 02:30", "2026-09-01", "2026-09-14", "2026-09-30", "2026-10-01"])
+        return datetime.fromisoformat(anchor) + timedelta(seconds=rng.choice([0, 0, -1e-6, 1e-6, -3600, 5000]))
+
+    versions = [
+        (2**40 + number, rng.choice(keys), moment(), rng.choice([None, 0, number]), rng.random() < 0.25)
+        for number in rng.sample(range(5000), 1500)
+    ]
+    return {"versions": versions, "loads": [(rng.choice(keys), moment()) for _ in range(400)] * 2}
+
+
 def _awkward_trip(rng: random.Random) -> dict:
     # Clock changes, a leap day, a year's end, the fee's start, and every bound of the validity rule.
     anchors = ["2024-03-10 02:00", "2024-11-03 01:00", "2024-03-01", "2024-04-03", "2025-01-01", "2025-01-05"] * 4
