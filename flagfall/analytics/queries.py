@@ -5,116 +5,116 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.analytics import demand, districts, estimates, fleet, network, revenue, routes
-from flagfall.dataset import DEFAULT_RUN_DATE, open_dataset
+from flagfall.dataset import open_dataset
 from flagfall.plans.warehouse import Warehouse
 
 
-def revenue_cube(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def revenue_cube(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Trips and revenue by month, borough and hour, with all subtotals."""
     return revenue.revenue_cube(open_dataset(spark, data_dir, run_date).fact)
 
 
-def monthly_revenue_growth(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def monthly_revenue_growth(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Each borough's monthly revenue against the month before and a year earlier."""
     return revenue.monthly_revenue_growth(open_dataset(spark, data_dir, run_date).fact)
 
 
-def tips_by_payment_type(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def tips_by_payment_type(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Each vendor's tip percentage by payment type."""
     data = open_dataset(spark, data_dir, run_date)
     return revenue.tips_by_payment_type(data.fact, data.vendors)
 
 
-def airport_trips_by_hour(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def airport_trips_by_hour(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Trips, revenue and fees from and to each airport by hour of day."""
     data = open_dataset(spark, data_dir, run_date)
     return revenue.airport_trips_by_hour(data.fact, data.zones)
 
 
-def congestion_fee_impact(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def congestion_fee_impact(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Trips, fees and speeds before and after the congestion fee began."""
     data = open_dataset(spark, data_dir, run_date)
     return revenue.congestion_fee_impact(data.fact, data.zones)
 
 
-def daily_demand_rolling(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def daily_demand_rolling(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """A gapless daily series per borough with 7-day and 28-day means."""
     return demand.daily_demand_rolling(open_dataset(spark, data_dir, run_date).fact)
 
 
-def demand_anomaly_days(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def demand_anomaly_days(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Days on which a borough's trips spiked or collapsed."""
     return demand.demand_anomaly_days(open_dataset(spark, data_dir, run_date).fact)
 
 
-def zone_net_flow(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def zone_net_flow(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Where cabs pile up or drain away, by zone and hour of day."""
     data = open_dataset(spark, data_dir, run_date)
     return fleet.zone_net_flow(data.fact, data.zones)
 
 
-def concurrent_trips_peak(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def concurrent_trips_peak(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The most trips under way at once on each day, and when."""
     return fleet.concurrent_trips_peak(open_dataset(spark, data_dir, run_date).fact)
 
 
-def occupied_time_by_hour(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def occupied_time_by_hour(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Revenue per occupied hour, by borough and hour of day."""
     return fleet.occupied_time_by_hour(open_dataset(spark, data_dir, run_date).fact)
 
 
-def next_pickup_wait(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def next_pickup_wait(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """How soon after a dropoff the next pickup happens in the same zone."""
     return fleet.next_pickup_wait(open_dataset(spark, data_dir, run_date).fact)
 
 
-def borough_flow_matrix(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def borough_flow_matrix(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Trips, revenue and minutes between each ordered pair of boroughs."""
     return routes.borough_flow_matrix(open_dataset(spark, data_dir, run_date).fact)
 
 
-def top_routes_by_month(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def top_routes_by_month(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The ten busiest routes of each month."""
     data = open_dataset(spark, data_dir, run_date)
     return routes.top_routes_by_month(data.fact, data.zones)
 
 
-def approx_heavy_routes(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def approx_heavy_routes(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The routes that carry at least one in 500 trips."""
     data = open_dataset(spark, data_dir, run_date)
     heavy = routes.heavy_routes(data.fact)
     return heavy.withColumnRenamed("trip_count", "estimated_trips")
 
 
-def trip_duration_percentiles(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def trip_duration_percentiles(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Exact median and tail durations between boroughs."""
     return routes.trip_duration_percentiles(open_dataset(spark, data_dir, run_date).fact)
 
 
-def zone_flow_rank(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def zone_flow_rank(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Zones ranked by where a cab that keeps following passengers makes its stops."""
     data = open_dataset(spark, data_dir, run_date)
     return network.rank_zones(network.zone_flows(data.fact, data.zones))
 
 
-def zone_flow_districts(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def zone_flow_districts(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Zones grouped into districts that exchange many trips inside and few outside."""
     data = open_dataset(spark, data_dir, run_date)
     return districts.group_into_districts(network.zone_flows(data.fact, data.zones), data.zones)
 
 
-def zone_travel_time_paths(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def zone_travel_time_paths(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Travel times between zones, chaining typical legs where direct trips are few or slow."""
     data = open_dataset(spark, data_dir, run_date)
     return network.quickest_paths(network.typical_legs(data.fact, data.zones))
 
 
-def approx_fare_quantiles(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def approx_fare_quantiles(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Approximate fare quantiles per month and for all time."""
     return estimates.approx_fare_quantiles(open_dataset(spark, data_dir, run_date).fact)
 
 
-def sampled_revenue_estimate(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def sampled_revenue_estimate(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Store a ten percent sample of the fact, and estimate each borough's trips and revenue from it."""
     data = open_dataset(spark, data_dir, run_date)
     sample = Warehouse.scratch(spark).publish_table("fct_trips_sample", estimates.sample_trips(data.fact))

@@ -1,5 +1,7 @@
 """Audits of the loaded files: whether they are accounted for, and how late they and their trips came."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from flagfall.cluster import union_all
 from flagfall.functions.clock import month_number
 from flagfall.functions.measures import pickup_date, pickup_month, row_count, sum_or_zero, sums, to_cents, trip_count
 from flagfall.functions.months import LANDING_PREFIX, PUBLICATION_LAG_MONTHS, with_file_month
+from flagfall.functions.validity import has_plausible_times
 
 # How long after its due date a month may arrive before a person should look into it.
 GRACE_DAYS = 14
@@ -75,15 +78,26 @@ def load_history_audit(landing_objects: DataFrame, history: DataFrame, raw: Data
     )
 
 
-def delivery_timeliness(valid: DataFrame, lag_months: int = PUBLICATION_LAG_MONTHS) -> DataFrame:
-    """Per file that declares a month: how long after its due date it was loaded, and how old its trips then were."""
-    loaded_on = F.col("ingested_at").cast("date")
-    age = F.datediff(loaded_on, pickup_date())
-    files = valid.groupBy("source_file").agg(
-        F.min(loaded_on).alias("loaded_on"),
-        trip_count(),
-        F.avg(age).alias("avg_age_days"),
-        F.max(age).alias("max_age_days"),
+def delivery_timeliness(
+    history: DataFrame, staged: DataFrame, run_date: date, lag_months: int = PUBLICATION_LAG_MONTHS
+) -> DataFrame:
+    """Per file that declares a month: how long after its due date it first came, and how old its valid trips then were.
+
+    A file is dated by its first history entry, which a revision doesn't move, or else by its rows. One that is
+    empty or has no valid trip is listed without ages.
+    """
+    day = F.when(has_plausible_times(run_date), F.unix_date(pickup_date()))
+    contents = staged.groupBy("source_file").agg(
+        F.min("ingested_at").alias("ingested_at"),
+        F.count(day).alias("trip_count"),
+        F.avg(day).alias("mean_day"),
+        F.min(day).alias("first_day"),
+    )
+    files = (
+        history.groupBy("source_file")
+        .agg(F.min("loaded_at").alias("loaded_at"))
+        .join(contents, "source_file", "full")
+        .withColumn("loaded_on", F.coalesce("loaded_at", "ingested_at").cast("date"))
     )
     due_date = F.add_months("file_month", lag_months)
     days_late = F.datediff("loaded_on", due_date)
@@ -94,7 +108,7 @@ def delivery_timeliness(valid: DataFrame, lag_months: int = PUBLICATION_LAG_MONT
         "loaded_on",
         days_late.alias("days_late"),
         (days_late > GRACE_DAYS).alias("overdue"),
-        "trip_count",
-        "avg_age_days",
-        "max_age_days",
+        F.zeroifnull("trip_count").alias("trip_count"),
+        (F.unix_date("loaded_on") - F.col("mean_day")).alias("avg_age_days"),
+        (F.unix_date("loaded_on") - F.col("first_day")).alias("max_age_days"),
     )

@@ -1,150 +1,168 @@
-"""The audits, run on a warehouse or a folder of exported tables."""
+"""The audits, run on a warehouse or a folder of exported tables.
+
+Those of incoming files take a `source`, the publisher's folder. Without it they audit the landed or exported copies.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.audits import charges, deliveries, incoming, profiles, repeats, validity
-from flagfall.dataset import DEFAULT_RUN_DATE, open_dataset
+from flagfall.dataset import open_dataset
 
 
-def quarantine_summary(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def quarantine_summary(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Staged trips counted by the reason they are quarantined, undecided or valid."""
-    return validity.quarantine_summary(open_dataset(spark, data_dir, run_date).staged, run_date)
+    data = open_dataset(spark, data_dir, run_date)
+    return validity.quarantine_summary(data.staged, data.run_date)
 
 
-def quarantine_audit_sample(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def quarantine_audit_sample(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Twenty random quarantined trips per reason."""
-    return validity.quarantine_sample(open_dataset(spark, data_dir, run_date).staged, run_date)
+    data = open_dataset(spark, data_dir, run_date)
+    return validity.quarantine_sample(data.staged, data.run_date)
 
 
-def reversed_trip_causes(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def reversed_trip_causes(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Whether trips that end before they start had a clock an hour behind or their times swapped."""
     return validity.reversed_trip_causes(open_dataset(spark, data_dir, run_date).staged)
 
 
-def split_row_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def split_row_audit(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Record-by-record proof, per file, of what the validity split lost or doubled."""
     data = open_dataset(spark, data_dir, run_date)
     return validity.split_row_audit(data.staged, data.valid, data.quarantined)
 
 
-def validity_rule_comparison(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def validity_rule_comparison(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The validity rule's verdicts against those of judging a trip by its file's month."""
-    return validity.compare_with_file_month_rule(open_dataset(spark, data_dir, run_date).staged, run_date)
+    data = open_dataset(spark, data_dir, run_date)
+    return validity.compare_with_file_month_rule(data.staged, data.run_date)
 
 
-def zone_join_loss(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def zone_join_loss(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The valid trips that the two zone joins lose, and the zone ids that cause it."""
     data = open_dataset(spark, data_dir, run_date)
     return validity.zone_join_loss(data.valid, data.zones)
 
 
-def file_quality_scorecard(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def file_quality_scorecard(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Each file's rows and revenue followed through the layers."""
     data = open_dataset(spark, data_dir, run_date)
-    return validity.file_quality_scorecard(data.staged, data.zones, data.vendors, run_date)
+    return validity.file_quality_scorecard(data.staged, data.zones, data.vendors, data.run_date)
 
 
-def file_month_mismatches(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def file_month_mismatches(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Per file, the trips picked up outside the month that its name declares."""
     return deliveries.file_month_mismatches(open_dataset(spark, data_dir, run_date).staged)
 
 
-def late_arrival_restatement(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def late_arrival_restatement(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """How each pickup month was restated as later files arrived."""
     return deliveries.late_arrival_restatement(open_dataset(spark, data_dir, run_date).fact)
 
 
-def load_history_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def load_history_audit(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Files that were never loaded, went unrecorded, or can no longer be replayed."""
     data = open_dataset(spark, data_dir, run_date)
     return deliveries.load_history_audit(data.landing_objects, data.load_history, data.raw)
 
 
-def delivery_timeliness(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def delivery_timeliness(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """How long after its due date each monthly file was loaded, and how old its trips were by then."""
-    return deliveries.delivery_timeliness(open_dataset(spark, data_dir, run_date).valid)
+    data = open_dataset(spark, data_dir, run_date)
+    return deliveries.delivery_timeliness(data.load_history, data.staged, data.run_date)
 
 
-def layout_drift_report(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def layout_drift_report(
+    spark: SparkSession, data_dir: str, run_date: date | None = None, source: str | None = None
+) -> DataFrame:
     """The fields of each offered file that the load would fill with nulls, drop or convert."""
-    return incoming.layout_drift(spark, open_dataset(spark, data_dir, run_date).offered_files)
+    return incoming.layout_drift(spark, open_dataset(spark, data_dir, run_date, source).offered_files)
 
 
-def epoch_unit_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def epoch_unit_audit(
+    spark: SparkSession, data_dir: str, run_date: date | None = None, source: str | None = None
+) -> DataFrame:
     """The units in which the older layout's integer times were sent."""
-    return incoming.epoch_unit_audit(open_dataset(spark, data_dir, run_date).old_layout_source)
+    return incoming.epoch_unit_audit(open_dataset(spark, data_dir, run_date, source).offered_integer_times)
 
 
-def epoch_repair_preview(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def epoch_repair_preview(
+    spark: SparkSession, data_dir: str, run_date: date | None = None, source: str | None = None
+) -> DataFrame:
     """The trips whose times were sent in the wrong unit, with their true times and verdicts."""
-    return incoming.epoch_repair_preview(open_dataset(spark, data_dir, run_date).old_layout_source, run_date)
+    data = open_dataset(spark, data_dir, run_date, source)
+    return incoming.epoch_repair_preview(data.offered_integer_times, data.run_date)
 
 
-def source_revision_diff(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def source_revision_diff(
+    spark: SparkSession, data_dir: str, run_date: date | None = None, source: str | None = None
+) -> DataFrame:
     """How the loaded months differ from what the publisher offers now."""
-    data = open_dataset(spark, data_dir, run_date)
+    data = open_dataset(spark, data_dir, run_date, source)
     return incoming.source_revision_diff(data.raw, data.offered_files)
 
 
-def revision_revenue_impact(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def revision_revenue_impact(
+    spark: SparkSession, data_dir: str, run_date: date | None = None, source: str | None = None
+) -> DataFrame:
     """How the revenue mart would change if every month were taken as the publisher offers it now."""
-    data = open_dataset(spark, data_dir, run_date)
-    return incoming.revision_revenue_impact(data.raw, data.offered_files, data.zones, run_date)
+    data = open_dataset(spark, data_dir, run_date, source)
+    return incoming.revision_revenue_impact(data.raw, data.offered_files, data.zones, data.run_date)
 
 
-def fare_anomalies(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def fare_anomalies(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Trips with a negative fare, or with a fare but no distance."""
     return charges.fare_anomalies(open_dataset(spark, data_dir, run_date).staged)
 
 
-def total_amount_reconciliation(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def total_amount_reconciliation(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Totals that don't equal the sum of their charges, by vendor and payment type."""
     return charges.total_amount_reconciliation(open_dataset(spark, data_dir, run_date).staged)
 
 
-def surcharge_rule_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def surcharge_rule_audit(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Airport fees elsewhere, congestion fees before their start, and cash tips."""
     data = open_dataset(spark, data_dir, run_date)
     return charges.surcharge_rule_audit(data.fact, data.zones)
 
 
-def fare_reversal_matching(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def fare_reversal_matching(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Negative totals paired with the charges that they cancel, by pickup month."""
     return charges.fare_reversal_matching(open_dataset(spark, data_dir, run_date).staged)
 
 
-def route_fare_outliers(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def route_fare_outliers(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Trips charged more than twice or less than half of their route's median fare."""
     return charges.route_fare_outliers(open_dataset(spark, data_dir, run_date).fact)
 
 
-def repeated_trips_audit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def repeated_trips_audit(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Records repeated within or across files, and the revenue that they add."""
     return repeats.repeated_trips_audit(open_dataset(spark, data_dir, run_date).staged)
 
 
-def approx_distinct_trips(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def approx_distinct_trips(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Estimated distinct records and routes, per file and overall."""
     return repeats.approx_distinct_trips(open_dataset(spark, data_dir, run_date).staged)
 
 
-def code_domain_checks(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def code_domain_checks(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Codes in use that the data dictionary doesn't list."""
     return profiles.code_domain_checks(open_dataset(spark, data_dir, run_date).raw)
 
 
-def column_profile(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def column_profile(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """A profile of every measure in every loaded file."""
     return profiles.column_profile(open_dataset(spark, data_dir, run_date).raw)
 
 
-def vendor_metric_profile(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def vendor_metric_profile(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Per vendor code, whether duration or tip is zero on every trip."""
     return profiles.vendor_metric_profile(open_dataset(spark, data_dir, run_date).fact)
 
 
-def fare_distribution_drift(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def fare_distribution_drift(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """How far each delivery's fares moved from those of the delivery before."""
     return profiles.fare_distribution_drift(open_dataset(spark, data_dir, run_date).staged)

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.analytics import queries as analytics_queries
 from flagfall.audits import queries as audit_queries
+from flagfall.dataset import default_run_date
 from flagfall.functions.months import FIRST_MONTH, PUBLICATION_LAG_MONTHS
 from flagfall.incremental import queries as incremental_queries
 from flagfall.incremental.refresh import refresh_warehouse
+from flagfall.incremental.split import StoredSplit
 from flagfall.incremental.vendors import cover_unlisted_vendors
 from flagfall.models import queries as model_queries
 from flagfall.operators import queries as check_queries
@@ -41,6 +43,18 @@ _QUERY_MODULES = (
     model_queries,
 )
 
+# Options of the command `query`. Each is passed on to the parameter of the same name.
+_QUERY_OPTIONS = {
+    "--run-date": dict(type=date.fromisoformat, help="by default that of the warehouse's last build, or else today"),
+    "--source": dict(help="the publisher's folder, for audits of incoming files; else the landed copies are read"),
+    "--scored-from": dict(type=date.fromisoformat, help="the day on which a model's training ends and scoring begins"),
+    "--forecast-month": dict(type=date.fromisoformat, help="YYYY-MM-01"),
+    "--later-run-date": dict(type=date.fromisoformat, help="the run date to which a quarantine is requalified"),
+    "--restore-point": dict(type=datetime.fromisoformat, help="the last moment at which the landing store was sound"),
+    "--temporary-days": dict(type=float, help="how long temporary objects are kept"),
+    "--superseded-days": dict(type=float, help="how long superseded versions are kept"),
+}
+
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query by name. Each takes a session, a data folder and optionally a run date."""
@@ -61,7 +75,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _monthly(args: Namespace) -> int:
     """Land, load, check and publish the month that has fallen due."""
-    report = run_month(_warehouse(args), _publisher(args), _lookups(args), args.run_date, datetime.now(), args.lag)
+    report = run_month(
+        _warehouse(args), _publisher(args), _lookups(args), args.run_date, lag_months=args.lag, resume=args.resume
+    )
     print(f"{report.target_month:%Y-%m}: {report.status}")
     return {
         RunStatus.BUILT: DONE,
@@ -79,7 +95,6 @@ def _backfill(args: Namespace) -> int:
         _lookups(args),
         args.first_month,
         args.run_date,
-        datetime.now(),
         gated=not args.no_gate,
         lag_months=args.lag,
     )
@@ -98,7 +113,7 @@ def _land(args: Namespace) -> int:
 def _load(args: Namespace) -> int:
     """Append the landed files that aren't loaded yet to the raw table."""
     warehouse = _warehouse(args)
-    return DONE if warehouse.raw.load_new_files(warehouse.landing, datetime.now()) else NOTHING_NEW_EXIT_CODE
+    return DONE if warehouse.raw.load_new_files(warehouse.landing) else NOTHING_NEW_EXIT_CODE
 
 
 def _watch(args: Namespace) -> int:
@@ -111,14 +126,14 @@ def _watch(args: Namespace) -> int:
 def _reload(args: Namespace) -> int:
     """Replace the raw table by a replay of the landing zone."""
     warehouse = _warehouse(args)
-    warehouse.raw.reload_all(warehouse.landing, datetime.now())
+    warehouse.raw.reload_all(warehouse.landing)
     return DONE
 
 
 def _revise(args: Namespace) -> int:
     """Replace one loaded month by the publisher's current version."""
     warehouse, month = _warehouse(args), date(args.year, args.month, 1)
-    replace_months(_publisher(args), warehouse.landing, warehouse.raw, [month], datetime.now())
+    replace_months(_publisher(args), warehouse.landing, warehouse.raw, [month])
     return DONE
 
 
@@ -148,10 +163,17 @@ def _stream(args: Namespace) -> int:
     return DONE
 
 
+def _requalify(args: Namespace) -> int:
+    """Move the stopped streams' validity split to a later run date, releasing the trips that have become valid."""
+    released = StoredSplit(_session(args), f"{args.tables}/split").requalify(args.run_date)
+    print(f"Released {released.count()} trip(s)")
+    return DONE
+
+
 def _unused(args: Namespace) -> int:
-    """List the folders of superseded and unfinished writes, which may be expired."""
-    for folder in _warehouse(args).unused_folders():
-        print(folder)
+    """List what superseded and unfinished writes have left, which may be expired."""
+    for path in _warehouse(args).unused_paths():
+        print(path)
     return DONE
 
 
@@ -164,7 +186,12 @@ def _queries(_: Namespace) -> int:
 
 def _query(args: Namespace) -> int:
     """Run one query, and show or store its result."""
-    _deliver(all_queries()[args.name](_session(args), args.data, args.run_date), args.output)
+    query = all_queries()[args.name]
+    names = (option.removeprefix("--").replace("-", "_") for option in _QUERY_OPTIONS)
+    given = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+    if unknown := sorted(given.keys() - inspect.signature(query).parameters):
+        raise SystemExit(f"{args.name} takes no {' or '.join(unknown)}")
+    _deliver(query(_session(args), args.data, **given), args.output)
     return DONE
 
 
@@ -208,12 +235,13 @@ def _parser() -> ArgumentParser:
         "--vendors": dict(required=True, help="CSV file of the vendor lookup"),
         "--year": dict(required=True, type=int),
         "--month": dict(required=True, type=int, choices=range(1, 13), metavar="1..12"),
-        "--run-date": dict(type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD; today by default"),
+        "--run-date": dict(type=date.fromisoformat, default=default_run_date(), help="YYYY-MM-DD; today by default"),
         "--as-of": dict(
-            required=True, dest="run_date", type=date.fromisoformat, help="the run date; keep it across restarts"
+            required=True, dest="run_date", type=date.fromisoformat, help="the run date; only requalify moves it"
         ),
         "--first-month": dict(type=date.fromisoformat, default=FIRST_MONTH, help="YYYY-MM-01"),
         "--lag": dict(type=int, default=PUBLICATION_LAG_MONTHS, help="months until a month is released"),
+        "--resume": dict(action="store_true", help="finish a run that stopped, even though its month is landed"),
         "--no-gate": dict(action="store_true", help="record failed checks, but publish all the same"),
         "--every": dict(help="keep running at this interval, such as '5 minutes'; else stop when caught up"),
         "--inbox": dict(required=True, help="folder in which Parquet files of raw trips appear"),
@@ -227,7 +255,7 @@ def _parser() -> ArgumentParser:
     one_month = [*stored, "--source", "--year", "--month"]
     building = [*stored, "--zones", "--vendors", "--run-date"]
     commands = {
-        _monthly: [*building, "--source", "--lag"],
+        _monthly: [*building, "--source", "--lag", "--resume"],
         _backfill: [*building, "--source", "--lag", "--first-month", "--no-gate"],
         _land: one_month,
         _load: stored,
@@ -238,10 +266,11 @@ def _parser() -> ArgumentParser:
         _vendors: stored,
         _refresh: building,
         _stream: ["--inbox", "--tables", "--zones", "--vendors", "--as-of", "--every"],
+        _requalify: ["--tables", "--run-date"],
         _unused: stored,
         _sql: ["statement", *stored, "--output"],
         _queries: [],
-        _query: ["name", "--data", "--run-date", "--output"],
+        _query: ["name", "--data", "--output"],
     }
 
     parser = ArgumentParser(prog="flagfall", description=__doc__)
@@ -252,4 +281,6 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         for name in names:
             subparser.add_argument(name, **options[name])
+    for name, settings in _QUERY_OPTIONS.items():
+        subparsers.choices["query"].add_argument(name, **settings)
     return parser

@@ -1,33 +1,48 @@
 """What a query reads: a folder of exported tables or a warehouse, and the layers derived from it."""
 
-from dataclasses import dataclass
+import os
 from datetime import date, datetime, time
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from flagfall import schemas
+from flagfall.cluster import local_frame, union_all
 from flagfall.functions.months import landing_path
 from flagfall.operators.fact import dim_vendors, dim_zones, fact_trips
 from flagfall.operators.staging import quarantined_trips, stage_trips, valid_trips
 from flagfall.plans.warehouse import Warehouse
 from flagfall.sources.filesystem import literal_path
 from flagfall.sources.lookups import Lookups
-from flagfall.sources.publisher import TablePublisher
+from flagfall.sources.publisher import FolderPublisher, LandedPublisher, Publisher, TablePublisher
+from flagfall.sources.raw_table import TRIPS
 
-# Validity depends on the run date. Queries default to a fixed one so that their results can be repeated.
-DEFAULT_RUN_DATE = date(2026, 10, 1)
+# Validity depends on the run date. A scheduler or a test can fix it here, so that results can be repeated.
+RUN_DATE_VARIABLE = "FLAGFALL_RUN_DATE"
 SCHEDULED_START = time(6, 0)
 
+_INTEGER_TIMES = "vendorid long, tpep_pickup_datetime long, tpep_dropoff_datetime long, total_amount double"
+
+
+def default_run_date() -> date:
+    """Today, unless the environment fixes another day."""
+    fixed = os.environ.get(RUN_DATE_VARIABLE)
+    return date.fromisoformat(fixed) if fixed else date.today()
+
 
-@dataclass(frozen=True)
 class Dataset:
-    """The tables `<name>.parquet` in `folder`, as seen on `run_date`. Each is opened on first use."""
+    """The tables `<name>.parquet` in `folder`, as seen on `run_date`. Each is opened on first use.
 
-    spark: SparkSession
-    folder: str
-    run_date: date = DEFAULT_RUN_DATE
+    `source` is a folder of the publisher's monthly files, to be used instead of the exported ones.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, run_date: date | None = None, source: str | None = None):
+        self.spark = spark
+        self.folder = folder
+        self.run_date = run_date or default_run_date()
+        self.source = source
 
     @property
     def load_time(self) -> datetime:
@@ -49,6 +64,14 @@ class Dataset:
     def landing_objects(self) -> DataFrame:
         return self._read("landing_objects", schemas.LANDING_OBJECTS_SCHEMA)
 
+    @cached_property
+    def landing_inventory(self) -> DataFrame:
+        return self._read("landing_inventory", schemas.LANDING_INVENTORY_SCHEMA)
+
+    @cached_property
+    def inventory_loads(self) -> DataFrame:
+        return self._read("inventory_loads", schemas.LOAD_HISTORY_SCHEMA)
+
     @cached_property
     def zone_lookup(self) -> DataFrame:
         return self._read("zone_lookup", schemas.ZONE_LOOKUP_SCHEMA)
@@ -70,14 +93,25 @@ class Dataset:
         return self._read("source_trips_new")
 
     @cached_property
-    def publisher(self) -> TablePublisher:
-        return TablePublisher([self.old_layout_source, self.new_layout_source])
+    def publisher(self) -> Publisher:
+        return FolderPublisher(self.spark, self.source) if self.source else self._own_publisher()
 
     @cached_property
     def offered_files(self) -> dict[str, DataFrame]:
         """The publisher's months, oldest first, each in its own layout and keyed by its landing path."""
         return {landing_path(month): self.publisher.read_month(month) for month in self.publisher.months()}
 
+    @cached_property
+    def offered_integer_times(self) -> DataFrame:
+        """Month, vendor, both times and total of the offered files in which times are bare numbers."""
+        layout = StructType.fromDDL(_INTEGER_TIMES)
+        files = [local_frame(self.spark, [], f"file_month date, {_INTEGER_TIMES}")]
+        for month, rows in zip(self.publisher.months(), self.offered_files.values()):
+            delivered = {field.name.lower(): field.dataType for field in rows.schema}
+            if isinstance(delivered.get("tpep_pickup_datetime"), NumericType):
+                files.append(rows.to(layout).withColumn("file_month", F.lit(month)))
+        return union_all(files)
+
     @cached_property
     def staged(self) -> DataFrame:
         return stage_trips(self.raw)
@@ -102,17 +136,24 @@ class Dataset:
     def fact(self) -> DataFrame:
         return fact_trips(self.valid, self.zones)
 
+    def _own_publisher(self) -> Publisher:
+        return TablePublisher([self.old_layout_source, self.new_layout_source])
+
     def _read(self, table: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(literal_path(self.path(table)))
 
 
 class WarehouseDataset(Dataset):
-    """The same tables, taken from the warehouse whose root is `folder`."""
+    """The same tables, from the warehouse whose root is `folder`. Without a `source`, landed files are on offer."""
 
     @cached_property
     def raw(self) -> DataFrame:
-        return self._warehouse.raw.rows()
+        return self._warehouse.raw.tables().read(TRIPS, schemas.RAW_SCHEMA)
+
+    @cached_property
+    def landing_objects(self) -> DataFrame:
+        return self._warehouse.landing.listing()
 
     @cached_property
     def load_history(self) -> DataFrame:
@@ -135,8 +176,16 @@ class WarehouseDataset(Dataset):
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.folder)
 
+    def _own_publisher(self) -> Publisher:
+        return LandedPublisher(self._warehouse.landing)
+
+
+def open_dataset(spark: SparkSession, folder: str, run_date: date | None = None, source: str | None = None) -> Dataset:
+    """Open a warehouse's root as such, and any other folder as exported tables.
 
-def open_dataset(spark: SparkSession, folder: str, run_date: date = DEFAULT_RUN_DATE) -> Dataset:
-    """Open a warehouse's root as such, and any other folder as exported tables."""
-    kind = WarehouseDataset if Warehouse(spark, folder).raw.tables().version else Dataset
-    return kind(spark, folder, run_date)
+    A warehouse is judged by the run date of its last build unless one is given, so that reports agree with it.
+    """
+    warehouse = Warehouse(spark, folder)
+    if warehouse.raw.tables().version or warehouse.landing.files.exists(""):
+        return WarehouseDataset(spark, folder, run_date or warehouse.run_date(), source)
+    return Dataset(spark, folder, run_date, source)

@@ -3,6 +3,7 @@
 A month is always given as its first day.
 """
 
+import re
 from calendar import monthrange
 from datetime import date
 
@@ -40,6 +41,18 @@ def file_name(month: date) -> str:
     return f"{DATASET}_{month.year:04}-{month.month:02}.parquet"
 
 
+def month_of_file(name: str) -> date | None:
+    """The inverse of `file_name`; None for any other name."""
+    found = re.fullmatch(DATASET + r"_([1-9][0-9]{3})-(0[1-9]|1[0-2])\.parquet", name)
+    return date(int(found[1]), int(found[2]), 1) if found else None
+
+
+def month_of_landing_path(path: str) -> date | None:
+    """The inverse of `landing_path`; None for any other path."""
+    month = month_of_file(path.rpartition("/")[2])
+    return month if month and landing_path(month) == path else None
+
+
 def landing_folder(month: date) -> str:
     """The month's folder below the landing root. The check for a month and its copy both use it."""
     return f"{LANDING_PREFIX}/{DATASET}/{month.year:04}/{month.month:02}/"

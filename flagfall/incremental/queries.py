@@ -1,30 +1,30 @@
 """Incremental upkeep, run on a folder of exported tables. Whatever it stores goes to scratch space."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.cluster import materialize, scratch_folder
-from flagfall.dataset import DEFAULT_RUN_DATE, Dataset
+from flagfall.cluster import materialize, scratch_folder, union_all
+from flagfall.dataset import Dataset
 from flagfall.functions.measures import pickup_month, total_revenue, trip_count
+from flagfall.functions.months import add_months
 from flagfall.incremental.refresh import (
     IncrementalFact,
     IncrementalRevenueMart,
     IncrementalTable,
     IncrementalVendorMart,
+    refresh_warehouse,
 )
 from flagfall.incremental.split import StoredSplit
 from flagfall.incremental.vendors import add_unlisted_vendors, vendor_activity
 from flagfall.operators.fact import ROUTE, fact_from_raw
-from flagfall.plans.warehouse import Warehouse
+from flagfall.plans.warehouse import INCREMENTAL, Warehouse
 from flagfall.sources.conform import as_raw_rows
 
-DEFAULT_LATER_RUN_DATE = date(2027, 1, 31)
 
-
-def incremental_fact_refresh(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def incremental_fact_refresh(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Store the fact, deliver the new months twice, and show what each pickup month gained."""
     data = Dataset(spark, data_dir, run_date)
     fact = IncrementalFact(spark, scratch_folder(spark, "fact"))
@@ -44,14 +44,14 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str, run_date: date
     )
 
 
-def revenue_mart_merge(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def revenue_mart_merge(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The stored revenue mart after merging the new months one by one, the last of them twice."""
     mart = IncrementalRevenueMart(spark, scratch_folder(spark, "revenue-mart"))
     _merge_month_by_month(Dataset(spark, data_dir, run_date), mart)
     return mart.read()
 
 
-def vendor_mart_merge(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def vendor_mart_merge(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The stored vendor mart after merging the new months one by one, the last of them twice."""
     data = Dataset(spark, data_dir, run_date)
     mart = IncrementalVendorMart(spark, scratch_folder(spark, "vendor-mart"), data.vendors)
@@ -59,7 +59,7 @@ def vendor_mart_merge(spark: SparkSession, data_dir: str, run_date: date = DEFAU
     return mart.read()
 
 
-def vendor_lookup_upsert(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def vendor_lookup_upsert(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The vendor dimension after adding unlisted codes, and after a rerun, with each vendor's activity."""
     data = Dataset(spark, data_dir, run_date)
     warehouse = Warehouse.scratch(spark)
@@ -78,18 +78,49 @@ def vendor_lookup_upsert(spark: SparkSession, data_dir: str, run_date: date = DE
 def requalify_quarantine(
     spark: SparkSession,
     data_dir: str,
-    run_date: date = DEFAULT_RUN_DATE,
-    later_run_date: date = DEFAULT_LATER_RUN_DATE,
+    run_date: date | None = None,
+    later_run_date: date | None = None,
 ) -> DataFrame:
-    """Store the split for one run date, move it to a later one, and list the trips released."""
-    split = StoredSplit(spark, scratch_folder(spark, "split"))
-    split.add_batch(Dataset(spark, data_dir, run_date).staged, 0, run_date)
-    released = split.requalify(max(run_date, later_run_date))
+    """Store the split for one run date, move it to a later one, and list the trips released.
+
+    By default the later date is the last day of the third month after the first.
+    """
+    data, split = Dataset(spark, data_dir, run_date), StoredSplit(spark, scratch_folder(spark, "split"))
+    split.start(data.staged, data.run_date)
+    released = split.requalify(later_run_date or _end_of_month(data.run_date, months_ahead=3))
     return released.select(
         "source_file", "vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE, "total_amount"
     )
 
 
+def warehouse_catch_up(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
+    """Both stored marts after each of three refreshes, over which the run date moves on and the lookup gains a zone.
+
+    The second is two months after the first. The third, at the end of the next month, also knows the highest zone id.
+    """
+    data, warehouse = Dataset(spark, data_dir, run_date), Warehouse.scratch(spark)
+    warehouse.raw.adopt(data.path("raw_trips"))
+    newest_zone = data.zone_lookup.agg(F.max("locationid")).first()[0]
+    earlier = data.lookups._replace(zones=data.zone_lookup.where(F.col("locationid") != newest_zone))
+    runs = {
+        data.run_date: earlier,
+        add_months(data.run_date, 2): earlier,
+        _end_of_month(data.run_date, months_ahead=3): data.lookups,
+    }
+    reports = []
+    for day, lookups in runs.items():
+        refresh_warehouse(warehouse, lookups, day, data.load_time)
+        for mart, name in (("revenue", IncrementalRevenueMart.name), ("vendor", IncrementalVendorMart.name)):
+            stored = spark.table(warehouse.catalog.full_name(INCREMENTAL, name))
+            reports.append(stored.withColumns({"run_date": F.lit(day), "mart": F.lit(mart)}))
+    keys = ["run_date", "mart", "pu_borough", "pickup_hour", "vendor_id"]
+    return union_all(reports).select(*keys, "trip_count", "total_revenue", "avg_trip_minutes", "avg_tip_percentage")
+
+
+def _end_of_month(day: date, months_ahead: int) -> date:
+    return add_months(day.replace(day=1), months_ahead + 1) - timedelta(days=1)
+
+
 def _deliver(data: Dataset, table: IncrementalTable, paths: Sequence[str]) -> None:
     if paths:
         raw = as_raw_rows({path: data.offered_files[path] for path in paths}, data.load_time)

@@ -1,8 +1,7 @@
 """A fact and marts that take in new files without rereading earlier trips.
 
-A full rebuild rewrites the whole history every month. These tables hold the same rows at the cost of
-the new files alone. Each file is judged by the run date of the refresh that takes it in, so a
-far-future trip that has since become valid appears only when the table is started anew.
+A full rebuild rewrites the whole history every month. These tables hold the same rows at the cost of what
+is new: further files, trips that a later run date makes valid, and trips of zones that the lookup has gained.
 """
 
 from abc import ABC, abstractmethod
@@ -13,16 +12,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.cluster import in_parallel
+from flagfall.cluster import in_parallel, materialize, union_all
+from flagfall.functions.clock import wall_clock
+from flagfall.functions.validity import pickup_bound
 from flagfall.operators import marts
-from flagfall.operators.fact import dim_vendors, dim_zones, fact_from_raw
+from flagfall.operators.fact import dim_vendors, dim_zones, fact_from_raw, with_zone_attributes
 from flagfall.plans.warehouse import INCREMENTAL, Warehouse
-from flagfall.schemas import RAW_SCHEMA
+from flagfall.schemas import FACT_MONTH, RAW_SCHEMA
 from flagfall.sources.ledger import LOAD_HISTORY, Ledger
 from flagfall.sources.lookups import Lookups, require_unique_key
-from flagfall.sources.raw_table import TRIPS, restatements
+from flagfall.sources.raw_table import TRIPS, restatements, rows_of_files
 from flagfall.sources.tables import TableSet
 
+# The zone dimension by which a table's trips were chosen and named.
+_ZONES = "zones"
+
 
 class IncrementalTable(ABC):
     """A table derived from fact rows, stored below `root` with a ledger of the files it covers."""
@@ -42,39 +46,60 @@ class IncrementalTable(ABC):
     def uncovered(self, paths: Iterable[str]) -> list[str]:
         return Ledger(self.tables()).unrecorded(paths)
 
-    def start(self, fact: DataFrame, covered_files: DataFrame, **notes) -> None:
+    def start(self, fact: DataFrame, covered_files: DataFrame) -> None:
         """Build from scratch. `covered_files` is the load history behind `fact`."""
         tables = self.tables()
-        writes = [partial(self._rebuild, tables, fact), partial(tables.replace, LOAD_HISTORY, covered_files)]
-        in_parallel(self.spark, writes)
-        tables.publish(**notes)
+        self._start(tables, fact, covered_files)
+        tables.publish()
 
-    def add_files(self, fact: DataFrame, paths: Iterable[str], added_at: datetime, **notes) -> list[str]:
+    def add_files(self, fact: DataFrame, paths: Iterable[str], added_at: datetime) -> list[str]:
         """Take in the fact rows of those `paths` that aren't covered yet, and return these paths."""
         tables = self.tables()
-        ledger = Ledger(tables)
-        new_paths = ledger.unrecorded(paths)
+        new_paths = Ledger(tables).unrecorded(paths)
         if new_paths:
-            new_trips = fact.where(F.col("source_file").isin(new_paths))
-            writes = [partial(self._absorb, tables, new_trips), partial(ledger.record, new_paths, added_at)]
-            in_parallel(self.spark, writes)
-            tables.publish(**notes)
+            self._add(tables, fact.where(F.col("source_file").isin(new_paths)), new_paths, added_at)
+            tables.publish()
         return new_paths
 
     def catch_up(self, raw: TableSet, zones: DataFrame, run_date: date, added_at: datetime) -> None:
-        """Follow the raw table: add the loads made since, or start anew if loaded rows were replaced.
+        """Make the table equal to a rebuild from `raw` for these zones and this run date, adding only what it lacks.
 
-        The folders of earlier loads aren't even listed.
+        It starts anew only if stored trips may have to go or change: after loaded rows were replaced, a zone
+        was changed or removed, or the run date moved back. With nothing new, nothing is written.
         """
-        seen = self.tables().notes
-        position = {"restatements": restatements(raw), "loads": len(raw.parts(TRIPS))}
-        history = Ledger(raw).entries()
-        if seen.get("restatements") != position["restatements"]:
-            self.start(fact_from_raw(raw.read(TRIPS, empty_schema=RAW_SCHEMA), zones, run_date), history, **position)
-        elif seen["loads"] < position["loads"]:
-            fact = fact_from_raw(raw.read(TRIPS, from_part=seen["loads"]), zones, run_date)
-            unseen = history.join(Ledger(self.tables()).entries(), "source_file", "left_anti")
-            self.add_files(fact, [entry.source_file for entry in unseen.collect()], added_at, **position)
+        tables, history = self.tables(), Ledger(raw).entries()
+        known_date = date.fromisoformat(tables.notes.get("run_date", date.max.isoformat()))
+        everything, known_zones = raw.read(TRIPS, RAW_SCHEMA), tables.read(_ZONES, zones.schema)
+        can_continue = known_date <= run_date and tables.notes["restatements"] == restatements(raw)
+        if can_continue and known_zones.subtract(zones).isEmpty():
+            unseen = history.select("source_file").subtract(Ledger(tables).entries().select("source_file"))
+            new_paths = [path for (path,) in unseen.collect()]
+            covered = everything.where(~F.col("_source_file").isin(new_paths))
+            additions = [fact_from_raw(rows_of_files(raw, new_paths), zones, run_date)] if new_paths else []
+            if known_date < run_date:
+                was_ahead = F.col("pickup_datetime") >= wall_clock(pickup_bound(known_date))
+                additions.append(fact_from_raw(covered, zones, run_date).where(was_ahead))
+            if not zones.subtract(known_zones).isEmpty():
+                additions.append(_in_gained_zones(fact_from_raw(covered, zones, known_date), zones, known_zones))
+            if not additions and self._is_current(tables):
+                return
+            nothing = fact_from_raw(everything.limit(0), zones, run_date)
+            self._add(tables, union_all([nothing, *additions]), new_paths, added_at)
+        else:
+            self._start(tables, fact_from_raw(everything, zones, run_date), history)
+        tables.replace(_ZONES, zones)
+        tables.publish(restatements=restatements(raw), run_date=run_date.isoformat())
+
+    def _start(self, tables: TableSet, fact: DataFrame, covered_files: DataFrame) -> None:
+        writes = [partial(self._rebuild, tables, fact), partial(tables.replace, LOAD_HISTORY, covered_files)]
+        in_parallel(self.spark, writes)
+
+    def _add(self, tables: TableSet, fact: DataFrame, paths: list[str], added_at: datetime) -> None:
+        in_parallel(self.spark, [partial(self._absorb, tables, fact), partial(Ledger(tables).record, paths, added_at)])
+
+    def _is_current(self, tables: TableSet) -> bool:
+        """Whether the table needs no write as long as it gains no trips."""
+        return True
 
     @abstractmethod
     def _rebuild(self, tables: TableSet, fact: DataFrame) -> None:
@@ -86,15 +111,16 @@ class IncrementalTable(ABC):
 
 
 class IncrementalFact(IncrementalTable):
-    """The trip fact. It grows by file rather than by pickup month, so late trips rewrite nothing."""
+    """The trip fact, by file month and by the `refresh_no` that added the rows, so late trips rewrite nothing."""
 
     name = "fct_trips"
+    _PARTITIONS = (FACT_MONTH, "refresh_no")
 
     def _rebuild(self, tables: TableSet, fact: DataFrame) -> None:
-        tables.replace(self.name, fact)
+        tables.replace(self.name, fact.withColumn("refresh_no", F.lit(0)), self._PARTITIONS)
 
     def _absorb(self, tables: TableSet, fact: DataFrame) -> None:
-        tables.append(self.name, fact)
+        tables.swap(self.name, fact.withColumn("refresh_no", F.lit(tables.version)), self._PARTITIONS)
 
 
 class IncrementalRevenueMart(IncrementalTable):
@@ -129,6 +155,12 @@ class IncrementalVendorMart(IncrementalTable):
     def _absorb(self, tables: TableSet, fact: DataFrame) -> None:
         self._store(tables, marts.add_totals(tables.read(self._TOTALS), marts.vendor_totals(fact), ["vendor_id"]))
 
+    def _is_current(self, tables: TableSet) -> bool:
+        names = ["vendor_id", "vendor_name"]
+        due = marts.vendor_averages(tables.read(self._TOTALS), self._vendors).select(names)
+        shown = tables.read(self.name).select(names)
+        return due.union(shown).groupBy(names).count().where(F.col("count") == 1).isEmpty()
+
     def _store(self, tables: TableSet, totals: DataFrame) -> None:
         tables.replace(self.name, marts.vendor_averages(tables.replace(self._TOTALS, totals), self._vendors))
 
@@ -141,11 +173,19 @@ def refresh_warehouse(warehouse: Warehouse, lookups: Lookups, run_date: date, ad
     for lookup in lookups:
         require_unique_key(lookup)
     spark, root, raw = warehouse.spark, f"{warehouse.root}/{INCREMENTAL}", warehouse.raw.tables()
-    for table in (
+    kept_up = (
         IncrementalFact(spark, f"{root}/fact"),
         IncrementalRevenueMart(spark, f"{root}/revenue"),
         IncrementalVendorMart(spark, f"{root}/vendors", dim_vendors(lookups.vendors)),
-    ):
-        table.catch_up(raw, dim_zones(lookups.zones), run_date, added_at)
-        stored = table.tables()
-        warehouse.catalog.publish_parts(INCREMENTAL, table.name, stored.parts(table.name), stored.schema(table.name))
+    )
+    zones = dim_zones(lookups.zones)
+    in_parallel(spark, [partial(table.catch_up, raw, zones, run_date, added_at) for table in kept_up])
+    for table in kept_up:
+        warehouse.catalog.publish_table(INCREMENTAL, table.name, table.tables())
+
+
+def _in_gained_zones(fact: DataFrame, zones: DataFrame, known_zones: DataFrame) -> DataFrame:
+    """The trips with an end in a zone that `known_zones` lacks."""
+    marked = zones.join(known_zones.select("location_id", F.lit(True).alias("was_known")), "location_id", "left")
+    trips = with_zone_attributes(fact, materialize(marked), ["was_known"])
+    return trips.where(F.isnull("pu_was_known") | F.isnull("do_was_known")).select(fact.columns)

@@ -1,66 +1,88 @@
 """The validity split as two stored tables, which grow batch by batch and follow the run date."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from flagfall.cluster import in_parallel
-from flagfall.operators.staging import quarantined_trips, valid_trips
+from flagfall.cluster import local_frame
+from flagfall.functions.validity import verdict
+from flagfall.sources.filesystem import FileSystem
 from flagfall.sources.tables import TableSet
 
 VALID = "valid"
 QUARANTINED = "quarantined"
 
+_STORED = "trips"
+_STREAMED = "streamed"
+_PARTITIONS = ("side", "judged_on")
+
 
 class StoredSplit:
-    """Valid and quarantined trips below `root`. Both sides publish together, with their run date."""
+    """Valid and quarantined trips below `root`, partitioned by side and by the run date that judged them.
+
+    A stream appends through Spark's file sink, whose own log makes that exactly once. What batch jobs
+    store is published together with the run date.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._files = FileSystem(spark, root)
 
     def read(self, side: str) -> DataFrame:
-        return TableSet(self.spark, self.root).read(side)
+        return self._read(self._tables(), side)
 
-    def require_run_date(self, run_date: date) -> None:
-        """All batches must be judged by one run date, which only `requalify` moves."""
-        stored_date = TableSet(self.spark, self.root).notes.get("run_date")
-        if stored_date not in (None, run_date.isoformat()):
-            raise ValueError(f"The split was made for {stored_date}; requalify it before using {run_date}.")
+    def start(self, staged: DataFrame, run_date: date) -> None:
+        """Store the first trips of a new split, both sides in one write."""
+        tables = self._tables()
+        if tables.version:
+            raise ValueError(f"The split at {self.root} already has content.")
+        tables.replace(_STORED, _judged(staged, run_date), _PARTITIONS)
+        tables.publish(run_date=run_date.isoformat())
 
-    def add_batch(self, staged: DataFrame, batch_id: int, run_date: date) -> None:
-        """Route staged trips to their sides. Batch ids must rise; a batch that is offered again is ignored."""
-        self.require_run_date(run_date)
-        tables = TableSet(self.spark, self.root)
-        if batch_id <= tables.notes.get("batch_id", -1):
-            return
-        in_parallel(
-            self.spark,
-            [
-                partial(tables.append, VALID, valid_trips(staged, run_date)),
-                partial(tables.append, QUARANTINED, quarantined_trips(staged, run_date)),
-            ],
-        )
-        tables.publish(batch_id=batch_id, run_date=run_date.isoformat())
+    def appender(self, staged_stream: DataFrame, run_date: date) -> DataStreamWriter:
+        """A writer that routes a stream to the two sides. All batches share a run date, which `requalify` moves."""
+        stored_date = self._tables().notes.get("run_date")
+        if stored_date is None:
+            self.start(local_frame(self.spark, [], staged_stream.schema), run_date)
+        elif stored_date != run_date.isoformat():
+            raise ValueError(f"The split was made for {stored_date}; requalify it before using {run_date}.")
+        writer = _judged(staged_stream, run_date).writeStream.format("parquet").partitionBy(*_PARTITIONS)
+        return writer.option("path", self._files.url(_STREAMED))
 
     def requalify(self, run_date: date) -> DataFrame:
-        """Move to a later run date, and return the trips that this releases from quarantine.
+        """Move to a later run date, and return the trips that this releases from quarantine. Stop the stream first.
 
         A later date only raises the bound on pickups, so valid trips stay valid and aren't read.
         A trip with no dropoff that was held only for lying ahead becomes undecided, and leaves
         both sides, as in a fresh split.
         """
-        tables = TableSet(self.spark, self.root)
-        if run_date < date.fromisoformat(tables.notes["run_date"]):
-            raise ValueError(f"The run date cannot move back from {tables.notes['run_date']} to {run_date}.")
-        held = tables.read(QUARANTINED)
-        released, _ = in_parallel(
-            self.spark,
-            [
-                partial(tables.append, VALID, valid_trips(held, run_date)),
-                partial(tables.replace, QUARANTINED, quarantined_trips(held, run_date)),
-            ],
-        )
+        tables = self._tables()
+        held, stored_date = self._read(tables, QUARANTINED), date.fromisoformat(tables.notes["run_date"])
+        if run_date < stored_date:
+            raise ValueError(f"The run date cannot move back from {stored_date} to {run_date}.")
+        if run_date == stored_date:
+            return held.limit(0)
+        emptied = [f"side={QUARANTINED}/judged_on={stored_date}"]
+        judged_again = tables.swap(_STORED, _judged(held, run_date), _PARTITIONS, emptied)
         tables.publish(run_date=run_date.isoformat())
-        return released
+        return judged_again.where(F.col("side") == VALID).drop(*_PARTITIONS)
+
+    def _tables(self) -> TableSet:
+        return TableSet(self.spark, self._files.url("stored"))
+
+    def _read(self, tables: TableSet, side: str) -> DataFrame:
+        trips = tables.read(_STORED, only=[key for key in tables.folders(_STORED) if key.startswith(f"side={side}/")])
+        if self._files.exists(f"{_STREAMED}/_spark_metadata"):
+            trips = trips.unionByName(self.spark.read.schema(trips.schema).parquet(self._files.url(_STREAMED)))
+        if side == QUARANTINED:
+            # The quarantine of an earlier run date has been judged again, and is superseded as a whole.
+            trips = trips.where(F.col("judged_on") == date.fromisoformat(tables.notes["run_date"]))
+        return trips.where(F.col("side") == side).drop(*_PARTITIONS)
+
+
+def _judged(staged: DataFrame, run_date: date) -> DataFrame:
+    sided = staged.withColumns({"side": verdict(run_date), "judged_on": F.lit(run_date)})
+    return sided.where(F.col("side").isin(VALID, QUARANTINED))

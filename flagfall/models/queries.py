@@ -5,57 +5,63 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.dataset import DEFAULT_RUN_DATE, open_dataset
+from flagfall.dataset import open_dataset
 from flagfall.functions.clock import wall_clock
 from flagfall.functions.measures import is_measurable_ride, trip_minutes
+from flagfall.functions.months import add_months
 from flagfall.models import anomalies, clusters, durations, forecast, tariffs, tips
 from flagfall.operators import marts
 from flagfall.operators.fact import ROUTE
 from flagfall.plans.warehouse import Warehouse
 
-DEFAULT_SCORED_FROM = date(2026, 1, 1)
-DEFAULT_FORECAST_MONTH = date(2026, 5, 1)
+# Unless told otherwise, scoring starts, and the forecast month lies, this many months before the run date's month.
+# Both are well behind the publisher's lag, so that there are real trips to compare with.
+SCORED_MONTHS_BACK = 9
+FORECAST_MONTHS_BACK = 5
 
 
-def fare_tariff_fit(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def fare_tariff_fit(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Each vendor's effective tariff per year."""
     data = open_dataset(spark, data_dir, run_date)
     return tariffs.fit_tariffs(data.fact, data.vendors)
 
 
 def trip_duration_model(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, scored_from: date = DEFAULT_SCORED_FROM
+    spark: SparkSession, data_dir: str, run_date: date | None = None, scored_from: date | None = None
 ) -> DataFrame:
     """Learn durations from earlier trips, and predict those of the trips from `scored_from` on."""
     data = open_dataset(spark, data_dir, run_date)
-    earlier, later = _split_at(data.fact.where(is_measurable_ride()), scored_from)
+    earlier, later = _split_at(data.fact.where(is_measurable_ride()), scored_from, data.run_date)
     scored = durations.predict_durations(durations.fit_duration_model(earlier, data.zones), later, data.zones)
     actual = trip_minutes().alias("actual_minutes")
     return scored.select("pickup_datetime", *ROUTE, "trip_distance", actual, "predicted_minutes")
 
 
 def card_tip_model(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, scored_from: date = DEFAULT_SCORED_FROM
+    spark: SparkSession, data_dir: str, run_date: date | None = None, scored_from: date | None = None
 ) -> DataFrame:
     """Learn from earlier card trips how likely a tip is, and score those from `scored_from` on."""
-    earlier, later = _split_at(tips.card_trips(open_dataset(spark, data_dir, run_date).fact), scored_from)
+    data = open_dataset(spark, data_dir, run_date)
+    earlier, later = _split_at(tips.card_trips(data.fact), scored_from, data.run_date)
     scored = tips.predict_tips(tips.fit_tip_model(earlier), later)
     return scored.select("vendor_id", "pickup_datetime", *ROUTE, "fare_amount", "tipped", "tip_probability")
 
 
 def borough_demand_forecast(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, month: date = DEFAULT_FORECAST_MONTH
+    spark: SparkSession, data_dir: str, run_date: date | None = None, forecast_month: date | None = None
 ) -> DataFrame:
     """A month of hourly pickups per borough, forecast from earlier trips and set against what happened."""
-    return forecast.forecast_hourly_pickups(open_dataset(spark, data_dir, run_date).fact, month)
+    data = open_dataset(spark, data_dir, run_date)
+    month = forecast_month or add_months(data.run_date, -FORECAST_MONTHS_BACK)
+    return forecast.forecast_hourly_pickups(data.fact, month.replace(day=1))
 
 
-def zone_demand_clusters(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def zone_demand_clusters(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Zones in four groups by the shape of their day."""
     return clusters.cluster_zones(clusters.hourly_profiles(open_dataset(spark, data_dir, run_date).fact))
 
 
-def estimate_unrecorded_durations(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def estimate_unrecorded_durations(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Publish estimated minutes for vendors that record none, and show them beside the unchanged vendor mart."""
     data = open_dataset(spark, data_dir, run_date)
     warehouse = Warehouse.scratch(spark)
@@ -64,12 +70,13 @@ def estimate_unrecorded_durations(spark: SparkSession, data_dir: str, run_date:
     return mart.join(warehouse.publish_table("mart_vendor_duration_estimates", estimates), ["vendor_id", "vendor_name"])
 
 
-def trip_anomaly_scores(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def trip_anomaly_scores(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Every valid trip scored by how unusual its distance, duration, fare, tip and route are together."""
     data = open_dataset(spark, data_dir, run_date)
     return anomalies.score_trips(data.valid, data.zones)
 
 
-def _split_at(trips: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+def _split_at(trips: DataFrame, day: date | None, run_date: date) -> tuple[DataFrame, DataFrame]:
+    day = day or add_months(run_date.replace(day=1), -SCORED_MONTHS_BACK)
     is_earlier = F.col("pickup_datetime") < wall_clock(day)
     return trips.where(is_earlier), trips.where(~is_earlier)

@@ -1,12 +1,15 @@
 """The checks that guard a build: required columns are filled, and the validity split loses nothing."""
 
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.cluster import in_parallel, union_all
+from flagfall.functions.validity import has_plausible_times
+from flagfall.operators.staging import RECORD_COLUMNS
 
 REQUIRED_IN_STAGING = (
     "vendor_id",
@@ -73,6 +76,19 @@ def reconcile_split(staged: DataFrame, valid: DataFrame, quarantined: DataFrame)
     )
 
 
+def failed_rows(staged: DataFrame, run_date: date) -> DataFrame:
+    """One row for each staged trip and check that it fails, with the file that brought it.
+
+    A trip fails 'split' if it is neither valid nor quarantined. Valid trips have both times, so their checks list none.
+    """
+    faults = {f"not_null_{name}": F.isnull(name) for name in REQUIRED_IN_STAGING}
+    faults["split"] = has_plausible_times(run_date).isNull()
+    check_name = F.explode(F.array_compact(F.array(*(F.when(fault, name) for name, fault in faults.items()))))
+    return staged.where(F.greatest(*faults.values())).select(
+        F.lit(run_date).alias("run_date"), check_name.alias("check_name"), "source_file", "ingested_at", *RECORD_COLUMNS
+    )
+
+
 def run_checks(staged: DataFrame, valid: DataFrame, quarantined: DataFrame) -> list[CheckResult]:
     """Run the not-null checks and the split check, scanning each of the three outputs once."""
     nulls, quarantined_rows = in_parallel(

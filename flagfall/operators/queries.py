@@ -4,17 +4,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.dataset import DEFAULT_RUN_DATE, open_dataset
+from flagfall.dataset import open_dataset
 from flagfall.operators import checks
+from flagfall.plans.warehouse import Warehouse
 
 
-def not_null_checks(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def not_null_checks(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The outcome of each not-null check on staged and on valid trips."""
     data = open_dataset(spark, data_dir, run_date)
     return checks.not_null_checks(data.staged, data.valid)
 
 
-def reconcile_split(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def reconcile_split(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """One row of counts if valid and quarantined trips don't add up to the staged trips."""
     data = open_dataset(spark, data_dir, run_date)
     return checks.reconcile_split(data.staged, data.valid, data.quarantined)
+
+
+def failed_check_rows(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
+    """The stored rows behind every failed check, each with its check and the file that brought it."""
+    data = open_dataset(spark, data_dir, run_date)
+    return Warehouse.scratch(spark).record_failed_rows(data.staged, data.run_date)

@@ -1,12 +1,13 @@
 """Staging and the validity split. Nothing here shuffles, and all of it works on streams too."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from flagfall.functions.months import file_month_sql
 from flagfall.functions.validity import has_plausible_times
-from flagfall.schemas import RAW_SCHEMA, TRIP_SCHEMA
+from flagfall.schemas import RAW_MONTH, RAW_SCHEMA, TRIP_SCHEMA
 
 # Raw columns that analysts know under another name; the others keep theirs.
 ANALYST_NAMES = {
@@ -24,17 +25,20 @@ ANALYST_NAMES = {
 # What the meter reported, without anything that the load added.
 RECORD_COLUMNS = [ANALYST_NAMES.get(name, name) for name in TRIP_SCHEMA.names]
 
-# Kept as SQL text so that `stage_trips` and the published view share one definition.
-STAGING_COLUMNS_SQL = [
-    *(f"{name} AS {ANALYST_NAMES.get(name, name)}" for name in RAW_SCHEMA.names),
-    f"{file_month_sql('_source_file')} AS file_start_date",
-    f"add_months({file_month_sql('_source_file')}, 1) AS file_end_date",
-]
+
+def staging_columns_sql(raw_columns: Sequence[str]) -> list[str]:
+    """The staged columns as SQL text, so that `stage_trips` and the published view share one definition.
+
+    A load stores each file's month once. Only rows from elsewhere have their path parsed.
+    """
+    month = RAW_MONTH if RAW_MONTH in raw_columns else file_month_sql("_source_file")
+    renamed = [f"{name} AS {ANALYST_NAMES.get(name, name)}" for name in RAW_SCHEMA.names]
+    return [*renamed, f"{month} AS file_start_date", f"add_months({month}, 1) AS file_end_date"]
 
 
 def stage_trips(raw: DataFrame) -> DataFrame:
     """Every raw row under its analyst names, with the date range [start, end) that its file declares."""
-    return raw.selectExpr(*STAGING_COLUMNS_SQL)
+    return raw.selectExpr(*staging_columns_sql(raw.columns))
 
 
 def valid_trips(staged: DataFrame, run_date: date) -> DataFrame:

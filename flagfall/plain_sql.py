@@ -16,7 +16,7 @@ def has_plain_sql(query: Callable) -> bool:
 
 
 def plain_sql(query: Callable) -> str:
-    """One complete statement over the exported tables, for the default run date."""
+    """One complete statement over the exported tables, for the run date that `trip_layers.sql` names."""
     return with_trip_layers(_statement_file(query).read_text())
 
 

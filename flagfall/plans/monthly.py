@@ -6,9 +6,10 @@ from enum import StrEnum
 
 from flagfall.functions.months import PUBLICATION_LAG_MONTHS, due_months, landing_path, latest_due_month
 from flagfall.plans.warehouse import BuildReport, Warehouse
-from flagfall.sources.ingestion import LandingStatus, land_month, land_months, pending_months
+from flagfall.sources.ingestion import LandingStatus, land_month, land_months, pending_months, replace_months
 from flagfall.sources.lookups import Lookups
 from flagfall.sources.publisher import Publisher
+from flagfall.sources.raw_table import rows_of_files
 
 
 class RunStatus(StrEnum):
@@ -42,19 +43,22 @@ def run_month(
     publisher: Publisher,
     lookups: Lookups,
     run_date: date,
-    loaded_at: datetime,
+    loaded_at: datetime | None = None,
     lag_months: int = PUBLICATION_LAG_MONTHS,
+    resume: bool = False,
 ) -> RunReport:
     """Land the month that has just fallen due, load it, check it, and rebuild fact and marts.
 
-    A failed check leaves the loaded rows in place and the published marts untouched. Every step
-    finds its work from stored state, so a run that was killed is finished by starting it again,
-    and a run that has nothing left to do is skipped.
+    A failed check leaves the loaded rows in place and the published marts untouched.
+
+    A month that is already landed is skipped. With `resume`, a run that was killed is finished instead:
+    every step finds its work from stored state, and only a run with nothing left to do is skipped.
     """
     month = latest_due_month(run_date, lag_months)
-    if not publisher.offers(month):
+    if not (publisher.offers(month) or (resume and warehouse.landing.has_month(month))):
         return RunReport(month, RunStatus.UNAVAILABLE)
-    land_month(publisher, warehouse.landing, month.year, month.month)
+    if land_month(publisher, warehouse.landing, month.year, month.month) is LandingStatus.SKIPPED and not resume:
+        return RunReport(month, RunStatus.SKIPPED)
     warehouse.raw.load_new_files(warehouse.landing, loaded_at)
     if not warehouse.has_unchecked_loads():
         # The last run may have been killed between publishing its tables and updating the catalog.
@@ -70,18 +74,26 @@ def backfill(
     lookups: Lookups,
     first_month: date,
     run_date: date,
-    loaded_at: datetime,
+    loaded_at: datetime | None = None,
     gated: bool = True,
     lag_months: int = PUBLICATION_LAG_MONTHS,
 ) -> BackfillReport:
-    """Land and load every due month that the raw table lacks, then rebuild once if the marts are behind."""
-    gaps = pending_months(warehouse.raw.rows(), first_month, run_date, lag_months)
-    landings = land_months(publisher, warehouse.landing, [gap.file_month for gap in gaps.collect()])
-    months = dict.fromkeys(due_months(first_month, run_date, lag_months), MonthStatus.PRESENT) | {
-        month: MonthStatus.UNAVAILABLE if status is LandingStatus.FAILED else MonthStatus.LOADED
-        for month, status in landings.items()
-    }
-    landed = [landing_path(month) for month, status in months.items() if status is MonthStatus.LOADED]
-    warehouse.raw.load_new_files(warehouse.landing, loaded_at, among=landed)
+    """Land and load every due month that the raw table lacks, then rebuild once if the marts are behind.
+
+    A month counts as loaded only if it brought rows. One that came empty before is fetched again.
+    """
+    raw, landing = warehouse.raw, warehouse.landing
+    gaps = [gap.file_month for gap in pending_months(raw.rows(), first_month, run_date, lag_months).collect()]
+    land_months(publisher, landing, gaps)
+    raw.load_new_files(landing, loaded_at, among=set(landing.paths()) & set(map(landing_path, gaps)))
+
+    filled = rows_of_files(raw.tables(), list(map(landing_path, gaps))).select("_source_file").distinct().collect()
+    unfilled = [month for month in gaps if (landing_path(month),) not in filled]
+    offered_since = [month for month in filter(publisher.offers, unfilled) if not publisher.read_month(month).isEmpty()]
+    replace_months(publisher, landing, raw, offered_since, loaded_at)
+
+    months = dict.fromkeys(due_months(first_month, run_date, lag_months), MonthStatus.PRESENT)
+    months |= dict.fromkeys(gaps, MonthStatus.LOADED)
+    months |= dict.fromkeys(set(unfilled) - set(offered_since), MonthStatus.UNAVAILABLE)
     build = warehouse.build(lookups, run_date, gated) if warehouse.marts_are_stale() else None
     return BackfillReport(months, build)

@@ -4,17 +4,26 @@ Each query publishes into a scratch warehouse of its own, and reports from what
 """
 
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.cluster import local_frame, union_all
-from flagfall.dataset import DEFAULT_RUN_DATE, SCHEDULED_START, Dataset, open_dataset
-from flagfall.functions.measures import row_count, sum_or_zero, total_revenue
-from flagfall.functions.months import FIRST_MONTH, PUBLICATION_LAG_MONTHS, add_months, with_file_month
-from flagfall.operators import marts
+from flagfall.cluster import in_parallel, local_frame, materialize, union_all
+from flagfall.dataset import SCHEDULED_START, Dataset, open_dataset
+from flagfall.functions.measures import row_count, sums, total_revenue
+from flagfall.functions.months import FIRST_MONTH, PUBLICATION_LAG_MONTHS, add_months, landing_path, with_file_month
+from flagfall.operators import fact, marts, staging
 from flagfall.plans.monthly import backfill, run_month
+from flagfall.plans.tallies import stored_rows, with_totals
 from flagfall.plans.warehouse import LAYER_OF, Warehouse
+from flagfall.schemas import FACT_MONTH
+from flagfall.sources.ingestion import land_months, replace_months
+from flagfall.sources.inventory import pickup_range
+from flagfall.sources.ledger import Ledger
+from flagfall.sources.raw_table import TRIPS
+
+_TRIP_VIEWS = ("stg_trips", "int_trips_valid", "int_trips_quarantined")
 
 # What a build publishes for analysts, with the column that carries revenue where there is one.
 _REVENUE_COLUMN = {
@@ -31,45 +40,45 @@ _REVENUE_COLUMN = {
 }
 
 
-def stage_trips(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def stage_trips(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The staging view: every raw trip under its analyst names, with its file's date range."""
     return _trip_view(Dataset(spark, data_dir, run_date), "stg_trips")
 
 
-def valid_trips(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def valid_trips(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The view of staged trips whose times are plausible."""
     return _trip_view(Dataset(spark, data_dir, run_date), "int_trips_valid")
 
 
-def quarantined_trips(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def quarantined_trips(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The view of staged trips whose times are implausible."""
     return _trip_view(Dataset(spark, data_dir, run_date), "int_trips_quarantined")
 
 
-def fact_trips(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def fact_trips(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The stored trip fact: valid trips with the borough and zone name of both ends."""
     return Warehouse.scratch(spark).publish_table("fct_trips", open_dataset(spark, data_dir, run_date).fact)
 
 
-def revenue_by_borough_hour(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def revenue_by_borough_hour(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The stored mart of trips and revenue by pickup borough and hour of day, in that order."""
     mart = marts.revenue_by_borough_hour(open_dataset(spark, data_dir, run_date).fact)
     stored = Warehouse.scratch(spark).publish_table("mart_revenue_by_borough_hour", mart)
     return stored.orderBy(*marts.REVENUE_KEYS)
 
 
-def vendor_performance(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def vendor_performance(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The stored mart of average trip minutes and tip percentage per vendor."""
     data = open_dataset(spark, data_dir, run_date)
     mart = marts.vendor_performance(data.fact, data.vendors)
     return Warehouse.scratch(spark).publish_table("mart_vendor_performance", mart)
 
 
-def warehouse_build(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def warehouse_build(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Build every layer, recording failed checks without stopping, and list what was published."""
     data = Dataset(spark, data_dir, run_date)
     warehouse = _warehouse_over(data)
-    warehouse.build(data.lookups, run_date, gated=False)
+    warehouse.build(data.lookups, data.run_date, gated=False)
     return union_all(
         warehouse.read(name).agg(
             F.lit(name).alias("name"),
@@ -82,7 +91,7 @@ def warehouse_build(spark: SparkSession, data_dir: str, run_date: date = DEFAULT
     )
 
 
-def monthly_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def monthly_run(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Replay the monthly schedule from empty storage, and report the warehouse after each run.
 
     There is one run per released month, on the day it falls due. A repeat of the last run and a run
@@ -98,26 +107,83 @@ def monthly_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN
     for run_no, day in enumerate(schedule, start=1):
         report = run_month(warehouse, data.publisher, data.lookups, day, datetime.combine(day, SCHEDULED_START))
         runs.append((run_no, day, report.target_month, report.status.value))
-        sizes += [rows.withColumn("run_no", F.lit(run_no)) for rows in _stored_rows(warehouse)]
+        sizes += [rows.withColumn("run_no", F.lit(run_no)) for rows in stored_rows(warehouse)]
 
     runs = local_frame(spark, runs, "run_no int, run_date date, target_month date, status string")
-    return _with_totals(runs, union_all(sizes), "run_no")
+    return with_totals(runs, union_all(sizes), "run_no")
 
 
-def backfill_months(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def backfill_months(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Fill the raw table's gaps and rebuild, repeat that to no effect, and report every due month."""
     data = Dataset(spark, data_dir, run_date)
     warehouse = _warehouse_over(data)
     first, _ = (
-        backfill(warehouse, data.publisher, data.lookups, FIRST_MONTH, run_date, data.load_time, gated=False)
+        backfill(warehouse, data.publisher, data.lookups, FIRST_MONTH, data.run_date, data.load_time, gated=False)
         for _ in range(2)
     )
 
     raw = warehouse.read("stg_trips").groupBy("source_file").agg(F.count("*").alias("raw_rows"))
-    fact = warehouse.read("fct_trips").groupBy("source_file").agg(F.count("*").alias("fact_rows"), total_revenue())
-    per_file = with_file_month(union_all([raw, fact])).drop("source_file")
+    trips = warehouse.read("fct_trips").groupBy("source_file").agg(F.count("*").alias("fact_rows"), total_revenue())
+    per_file = with_file_month(union_all([raw, trips])).drop("source_file")
     months = [(month, status.value) for month, status in first.months.items()]
-    return _with_totals(local_frame(spark, months, "file_month date, status string"), per_file, "file_month")
+    return with_totals(local_frame(spark, months, "file_month date, status string"), per_file, "file_month")
+
+
+def views_follow_loads(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
+    """Publish the three trip views once, and report what they show after a load, a revision and a reload."""
+    data, warehouse = Dataset(spark, data_dir, run_date), Warehouse.scratch(spark)
+    raw, landing = warehouse.raw, warehouse.landing
+    raw.adopt(data.path("raw_trips"), data.path("load_history"))
+    warehouse.publish_views(data.run_date)
+    new_paths = Ledger(raw.tables()).unrecorded(data.offered_files)
+    new_months = {month for month in data.publisher.months() if landing_path(month) in new_paths}
+
+    def seen_after(phase: str) -> DataFrame:
+        measures = [row_count(), _file_count(), F.max("pickup_datetime").alias("max_pickup"), *sums("total_amount")]
+        totals = union_all(
+            warehouse.read(name).agg(F.lit(phase).alias("phase"), F.lit(name).alias("view_name"), *measures)
+            for name in _TRIP_VIEWS
+        )
+        return materialize(totals)
+
+    reports = [seen_after("start")]
+    land_months(data.publisher, landing, new_months)
+    raw.load_new_files(landing, data.load_time)
+    reports.append(seen_after("load"))
+    replace_months(data.publisher, landing, raw, set(data.publisher.months()) - new_months, data.load_time)
+    reports.append(seen_after("revise"))
+    raw.reload_all(landing, data.load_time)
+    return union_all([*reports, seen_after("reload")])
+
+
+def select_file_month(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
+    """Store raw trips and the fact by file month, and report each month's selection, and the next month's empty one."""
+    data = Dataset(spark, data_dir, run_date)
+    warehouse = _warehouse_over(data)
+    stored = warehouse.raw.lay_out().read(TRIPS)
+    warehouse.publish_table("fct_trips", fact.fact_from_raw(stored, data.zones, data.run_date))
+    months = [month for (month,) in staging.stage_trips(stored).select(FACT_MONTH).distinct().collect()]
+    months += [add_months(latest, 1) for latest in sorted(filter(None, months))[-1:]]
+
+    def selection(table: str, month: date | None) -> DataFrame:
+        trips = warehouse.file_month(TRIPS if table == "raw" else "fct_trips", month)
+        shown = trips.withColumnsRenamed(staging.ANALYST_NAMES)["source_file", "pickup_datetime", "total_amount"]
+        return shown.withColumns({"table_name": F.lit(table), "file_month": F.lit(month).cast("date")})
+
+    asked = [(table, month) for table in ("raw", "fact") for month in months]
+    selections = in_parallel(spark, [partial(selection, *question) for question in asked])
+    # A row without a file stands for each question, so that an empty selection is reported too.
+    shape = "table_name string, file_month date, source_file string, pickup_datetime timestamp_ntz, total_amount double"
+    rows = local_frame(spark, [(*question, None, None, None) for question in asked], shape)
+    return (
+        union_all([rows, *selections])
+        .groupBy("table_name", "file_month")
+        .agg(F.count("source_file").alias("row_count"), _file_count(), *pickup_range(), *sums("total_amount"))
+    )
+
+
+def _file_count() -> Column:
+    return F.count_distinct("source_file").alias("file_count")
 
 
 def _warehouse_over(data: Dataset) -> Warehouse:
@@ -130,20 +196,3 @@ def _trip_view(data: Dataset, name: str) -> DataFrame:
     warehouse = _warehouse_over(data)
     warehouse.publish_views(data.run_date)
     return warehouse.read(name)
-
-
-def _stored_rows(warehouse: Warehouse) -> list[DataFrame]:
-    """Tallies of the tables as they are now. Published files never change, so they can be summed later."""
-    tables = warehouse.tables()
-    tallies = [warehouse.raw.rows().select(F.lit(1).alias("raw_rows"))]
-    if "fct_trips" in tables:
-        revenue = F.col("total_amount").alias("total_revenue")
-        tallies.append(tables.read("fct_trips").select(F.lit(1).alias("fact_rows"), revenue))
-        tallies.append(tables.read("mart_vendor_performance").select(F.lit(1).alias("vendor_rows")))
-    return tallies
-
-
-def _with_totals(report: DataFrame, tallies: DataFrame, key: str) -> DataFrame:
-    measures = [name for name in tallies.columns if name != key]
-    totals = tallies.groupBy(key).agg(*(sum_or_zero(name).alias(name) for name in measures))
-    return report.join(totals, key, "left").fillna(0, measures)

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.cluster import in_parallel, local_frame, scratch_folder
+from flagfall.functions.months import file_month
 from flagfall.functions.validity import validity_rule_sql
 from flagfall.operators import fact, marts, staging
-from flagfall.operators.checks import CHECK_RESULT_SCHEMA, CheckResult, run_checks
+from flagfall.operators.checks import CHECK_RESULT_SCHEMA, CheckResult, failed_rows, run_checks
+from flagfall.schemas import FACT_MONTH, RAW_MONTH
 from flagfall.sources.catalog import Catalog
 from flagfall.sources.filesystem import FileSystem
 from flagfall.sources.landing import LandingZone
@@ -39,6 +41,7 @@ LAYER_OF = {
     "mart_vendor_performance": "marts",
     "mart_vendor_duration_estimates": "marts",
     "check_results": "audit",
+    "failed_check_rows": "audit",
 }
 
 # The layer, and the folder, of the tables that are kept up file by file instead of being rebuilt.
@@ -47,6 +50,8 @@ INCREMENTAL = "incremental"
 # The tables that depend on trips, and that a failed check therefore holds back.
 GATED_TABLES = ("fct_trips", "mart_revenue_by_borough_hour", "mart_vendor_performance")
 
+_PARTITIONS = {"fct_trips": [FACT_MONTH]}
+
 
 @dataclass(frozen=True)
 class BuildReport:
@@ -62,6 +67,7 @@ class Warehouse:
     """Everything stored below `root`, exposed in the catalog as `<prefix><layer>.<relation>`.
 
     Storage is the record and the catalog only points at it, so `attach` can restore a lost catalog.
+    Every change to the raw table reaches the catalog, and so the trip views, without a build.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -69,7 +75,7 @@ class Warehouse:
         self._files = FileSystem(spark, root)
         self.root = self._files.root
         self.landing = LandingZone(spark, f"{self.root}/landing")
-        self.raw = RawTable(spark, f"{self.root}/raw")
+        self.raw = RawTable(spark, f"{self.root}/raw", announce=self._register_raw)
         self.catalog = Catalog(spark, f"{self.root}/catalog", prefix)
 
     @classmethod
@@ -87,6 +93,13 @@ class Warehouse:
         """A view or table as a SQL user sees it."""
         return self.spark.table(self.full_name(relation))
 
+    def file_month(self, table: str, month: date | None) -> DataFrame:
+        """The rows of `trips` or `fct_trips` whose file declares `month`, or no month. No other month is opened."""
+        rows, column = self.read(table), {TRIPS: RAW_MONTH, "fct_trips": FACT_MONTH}[table]
+        # Adopted raw rows have no partitions until they are laid out.
+        declared = F.col(column) if column in rows.columns else file_month("_source_file")
+        return rows.where(declared.isNull() if month is None else declared == month)
+
     def build(self, lookups: Lookups, run_date: date, gated: bool = True) -> BuildReport:
         """Check the raw table, then rebuild dimensions, fact and marts and publish them together.
 
@@ -107,8 +120,13 @@ class Warehouse:
                 partial(_store_vendors, tables, lookups.vendors),
             ],
         )
-        held_back = gated and not all(check.passed for check in checks)
-        writes = [partial(_store_checks, tables, checks, run_date), partial(self.publish_views, run_date)]
+        all_passed = all(check.passed for check in checks)
+        held_back = gated and not all_passed
+        writes = [
+            partial(_store_checks, tables, checks, run_date),
+            partial(_store_failed_rows, tables, staged.limit(0) if all_passed else staged, run_date),
+            partial(self.publish_views, run_date),
+        ]
         if not held_back:
             writes.append(partial(_store_fact_and_marts, tables, valid, zones, vendors))
         in_parallel(self.spark, writes)
@@ -128,25 +146,25 @@ class Warehouse:
         return self.has_unchecked_loads() or self.tables().notes.get("held_back", False)
 
     def publish_views(self, run_date: date) -> None:
-        """Expose raw, staged, valid and quarantined trips. Views store nothing, so this reads no rows."""
-        raw, rule = self.raw.tables(), validity_rule_sql(run_date)
-        for name in (TRIPS, LOAD_HISTORY):
-            if name in raw:
-                self.catalog.publish_parts(LAYER_OF[name], name, raw.parts(name), raw.schema(name))
-        views = {
-            "stg_trips": f"SELECT {', '.join(staging.STAGING_COLUMNS_SQL)} FROM {self.full_name(TRIPS)}",
-            "int_trips_valid": f"SELECT * FROM {self.full_name('stg_trips')} WHERE {rule}",
-            "int_trips_quarantined": f"SELECT * FROM {self.full_name('stg_trips')} WHERE NOT {rule}",
-        }
-        for name, select_sql in views.items():
-            self.catalog.publish_view(LAYER_OF[name], name, select_sql)
+        """Expose staged, valid and quarantined trips. Views store nothing, so this reads no rows."""
+        self._register_raw(self.raw.tables())
+        staged, rule = self.full_name("stg_trips"), validity_rule_sql(run_date)
+        for name, condition in (("int_trips_valid", rule), ("int_trips_quarantined", f"NOT {rule}")):
+            self.catalog.publish_view(LAYER_OF[name], name, f"SELECT * FROM {staged} WHERE {condition}")
 
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table in full, outside a build, and return it as published."""
         tables = self.tables()
-        tables.replace(name, rows)
+        tables.replace(name, rows, _PARTITIONS.get(name, ()))
         self._publish(tables)
-        return self.read(name)
+        return self.read(name).select(rows.columns)
+
+    def record_failed_rows(self, staged: DataFrame, run_date: date) -> DataFrame:
+        """Store the trips that fail a check under `run_date`, outside a build, and return them as published."""
+        tables = self.tables()
+        stored = _store_failed_rows(tables, staged, run_date)
+        self._publish(tables)
+        return stored
 
     def publish_lookups(self, zones: DataFrame | None = None, vendors: DataFrame | None = None) -> None:
         """Replace either lookup and its dimension, outside a build."""
@@ -158,17 +176,32 @@ class Warehouse:
         self._publish(tables)
 
     def attach(self) -> None:
-        """Register what the last build published, for a session that has no lasting metastore."""
-        tables = self.tables()
-        if "run_date" in tables.notes:
-            self.publish_views(date.fromisoformat(tables.notes["run_date"]))
-        self._register(tables)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes. They can expire once no running job needs them."""
-        kept_up = [f"{INCREMENTAL}/{entry.name}" for entry in self._files.entries(INCREMENTAL)]
-        table_sets = [self.raw.tables(), self.tables(), *(TableSet(self.spark, self._files.url(p)) for p in kept_up)]
-        return [folder for tables in table_sets for folder in tables.unused_folders()]
+        """Register what has been loaded and published, for a session that has no lasting metastore."""
+        if run_date := self.run_date():
+            self.publish_views(run_date)
+        else:
+            self._register_raw(self.raw.tables())
+        self._register(self.tables())
+        for tables in self._kept_up():
+            for name in GATED_TABLES:
+                if name in tables:
+                    self.catalog.publish_table(INCREMENTAL, name, tables)
+
+    def run_date(self) -> date | None:
+        """The run date of the last build, by which the published trips were judged."""
+        stored = self.tables().notes.get("run_date")
+        return date.fromisoformat(stored) if stored else None
+
+    def unused_paths(self) -> list[str]:
+        """What superseded and unfinished writes have left, except anything that the catalog still points at."""
+        relations = [*((layer, name) for name, layer in LAYER_OF.items()), *((INCREMENTAL, n) for n in GATED_TABLES)]
+        in_catalog = [folder for relation in relations for folder in self.catalog.folders(*relation).values()]
+        table_sets = [self.raw.tables(), self.tables(), *self._kept_up()]
+        return [path for tables in table_sets for path in tables.unused_paths(in_catalog)]
+
+    def _kept_up(self) -> list[TableSet]:
+        names = [entry.name for entry in self._files.entries(INCREMENTAL)]
+        return [TableSet(self.spark, self._files.url(f"{INCREMENTAL}/{name}")) for name in names]
 
     def _publish(self, tables: TableSet, **notes) -> None:
         tables.publish(**notes)
@@ -177,8 +210,16 @@ class Warehouse:
     def _register(self, tables: TableSet) -> None:
         for name, layer in LAYER_OF.items():
             if name in tables:
-                [part] = tables.parts(name)
-                self.catalog.publish_table(layer, name, part.location, tables.schema(name))
+                self.catalog.publish_table(layer, name, tables)
+
+    def _register_raw(self, raw: TableSet) -> None:
+        """Point the raw layer at its folders. The staging view names the table, so it is defined once and follows."""
+        for name in (TRIPS, LOAD_HISTORY):
+            if name in raw:
+                self.catalog.publish_table(LAYER_OF[name], name, raw)
+        if TRIPS in raw and not self.spark.catalog.tableExists(self.full_name("stg_trips")):
+            columns = ", ".join(staging.staging_columns_sql(raw.schema(TRIPS).names))
+            self.catalog.publish_view("staging", "stg_trips", f"SELECT {columns} FROM {self.full_name(TRIPS)}")
 
 
 def _store_lookup(tables: TableSet, name: str, lookup: DataFrame) -> DataFrame:
@@ -200,9 +241,14 @@ def _store_checks(tables: TableSet, checks: list[CheckResult], run_date: date) -
     tables.replace("check_results", results.coalesce(1))
 
 
+def _store_failed_rows(tables: TableSet, staged: DataFrame, run_date: date) -> DataFrame:
+    """Other run dates keep their rows, and a repeated one is replaced."""
+    return tables.swap("failed_check_rows", failed_rows(staged, run_date), ["run_date"], [f"run_date={run_date}"])
+
+
 def _store_fact_and_marts(tables: TableSet, valid: DataFrame, zones: DataFrame, vendors: DataFrame) -> None:
     """Both marts read the stored fact, so they agree with it and the zone joins run once."""
-    trips = tables.replace("fct_trips", fact.fact_trips(valid, zones))
+    trips = tables.replace("fct_trips", fact.fact_trips(valid, zones), _PARTITIONS["fct_trips"])
     in_parallel(
         tables.spark,
         [

@@ -1,13 +1,14 @@
 """Expose views and stored tables to SQL users, with one catalog database per warehouse layer."""
 
 import re
-from collections.abc import Sequence
-from hashlib import sha256
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from flagfall.sources.tables import Part
+from flagfall.sources.tables import TableSet
+
+# What Spark writes into a folder's name for a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def sql_text(text: str) -> str:
@@ -38,27 +39,73 @@ class Catalog:
         self._create_layer(layer)
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(layer, name)} AS {select_sql}")
 
-    def publish_table(self, layer: str, name: str, location: str, schema: StructType) -> None:
-        """Point a table at a finished folder, so that it is never missing or half written."""
-        table, folder = self.full_name(layer, name), sql_text(location)
-        if self._spark.catalog.tableExists(table):
-            self._spark.sql(f"ALTER TABLE {table} SET LOCATION {folder}")
-        else:
+    def publish_table(self, layer: str, name: str, tables: TableSet) -> None:
+        """Point a table at its published folders.
+
+        A table or partition moves from one finished folder to the next in one step, so it is never half
+        written. Only a change of columns needs the table to be registered anew.
+        """
+        table, folders, partition_by = self.full_name(layer, name), tables.folders(name), tables.partition_columns(name)
+        schema = tables.schema(name)
+        columns = StructType([*(f for f in schema if f.name not in partition_by), *(schema[n] for n in partition_by)])
+        layout = columns.simpleString(), ",".join(partition_by)
+        known = self._description(table)
+        if known is None or (known.schema().catalogString(), known.partitionColumnNames().mkString(",")) != layout:
+            if known is not None:
+                if known.tableType().name() != "EXTERNAL":
+                    raise ValueError(f"{table} was not published by this warehouse.")
+                self._spark.sql(f"DROP TABLE {table}")
             self._create_layer(layer)
-            self._spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {folder}")
-
-    def publish_parts(self, layer: str, name: str, parts: Sequence[Part], schema: StructType) -> None:
-        """Expose a table of several folders as a view over one table per folder, in `<layer>_parts`."""
-        selects = []
-        for location, condition in parts:
-            part = f"{layer}_parts", f"{name}_{sha256(location.encode()).hexdigest()[:16]}"
-            if not self._spark.catalog.tableExists(self.full_name(*part)):
-                self.publish_table(*part, location, schema)
-            selects.append(f"SELECT * FROM {self.full_name(*part)} WHERE {condition}")
-        self.publish_view(layer, name, " UNION ALL ".join(selects))
+            partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+            home = sql_text(folders.get("", f"{self._root}/{layer}/{name}"))
+            self._spark.sql(f"CREATE TABLE {table} ({columns.toDDL()}) USING parquet {partitioning} LOCATION {home}")
+
+        current = self.folders(layer, name)
+        if added := [f"{_clause(key)} LOCATION {sql_text(folders[key])}" for key in folders.keys() - current]:
+            self._spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+        for key in folders.keys() & current:
+            if folders[key] != current[key]:
+                self._spark.sql(f"ALTER TABLE {table} {_clause(key)} SET LOCATION {sql_text(folders[key])}")
+        if dropped := [_clause(key) for key in current.keys() - folders]:
+            self._spark.sql(f"ALTER TABLE {table} DROP {', '.join(dropped)}")
+
+    def folders(self, layer: str, name: str) -> dict[str, str]:
+        """Where the catalog has each partition of a table, named as in `TableSet.folders`."""
+        known = self._description(self.full_name(layer, name))
+        if known is None or known.tableType().name() == "VIEW":
+            return {}
+        path = self._spark._jvm.org.apache.hadoop.fs.Path
+        if known.partitionColumnNames().isEmpty():
+            return {"": path(known.location()).toString()}
+        columns = known.partitionColumnNames().mkString(",").split(",")
+        listed = self._session_catalog().listPartitions(known.identifier(), self._spark._jvm.scala.Option.empty())
+        partitions, folders = listed.iterator(), {}
+        while partitions.hasNext():
+            partition = partitions.next()
+            key = "/".join(f"{column}={partition.spec().apply(column) or _NULL_PARTITION}" for column in columns)
+            folders[key] = path(partition.location()).toString()
+        return folders
+
+    def _description(self, table: str):
+        """Spark's own record of a table, if there is one. SQL has no way to list all partitions' locations."""
+        identifier = self._spark._jsparkSession.sessionState().sqlParser().parseTableIdentifier(table)
+        catalog = self._session_catalog()
+        return catalog.getTableMetadata(identifier) if catalog.tableExists(identifier) else None
+
+    def _session_catalog(self):
+        return self._spark._jsparkSession.sessionState().catalog()
 
     def _create_layer(self, layer: str) -> None:
         database = f"`{self._prefix}{layer}`"
         if not self._spark.catalog.databaseExists(database):
             folder = sql_text(f"{self._root}/{layer}")
             self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {folder}")
+
+
+def _clause(partition: str) -> str:
+    """The PARTITION clause for a partition's name, or nothing for a whole table."""
+    if not partition:
+        return ""
+    pairs = (level.split("=", 1) for level in partition.split("/"))
+    values = (f"{column} = {'NULL' if value == _NULL_PARTITION else sql_text(value)}" for column, value in pairs)
+    return f"PARTITION ({', '.join(values)})"

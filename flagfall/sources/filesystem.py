@@ -5,6 +5,7 @@ There is no delete: jobs only add files, and expiry is left to the store's reten
 
 import re
 from collections.abc import Iterator
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -41,7 +42,7 @@ class FileSystem:
             return
         for status in self._store.listStatus(self._resolve(folder)):
             name = status.getPath().getName()
-            if not name.startswith(("_", ".")):
+            if not (name.startswith(".") or (name.startswith("_") and "=" not in name)):
                 yield Entry(name, status.isDirectory())
 
     def count_entries(self, folder: str) -> int:
@@ -49,6 +50,10 @@ class FileSystem:
         pattern = self._hadoop_path(f"{literal_path(self.url(folder))}/[!_.]*")
         return len(self._store.globStatus(pattern) or [])
 
+    def modified_at(self, path: str) -> datetime:
+        """When a file or folder was last written, on this machine's wall clock."""
+        return datetime.fromtimestamp(self._store.getFileStatus(self._resolve(path)).getModificationTime() / 1000)
+
     def read_text(self, path: str) -> str:
         stream = self._store.open(self._resolve(path))
         try:

@@ -60,7 +60,7 @@ def land_months(
 
 
 def replace_months(
-    publisher: Publisher, landing: LandingZone, raw: RawTable, months: Iterable[date], loaded_at: datetime
+    publisher: Publisher, landing: LandingZone, raw: RawTable, months: Iterable[date], loaded_at: datetime | None = None
 ) -> None:
     """Take the publisher's current version of some months in place of what was loaded before.
 

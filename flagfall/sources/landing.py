@@ -15,10 +15,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.cluster import in_parallel
+from flagfall.cluster import in_parallel, local_frame
 from flagfall.functions.months import LANDING_PREFIX, landing_folder
+from flagfall.schemas import LANDING_OBJECTS_SCHEMA
 from flagfall.sources.filesystem import FileSystem, literal_path
 
+REVISIONS = "revisions"
+
 
 def read_delivery(spark: SparkSession, url: str) -> DataFrame:
     """Read one delivered file in its own layout. An unreadable piece is an error, whatever the session says."""
@@ -42,6 +45,12 @@ class LandingZone:
         """Every completely landed file, at any depth."""
         return sorted(self._walk(LANDING_PREFIX))
 
+    def listing(self) -> DataFrame:
+        """One row per complete delivery of each landed file, as a versioned store would list it."""
+        deliveries = [(path, delivery) for path in self.paths() for delivery in self._complete_deliveries(path)]
+        rows = [(path, delivery, self.files.modified_at(delivery)) for path, delivery in deliveries]
+        return local_frame(self.spark, rows, LANDING_OBJECTS_SCHEMA)
+
     def has_month(self, month: date) -> bool:
         return any(self._walk(landing_folder(month).rstrip("/")))
 
@@ -52,7 +61,7 @@ class LandingZone:
         number of pieces is noted first, and a folder that falls short of it doesn't count.
         """
         draft = self.write_draft(rows)
-        target = f"revisions/{path}/{len(self._deliveries(path)):04}" if self.files.exists(path) else path
+        target = f"{REVISIONS}/{path}/{len(self._deliveries(path)):04}" if self.files.exists(path) else path
         promise = f"piece_counts/{target}/{self.files.count_entries(draft)}"
         if not self.files.exists(promise):
             self.files.create_text(promise, "")
@@ -83,15 +92,18 @@ class LandingZone:
             raise UnreadableFileError(f"Cannot read the landed file {path}") from error
 
     def _deliveries(self, path: str) -> list[str]:
-        return [path, *sorted(f"revisions/{path}/{entry.name}" for entry in self.files.entries(f"revisions/{path}"))]
+        later = f"{REVISIONS}/{path}"
+        return [path, *sorted(f"{later}/{entry.name}" for entry in self.files.entries(later))]
 
     def _newest_complete(self, path: str) -> str | None:
-        """A file that others put here has no piece count, and is taken as it is."""
+        return next(self._complete_deliveries(path), None)
+
+    def _complete_deliveries(self, path: str) -> Iterator[str]:
+        """Newest first. A file that others put here has no piece count, and is taken as it is."""
         for delivery in reversed(self._deliveries(path)):
             promised = [int(entry.name) for entry in self.files.entries(f"piece_counts/{delivery}")]
             if not promised or self.files.count_entries(delivery) in promised:
-                return delivery
-        return None
+                yield delivery
 
     def _walk(self, folder: str) -> Iterator[str]:
         for name, is_folder in self.files.entries(folder):

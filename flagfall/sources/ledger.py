@@ -31,7 +31,8 @@ class Ledger:
         return sorted(set(paths) - {entry.source_file for entry in listed})
 
     def record(self, paths: Iterable[str], loaded_at: datetime) -> None:
-        self._tables.append(LOAD_HISTORY, self._new_entries(paths, loaded_at))
+        """Add entries. The ledger has a row per file, so it is simply written again and stays one small folder."""
+        self._tables.replace(LOAD_HISTORY, self.entries().unionByName(self._new_entries(paths, loaded_at)).coalesce(1))
 
     def start_over(self, paths: Iterable[str], loaded_at: datetime) -> None:
         """Forget every earlier entry and list exactly `paths`."""

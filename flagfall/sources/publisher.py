@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.cluster import union_all
-from flagfall.functions.months import file_name
+from flagfall.functions.months import file_name, landing_path, month_of_file, month_of_landing_path
 from flagfall.sources.filesystem import FileSystem
-from flagfall.sources.landing import read_delivery
+from flagfall.sources.landing import LandingZone, read_delivery
 
 
 class Publisher(Protocol):
+    def months(self) -> list[date]:
+        """The released months, oldest first."""
+
     def offers(self, month: date) -> bool:
         """Whether the month has been released."""
 
@@ -29,6 +32,9 @@ class FolderPublisher:
         self._spark = spark
         self._files = FileSystem(spark, folder)
 
+    def months(self) -> list[date]:
+        return sorted(filter(None, (month_of_file(entry.name) for entry in self._files.entries(""))))
+
     def offers(self, month: date) -> bool:
         return self._files.exists(file_name(month))
 
@@ -36,6 +42,22 @@ class FolderPublisher:
         return read_delivery(self._spark, self._files.url(file_name(month)))
 
 
+class LandedPublisher:
+    """The newest landed copy of each month, for audits that have no access to the source."""
+
+    def __init__(self, landing: LandingZone):
+        self._landing = landing
+
+    def months(self) -> list[date]:
+        return sorted(filter(None, map(month_of_landing_path, self._landing.paths())))
+
+    def offers(self, month: date) -> bool:
+        return month in self.months()
+
+    def read_month(self, month: date) -> DataFrame:
+        return self._landing.open([landing_path(month)])[landing_path(month)]
+
+
 class TablePublisher:
     """One table per file layout, in which the column `file_month` names the file that a row belongs to."""
 
@@ -45,7 +67,6 @@ class TablePublisher:
         self._listing = Lock()
 
     def months(self) -> list[date]:
-        """The released months, oldest first."""
         return sorted(self._index())
 
     def offers(self, month: date) -> bool:

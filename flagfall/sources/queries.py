@@ -1,34 +1,38 @@
 """Landing and loading, run on a folder of exported tables. Whatever they store goes to scratch space."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.cluster import local_frame, scratch_folder, union_all
-from flagfall.dataset import DEFAULT_RUN_DATE, Dataset
+from flagfall.dataset import Dataset
 from flagfall.functions.measures import sums
 from flagfall.functions.months import FIRST_MONTH, add_months, landing_folder, landing_path
-from flagfall.sources import ingestion
+from flagfall.sources import ingestion, versions
 from flagfall.sources.conform import conform_trips
 from flagfall.sources.inventory import landed_file_summary, loaded_file_summary
 from flagfall.sources.landing import LandingZone
 from flagfall.sources.raw_table import RawTable
 
+# How far before the run date a restore goes back, unless a restore point is given.
+DEFAULT_RESTORE_SPAN = timedelta(days=17)
 
-def conform_drifting_trips(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+
+def conform_drifting_trips(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The publisher's rows of both layouts in the one raw schema."""
     data = Dataset(spark, data_dir, run_date)
     layouts = (data.old_layout_source, data.new_layout_source)
     return union_all(conform_trips(rows, keep=["file_month"]) for rows in layouts)
 
 
-def pending_months(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def pending_months(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """The months that are due but missing from the raw table."""
-    return ingestion.pending_months(Dataset(spark, data_dir, run_date).raw, FIRST_MONTH, run_date)
+    data = Dataset(spark, data_dir, run_date)
+    return ingestion.pending_months(data.raw, FIRST_MONTH, data.run_date)
 
 
-def land_month(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def land_month(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Request every released month and the next one, twice, and report each outcome."""
     publisher = Dataset(spark, data_dir, run_date).publisher
     landing = LandingZone(spark, scratch_folder(spark, "landing"))
@@ -49,7 +53,7 @@ def land_month(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_
     return report.drop("source_file").fillna({"landed_rows": 0})
 
 
-def load_new_files(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def load_new_files(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Land every released month, load on two days running, and summarise the raw table."""
     data = Dataset(spark, data_dir, run_date)
     landing, raw = _land_everything(data), _existing_raw_table(data)
@@ -58,7 +62,7 @@ def load_new_files(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_
     return loaded_file_summary(raw.rows())
 
 
-def reload_all(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def reload_all(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Replace the raw table by a replay of the landing zone, run the next day's load, and summarise."""
     data = Dataset(spark, data_dir, run_date)
     landing, raw = _land_everything(data), _existing_raw_table(data)
@@ -67,7 +71,7 @@ def reload_all(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_
     return loaded_file_summary(raw.rows())
 
 
-def replace_revised_months(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def replace_revised_months(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Upsert every released month into the raw table as a whole file, and report what changed per file."""
     data = Dataset(spark, data_dir, run_date)
     raw = RawTable(spark, scratch_folder(spark, "raw"))
@@ -96,6 +100,28 @@ def replace_revised_months(spark: SparkSession, data_dir: str, run_date: date =
     )
 
 
+def landing_retention(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date | None = None,
+    temporary_days: float = 1,
+    superseded_days: float = 30,
+) -> DataFrame:
+    """The object versions that may expire at the start of the run date without making a loaded file unreplayable."""
+    data = Dataset(spark, data_dir, run_date)
+    now, periods = datetime.combine(data.run_date, time.min), map(timedelta, (temporary_days, superseded_days))
+    return versions.expirable_versions(data.landing_inventory, data.inventory_loads, now, *periods)
+
+
+def landing_restore_plan(
+    spark: SparkSession, data_dir: str, run_date: date | None = None, restore_point: datetime | None = None
+) -> DataFrame:
+    """The landed files to put back or withdraw after a bad ingestion run, and those loaded in the wrong version."""
+    data = Dataset(spark, data_dir, run_date)
+    restore_point = restore_point or datetime.combine(data.run_date, time.min) - DEFAULT_RESTORE_SPAN
+    return versions.restore_plan(data.landing_inventory, data.inventory_loads, restore_point)
+
+
 def _land_everything(data: Dataset) -> LandingZone:
     landing = LandingZone(data.spark, scratch_folder(data.spark, "landing"))
     ingestion.land_months(data.publisher, landing, data.publisher.months())

@@ -1,14 +1,16 @@
 """The raw table: every landed row exactly once, in one schema, with the file it came from."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flagfall.cluster import local_frame
-from flagfall.schemas import LOAD_HISTORY_SCHEMA, RAW_SCHEMA
-from flagfall.sources.catalog import sql_text
+from flagfall.functions.months import file_month
+from flagfall.schemas import LOAD_HISTORY_SCHEMA, RAW_PARTITIONS, RAW_SCHEMA
 from flagfall.sources.conform import as_raw_rows
 from flagfall.sources.landing import LandingZone
 from flagfall.sources.ledger import LOAD_HISTORY, Ledger
@@ -22,26 +24,35 @@ TRIPS = "trips"
 class RawTable:
     """Raw trips and their load history, stored below `root`.
 
+    Trips are one table, partitioned by the month that their file declares and then by file. A load adds a
+    file's folder and a revision swaps it whole; neither shuffles rows or touches another file.
+
     A load writes rows, then their history entries, and publishes both together. If it fails or is
-    killed at any point, readers see neither, and the next load starts from the same state. Rows go
-    from scan to write without a shuffle.
+    killed at any point, readers see neither, and the next load starts from the same state.
+    `announce` gets the published tables after every job, so that a catalog can follow.
+    Where no load time is given, it is the moment at which the load begins.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, announce: Callable[[TableSet], None] = lambda tables: None):
         self.spark = spark
         self.root = root
+        self._announce = announce
 
     def tables(self) -> TableSet:
         return TableSet(self.spark, self.root)
 
     def rows(self) -> DataFrame:
-        return self.tables().read(TRIPS, empty_schema=RAW_SCHEMA)
+        """The raw columns, without those of the partitions."""
+        return self.tables().read(TRIPS, empty_schema=RAW_SCHEMA).drop(*RAW_PARTITIONS)
 
     def history(self) -> DataFrame:
         return Ledger(self.tables()).entries()
 
     def adopt(self, rows_location: str, history_location: str | None = None) -> None:
-        """Start from an existing raw table and history. They stay where they are and are never changed."""
+        """Start from an existing raw table and history, which are never changed.
+
+        They are read where they lie until `lay_out`, which the first load or revision calls.
+        """
         tables = self.tables()
         if tables.version:
             raise ValueError(f"The raw table at {self.root} already has content.")
@@ -49,39 +60,56 @@ class RawTable:
         if history_location:
             tables.adopt(LOAD_HISTORY, history_location, LOAD_HISTORY_SCHEMA)
         tables.publish()
+        self._announce(tables)
+
+    def lay_out(self) -> TableSet:
+        """Copy adopted rows into partitions, unless that was done before. Returns the published tables."""
+        tables = self.tables()
+        if TRIPS in tables and not tables.partition_columns(TRIPS):
+            tables.replace(TRIPS, _with_partitions(tables.read(TRIPS)), RAW_PARTITIONS)
+            tables.publish()
+            self._announce(tables)
+        return tables
 
     def load_new_files(
-        self, landing: LandingZone, loaded_at: datetime, among: Iterable[str] | None = None
+        self, landing: LandingZone, loaded_at: datetime | None = None, among: Iterable[str] | None = None
     ) -> list[str]:
         """Append the landed files that the history lacks, and return their paths.
 
         A listed path is skipped even if its content has changed. `among` narrows the load to some paths.
         """
-        tables = self.tables()
+        tables, loaded_at = self.tables(), loaded_at or datetime.now()
         paths = Ledger(tables).unrecorded(landing.paths() if among is None else among)
         if paths:
-            tables.append(TRIPS, self._read(landing, paths, loaded_at))
+            tables, rows = self.lay_out(), self._read(landing, paths, loaded_at)
+            if _partitions_of(tables, paths):
+                # An adopted table may hold rows of a path that its history lacks. They share the new folder.
+                rows = rows.unionByName(rows_of_files(tables, paths))
+                _count_restatement(tables)
+            tables.swap(TRIPS, rows, RAW_PARTITIONS)
             self.record_load(tables, paths, loaded_at)
+        self._announce(tables)
         log.info("Loaded %d new file(s)", len(paths))
         return paths
 
-    def reload_files(self, landing: LandingZone, paths: Sequence[str], loaded_at: datetime) -> None:
-        """Load files in place of whatever rows they brought before. Other files' rows aren't rewritten."""
+    def reload_files(self, landing: LandingZone, paths: Sequence[str], loaded_at: datetime | None = None) -> None:
+        """Load files in place of whatever rows they brought before."""
         if not paths:
             return
-        tables = self.tables()
-        tables.withdraw(TRIPS, f"_source_file IN ({', '.join(map(sql_text, paths))})")
-        tables.append(TRIPS, self._read(landing, paths, loaded_at))
-        Ledger(tables).record(paths, loaded_at)
-        tables.publish(restatements=restatements(tables) + 1)
+        tables, loaded_at = self.lay_out(), loaded_at or datetime.now()
+        tables.swap(TRIPS, self._read(landing, paths, loaded_at), RAW_PARTITIONS, _partitions_of(tables, paths))
+        _count_restatement(tables)
+        self.record_load(tables, paths, loaded_at)
+        self._announce(tables)
 
-    def reload_all(self, landing: LandingZone, loaded_at: datetime) -> list[str]:
+    def reload_all(self, landing: LandingZone, loaded_at: datetime | None = None) -> list[str]:
         """Replace all rows and the history by replaying the landing zone, as after a fix to the load."""
-        tables = self.tables()
-        paths = landing.paths()
-        tables.replace(TRIPS, self._read(landing, paths, loaded_at))
+        tables, paths, loaded_at = self.tables(), landing.paths(), loaded_at or datetime.now()
+        tables.replace(TRIPS, self._read(landing, paths, loaded_at), RAW_PARTITIONS)
         Ledger(tables).start_over(paths, loaded_at)
-        tables.publish(restatements=restatements(tables) + 1)
+        _count_restatement(tables)
+        tables.publish()
+        self._announce(tables)
         log.info("Reloaded %d file(s)", len(paths))
         return paths
 
@@ -91,11 +119,30 @@ class RawTable:
         tables.publish()
 
     def _read(self, landing: LandingZone, paths: Sequence[str], loaded_at: datetime) -> DataFrame:
-        if not paths:
-            return local_frame(self.spark, [], RAW_SCHEMA)
-        return as_raw_rows(landing.open(paths), loaded_at)
+        rows = as_raw_rows(landing.open(paths), loaded_at) if paths else local_frame(self.spark, [], RAW_SCHEMA)
+        return _with_partitions(rows)
+
+
+def rows_of_files(tables: TableSet, paths: Sequence[str]) -> DataFrame:
+    """The raw rows of some files. Once the table is laid out, no other file's folder is opened."""
+    only = _partitions_of(tables, paths) if TRIPS in tables and tables.partition_columns(TRIPS) else None
+    return tables.read(TRIPS, RAW_SCHEMA, only).where(F.col("_source_file").isin(paths))
 
 
 def restatements(tables: TableSet) -> int:
     """How often loaded rows were replaced. Tables kept up file by file must start over when it changes."""
     return tables.notes.get("restatements", 0)
+
+
+def _count_restatement(tables: TableSet) -> None:
+    tables.notes["restatements"] = restatements(tables) + 1
+
+
+def _with_partitions(raw: DataFrame) -> DataFrame:
+    """A path may be too long for a folder's name, so its digest stands for it. In a load, both values are constants."""
+    return raw.withColumns(dict(zip(RAW_PARTITIONS, [file_month("_source_file"), F.md5("_source_file")])))
+
+
+def _partitions_of(tables: TableSet, paths: Iterable[str]) -> list[str]:
+    keys = {md5(path.encode(), usedforsecurity=False).hexdigest() for path in paths}
+    return [partition for partition in tables.folders(TRIPS) if partition.rpartition("=")[2] in keys]

@@ -2,46 +2,40 @@
 
 Spark's overwrite mode deletes a table before it writes the new one, and cannot tie two writes
 together, so a job that dies midway leaves a mart missing or rows unrecorded. Here every write goes
-to a fresh folder, and a small manifest, written last, lists the folders that count.
+to a fresh folder, and a small manifest, written last, names the one folder of each table or partition.
 """
 
 import json
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flagfall.cluster import local_frame, union_all
+from flagfall.cluster import local_frame
 from flagfall.sources.filesystem import FileSystem, literal_path
 
 _MANIFESTS = "_manifests"
 
 
-class Part(NamedTuple):
-    """A folder of a table, and the SQL condition that those of its rows meet which still count."""
-
-    location: str
-    condition: str
-
-
 class TableSet:
     """The tables below `root` as last published, plus the changes made through this object.
 
     Nobody else sees those changes before `publish`. Use one writer at a time: of two that start
     from the same version, the later one fails to publish.
 
-    `notes` holds small JSON values that are published with the tables, such as a run date.
+    A partition is named as Spark names its folder, such as `month=2024-01-01`. An unpartitioned table has
+    the single partition `""`. `notes` holds small JSON values that are published with the tables.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._files = FileSystem(spark, root)
-        versions = [int(entry.name.removesuffix(".json")) for entry in self._files.entries(_MANIFESTS)]
-        self.version = max(versions, default=0)
-        manifest = json.loads(self._files.read_text(_manifest_path(self.version))) if versions else {}
-        self._tables: dict[str, dict] = manifest.get("tables", {})
+        newest = next(self._manifests_newest_first(_MANIFESTS), None)
+        manifest = json.loads(self._files.read_text(newest)) if newest else {}
+        self.version: int = manifest.get("version", 0)
         self.notes: dict = manifest.get("notes", {})
+        self._tables: dict[str, dict] = manifest.get("tables", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -49,78 +43,81 @@ class TableSet:
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._tables[name]["schema"])
 
-    def parts(self, name: str) -> list[Part]:
-        """The table's folders in the order in which they were added."""
-        return [Part(self._location(part), _condition(part)) for part in self._listed_parts(name)]
+    def partition_columns(self, name: str) -> list[str]:
+        return self._tables[name]["partition_by"]
+
+    def folders(self, name: str) -> dict[str, str]:
+        """Where each partition of a table lies."""
+        table = self._tables.get(name, {"folders": {}})
+        if "adopted" in table:
+            return {"": table["adopted"]}
+        return {partition: self._files.url(folder) for partition, folder in table["folders"].items()}
 
-    def read(self, name: str, empty_schema: StructType | None = None, from_part: int = 0) -> DataFrame:
-        """The table's rows, or those appended from some part on.
+    def read(self, name: str, empty_schema: StructType | None = None, only: Iterable[str] | None = None) -> DataFrame:
+        """The table's rows, or those in `only` some partitions, in which case no other is even listed.
 
         Given `empty_schema`, a table that was never written reads as empty.
         """
-        if name not in self and empty_schema is not None:
-            return local_frame(self.spark, [], empty_schema)
-        by_condition: dict[str, list[str]] = {}
-        for location, condition in self.parts(name)[from_part:]:
-            by_condition.setdefault(condition, []).append(literal_path(location))
-        reader = self.spark.read.schema(self.schema(name))
-        return union_all(reader.parquet(*paths).where(condition) for condition, paths in by_condition.items())
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        schema = self.schema(name) if name in self or empty_schema is None else empty_schema
+        folders = self.folders(name)
+        paths = [literal_path(folders[key]) for key in (folders if only is None else only) if key in folders]
+        if not paths:
+            return local_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema)
+        if not self.partition_columns(name):
+            return reader.parquet(*paths)
+        return reader.option("basePath", self._files.url(name)).parquet(*paths).select(schema.names)
+
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the table's whole content. Returns them as stored."""
-        return self._write(name, rows, kept_parts=[])
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` without touching earlier ones. Returns the added rows as stored."""
-        return self._write(name, rows, kept_parts=self._listed_parts(name))
+        return self.swap(name, rows, partition_by, emptied=self.folders(name))
+
+    def swap(self, name: str, rows: DataFrame, partition_by: Sequence[str], emptied: Iterable[str] = ()) -> DataFrame:
+        """Replace the partitions that `rows` fall in, and those `emptied`, each whole. Returns `rows` as stored."""
+        folder, emptied = f"{name}/write={self.version + 1:06}-{uuid4().hex}", set(emptied)
+        rows.write.partitionBy(*partition_by).parquet(self._files.url(folder))
+        written = [folder]
+        for _ in partition_by:
+            written = [f"{parent}/{entry.name}" for parent in written for entry in self._files.entries(parent)]
+        fresh = {path[len(folder) + 1 :]: path for path in written}
+        kept = {key: path for key, path in self._tables.get(name, {}).get("folders", {}).items() if key not in emptied}
+        self._tables[name] = _description(rows.schema, partition_by) | {"folders": kept | fresh}
+        return self.read(name, only=fresh)
 
     def adopt(self, name: str, location: str, schema: StructType) -> None:
         """Make Parquet data that lies elsewhere the table's content, without copying or ever changing it."""
-        part = {"adopted": FileSystem(self.spark, location).root, "withdrawn": []}
-        self._tables[name] = {"schema": schema.jsonValue(), "parts": [part]}
-
-    def withdraw(self, name: str, condition_sql: str) -> None:
-        """Hide the rows stored so far that meet a condition, without rewriting the others."""
-        for part in self._listed_parts(name):
-            if condition_sql not in part["withdrawn"]:
-                part["withdrawn"].append(condition_sql)
+        self._tables[name] = _description(schema, ()) | {"adopted": FileSystem(self.spark, location).root}
 
     def publish(self, **notes) -> None:
         """Show all changes to other readers at once, together with any new `notes`."""
         self.notes.update(notes)
-        draft = f"{_MANIFESTS}/_draft-{uuid4().hex}"
-        self._files.create_text(draft, json.dumps({"tables": self._tables, "notes": self.notes}))
-        self._files.move_into_place(draft, _manifest_path(self.version + 1))
-        self.version += 1
-
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes. They can expire once no running job needs them."""
-        used = {part.location for name in self._tables for part in self.parts(name)}
-        written = (
-            self._files.url(f"{table.name}/{part.name}")
-            for table in self._files.entries("")
-            if table.is_folder
-            for part in self._files.entries(table.name)
-        )
-        return sorted(set(written) - used)
-
-    def _write(self, name: str, rows: DataFrame, kept_parts: list[dict]) -> DataFrame:
-        part = {"folder": f"{name}/{self.version + 1:06}-{uuid4().hex}", "withdrawn": []}
-        rows.write.parquet(self._location(part))
-        stored = self.spark.read.schema(rows.schema).parquet(literal_path(self._location(part)))
-        self._tables[name] = {"schema": stored.schema.jsonValue(), "parts": [*kept_parts, part]}
-        return stored
-
-    def _listed_parts(self, name: str) -> list[dict]:
-        return self._tables[name]["parts"] if name in self else []
-
-    def _location(self, part: dict) -> str:
-        return part.get("adopted") or self._files.url(part["folder"])
-
-
-def _manifest_path(version: int) -> str:
-    return f"{_MANIFESTS}/{version:06}.json"
-
-
-def _condition(part: dict) -> str:
-    return " AND ".join(f"({withdrawn}) IS NOT TRUE" for withdrawn in part["withdrawn"]) or "TRUE"
+        version, draft = self.version + 1, f"{_MANIFESTS}/_draft-{uuid4().hex}"
+        self._files.create_text(draft, json.dumps({"version": version, "tables": self._tables, "notes": self.notes}))
+        # No folder holds more than a hundred names, so finding the newest costs the same at any age.
+        self._files.move_into_place(draft, "{}/{}{}/{}{}/{}{}/{}{}.json".format(_MANIFESTS, *f"{version:08}"))
+        self.version = version
+
+    def unused_paths(self, also_in_use: Iterable[str] = ()) -> list[str]:
+        """What superseded and unfinished writes have left. It can expire once no running job needs it."""
+        newest = next(self._manifests_newest_first(_MANIFESTS), _MANIFESTS)
+        used = {self._files.url(newest), *also_in_use}.union(*(self.folders(name).values() for name in self._tables))
+        above_used = {url[:cut] for url in used for cut, char in enumerate(url) if char == "/"}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for entry in self._files.entries(folder):
+                url = self._files.url(f"{folder}/{entry.name}")
+                if url in above_used:
+                    yield from unused_in(f"{folder}/{entry.name}")
+                elif url not in used:
+                    yield url
+
+        tables = [entry.name for entry in self._files.entries("") if entry.is_folder]
+        return sorted(url for folder in (*tables, _MANIFESTS) for url in unused_in(folder))
+
+    def _manifests_newest_first(self, folder: str) -> Iterator[str]:
+        for name, is_folder in sorted(self._files.entries(folder), reverse=True):
+            yield from self._manifests_newest_first(f"{folder}/{name}") if is_folder else [f"{folder}/{name}"]
+
+
+def _description(schema: StructType, partition_by: Sequence[str]) -> dict:
+    return {"schema": schema.toNullable().jsonValue(), "partition_by": list(partition_by)}

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flagfall.functions.clock import month_of
 from flagfall.functions.measures import row_count, total_revenue, trip_count
 from flagfall.functions.validity import has_plausible_times
 from flagfall.operators import marts
@@ -26,6 +27,7 @@ ALERT_MIN_ROWS = 2
 ALERT_PERCENT = 2
 
 _CONTENT = "content"
+_MONTH = "month"
 
 
 class LiveTable:
@@ -41,31 +43,36 @@ class LiveTable:
         self.state_partitions = state_partitions
 
     def read(self) -> DataFrame:
-        return TableSet(self.spark, self.root).read(_CONTENT)
+        return TableSet(self.spark, self.root).read(_CONTENT).drop(_MONTH)
 
     def replace_from(
         self, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> StreamingQuery:
         """After each batch, store `finish` of all running totals. For totals with few keys."""
-        return self._start(totals, "complete", lambda _, batch: finish(batch))
+        return self._start(totals, "complete", lambda tables, batch: tables.replace(_CONTENT, finish(batch)))
 
-    def upsert_from(self, totals: DataFrame, keys: Sequence[str]) -> StreamingQuery:
-        """After each batch, merge in the totals that it changed."""
+    def upsert_from(self, totals: DataFrame, keys: Sequence[str], time_key: str) -> StreamingQuery:
+        """After each batch, merge in the totals that it changed. Only their months of `time_key` are rewritten."""
 
-        def merged(tables: TableSet, changed: DataFrame) -> DataFrame:
-            return _upsert(tables.read(_CONTENT), changed, keys) if _CONTENT in tables else changed
+        def merge(tables: TableSet, changed: DataFrame) -> None:
+            # Reading a batch advances the stream's state, so it is kept for its second use.
+            changed.persist()
+            try:
+                months = [f"{_MONTH}={month}" for (month,) in changed.select(_MONTH).distinct().collect()]
+                stored = tables.read(_CONTENT, changed.schema, only=months)
+                tables.swap(_CONTENT, _upsert(stored, changed, keys).repartition(_MONTH), [_MONTH])
+            finally:
+                changed.unpersist()
 
-        return self._start(totals, "update", merged)
+        return self._start(totals.withColumn(_MONTH, month_of(F.col(time_key))), "update", merge)
 
-    def _start(
-        self, totals: DataFrame, output_mode: str, content: Callable[[TableSet, DataFrame], DataFrame]
-    ) -> StreamingQuery:
+    def _start(self, totals: DataFrame, mode: str, write: Callable[[TableSet, DataFrame], object]) -> StreamingQuery:
         def store(batch: DataFrame, _batch_id: int) -> None:
             tables = TableSet(batch.sparkSession, self.root)
-            tables.replace(_CONTENT, content(tables, batch))
+            write(tables, batch)
             tables.publish()
 
-        return start_stream(totals, store, self.root, self.every, output_mode, self.state_partitions)
+        return start_stream(totals, store, self.root, self.every, mode, self.state_partitions)
 
 
 def start_revenue_mart(raw_stream: DataFrame, zones: DataFrame, run_date: date, table: LiveTable) -> StreamingQuery:
@@ -97,7 +104,7 @@ def start_demand_windows(
             "total_revenue",
         )
     )
-    return table.upsert_from(hours, ["pu_borough", "window_start"])
+    return table.upsert_from(hours, ["pu_borough", "window_start"], time_key="window_start")
 
 
 def start_quarantine_alerts(raw_stream: DataFrame, run_date: date, table: LiveTable) -> StreamingQuery:
@@ -120,7 +127,7 @@ def _standing_alerts(counts: DataFrame) -> DataFrame:
 
 
 def _upsert(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Changed rows in place of stored ones. `changed` is read once, as reading it advances the state."""
+    """Changed rows in place of stored ones."""
     values = F.struct(*(name for name in stored.columns if name not in keys))
     both = stored.select(*keys, values.alias("old")).join(changed.select(*keys, values.alias("new")), keys, "full")
     return both.select(*keys, F.coalesce("new", "old").alias("row")).select(*keys, "row.*")

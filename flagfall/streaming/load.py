@@ -4,16 +4,16 @@ from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flagfall.cluster import union_all
 from flagfall.functions.months import LANDING_PREFIX
 from flagfall.incremental.split import StoredSplit
 from flagfall.operators.staging import stage_trips
 from flagfall.sources.filesystem import literal_path
-from flagfall.sources.landing import LandingZone
+from flagfall.sources.landing import REVISIONS, LandingZone
 from flagfall.sources.raw_table import RawTable
-from flagfall.streaming.runner import start_stream, watch_files
+from flagfall.streaming.runner import start_stream, start_writer, watch_files
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length long, content binary"
 
@@ -24,34 +24,24 @@ def start_file_load(
     """Watch the landing zone and append each new file to the raw table exactly once.
 
     A Parquet stream has one fixed schema, which drifting files would break. So the stream carries
-    only file names, and each batch is an ordinary load of those files. The load history makes a
-    replayed batch harmless, and lets batch loads and this stream take turns on the same table.
+    only file names, and any arrival starts an ordinary load of every complete file that the history
+    lacks. That includes a month whose first copy broke off and whose second lies among the revisions.
+    The history makes a replayed batch harmless, and lets batch loads and this stream take turns.
     """
-    landing.files.make_folder(LANDING_PREFIX)
-    pieces = (
-        watch_files(landing.spark)
-        .format("binaryFile")
-        .schema(_LISTING_SCHEMA)
-        .load(literal_path(landing.files.url(LANDING_PREFIX)))
-    )
-    below_root = F.substr("path", F.lit(len(landing.files.url("")) + 1))
-    landed_path = F.regexp_replace(below_root, r"(?<=\.parquet)/.*", "")
+    arrivals = []
+    for folder in (LANDING_PREFIX, REVISIONS):
+        landing.files.make_folder(folder)
+        reader = watch_files(landing.spark).format("binaryFile").schema(_LISTING_SCHEMA)
+        arrivals.append(reader.load(literal_path(landing.files.url(folder))).select("path"))
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        # A file that is still arriving is left to the batch that brings its last piece.
-        arrived = {row.path for row in batch.distinct().collect()}
-        raw.load_new_files(landing, now(), among=arrived.intersection(landing.paths()))
+    def load(_arrived: DataFrame, _batch_id: int) -> None:
+        raw.load_new_files(landing, now())
 
-    return start_stream(pieces.select(landed_path.alias("path")), load, raw.root, every)
+    return start_stream(union_all(arrivals), load, raw.root, every)
 
 
 def start_validity_split(
     raw_stream: DataFrame, split: StoredSplit, run_date: date, every: str | None = None
 ) -> StreamingQuery:
-    """Stage arriving trips and append them to the valid or the quarantined table, exactly once."""
-    split.require_run_date(run_date)
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        split.add_batch(stage_trips(batch), batch_id, run_date)
-
-    return start_stream(raw_stream, route, split.root, every)
+    """Stage arriving trips and append them to the valid or the quarantined side, exactly once, in one write."""
+    return start_writer(split.appender(stage_trips(raw_stream), run_date), split.root, every)

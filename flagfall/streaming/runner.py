@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from flagfall.schemas import RAW_SCHEMA
 from flagfall.sources.filesystem import literal_path
@@ -27,6 +27,15 @@ def read_raw_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
     return watch_files(spark, files_per_batch).schema(RAW_SCHEMA).parquet(literal_path(folder))
 
 
+def start_writer(writer: DataStreamWriter, root: str, every: str | None) -> StreamingQuery:
+    """Start a stream whose progress is kept below `root`, beside the tables that it writes.
+
+    With `every` (such as '5 minutes') it keeps running; without, it stops once it has caught up.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{root}/_stream").trigger(**trigger).start()
+
+
 def start_stream(
     rows: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
@@ -35,25 +44,17 @@ def start_stream(
     output_mode: str = "append",
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start a stream whose progress is kept below `root`, beside the tables that it writes.
-
-    With `every` (such as '5 minutes') it keeps running; without, it stops once it has caught up.
+    """Like `start_writer`, for a stream that hands each batch to a function.
 
     Trips are pre-aggregated in the tasks that scan them, so state follows the number of keys and
     not the cluster's size. `state_partitions` says how many stores it is spread over.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{root}/_stream")
-        .foreachBatch(handle_batch)
-        .trigger(**trigger)
-    )
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
     # A stream copies the session's settings when it starts, so they can be restored right away.
     settings = rows.sparkSession.conf
     usual_partitions = settings.get(_SHUFFLE_PARTITIONS)
     settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual_partitions)
     try:
-        return writer.start()
+        return start_writer(writer, root, every)
     finally:
         settings.set(_SHUFFLE_PARTITIONS, usual_partitions)

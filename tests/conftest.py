@@ -3,7 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.tables import write_awkward_tables, write_tables
+from flagfall.dataset import RUN_DATE_VARIABLE
+from tests.tables import RUN_DATE, write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,14 +30,25 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def fixed_run_date(monkeypatch):
+    monkeypatch.setenv(RUN_DATE_VARIABLE, RUN_DATE.isoformat())
+
+
+def exported_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return exported_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return exported_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,8 @@
 """The command line, from an empty folder to a report."""
 
 import shlex
+from datetime import datetime
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -52,7 +54,32 @@ def test_single_steps_lead_to_a_report(spark, run, tmp_path, capsys, request):
     for line in ("query quarantine_summary --data {tmp}/warehouse", select, "unused {at}", "queries"):
         assert run(line) == 0
     printed = capsys.readouterr().out
-    assert all(text in printed for text in ("reversed", "Alpha Meters", "/raw/trips/000001-", "zone_flow_rank"))
+    assert all(text in printed for text in ("reversed", "Alpha Meters", "/raw/trips/write=000001-", "zone_flow_rank"))
+
+
+def test_audits_and_models_run_on_a_warehouse_and_its_source(run, tmp_path):
+    def result(query, *columns):
+        output = tmp_path / uuid4().hex
+        assert run(f"query {query} --data {{tmp}}/warehouse --output {output}") == 0
+        return {tuple(row.values()) for row in pq.read_table(output, columns=list(columns)).to_pylist()}
+
+    assert run("monthly {at} {source} {lookups} --run-date 2024-04-01") == 0
+    # January is offered again with one more trip, and with one whose times are in seconds instead of microseconds.
+    in_seconds = trip("1970-01-01 00:28:24.448800", 0.0006)
+    offer_month(tmp_path / "source", JANUARY, old_layout([trip(), trip(total_amount=30.0), in_seconds]))
+
+    assert result("load_history_audit", "status", "raw_rows") == {("ok", 2)}
+    assert ("cbd_congestion_fee", "missing") in result("layout_drift_report {source}", "field", "change")
+    assert result("epoch_unit_audit", "unit", "row_count") == {("microseconds", 2)}
+    assert result("epoch_unit_audit {source}", "unit", "row_count") == {("microseconds", 2), ("seconds", 1)}
+    assert result("epoch_repair_preview {source}", "pickup_datetime") == {(datetime(2024, 1, 5, 10),)}
+    assert result("source_revision_diff {source}", "unchanged_rows", "removed_rows", "added_rows") == {(1, 1, 2)}
+    assert result("revision_revenue_impact {source}", "trip_change", "revenue_change") == {(1, 30.0)}
+
+    assert len(result("borough_demand_forecast --forecast-month 2024-02-01", "hour_start")) == 29 * 24
+    assert result("card_tip_model --scored-from 2024-01-01", "tip_probability") == {(0.5,)}
+    with pytest.raises(SystemExit, match="takes no scored_from"):
+        result("fare_anomalies --scored-from 2024-01-01")
 
 
 def test_streams_run_as_one_job_and_fail_loudly(spark, run, tmp_path):
@@ -66,11 +93,12 @@ def test_streams_run_as_one_job_and_fail_loudly(spark, run, tmp_path):
     with pytest.raises(ValueError, match="made for 2024-04-01"):
         run(stream + "2024-05-01")
     assert spark.streams.active == []
+    assert run("requalify --tables {tmp}/live --run-date 2024-05-01") == 0
 
     # This file is broken on purpose.
     (tmp_path / "inbox/third.parquet").write_text("not Parquet")
     with pytest.raises(StreamingQueryException, match="third.parquet"):
-        run(stream + "2024-04-01")
+        run(stream + "2024-05-01")
     assert spark.streams.active == []
 
 

@@ -21,6 +21,7 @@ from tests.tables import (
     LOADED_AT,
     RUN_DATE,
     VENDORS,
+    ZONES,
     fact_frame,
     lookups,
     raw_frame,
@@ -35,25 +36,42 @@ def load(warehouse, month, trips):
     warehouse.raw.load_new_files(warehouse.landing, LOADED_AT)
 
 
-def test_following_the_raw_table_equals_a_rebuild(spark):
-    warehouse = Warehouse.scratch(spark)
+def assert_refresh_equals_rebuild(warehouse, run_date=RUN_DATE, zones=ZONES, vendors=VENDORS):
+    current = lookups(warehouse.spark, zones, vendors)
+    refresh_warehouse(warehouse, current, run_date, LOADED_AT)
+    fact = fact_from_raw(warehouse.raw.rows(), zone_frame(warehouse.spark, zones), run_date)
+    rebuilt = [fact, marts.revenue_by_borough_hour(fact), marts.vendor_performance(fact, current.vendors)]
+    tables = [warehouse.spark.table(warehouse.catalog.full_name("incremental", name)) for name in GATED_TABLES]
+    for refreshed, expected in zip(tables, rebuilt, strict=True):
+        assert rows_of(refreshed, *expected.columns) == rows_of(expected)
+    return [set(table.inputFiles()) for table in tables]
+
+
+def test_following_the_run_date_and_the_lookups_equals_a_rebuild(spark):
+    warehouse, december, january = Warehouse.scratch(spark), date(2026, 12, 1), date(2027, 1, 31)
+    grown = [*ZONES, (7, "Hills", "Newtown", "Outer")]
+    trips = [trip(day, pu=pu, vendorid=pu) for day in ("2024-01-05", "2026-11-01", "2027-01-01") for pu in (1, 3, 7)]
+    load(warehouse, JANUARY, trips)
+    first_fact_files = assert_refresh_equals_rebuild(warehouse)[0]
+    assert_refresh_equals_rebuild(warehouse, december)
+    load(warehouse, FEBRUARY, trips)
+    files = assert_refresh_equals_rebuild(warehouse, january, grown)
+    assert first_fact_files < files[0] and assert_refresh_equals_rebuild(warehouse, january, grown) == files
 
-    def assert_catches_up():
-        refresh_warehouse(warehouse, lookups(spark), RUN_DATE, LOADED_AT)
-        fact = fact_from_raw(warehouse.raw.rows(), zone_frame(spark), RUN_DATE)
-        rebuilt = [fact, marts.revenue_by_borough_hour(fact), marts.vendor_performance(fact, lookups(spark).vendors)]
-        for name, expected in zip(GATED_TABLES, rebuilt, strict=True):
-            refreshed = spark.table(warehouse.catalog.full_name("incremental", name))
-            assert rows_of(refreshed, *expected.columns) == rows_of(expected)
+    assert_refresh_equals_rebuild(warehouse, january, grown, [*VENDORS, (3, "Newcomer")])
+    assert_refresh_equals_rebuild(warehouse, january, [(1, "Hills", "Pier", "Core"), *grown[1:]])
 
+
+def test_following_the_raw_table_equals_a_rebuild(spark):
+    warehouse = Warehouse.scratch(spark)
     load(warehouse, JANUARY, [trip(), trip(), trip(fare_amount=0.0)])
-    assert_catches_up()
+    assert_refresh_equals_rebuild(warehouse)
     load(warehouse, FEBRUARY, [trip(), trip("2024-02-02 23:00:00", pu=4, vendorid=2), trip(pu=6, total_amount=None)])
-    assert_catches_up()
-    assert_catches_up()
+    assert_refresh_equals_rebuild(warehouse)
+    assert_refresh_equals_rebuild(warehouse)
     warehouse.landing.land(raw_frame(spark, [trip(vendorid=7)]), landing_path(JANUARY))
     warehouse.raw.reload_files(warehouse.landing, [landing_path(JANUARY)], LOADED_AT)
-    assert_catches_up()
+    assert_refresh_equals_rebuild(warehouse)
 
 
 def test_catching_up_doesnt_open_earlier_loads(spark, tmp_path):
@@ -61,8 +79,7 @@ def test_catching_up_doesnt_open_earlier_loads(spark, tmp_path):
     load(warehouse, JANUARY, [trip()])
     mart.catch_up(warehouse.raw.tables(), zone_frame(spark), RUN_DATE, LOADED_AT)
     # The first load's files are ruined on purpose, so that any attempt to read them fails.
-    for piece in tmp_path.glob("raw/trips/*/*.parquet"):
-        piece.write_text("ruined")
+    assert [piece.write_text("ruined") for piece in tmp_path.glob("raw/trips/**/*.parquet")]
 
     load(warehouse, FEBRUARY, [trip()])
     mart.catch_up(warehouse.raw.tables(), zone_frame(spark), RUN_DATE, LOADED_AT)
@@ -85,7 +102,7 @@ def test_requalifying_equals_a_fresh_split(spark, tmp_path):
     ahead = [trip("2026-11-01"), trip("2026-11-01"), trip("2027-02-27 23:59:59")]
     staged = staged_frame(spark, [trip(), *ahead, trip("2027-02-28"), trip("2026-12-01", -1), trip("2026-12-01", None)])
     split = StoredSplit(spark, str(tmp_path))
-    split.add_batch(staged, 0, RUN_DATE)
+    split.start(staged, RUN_DATE)
     earlier_files = set(split.read(VALID).inputFiles())
 
     assert rows_of(split.requalify(later)) == rows_of(staged_frame(spark, ahead))
@@ -97,7 +114,7 @@ def test_requalifying_equals_a_fresh_split(spark, tmp_path):
     with pytest.raises(ValueError, match="cannot move back"):
         split.requalify(RUN_DATE)
     with pytest.raises(ValueError, match="requalify it"):
-        split.add_batch(staged, 1, RUN_DATE)
+        split.appender(staged, RUN_DATE)
 
 
 def test_unlisted_vendors_are_inserted_once(spark):

@@ -82,6 +82,11 @@ def test_only_suspected_repeats_are_shuffled_in_full(spark, small_dir, plan_of):
     assert re.search("BroadcastHashJoin .*? LeftSemi", plan.rsplit("Exchange hashpartitioning(fingerprint", 1)[1])
 
 
+def test_only_charges_that_may_be_reversed_are_shuffled(spark, small_dir, plan_of):
+    plan = "".join(plan_of(QUERIES["fare_reversal_matching"](spark, small_dir)))
+    assert re.search("BroadcastHashJoin .*? LeftSemi", plan.rsplit("Exchange hashpartitioning(vendor_id", 1)[1])
+
+
 @pytest.fixture
 def nothing_is_small(session_setting, monkeypatch):
     monkeypatch.setattr(cluster, "BROADCAST_LIMIT_BYTES", 0)
@@ -89,7 +94,16 @@ def nothing_is_small(session_setting, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "name", ["vendor_performance", "route_fare_outliers", "file_quality_scorecard", "repeated_trips_audit"]
+    "name",
+    [
+        "concurrent_trips_peak",
+        "fare_reversal_matching",
+        "file_quality_scorecard",
+        "landing_restore_plan",
+        "repeated_trips_audit",
+        "route_fare_outliers",
+        "vendor_performance",
+    ],
 )
 def test_results_hold_without_broadcasts(spark, awkward_dir, nothing_is_small, name):
     assert_matches_plain_sql(spark, QUERIES[name], awkward_dir)

@@ -117,7 +117,7 @@ def test_a_stopped_load_is_finished_by_the_next(raw, landing, land, last_step):
     land("raw/a.parquet", new_layout(TRIPS))
     with patch.object(*last_step, side_effect=InterruptedError), pytest.raises(InterruptedError):
         raw.load_new_files(landing, NEXT_DAY)
-    assert raw.tables().unused_folders() and raw.rows().isEmpty()
+    assert raw.tables().unused_paths() and raw.rows().isEmpty()
 
     raw.load_new_files(landing, LOADED_AT)
     assert rows_of(raw.rows()) == as_loaded(TRIPS, "raw/a.parquet")
@@ -150,7 +150,7 @@ def test_a_revised_month_replaces_its_file_and_survives_a_replay(spark, raw, lan
     for month in (JANUARY, FEBRUARY):
         land(landing_path(month), new_layout(TRIPS))
     raw.load_new_files(landing, LOADED_AT)
-    untouched_files = set(raw.rows().inputFiles())
+    earlier_files = set(raw.rows().inputFiles())
     revision = [trip(total_amount=99.0)]
     for month in (FEBRUARY, MARCH):
         offer_month(tmp_path / "source", month, new_layout(revision))
@@ -161,7 +161,8 @@ def test_a_revised_month_replaces_its_file_and_survives_a_replay(spark, raw, lan
     for _ in range(2):
         replace_months(publisher, landing, raw, [FEBRUARY, MARCH], LOADED_AT)
         assert rows_of(raw.rows()) == expected
-    assert untouched_files <= set(raw.rows().inputFiles())
+    january_files = {path for path in earlier_files if f"_file_month={JANUARY}" in path}
+    assert january_files and earlier_files & set(raw.rows().inputFiles()) == january_files
 
     raw.reload_all(landing, LOADED_AT)
     assert rows_of(raw.rows()) == expected
@@ -169,6 +170,14 @@ def test_a_revised_month_replaces_its_file_and_survives_a_replay(spark, raw, lan
         replace_months(publisher, landing, raw, [JANUARY], LOADED_AT)
 
 
+def test_a_file_revised_to_nothing_loses_its_rows(raw, landing, land):
+    land("raw/a.parquet", new_layout(TRIPS))
+    raw.load_new_files(landing, LOADED_AT)
+    land("raw/a.parquet", new_layout([]))
+    raw.reload_files(landing, ["raw/a.parquet"], NEXT_DAY)
+    assert raw.rows().isEmpty() and raw.history().count() == 2
+
+
 def test_a_path_with_quotes_can_be_reloaded(raw, landing, land):
     path = "raw/it's \"final\" ${user.name}.parquet"
     land(path, new_layout(TRIPS))

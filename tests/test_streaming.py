@@ -1,7 +1,7 @@
 """Streams must equal their batch forms across batch boundaries, restarts and replayed batches."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 from itertools import count
 from unittest.mock import patch
 
@@ -12,6 +12,7 @@ from flagfall.incremental.split import QUARANTINED, VALID, StoredSplit
 from flagfall.operators import marts
 from flagfall.operators.staging import quarantined_trips, valid_trips
 from flagfall.plans.warehouse import Warehouse
+from flagfall.sources.filesystem import FileSystem
 from flagfall.sources.tables import TableSet
 from flagfall.streaming import live_tables
 from flagfall.streaming.load import start_file_load, start_validity_split
@@ -24,6 +25,7 @@ from tests.tables import (
     lookups,
     new_layout,
     old_layout,
+    raw_frame,
     raw_layout,
     staged_frame,
     trip,
@@ -81,14 +83,32 @@ def stream_everything(arrive, stream):
     return run
 
 
-def test_validity_split(spark, tmp_path, stream_everything):
+def test_validity_split(spark, tmp_path, arrive, stream):
     split = StoredSplit(spark, str(tmp_path / "split"))
-    stream_everything(lambda trips: start_validity_split(trips, split, RUN_DATE))
+    for number, batch in enumerate(BATCHES):
+        arrive(batch)
+        start_validity_split(stream(), split, RUN_DATE).awaitTermination()
+        if number == 1:
+            # As if the job had died after storing the batch but before noting so, which makes Spark replay it.
+            (tmp_path / "split/_stream/commits/1").unlink()
+            (tmp_path / "split/_stream/commits/.1.crc").unlink(missing_ok=True)
     staged = staged_frame(spark, ALL_TRIPS)
     assert rows_of(split.read(VALID)) == rows_of(valid_trips(staged, RUN_DATE))
     assert rows_of(split.read(QUARANTINED)) == rows_of(quarantined_trips(staged, RUN_DATE))
 
 
+def test_a_streamed_split_can_move_to_a_later_run_date(spark, tmp_path, arrive, stream):
+    split, later = StoredSplit(spark, str(tmp_path / "split")), date(2027, 1, 1)
+    trips = [trip(), trip("2026-12-01"), trip("2090-01-01")]
+    arrive(trips)
+    start_validity_split(stream(), split, RUN_DATE).awaitTermination()
+    assert split.requalify(later).count() == 1
+    arrive(trips)
+    start_validity_split(stream(), split, later).awaitTermination()
+    assert rows_of(split.read(VALID)) == rows_of(staged_frame(spark, trips[:2] * 2))
+    assert rows_of(split.read(QUARANTINED)) == rows_of(staged_frame(spark, trips[2:] * 2))
+
+
 def test_revenue_mart(spark, table, stream_everything):
     stream_everything(lambda trips: live_tables.start_revenue_mart(trips, zone_frame(spark), RUN_DATE, table))
     assert rows_of(table.read()) == rows_of(marts.revenue_by_borough_hour(fact_frame(spark, ALL_TRIPS)))
@@ -111,6 +131,16 @@ def test_late_trips_correct_their_own_window(spark, table, stream_everything):
     ]
 
 
+def test_a_late_trip_rewrites_only_its_month(spark, table, arrive, stream):
+    def files_after(trips):
+        arrive(trips)
+        live_tables.start_demand_windows(stream(), zone_frame(spark), RUN_DATE, table).awaitTermination()
+        return set(table.read().inputFiles())
+
+    changed = files_after(ALL_TRIPS) ^ files_after([trip("2024-03-31 23:00:00")])
+    assert changed and all("month=2024-03-01" in path for path in changed) and table.read().count() == 4
+
+
 def test_alerts_are_raised_and_withdrawn(table, arrive, stream):
     def alerts_after(trips):
         arrive(trips)
@@ -143,3 +173,23 @@ def test_landed_files_load_once_however_old_or_oddly_named(spark, tmp_path):
     expected = {("raw/by batch.parquet",): 1, ("raw/2026/süd 50%+.parquet",): 2, ("raw/backfill.parquet",): 3}
     assert rows_of(warehouse.raw.rows(), "_source_file") == expected
     assert rows_of(warehouse.raw.history(), "source_file") == dict.fromkeys(expected, 1)
+
+
+def test_a_month_whose_first_copy_broke_off_is_loaded_from_the_second(spark):
+    warehouse, move = Warehouse.scratch(spark), FileSystem.move_into_place
+    delivery = raw_frame(spark, [trip()] * 4).repartition(4)
+
+    def move_one_piece_and_die(files, draft, target):
+        piece = next(files.entries(draft)).name
+        move(files, f"{draft}/{piece}", f"{target}/{piece}")
+        raise InterruptedError
+
+    def rows_after_watching():
+        start_file_load(warehouse.landing, warehouse.raw).awaitTermination()
+        return warehouse.raw.rows().count()
+
+    with patch.object(FileSystem, "move_into_place", move_one_piece_and_die), pytest.raises(InterruptedError):
+        warehouse.landing.land(delivery, "raw/month.parquet")
+    assert rows_after_watching() == 0
+    warehouse.landing.land(delivery, "raw/month.parquet")
+    assert (rows_after_watching(), rows_after_watching()) == (4, 4)

@@ -1,11 +1,13 @@
 """Tables that change together or not at all."""
 
 import shutil
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from flagfall.sources.catalog import Catalog
+from flagfall.sources.filesystem import FileSystem
 from flagfall.sources.tables import TableSet
 from tests.compare import values_of
 
@@ -20,7 +22,7 @@ def reopen(spark, tmp_path):
 
 def test_changes_appear_together_on_publish(spark, reopen):
     tables = reopen()
-    tables.append("numbers", spark.range(3, 5))
+    tables.replace("numbers", spark.range(5))
     tables.replace("others", spark.range(1))
     assert (values_of(reopen().read("numbers"), "id"), "others" in reopen(), reopen().notes) == ([0, 1, 2], False, {})
 
@@ -45,31 +47,67 @@ def test_a_reader_keeps_the_version_it_opened(spark, reopen):
 def test_the_later_of_two_writers_fails(spark, reopen):
     first, second = reopen(), reopen()
     for tables in (first, second):
-        tables.append("numbers", spark.range(3, 4))
+        tables.replace("numbers", spark.range(4))
     first.publish()
     with pytest.raises(FileExistsError):
         second.publish()
     assert values_of(reopen().read("numbers"), "id") == [0, 1, 2, 3]
 
 
-def test_withdrawing_spares_later_rows(spark, reopen, tmp_path):
-    tables = reopen()
-    tables.withdraw("numbers", "id > 0")
-    tables.append("numbers", spark.range(2, 4))
-    tables.publish()
-    assert values_of(reopen().read("numbers"), "id") == [0, 2, 3]
+def test_partitions_are_swapped_whole_in_storage_and_catalog(spark, reopen, tmp_path):
+    def numbers(*values):
+        tens = F.nullif(F.floor(F.col("id") / 10), F.lit(0))
+        return spark.range(50).where(F.col("id").isin(*values)).select(tens.alias("tens"), "id")
+
+    tables, catalog = reopen(), Catalog(spark, str(tmp_path))
+    for rows, emptied, expected in (
+        (numbers(1, 2, 11, 21, 31), [], [1, 2, 11, 21, 31]),
+        (numbers(3, 12, 41), ["tens=2"], [3, 12, 31, 41]),
+        (numbers(-1), None, []),
+    ):
+        tables.swap("divided", rows, ["tens"], tables.folders("divided") if emptied is None else emptied)
+        tables.publish()
+        catalog.publish_table("trial", "divided", tables)
+        assert values_of(reopen().read("divided"), "id") == values_of(spark.table("trial.divided"), "id") == expected
+        assert catalog.folders("trial", "divided") == tables.folders("divided")
 
-    Catalog(spark, str(tmp_path)).publish_parts("trial", "numbers", tables.parts("numbers"), tables.schema("numbers"))
-    assert values_of(spark.table("trial.numbers"), "id") == [0, 2, 3]
 
+def test_a_table_shows_a_column_that_it_has_gained(spark, reopen, tmp_path):
+    tables, catalog, earlier = reopen(), Catalog(spark, str(tmp_path)), reopen().read("numbers")
+    catalog.publish_table("widened", "numbers", tables)
+    tables.replace("numbers", spark.range(1).withColumn("note", F.lit("new")))
+    catalog.publish_table("widened", "numbers", tables)
+    assert spark.table("widened.numbers").collect() == [(0, "new")] and earlier.count() == 3
 
-def test_superseded_and_abandoned_folders_are_listed_as_unused(spark, reopen):
+
+def test_superseded_and_abandoned_writes_are_listed_as_unused(spark, reopen):
     abandoned, tables = reopen(), reopen()
-    superseded = tables.parts("numbers")
+    superseded = tables.folders("numbers")[""]
     abandoned.replace("numbers", spark.range(1))
     tables.replace("numbers", spark.range(2))
     tables.publish()
-    assert reopen().unused_folders() == sorted(part.location for part in superseded + abandoned.parts("numbers"))
+    manifest, *folders = reopen().unused_paths()
+    assert manifest.endswith("/01.json") and folders == [superseded, abandoned.folders("numbers")[""]]
+    assert superseded not in reopen().unused_paths(also_in_use=[superseded])
+
+
+def test_opening_an_old_set_doesnt_list_its_history(reopen):
+    tables, entries = reopen(), FileSystem.entries
+
+    def names_listed_at(version):
+        while tables.version < version:
+            tables.publish()
+        listed = []
+
+        def noting(files, folder):
+            listed.extend(found := list(entries(files, folder)))
+            return found
+
+        with patch.object(FileSystem, "entries", noting):
+            assert reopen().version == version
+        return len(listed)
+
+    assert (names_listed_at(5), names_listed_at(305)) == (8, 12)
 
 
 def test_a_copied_set_reads_its_own_files(spark, tmp_path, reopen):

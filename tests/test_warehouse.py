@@ -1,15 +1,20 @@
 """Builds, the gate, the monthly run and the backfill."""
 
+import re
 from datetime import date
 from unittest.mock import patch
 
 import pytest
 
+from flagfall.audits.queries import quarantine_summary
+from flagfall.dataset import RUN_DATE_VARIABLE, open_dataset
 from flagfall.functions.months import landing_path
 from flagfall.plans.monthly import MonthStatus, RunStatus, backfill, run_month
 from flagfall.plans.warehouse import GATED_TABLES, Warehouse
+from flagfall.sources.catalog import Catalog
 from flagfall.sources.publisher import FolderPublisher
 from flagfall.sources.raw_table import RawTable
+from flagfall.streaming.load import start_file_load
 from tests.compare import rows_of, values_of
 from tests.tables import (
     FEBRUARY,
@@ -129,10 +134,13 @@ def test_only_a_built_run_touches_the_marts(spark, warehouse, publisher, tmp_pat
         (Warehouse, "_register", RunStatus.SKIPPED),
     ],
 )
-def test_a_killed_run_is_finished_by_its_retry(spark, warehouse, publisher, owner, step, outcome):
+def test_a_killed_run_is_skipped_by_an_ordinary_run_and_finished_by_a_resumed_one(
+    spark, warehouse, publisher, owner, step, outcome
+):
     with patch.object(owner, step, side_effect=InterruptedError), pytest.raises(InterruptedError):
         run_month(warehouse, publisher, lookups(spark), APRIL, LOADED_AT)
-    assert run_month(warehouse, publisher, lookups(spark), APRIL, LOADED_AT).status is outcome
+    assert run_month(warehouse, publisher, lookups(spark), APRIL, LOADED_AT).status is RunStatus.SKIPPED
+    assert run_month(warehouse, publisher, lookups(spark), APRIL, LOADED_AT, resume=True).status is outcome
     assert warehouse.read("fct_trips").count() == 3
 
 
@@ -148,3 +156,73 @@ def test_a_backfill_fills_what_it_can_and_builds_once(spark, warehouse, publishe
     second = backfill(warehouse, publisher, lookups(spark), JANUARY, JUNE, LOADED_AT)
     assert second.months[JANUARY] is MonthStatus.PRESENT and second.build is None
     assert (warehouse.raw.tables().version, warehouse.tables().version) == (2, 1)
+
+
+def test_a_backfill_fetches_a_month_that_first_came_empty(spark, warehouse, publisher, tmp_path):
+    def february():
+        return backfill(warehouse, publisher, lookups(spark), FEBRUARY, MAY, LOADED_AT).months[FEBRUARY]
+
+    offer_month(tmp_path, FEBRUARY, new_layout([]))
+    assert (february(), february(), warehouse.raw.tables().version) == (*[MonthStatus.UNAVAILABLE] * 2, 1)
+    offer_month(tmp_path, FEBRUARY, new_layout(GOOD_MONTH))
+    assert february() is MonthStatus.LOADED and warehouse.read("fct_trips").count() == 3
+
+
+def test_views_follow_a_stream_and_what_they_read_is_never_unused(spark, warehouse):
+    load(warehouse, JANUARY, GOOD_MONTH)
+    warehouse.publish_views(RUN_DATE)
+    warehouse.landing.land(raw_frame(spark, [trip()]), landing_path(FEBRUARY))
+    start_file_load(warehouse.landing, warehouse.raw).awaitTermination()
+    assert warehouse.read("int_trips_valid").count() == 5
+
+    shown = warehouse.read("stg_trips").inputFiles()
+
+    def shown_files_called_unused():
+        return [any(path.rpartition("/raw/")[2] in file for path in warehouse.unused_paths()) for file in shown]
+
+    with patch.object(Catalog, "publish_table", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        warehouse.raw.reload_all(warehouse.landing)
+    assert not any(shown_files_called_unused())
+    warehouse.raw.load_new_files(warehouse.landing)
+    assert all(shown_files_called_unused()) and set(shown).isdisjoint(warehouse.read("stg_trips").inputFiles())
+
+
+def test_selecting_a_month_opens_no_other(spark, tmp_path, capsys):
+    warehouse = Warehouse(spark, str(tmp_path), prefix="by_month_")
+    load(warehouse, JANUARY, GOOD_MONTH)
+    load(warehouse, FEBRUARY, [trip()])
+    warehouse.build(lookups(spark), RUN_DATE)
+    # January's files are ruined on purpose, so that any attempt to read them fails.
+    ruined = [piece.write_text("ruined") for piece in tmp_path.glob(f"**/*={JANUARY}/**/*.parquet")]
+    assert len(ruined) >= 2
+
+    through_view = warehouse.read("stg_trips").where(f"file_start_date = DATE '{FEBRUARY}'")
+    for rows in (warehouse.file_month("trips", FEBRUARY), warehouse.file_month("fct_trips", FEBRUARY), through_view):
+        rows.explain("formatted")
+        assert len(rows.collect()) == 1 and re.search(f"PartitionFilters: .*{FEBRUARY}", capsys.readouterr().out)
+
+
+def test_failed_rows_name_their_file_and_outlast_later_builds(spark, warehouse):
+    def stored():
+        return rows_of(warehouse.read("failed_check_rows"), "run_date", "check_name", "source_file")
+
+    path = landing_path(JANUARY)
+    load(warehouse, JANUARY, [trip(), trip(dropoff=None)])
+    for run_date in (APRIL, MAY):
+        assert warehouse.build(lookups(spark), run_date).skipped_tables
+    failed = ("not_null_dropoff_datetime", "split")
+    assert stored() == {(day, check, path): 1 for day in (APRIL, MAY) for check in failed}
+
+    warehouse.landing.land(raw_frame(spark, [trip()]), path)
+    warehouse.raw.reload_files(warehouse.landing, [path])
+    warehouse.build(lookups(spark), MAY)
+    assert {day for day, *_ in stored()} == {APRIL}
+
+
+def test_reports_use_the_stored_run_date_or_else_today(spark, warehouse, monkeypatch):
+    monkeypatch.delenv(RUN_DATE_VARIABLE)
+    load(warehouse, JANUARY, [trip("2090-01-15")])
+    today = date.today()
+    assert today <= open_dataset(spark, warehouse.root).run_date <= date.today()
+    warehouse.build(lookups(spark), date(2090, 1, 1))
+    assert values_of(quarantine_summary(spark, warehouse.root), "reason") == ["valid"]
