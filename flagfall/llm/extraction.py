@@ -1,16 +1,19 @@
 """Extract the main text of web pages by finding what the pages of one host repeat.
 
 The token streams of a host's pages are joined, and a suffix array shows on how many distinct pages each long
-substring occurs. That spread tells the template from the article twice over. Text weighs less the further it is
-spread, and the article is the part of the page where the weight lies. Blocks that much of the host shares are then
-removed, and the unique runs are kept. Markup adds what repetition cannot see, such as reader comments, adverts that
-change, and the menus of a host's only page.
+substring occurs. A block covered by such repeats is boilerplate if much of the host shares it, or if it fills a slot
+of the template that holds little but repeats, as changing menus and adverts do. Boilerplate is removed, and the part
+of the page around the unique runs is kept. A passage that articles merely quote from each other stays. Markup then
+adds what repetition cannot see, such as reader comments and the menus of a host's only page.
 
 A large host is dealt at random into slices of bounded size, each of which shows the same template. Pages are shuffled
 once, and no task holds more than one slice at a time.
 """
 
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from flagfall.llm.markup import Kind, Page, parse
 from flagfall.llm.text import or_empty
 from flagfall.llm.urls import host_of
 
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _LINK_LIST_SHARE = 0.7
 # How much of a page's weight an element must hold to be its article, with and without the headline inside.
 _WEIGHT_WITH_HEADLINE = 1 / 3
@@ -32,16 +36,25 @@ _WEIGHT_WITHOUT_HEADLINE = 0.8
 
 @dataclass(frozen=True)
 class Repetition:
-    """When a block is boilerplate: substrings of `min_tokens` or more that cover it occur on `share` of the pages.
+    """When repeats, which are substrings of `min_tokens` or more on two or more pages, make a block boilerplate.
 
-    Articles quote each other, so inside an element that declares itself the article it takes `share_in_article` of
-    the pages, and at least `pages_in_article`.
+    Either `slot_share` of the blocks in its slot are repeats, and at least `min_repeats`. Or it occurs on `page_share`
+    of the pages; among an article's own blocks that takes `page_share_in_article`, and at least `min_repeats` pages.
     """
 
     min_tokens: int = 6
-    share: float = 0.4
-    share_in_article: float = 0.9
-    pages_in_article: int = 5
+    min_repeats: int = 5
+    slot_share: float = 0.6
+    page_share: float = 0.4
+    page_share_in_article: float = 0.9
+
+
+class _Host(NamedTuple):
+    """What a host's pages show together: the slots full of repeats, and each slot's unique text on an average page."""
+
+    n_pages: int
+    template: set[int]
+    usual_weight: dict[int, float]
 
 
 def extract_main_text(
@@ -50,7 +63,7 @@ def extract_main_text(
     """One row per row of `pages` (page_id, url, html): page_id, url, `text`, and `boilerplate_chars`.
 
     `text` is the article's blocks in page order, joined by spaces, from the whole html. `boilerplate_chars` counts the
-    characters of the blocks that were found repeated across the host. Slices hold about `slice_pages` pages or
+    characters of the blocks that repetition showed to be boilerplate. Slices hold about `slice_pages` pages or
     `slice_bytes`, whichever is less.
 
     Null or empty html gives the empty text. Pages with a null or hostless URL count as one host. Repeated rows and
@@ -67,8 +80,7 @@ def extract_main_text(
     def extract(host_slice: pa.Table) -> pa.Table:
         distinct = host_slice["html"].combine_chunks().dictionary_encode()
         parsed = [parse(html) for html in strings_of(distinct.dictionary)]
-        spreads = block_spreads(parsed, repetition.min_tokens)
-        texts, removed = zip(*(_main_text(*page, len(parsed), repetition) for page in zip(parsed, spreads)))
+        texts, removed = zip(*main_texts(parsed, repetition))
         results = pa.table({"text": pa.array(texts, pa.string()), "boilerplate_chars": removed}).take(distinct.indices)
         return results.add_column(0, "page_id", host_slice["page_id"]).add_column(1, "url", host_slice["url"])
 
@@ -77,6 +89,26 @@ def extract_main_text(
     return rows.drop("n_slices").groupBy("host", "slice").applyInArrow(extract, schema)
 
 
+def main_texts(pages: list[Page], repetition: Repetition) -> list[tuple[str, int]]:
+    """The main text, and the characters of boilerplate, of each of a host's distinct pages."""
+    spreads = block_spreads(pages, repetition.min_tokens)
+    filled, repeated, weight, used_on = Counter(), Counter(), Counter(), Counter()
+    for page, of_blocks in zip(pages, spreads):
+        holders = page.holders()
+        used_on.update({holder.slot for holder in holders})
+        for holder, spread, amount in zip(holders, of_blocks, _weights(page, of_blocks)):
+            filled[holder.slot] += 1
+            repeated[holder.slot] += spread > 1 and holder.tag not in _HEADINGS
+            weight[holder.slot] += amount
+    needed = {slot: max(repetition.min_repeats, repetition.slot_share * blocks) for slot, blocks in filled.items()}
+    host = _Host(
+        n_pages=len(pages),
+        template={slot for slot in filled if repeated[slot] >= needed[slot]},
+        usual_weight={slot: weight[slot] / used_on[slot] for slot in filled},
+    )
+    return [_main_text(page, of_blocks, host, repetition) for page, of_blocks in zip(pages, spreads)]
+
+
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes by their first `depth` tokens, doubling the sorted length in each pass.
 
@@ -109,9 +141,7 @@ def block_spreads(pages: list[Page], min_tokens: int) -> list[list[int]]:
     """For each block of each page, the spread that three quarters of its tokens reach."""
     streams = []
     for number, page in enumerate(pages):
-        for text, position, _ in page.blocks:
-            element = page.elements[position]
-            streams.append(f"<{element.tag}:{element.depth}> {text} </{element.tag}>")
+        streams += (f"<{holder.slot}> {block.text} </>" for block, holder in zip(page.blocks, page.holders()))
         # A token of its own ends each page, so that no repeat runs on into the next. Blocks hold no such space.
         streams.append(f"\N{NO-BREAK SPACE}{number}")
     words = split_words(pa.array(streams, pa.string()))
@@ -123,27 +153,47 @@ def block_spreads(pages: list[Page], min_tokens: int) -> list[list[int]]:
     return [spreads[:-1].tolist() for spreads in np.split(rising[words.offsets[:-1] + sizes // 4], page_edges[1:-1])]
 
 
-def _main_text(page: Page, spreads: list[int], n_pages: int, repetition: Repetition) -> tuple[str, int]:
-    weights = [len(block.text) * (1 - block.link_share) / spread for block, spread in zip(page.blocks, spreads)]
+def _weights(page: Page, spreads: list[int]) -> list[float]:
+    """How much each block speaks for being the article: its characters outside links, shared among its pages."""
+    return [(1 + len(block.text) * (1 - block.link_share)) / spread for block, spread in zip(page.blocks, spreads)]
+
+
+def _main_text(page: Page, spreads: list[int], host: _Host, rules: Repetition) -> tuple[str, int]:
+    blocks, holders, weights, (n_pages, template, usual) = page.blocks, page.holders(), _weights(page, spreads), host
     furniture = _furniture(page, weights, spreads)
-    candidates = [i for i, block in enumerate(page.blocks) if not furniture[block.element]]
+    candidates = [i for i, block in enumerate(blocks) if not furniture[block.element]]
     if not candidates:
         return "", 0
-    own_spread = spreads[max(candidates, key=weights.__getitem__)]
-    limit = max(own_spread + 1, repetition.share * n_pages)
-    article = _article(page, {i: weights[i] for i in candidates if spreads[i] < limit})
+
+    def chars(chosen: Iterable[int]) -> int:
+        return sum(len(blocks[i].text) for i in chosen)
+
+    # Copies of an article repeat its main block too, so boilerplate lies in another slot or is spread wider.
+    paragraphs = [i for i in candidates if holders[i].tag not in _HEADINGS] or candidates
+    main = max(paragraphs, key=lambda i: (holders[i].slot not in template, weights[i]))
+    limit = max(spreads[main] + 1, rules.page_share * n_pages)
+    by_slot = {i for i, holder in enumerate(holders) if holder.slot in template and holder.slot != holders[main].slot}
+    boilerplate = by_slot | {i for i, spread in enumerate(spreads) if spread >= limit}
+
+    # Each slot counts with its usual weight, so a short article is found where the host's long ones are.
+    in_slot = Counter()
+    for holder, weight in zip(holders, weights):
+        in_slot[holder.slot] += weight
+    scaled = [weight * usual[holder.slot] / in_slot[holder.slot] for holder, weight in zip(holders, weights)]
+    article = _article(page, {i: scaled[i] for i in candidates if i not in boilerplate})
     inside = _inherited(page, [position == article for position in range(len(page.elements))])
+    own = [i for i in candidates if inside[blocks[i].element]]
     is_declared = page.elements[article].kind is Kind.ARTICLE
-    strict = max(limit, repetition.share_in_article * n_pages, repetition.pages_in_article)
+    if is_declared or not all(inside[block.element] for block in blocks):
+        # The article has an element of its own, so what it shares with some other pages is quotation.
+        strict = max(limit, rules.page_share_in_article * n_pages, rules.min_repeats)
+        everywhere = {i for i in own if spreads[i] >= strict} - by_slot
+        notices = {i for i in by_slot if spreads[i] > spreads[main]}
+        boilerplate = (boilerplate - set(own)) | notices | (everywhere if 2 * chars(everywhere) < chars(own) else set())
 
-    kept, boilerplate_chars = [], 0
-    for block, spread in zip(page.blocks, spreads):
-        is_link_list = block.link_share >= _LINK_LIST_SHARE and page.elements[block.element].tag != "h1"
-        if spread >= (strict if is_declared and inside[block.element] else limit):
-            boilerplate_chars += len(block.text)
-        elif inside[block.element] and not furniture[block.element] and (is_declared or not is_link_list):
-            kept.append(block.text)
-    return " ".join(kept), boilerplate_chars
+    link_lists = {i for i in own if blocks[i].link_share >= _LINK_LIST_SHARE and holders[i].tag != "h1"}
+    dropped = boilerplate if is_declared else boilerplate | link_lists
+    return " ".join(blocks[i].text for i in own if i not in dropped), chars(boilerplate)
 
 
 def _furniture(page: Page, weights: list[float], spreads: list[int]) -> list[bool]:
@@ -154,7 +204,7 @@ def _furniture(page: Page, weights: list[float], spreads: list[int]) -> list[boo
     in_content = _inherited(page, [element.kind in (Kind.ARTICLE, Kind.MAIN) for element in page.elements])
     marked = []
     for position, element in enumerate(page.elements):
-        wraps_article = headlines[position] and held[position] > held[0] / 2
+        wraps_article = headlines[position] and (element.tag == "article" or held[position] > held[0] / 2)
         looks_apart = element.kind is Kind.SUSPECT or (element.kind is Kind.HEADER and not in_content[position])
         marked.append(element.kind is Kind.FURNITURE or (looks_apart and not wraps_article))
     return _inherited(page, marked)
@@ -182,7 +232,7 @@ def _article(page: Page, weights: dict[int, float]) -> int:
 
 
 def _headlines(page: Page) -> list[int]:
-    return [i for i, block in enumerate(page.blocks) if page.elements[block.element].tag == "h1"]
+    return [i for i, holder in enumerate(page.holders()) if holder.tag == "h1"]
 
 
 def _totals(page: Page, amounts: dict[int, float]) -> list[float]:

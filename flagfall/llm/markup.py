@@ -6,9 +6,12 @@ from dataclasses import dataclass
 from enum import Enum, auto
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
 # Elements whose content is never the page's text.
 _UNREAD = "script|style|title|textarea|noscript|template|iframe"
+# Elements around the whole page, whose attributes describe that page and not a part of it.
+_OUTERMOST = ("html", "body")
 # Elements without content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end one block of text and begin another.
@@ -35,6 +38,8 @@ _FURNITURE_WORDS = frozenset(
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
     sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Words that mark a header as the article's own.
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -61,13 +66,16 @@ class Kind(Enum):
 
 
 class Element(NamedTuple):
-    """`parent` and `block`, the nearest block element around or at this one, are positions in `Page.elements`."""
+    """`parent` and `block`, the nearest block element around or at this one, are positions in `Page.elements`.
+
+    `slot` is a checksum of the tags and classes from the root down, which one template repeats on all its pages.
+    """
 
     tag: str
     kind: Kind
     parent: int
     block: int
-    depth: int
+    slot: int
 
 
 class Block(NamedTuple):
@@ -83,6 +91,10 @@ class Page:
     elements: list[Element]
     blocks: list[Block]
 
+    def holders(self) -> list[Element]:
+        """The element of each block."""
+        return [self.elements[block.element] for block in self.blocks]
+
 
 def parse(html: str) -> Page:
     """In each block, character references are decoded and white space is trimmed and reduced to single spaces."""
@@ -120,6 +132,7 @@ class _Reader:
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
+            self._muted_by = None
             while (around := self._block_around().tag) == "p" or around in _ENDS.get(tag, ()):
                 self.end(around)
         elif tag == "br":
@@ -127,8 +140,10 @@ class _Reader:
         if tag in _VOID or (attributes.endswith("/") and tag != "a"):
             return
         parent, position = self._elements[self._current], len(self._elements)
-        kind, block = _kind(tag, attributes), position if tag in _BLOCKS else parent.block
-        self._elements.append(Element(tag, kind, self._current, block, parent.depth + 1))
+        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        classes = [] if tag in _OUTERMOST else _NAME_WORD.findall(values.get("class", ""))
+        kind, slot = _kind(tag, values), crc32(".".join([tag, *classes]).encode(), parent.slot)
+        self._elements.append(Element(tag, kind, self._current, position if tag in _BLOCKS else parent.block, slot))
         self._current = position
         self._open[tag] += 1
         # Furniture inside a line, such as a button, is left out here, since it has no block of its own to drop.
@@ -162,8 +177,9 @@ class _Reader:
         return self._elements[self._elements[self._current].block]
 
 
-def _kind(tag: str, attributes: str) -> Kind:
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+def _kind(tag: str, values: dict[str, str]) -> Kind:
+    if tag in _OUTERMOST:
+        return Kind.PLAIN
     role = values.get("role", "").lower()
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
     if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or is_hidden:
@@ -171,10 +187,9 @@ def _kind(tag: str, attributes: str) -> Kind:
     if tag == "main" or role == "main":
         return Kind.MAIN
     names = {word.lower() for word in _NAME_WORD.findall(f"{values.get('class', '')} {values.get('id', '')}")}
-    if tag in ("html", "body"):
-        return Kind.PLAIN
     if tag == "form" or names & _FURNITURE_WORDS:
         return Kind.SUSPECT
     if tag == "article" or role == "article":
         return Kind.ARTICLE
-    return Kind.HEADER if tag == "header" or "header" in names else Kind.PLAIN
+    is_header = tag == "header" or "header" in names
+    return Kind.HEADER if is_header and names.isdisjoint(_ARTICLE_WORDS) else Kind.PLAIN

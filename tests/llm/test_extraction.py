@@ -58,7 +58,7 @@ def test_blocks_of_careless_markup(markup, blocks):
 
 
 def test_repetition_alone_removes_a_template_that_markup_does_not_name(spark):
-    articles = [[prose((n, k).__repr__(), 40) for k in range(3)] for n in range(60)]
+    articles = [[prose(f"{n} {k}", 40) for k in range(3)] for n in range(60)]
     articles += articles[:2]
     pages = [
         ("large", f"<div>{prose('menu', 200)}</div><div>{a}</div><div>{NOTICE}</div><div>{b}</div><div>{c}</div>"
@@ -69,6 +69,15 @@ def test_repetition_alone_removes_a_template_that_markup_does_not_name(spark):
     assert texts_of(spark, pages + other_host, slice_pages=16) == [*map(" ".join, articles), NOTICE]
 
 
+def test_changing_adverts_are_known_by_the_repeats_in_their_slot(spark):
+    articles = [[prose(f"title {n}", 5), prose(n), prose(99 + n if n % 3 else "quote")] for n in range(30)]
+    pages = [
+        ("news", f"<p>{NOTICE}<div><h1>{title}</h1><p>{a}<p class=x7>{prose(f'advert {n % 10}', 12)}<p>{b}</div>")
+        for n, (title, a, b) in enumerate(articles)
+    ]
+    assert texts_of(spark, pages) == list(map(" ".join, articles))
+
+
 def test_markup_removes_what_does_not_repeat(spark):
     title, first, second, other = prose(1, 5), prose(2, 60), prose(3, 60), prose(4, 30)
     body = f"<h1>{title}</h1><p>{first}<div class='top-ad'>{other}</div><p>{second}</p>"
@@ -77,6 +86,8 @@ def test_markup_removes_what_does_not_repeat(spark):
         f"<main><article><header><h1>{title}</h1></header><p>{first}<ul><li>{second}</ul><form>{other}</form>"
         f"<section id=readerComments><article>{other * 9}</article></section></article><aside>{other}</aside></main>",
         f"<form><div class='has-sidebar'><div>{body}</div><div class=sidebar>{other}</div></div></form>",
+        f"<my-app class=nav-open><div class=post-header><h1>{title}</h1></div><p>{first}<p>{second}</my-app>",
+        f"<article class=has-comments>{body}</article><div class=comments>{other * 9}</div>",
         f"<table><tr><td><a href=/>{other}</a><td>{body}<td>{other}</table>",
         f"<div><div><h1>{title}</h1></div><div><p>{first}<p class=notice>{other}<p>{second}</div></div><p>{other}",
     ]
@@ -86,8 +97,9 @@ def test_markup_removes_what_does_not_repeat(spark):
 def test_an_article_keeps_what_it_quotes_but_not_what_every_page_says(spark):
     articles = [[prose(n), prose("quote", 60) if n % 2 else prose(-n - 50)] for n in range(10)]
     pages = [("news", f"<article><p>{a}<p>{NOTICE}<p>{b}</article>") for a, b in articles]
-    copies = [("mirror", f"<!-- {n} --><article><p>{prose(1)}</article>") for n in range(10)]
-    assert texts_of(spark, pages + copies) == [*map(" ".join, articles), *[prose(1)] * 10]
+    copies = [("mirror", f"<article><p>{prose(1)}<p>{prose(n + 20, 20)}</article>") for n in range(10)]
+    articles += [[prose(1), prose(n + 20, 20)] for n in range(10)]
+    assert texts_of(spark, pages + copies) == list(map(" ".join, articles))
 
 
 def test_odd_long_and_repeated_rows(spark):
