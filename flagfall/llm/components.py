@@ -5,7 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.cluster import join_lookup, materialize
+from flagfall.cluster import materialize
+from flagfall.llm.joins import join_skewed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -36,5 +37,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    found = join_lookup(rows, names.select(F.col("node").alias(column), F.col("root").alias("new")), [column], "left")
+    found = join_skewed(rows, names.select(F.col("node").alias(column), F.col("root").alias("new")), column)
     return found.withColumn(column, F.coalesce("new", column)).select(rows.columns)

@@ -1,26 +1,21 @@
 """Apply an operator's decisions to the documents, moving their texts only if the decisions outgrow a broadcast."""
 
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.cluster import join_lookup, materialize
+from flagfall.cluster import materialize
+from flagfall.llm.joins import join_skewed, unused_name
 
 
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The documents whose `key` is not in the single column of `unwanted`. One key may hold most of them."""
-    name, listed = _unused_name(), _unused_name()
+    name, listed = unused_name(), unused_name()
     keys = materialize(unwanted.toDF(name).distinct().withColumn(listed, F.lit(True)))
-    return join_lookup(docs.withColumn(name, key), keys, [name], "left").where(F.isnull(listed)).drop(name, listed)
+    return join_skewed(docs.withColumn(name, key), keys, name).where(F.isnull(listed)).drop(name, listed)
 
 
 def one_of_each(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One document for each `key` in the single column of `wanted`."""
-    name = _unused_name()
+    name = unused_name()
     keys = materialize(wanted.toDF(name).distinct())
-    return join_lookup(docs.withColumn(name, key), keys, [name], "left_semi").dropDuplicates([name]).drop(name)
-
-
-def _unused_name() -> str:
-    return f"key_{uuid4().hex}"
+    return join_skewed(docs.withColumn(name, key), keys, name, "left_semi").dropDuplicates([name]).drop(name)

@@ -14,10 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.cluster import join_lookup, materialize
+from flagfall.cluster import materialize
 from flagfall.llm.bit_slices import linked_roots
 from flagfall.llm.blocks import cut, expand_ranges, offsets_of, with_computed
 from flagfall.llm.components import connected_components
+from flagfall.llm.joins import join_skewed
 from flagfall.llm.selection import one_of_each, without
 from flagfall.llm.text import ascii_lower, let, or_empty, shingles, words_of
 
@@ -60,9 +61,9 @@ def near_duplicate_groups(
     """
     prints = materialize(fingerprints(docs, shingle_words))
     roots = connected_components(close_links(prints, max_distance, tile_size)).toDF("fingerprint", "root")
-    rooted = join_lookup(prints, roots, ["fingerprint"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = join_skewed(prints, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("members"))
-    named = join_lookup(rooted, materialize(groups.where("members > 1").drop("members")), ["root"], "left")
+    named = join_skewed(rooted, materialize(groups.where("members > 1").drop("members")), "root")
     return named.select("doc_id", "fingerprint", F.coalesce("first_id", "doc_id").alias("component_id"))
 
 
@@ -91,7 +92,7 @@ def close_links(prints: DataFrame, max_distance: int = 3, tile_size: int = 8192)
     entries = distinct.select("fingerprint", F.explode(buckets).alias("bucket"))
     crowded = entries.groupBy("bucket").count().where(F.col("count") > tile_size)
     crowded = materialize(crowded.select("bucket", F.ceil(2 * F.col("count") / tile_size).alias("chunks")))
-    tiled = join_lookup(entries, crowded, ["bucket"], "left").select("fingerprint", F.explode(_tiles()).alias("tile"))
+    tiled = join_skewed(entries, crowded, "bucket").select("fingerprint", F.explode(_tiles()).alias("tile"))
 
     def link(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by([("tile", "ascending"), ("fingerprint", "ascending")])
