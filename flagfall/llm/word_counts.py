@@ -23,7 +23,7 @@ SMOOTHING = 0.1
 # What `FrequentWords.settle` returns for each text, and `finish_scores` takes.
 PARTIAL_SCORES = "n_tokens long, n_known long, log_counts double, rare_words array<string>"
 
-_FREQUENT_WORD_BYTES = 64
+_BYTES_PER_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -78,16 +78,16 @@ def count_words(docs: DataFrame) -> WordCounts:
 
 
 def most_frequent(counts: WordCounts, max_words: int) -> FrequentWords:
-    """At most `max_words` words of at most 64 bytes each. A histogram of counts finds them without a sort."""
-    level = F.floor(8 * F.log2("times"))
-    short = counts.table.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
+    """The commonest words, up to `max_words` times 32 bytes. A histogram of counts finds them without a sort."""
+    room = F.greatest(F.octet_length("word") / _BYTES_PER_WORD, F.lit(1))
+    level = F.floor(8 * F.log2(1 + F.col("times") / room))
     n_words, too_low = 0, -1
-    for value, more in sorted(short.groupBy(level).count().collect(), reverse=True):
+    for value, more in sorted(counts.table.groupBy(level).agg(F.sum(room)).collect(), reverse=True):
         n_words += more
         if n_words > max_words:
             too_low = value
             break
-    table = short.where(level > too_low).toArrow()
+    table = counts.table.where(level > too_low).toArrow()
     return FrequentWords(table["word"].combine_chunks(), table["times"].to_numpy(), counts.n_texts)
 
 
