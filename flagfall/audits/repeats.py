@@ -18,20 +18,24 @@ def repeated_trips_audit(staged: DataFrame) -> DataFrame:
 
     A record's home is the file that brought it first. A row whose fingerprint occurs only once is
     certainly no repeat, so one scan counts fingerprints and files. While the repeated fingerprints fit a
-    broadcast, the second scan compares only their rows in full; beyond that it groups all rows, which
-    costs less than a join would. Copies collapse to one row per record and file, so the window that
-    finds the home never holds more rows than there are files.
+    broadcast, the second scan compares only their rows in full. Beyond that it groups all rows, by a second
+    fingerprint instead of the whole record: 128 bits tell trillions of records apart. Copies collapse to
+    one row per record and file, so the window that finds the home never holds more rows than there are files.
     """
     marked, is_file = staged.withColumn("fingerprint", fingerprint(RECORD_COLUMNS)), F.isnull("fingerprint")
     counts = marked.groupingSets([["fingerprint"], ["source_file"]], "fingerprint", "source_file").agg(row_count())
     counts = materialize(counts.where(is_file | (F.col("row_count") > 1)))
     if is_small(counts):
+        record = ["fingerprint", *RECORD_COLUMNS]
         marked = marked.join(F.broadcast(counts.select("fingerprint")), "fingerprint", "left_semi")
-    suspects = marked.groupBy("fingerprint", *RECORD_COLUMNS, "source_file").agg(
+    else:
+        record = ["fingerprint", "second_fingerprint", "total_amount"]
+        marked = marked.withColumn("second_fingerprint", fingerprint(RECORD_COLUMNS[::-1]))
+    suspects = marked.groupBy(*record, "source_file").agg(
         F.count("*").alias("copies"), F.min("ingested_at").alias("first_loaded")
     )
 
-    arrival = Window.partitionBy("fingerprint", *RECORD_COLUMNS).orderBy("first_loaded", "source_file")
+    arrival = Window.partitionBy(*record).orderBy("first_loaded", "source_file")
     repeats = suspects.select(
         "source_file",
         "total_amount",
