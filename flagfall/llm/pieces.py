@@ -12,9 +12,9 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 from math import inf
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from flagfall.llm.text import or_empty
 MARK = "▁"
 
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_STEPS = 1 << 18
+_REMEMBERED_STEPS = 1 << 19
 _DECODED_AT_ONCE = 1 << 20
 
 
@@ -109,19 +109,16 @@ class SharedPrefixSearch:
         self._model = model
         self._openings = {piece[:end] for piece in model.ids for end in range(len(piece) + 1)}
         self._unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
-        remembered = lru_cache(_REMEMBERED_STEPS)
-        self._step = remembered(self._bpe_step if model.is_bpe else self._unigram_step)
-        self._arrivals = remembered(self._find_arrivals)
-        self._history = remembered(self._merge_history)
-        self._ids_backwards = remembered(self._find_ids_backwards)
+        self._forget()
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         """The ids of each marked word."""
-        order = pc.sort_indices(words).to_numpy()
-        step, arrivals, ids_backwards = self._step, self._arrivals, self._ids_backwards
+        if sum(map(len, (*self._moves.values(), *self._steps.values()))) > _REMEMBERED_STEPS:
+            self._forget()
+        order, ids_backwards = pc.sort_indices(words).to_numpy(), self._ids_backwards
         ids, ends = array("i"), array("i", [0])
-        # One entry per trie level: the best forward score, that path's last piece, and the suffix that may still grow.
-        stack, previous = [(0.0, "", "")], ""
+        # One entry per trie level: the best forward score, that path's last piece, and the moves from there.
+        stack, previous, impossible = [(0.0, "", self._moves[""])], "", -inf
         for word in strings_of(words.take(order)):
             shared = 0
             for ours, theirs in zip(word, previous):
@@ -130,31 +127,38 @@ class SharedPrefixSearch:
                 shared += 1
             del stack[shared + 1 :]
             for char in word[shared:]:
-                tail, candidates = arrivals(stack[-1][2] + char)
-                best_score, best = -inf, char
-                for piece in candidates:
-                    score, last, _ = stack[-len(piece)]
-                    score += step(last, piece)
+                moves, candidates = stack[-1][2][char]
+                best_score, best = impossible, char
+                for piece, back, step_after in candidates:
+                    score, last, _ = stack[back]
+                    score += step_after[last]
                     if score > best_score:
                         best_score, best = score, piece
-                        if score == 0:
+                        if score == 0.0:
                             break  # No score is positive.
-                stack.append((best_score, best, tail))
+                stack.append((best_score, best, moves))
             depth, previous = len(word), word
             while depth:
                 piece = stack[depth][1]
-                ids.extend(ids_backwards(piece))
+                ids.extend(ids_backwards[piece])
                 depth -= len(piece)
             ends.append(len(ids))
         # Paths were read from their ends. Reversing everything rights them, and leaves the words in falling order.
         falling = pa.ListArray.from_arrays(len(ids) - np.array(ends)[::-1], np.array(ids)[::-1])
         return falling.take(np.argsort(order[::-1]))
 
-    def _find_arrivals(self, text: str) -> tuple[str, list[str]]:
-        """The longest suffix that begins some piece, and the pieces that end here, longest first."""
+    def _forget(self) -> None:
+        step = self._bpe_step if self._model.is_bpe else self._unigram_step
+        self._moves = _Memo(lambda tail: _Memo(lambda char: self._arrive(tail + char)))
+        self._steps = _Memo(lambda piece: _Memo(lambda last: step(last, piece)))
+        self._history, self._ids_backwards = _Memo(self._merge_history), _Memo(self._find_ids_backwards)
+
+    def _arrive(self, text: str) -> tuple[dict, list[tuple]]:
+        """The moves from the longest suffix that begins some piece, and the pieces that end here, longest first."""
         suffixes = [text[start:] for start in range(len(text) + 1)]
         tail = next(suffix for suffix in suffixes if suffix in self._openings)
-        return tail, [suffix for suffix in suffixes if len(suffix) == 1 or suffix in self._model.ids]
+        ending = [intern(suffix) for suffix in suffixes if len(suffix) == 1 or suffix in self._model.ids]
+        return self._moves[tail], [(piece, -len(piece), self._steps[piece]) for piece in ending]
 
     def _find_ids_backwards(self, piece: str) -> array:
         model = self._model
@@ -167,7 +171,7 @@ class SharedPrefixSearch:
 
     def _bpe_step(self, last: str, piece: str) -> float:
         """Replay the merges of both pieces by priority, and fail if a merge across their border ever comes first."""
-        left, right = self._history(last), self._history(piece)
+        left, right = self._history[last], self._history[piece]
         if right[-1][1] != piece:
             return -inf
         i = j = 0
@@ -195,6 +199,17 @@ class SharedPrefixSearch:
         return history
 
 
+class _Memo(dict):
+    """A function's results so far, looked up at the speed of a dictionary."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key):
+        value = self[key] = self._compute(key)
+        return value
+
+
 class _Decoder:
     def __init__(self, model: PieceModel):
         self._size, self._unknown_id = len(model.surfaces), model.unknown_id
