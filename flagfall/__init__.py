@@ -1,3 +1,3 @@
 """A cab-trip warehouse on PySpark: monthly loads, quality checks, marts and analyses."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
