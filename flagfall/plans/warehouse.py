@@ -147,7 +147,7 @@ class Warehouse:
 
     def publish_views(self, run_date: date) -> None:
         """Expose staged, valid and quarantined trips. Views store nothing, so this reads no rows."""
-        self._register_raw(self.raw.tables())
+        self._register_raw(self.raw.tables(), redefine_view=True)
         staged, rule = self.full_name("stg_trips"), validity_rule_sql(run_date)
         for name, condition in (("int_trips_valid", rule), ("int_trips_quarantined", f"NOT {rule}")):
             self.catalog.publish_view(LAYER_OF[name], name, f"SELECT * FROM {staged} WHERE {condition}")
@@ -212,12 +212,12 @@ class Warehouse:
             if name in tables:
                 self.catalog.publish_table(layer, name, tables)
 
-    def _register_raw(self, raw: TableSet) -> None:
+    def _register_raw(self, raw: TableSet, redefine_view: bool = False) -> None:
         """Point the raw layer at its folders. The staging view names the table, so it is defined once and follows."""
         for name in (TRIPS, LOAD_HISTORY):
             if name in raw:
                 self.catalog.publish_table(LAYER_OF[name], name, raw)
-        if TRIPS in raw and not self.spark.catalog.tableExists(self.full_name("stg_trips")):
+        if TRIPS in raw and (redefine_view or not self.spark.catalog.tableExists(self.full_name("stg_trips"))):
             columns = ", ".join(staging.staging_columns_sql(raw.schema(TRIPS).names))
             self.catalog.publish_view("staging", "stg_trips", f"SELECT {columns} FROM {self.full_name(TRIPS)}")
 

@@ -50,10 +50,11 @@ class Catalog:
         columns = StructType([*(f for f in schema if f.name not in partition_by), *(schema[n] for n in partition_by)])
         layout = columns.simpleString(), ",".join(partition_by)
         known = self._description(table)
+        if known is not None and known.tableType().name() != "EXTERNAL":
+            # Dropping anything from a managed table would delete its files.
+            raise ValueError(f"{table} exists, and was not published by a warehouse.")
         if known is None or (known.schema().catalogString(), known.partitionColumnNames().mkString(",")) != layout:
             if known is not None:
-                if known.tableType().name() != "EXTERNAL":
-                    raise ValueError(f"{table} was not published by this warehouse.")
                 self._spark.sql(f"DROP TABLE {table}")
             self._create_layer(layer)
             partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""

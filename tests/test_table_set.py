@@ -80,6 +80,14 @@ def test_a_table_shows_a_column_that_it_has_gained(spark, reopen, tmp_path):
     assert spark.table("widened.numbers").collect() == [(0, "new")] and earlier.count() == 3
 
 
+def test_somebody_elses_table_is_left_alone(spark, reopen, tmp_path):
+    spark.sql("CREATE DATABASE taken")
+    spark.range(2).write.saveAsTable("taken.numbers")
+    with pytest.raises(ValueError, match="not published by a warehouse"):
+        Catalog(spark, str(tmp_path)).publish_table("taken", "numbers", reopen())
+    assert spark.table("taken.numbers").count() == 2
+
+
 def test_superseded_and_abandoned_writes_are_listed_as_unused(spark, reopen):
     abandoned, tables = reopen(), reopen()
     superseded = tables.folders("numbers")[""]
