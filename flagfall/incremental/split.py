@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flagfall.cluster import local_frame
 from flagfall.functions.validity import verdict
-from flagfall.sources.filesystem import FileSystem
+from flagfall.sources.filesystem import FileSystem, literal_path
 from flagfall.sources.tables import TableSet
 
 VALID = "valid"
@@ -70,6 +70,12 @@ class StoredSplit:
         tables.publish(run_date=run_date.isoformat())
         return judged_again.where(F.col("side") == VALID).drop(*_PARTITIONS)
 
+    def released_files(self) -> str:
+        """A glob for the valid trips that no stream appended, which in a streamed split are those released since."""
+        stored = self._files.url("stored/")
+        valid = (url for key, url in self._tables().folders(_STORED).items() if key.startswith(f"side={VALID}/"))
+        return literal_path(stored) + "{" + ",".join(["none", *(url.removeprefix(stored) for url in valid)]) + "}"
+
     def _tables(self) -> TableSet:
         return TableSet(self.spark, self._files.url("stored"))
 

@@ -8,15 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flagfall.incremental.split import StoredSplit
 from flagfall.operators.fact import dim_vendors, dim_zones
+from flagfall.operators.staging import ANALYST_NAMES, stage_trips
 from flagfall.sources.lookups import Lookups, require_unique_key
 from flagfall.streaming import live_tables
 from flagfall.streaming.load import start_validity_split
+from flagfall.streaming.runner import watch_files
 
 
 def start_all(
     raw_stream: DataFrame, lookups: Lookups, run_date: date, root: str, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Start the five streams, each with its own folder and progress below `root`."""
+    """Start the five streams, each with its own folder and progress below `root`.
+
+    After the split has been requalified, the marts also take in the trips that this released, exactly once.
+    Alerts judge a trip by the run date on which it arrived.
+    """
     for lookup in lookups:
         require_unique_key(lookup)
     spark, zones, vendors = raw_stream.sparkSession, dim_zones(lookups.zones), dim_vendors(lookups.vendors)
@@ -24,11 +30,14 @@ def start_all(
     def table(name: str) -> live_tables.LiveTable:
         return live_tables.LiveTable(spark, f"{root}/{name}", every)
 
+    split = StoredSplit(spark, f"{root}/split")
+    released = watch_files(spark).schema(stage_trips(raw_stream).schema).parquet(split.released_files())
+    trips = raw_stream.union(released.select([ANALYST_NAMES.get(name, name) for name in raw_stream.columns]))
     return [
-        start_validity_split(raw_stream, StoredSplit(spark, f"{root}/split"), run_date, every),
-        live_tables.start_revenue_mart(raw_stream, zones, run_date, table("revenue")),
-        live_tables.start_vendor_mart(raw_stream, zones, vendors, run_date, table("vendors")),
-        live_tables.start_demand_windows(raw_stream, zones, run_date, table("demand")),
+        start_validity_split(raw_stream, split, run_date, every),
+        live_tables.start_revenue_mart(trips, zones, run_date, table("revenue")),
+        live_tables.start_vendor_mart(trips, zones, vendors, run_date, table("vendors")),
+        live_tables.start_demand_windows(trips, zones, run_date, table("demand")),
         live_tables.start_quarantine_alerts(raw_stream, run_date, table("alerts")),
     ]
 

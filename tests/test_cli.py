@@ -83,7 +83,7 @@ def test_audits_and_models_run_on_a_warehouse_and_its_source(run, tmp_path):
 
 
 def test_streams_run_as_one_job_and_fail_loudly(spark, run, tmp_path):
-    write_file(tmp_path / "inbox/first.parquet", raw_layout([trip(), trip(dropoff=-1), trip(dropoff=-1)]))
+    write_file(tmp_path / "inbox/first.parquet", raw_layout([trip(), trip(dropoff=-1), trip("2024-05-15 10:00:00")]))
     stream = "stream --inbox {tmp}/inbox --tables {tmp}/live {lookups} --as-of "
     assert run(stream + "2024-04-01") == 0
     for name in ("revenue", "vendors", "demand", "alerts"):
@@ -94,6 +94,10 @@ def test_streams_run_as_one_job_and_fail_loudly(spark, run, tmp_path):
         run(stream + "2024-05-01")
     assert spark.streams.active == []
     assert run("requalify --tables {tmp}/live --run-date 2024-05-01") == 0
+    for _ in range(2):
+        assert run(stream + "2024-05-01") == 0
+        assert LiveTable(spark, f"{tmp_path}/live/revenue").read().collect() == [("Harbour", 10, 3, 36.0)]
+    assert LiveTable(spark, f"{tmp_path}/live/demand").read().count() == 2
 
     # This file is broken on purpose.
     (tmp_path / "inbox/third.parquet").write_text("not Parquet")
