@@ -4,7 +4,10 @@ One attention head with learned relative positions feeds a residual tanh layer.
 steps, its class and then the member of that class, so a softmax over n symbols costs about 2 sqrt(n).
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 from math import prod
 from types import SimpleNamespace
 
@@ -12,13 +15,19 @@ import numpy as np
 
 from flagfall.llm.blocks import expand_ranges, offsets_of
 
-# Logits are held within this distance of 0, where exp neither overflows nor vanishes in single precision.
-_LOGIT_RANGE = 30
+# Parts of these sizes stay in a core's cache, and their products take BLAS's fast path for small matrices.
+_WINDOWS_AT_ONCE = 64
+_TARGETS_AT_ONCE = 1024
+
+_SAFE_LOGIT = 40
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """A window predicts `stride` symbols, and starts `overlap` earlier so that each sees as many before its input."""
+    """A window predicts `stride` symbols, and starts `overlap` earlier so that each sees as many before its input.
+
+    `width`, the size of embeddings and of the hidden layer, is even.
+    """
 
     width: int = 16
     classes: int = 32
@@ -94,88 +103,124 @@ class Network:
     """The network over one flat vector of weights, which `Adam` may change in place."""
 
     def __init__(self, shape: Architecture, vector: np.ndarray):
-        self.shape, self.vector = shape, vector
-        self._weights = shape.unpack(vector)
+        self.shape, self.vector, self._gradient = shape, vector, np.zeros_like(vector)
+        self._w, self._grad = shape.unpack(vector), shape.unpack(self._gradient)
         lag = np.arange(shape.stride)[:, None] + shape.overlap - np.arange(shape.overlap + shape.stride)
         self._visible = (lag >= 0) & (lag <= shape.overlap)
         self._lag = np.where(self._visible, lag, 0)
-        self._ones = np.ones((lag.shape[1], 1), vector.dtype)
+        # Seen as complex numbers, two neighbouring cells of an embedding take their sum in one step.
+        self._pair_type = np.result_type(vector.dtype, np.complex64)
+        self._pairs_of_symbol = np.arange(shape.n_symbols * shape.width // 2).reshape(shape.n_symbols, -1)
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, and 0 for padding."""
-        state = self._forward(inputs, targets)
-        result = np.zeros(targets.size, self.vector.dtype)
-        result[state.order] = np.log(state.odds.take(state.chosen) / state.totals).sum(axis=0)
+        hidden, result = self._blank_hidden(targets), np.zeros(targets.size, self.vector.dtype)
+        for part, into in zip(_parts(inputs), _parts(hidden)):
+            self._attend(part, into)
+        for block in self._predict(hidden, targets):
+            steps = np.log(block.odds.take(block.chosen)) - np.log(block.totals)
+            result[block.positions] = steps[0::2] + steps[1::2]
         return result.reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the targets' mean negative log-probability."""
-        w, state, width = self._weights, self._forward(inputs, targets), self.shape.width
-        vector = np.zeros_like(self.vector)
-        grad = self.shape.unpack(vector)
-
-        d_logits = state.odds
-        d_logits *= 1 / state.totals[:, None]
-        d_logits.reshape(-1)[state.chosen] -= 1
-        grad.class_out[:] = d_logits[0] @ state.hidden
-        d_sorted = d_logits[0].T @ w.class_out
-        for group, rows in state.groups:
-            np.matmul(d_logits[1, :, rows], state.hidden[rows], out=grad.member_out[group])
-            d_sorted[rows] += d_logits[1, :, rows].T @ w.member_out[group]
-        d_own = np.zeros_like(state.own)
-        d_own[state.order] = d_sorted[:, :width]
-
-        d_mixed = d_own * (1 - state.mixed**2)
-        grad.own[:], grad.attended[:] = state.own.T @ d_mixed, state.attended.T @ d_mixed
-        d_attended = (d_mixed @ w.attended.T).reshape(state.queries.shape)
-        d_scores = (d_attended @ state.keys) * state.attention
-        d_scores -= state.attention * self._row_sums(d_scores)
-        grad.position[:] = np.bincount(self._lag.ravel(), d_scores.sum(axis=0).ravel())
-        d_queries = (d_scores @ state.embedded).reshape(-1, width)
-        grad.query[:] = state.own.T @ d_queries
-        d_own += d_mixed @ w.own.T + d_queries @ w.query.T
-
-        d_embedded = state.attention.mT @ d_attended + d_scores.mT @ state.queries
-        d_embedded[:, self.shape.overlap :] += d_own.reshape(state.queries.shape)
-        symbols = inputs.ravel()
-        for column, values in enumerate(d_embedded.reshape(-1, width).T):
-            grad.embedding[:, column] = np.bincount(symbols, values, self.shape.n_symbols)
-        vector /= len(state.order)
-        return vector
-
-    def _forward(self, inputs: np.ndarray, targets: np.ndarray) -> SimpleNamespace:
-        w, shape, s = self._weights, self.shape, SimpleNamespace()
-        # With one head, the key and value projections fold into `query` and `attended`.
+        self._gradient.fill(0)
+        hidden = self._blank_hidden(targets)
+        layers = [self._attend(part, into) for part, into in zip(_parts(inputs), _parts(hidden))]
+        d_hidden = self._predict_backward(hidden, targets)
+        for layer, part in reversed(list(zip(layers, _parts(d_hidden)))):
+            self._attend_backward(layer, part.reshape(layer.own.shape))
+        return self._gradient / int(np.count_nonzero(targets >= 0))
+
+    def _blank_hidden(self, targets: np.ndarray) -> np.ndarray:
+        hidden = np.empty((*targets.shape, self.shape.width + 1), self.vector.dtype)
+        hidden[..., -1] = 1
+        return hidden
+
+    def _attend(self, inputs: np.ndarray, hidden: np.ndarray) -> SimpleNamespace:
+        """Fill `hidden` by masked attention and the tanh layer. Keys and values fold into `query` and `attended`."""
+        w, shape, s = self._w, self.shape, SimpleNamespace(inputs=inputs)
         s.embedded = w.embedding.take(inputs, axis=0)
         s.keys = np.ascontiguousarray(s.embedded.mT)
         s.own = s.embedded[:, shape.overlap :].reshape(-1, shape.width)
         s.queries = (s.own @ w.query).reshape(len(inputs), shape.stride, shape.width)
-        s.attention = _exp_in_place(s.queries @ s.keys)
-        s.attention *= np.exp(w.position)[self._lag] * self._visible
-        s.attention *= 1 / self._row_sums(s.attention)
-        s.attended = (s.attention @ s.embedded).reshape(-1, shape.width)
-        s.mixed = np.tanh(s.own @ w.own + s.attended @ w.attended)
-
-        # Sorted by class, the targets of one class are neighbours and share one product with its output layer.
-        group, member = np.divmod(targets.ravel().astype(np.int32), shape.classes)
-        edges = offsets_of(np.bincount(group + 1, minlength=shape.classes + 1))[1:]
-        s.order = np.argsort(group.astype(np.int16), kind="stable")[edges[0] :]
-        edges, n = (edges - edges[0]).tolist(), len(s.order)
-        s.groups = [(i, slice(start, end)) for i, (start, end) in enumerate(zip(edges, edges[1:])) if start < end]
-        s.hidden = np.ones((n, shape.width + 1), self.vector.dtype)
-        s.hidden[:, :-1] = (s.own + s.mixed).take(s.order, axis=0)
-        logits = np.empty((2, shape.classes, n), self.vector.dtype)
-        np.matmul(w.class_out, s.hidden.T, out=logits[0])
-        for i, rows in s.groups:
-            np.matmul(w.member_out[i], s.hidden[rows].T, out=logits[1, :, rows])
-        s.odds = _exp_in_place(logits)
-        s.totals = s.odds.sum(axis=1)
-        s.chosen = np.stack([group[s.order], member[s.order] + shape.classes]) * np.intp(n) + np.arange(n)
+        s.odds = _exp_of(lambda: s.queries @ s.keys)
+        s.odds *= np.exp(w.position)[self._lag] * self._visible
+        # The softmax's division is applied to the weighted sum, which is smaller than the odds.
+        s.scale = np.repeat(1 / _row_sums(s.odds), shape.width).reshape(s.own.shape)
+        s.attended = (s.odds @ s.embedded).reshape(s.own.shape)
+        s.attended *= s.scale
+        s.mixed = s.own @ w.own
+        s.mixed += s.attended @ w.attended
+        hidden[..., :-1] = (s.own + np.tanh(s.mixed, out=s.mixed)).reshape(s.queries.shape)
         return s
 
-    def _row_sums(self, scores: np.ndarray) -> np.ndarray:
-        """As one product, which is far faster than summing many short rows."""
-        return (scores.reshape(-1, len(self._ones)) @ self._ones).reshape(*scores.shape[:2], 1)
+    def _attend_backward(self, s: SimpleNamespace, d_own: np.ndarray) -> None:
+        """Takes the gradient at the hidden layer, and overwrites both arguments."""
+        w, grad = self._w, self._grad
+        d_mixed = np.subtract(1, np.square(s.mixed, out=s.mixed), out=s.mixed)
+        d_mixed *= d_own
+        d_own += d_mixed @ w.own.T.copy()
+        grad.own += s.own.T @ d_mixed
+        grad.attended += s.attended.T @ d_mixed
+        d_sum = d_mixed @ w.attended.T.copy()
+        d_sum *= s.scale
+        s.attended *= d_sum
+        d_sum = d_sum.reshape(s.queries.shape)
+        d_scores = d_sum @ s.keys
+        d_scores -= _row_sums(s.attended).reshape(len(d_scores), -1, 1)
+        d_scores *= s.odds
+        grad.position += np.bincount(self._lag.ravel(), d_scores.sum(axis=0).ravel())
+        d_queries = (d_scores @ s.embedded).reshape(s.own.shape)
+        grad.query += s.own.T @ d_queries
+        d_own += d_queries @ w.query.T.copy()
+
+        d_embedded = np.matmul(s.odds.mT, d_sum, out=s.embedded)
+        d_embedded += np.matmul(d_scores.mT, s.queries, out=s.keys.reshape(d_embedded.shape))
+        d_embedded[:, self.shape.overlap :] += d_own.reshape(s.queries.shape)
+        sums, terms = (values.reshape(-1).view(self._pair_type) for values in (grad.embedding, d_embedded))
+        np.add.at(sums, self._pairs_of_symbol.take(s.inputs, axis=0).ravel(), terms)
+
+    def _predict(self, hidden: np.ndarray, targets: np.ndarray) -> Iterator[SimpleNamespace]:
+        """Block by block, each target's odds of every class followed by those of every member of its own class."""
+        w, classes, hidden = self._w, self.shape.classes, hidden.reshape(targets.size, -1)
+        layers = np.concatenate([np.broadcast_to(w.class_out.T, w.member_out.mT.shape), w.member_out.mT], axis=2)
+        layers = np.ascontiguousarray(layers)
+        # Sorted, the targets of one class are neighbours and share one product with its output layer.
+        class_of = (targets.ravel() // classes).astype(np.int16)
+        order = np.argsort(class_of, kind="stable")[np.count_nonzero(targets < 0) :]
+        class_of, chosen = class_of.take(order).astype(np.intp), classes * np.arange(2 * len(order))
+        chosen[0::2] += class_of
+        chosen[1::2] += targets.take(order) - classes * class_of
+        edges = class_of.searchsorted(np.arange(classes + 1))
+
+        for start in range(0, len(order), _TARGETS_AT_ONCE):
+            s = SimpleNamespace(positions=order[start : start + _TARGETS_AT_ONCE])
+            n, s.hidden = len(s.positions), hidden.take(s.positions, axis=0)
+            bounds = pairwise(np.minimum(np.maximum(edges - start, 0), n).tolist())
+            s.groups = [(group, slice(first, last)) for group, (first, last) in enumerate(bounds) if first < last]
+            s.odds = _exp_of(partial(_grouped_product, s.hidden, layers, s.groups))
+            s.totals = _row_sums(s.odds.reshape(-1, classes))
+            s.chosen = chosen[2 * start : 2 * (start + n)] - 2 * classes * start
+            yield s
+
+    def _predict_backward(self, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Returns the gradient at the hidden layer, with zeros for padding."""
+        w, grad, classes = self._w, self._grad, self.shape.classes
+        layers = np.concatenate([np.broadcast_to(w.class_out, w.member_out.shape), w.member_out], axis=1)
+        d_layers, layers = np.zeros(layers.shape, layers.dtype), np.ascontiguousarray(layers[..., :-1])
+        d_rows, source, done = [np.zeros((1, self.shape.width), layers.dtype)], np.zeros(targets.size, np.intp), 1
+        for s in self._predict(hidden, targets):
+            d_logits = s.odds
+            d_logits *= np.repeat(1 / s.totals, classes).reshape(d_logits.shape)
+            d_logits.reshape(-1)[s.chosen] -= 1
+            for group, rows in s.groups:
+                d_layers[group] += np.dot(d_logits[rows].T, s.hidden[rows])
+            d_rows.append(_grouped_product(d_logits, layers, s.groups))
+            source[s.positions] = done + np.arange(len(s.positions))
+            done += len(s.positions)
+        grad.class_out[:], grad.member_out[:] = d_layers[:, :classes].sum(axis=0), d_layers[:, classes:]
+        return np.concatenate(d_rows).take(source.reshape(targets.shape), axis=0)
 
 
 class Adam:
@@ -194,5 +239,28 @@ class Adam:
         self._vector -= rate * correction * self._mean / np.sqrt(self._square)
 
 
-def _exp_in_place(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LOGIT_RANGE, _LOGIT_RANGE, out=logits), out=logits)
+def _parts(windows: np.ndarray) -> list[np.ndarray]:
+    return [windows[start : start + _WINDOWS_AT_ONCE] for start in range(0, len(windows), _WINDOWS_AT_ONCE)]
+
+
+def _grouped_product(rows: np.ndarray, matrices: np.ndarray, groups: list[tuple[int, slice]]) -> np.ndarray:
+    """Multiply each group of neighbouring rows by its own matrix."""
+    product = np.empty((len(rows), matrices.shape[2]), rows.dtype)
+    for group, members in groups:
+        np.dot(rows[members], matrices[group], product[members])
+    return product
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """Flat sums over the last axis, as one product, which is far faster than summing many short rows."""
+    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
+
+
+def _exp_of(logits: Callable[[], np.ndarray]) -> np.ndarray:
+    """Exponentiate in place. In the rare case that this leaves the floating-point range, clip the logits and repeat."""
+    try:
+        with np.errstate(over="raise", under="raise"):
+            values = logits()
+            return np.exp(values, out=values)
+    except FloatingPointError:
+        return np.exp(logits().clip(-_SAFE_LOGIT, _SAFE_LOGIT))

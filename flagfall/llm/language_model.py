@@ -9,10 +9,12 @@ from base64 import b64decode
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise, product
+from math import log
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ from flagfall.llm.word_counts import (
     finish_scores,
     lower_words,
     most_frequent,
+    numbered,
 )
 
 _SCORED_WINDOWS = 256
@@ -77,21 +80,26 @@ class SubwordModel:
     weights: np.ndarray
     steps: float = 0
 
-    def windows(self, words: Words) -> tuple[Windows, np.ndarray]:
-        """The windows over a block of texts, and the log-share of each distinct word."""
+    def encode(self, words: Words) -> tuple[pa.BinaryArray, np.ndarray]:
+        """For each text of a block: its packed symbols, and the sum of the log-shares of its subwords and its end."""
         ids, offsets = self.subwords.spell(words.distinct)
         texts = spell_out(words, pa.ListArray.from_arrays(offsets, self.symbols[ids]))
-        end = self.symbols[self.subwords.end]
-        windows = Windows(texts.values.to_numpy(), texts.offsets.to_numpy(), end, self.shape)
-        return windows, sum_runs(self.log_shares[ids], offsets)
-
-    def log10_probabilities(self, words: Words) -> np.ndarray:
-        """Of each text of a block: its subwords, then its end."""
-        network, (windows, log_shares) = Network(self.shape, self.weights), self.windows(words)
+        parts = texts.offsets.to_numpy() * self.symbols.itemsize, texts.values.to_numpy()
+        shares = sum_runs(sum_runs(self.log_shares[ids], offsets)[words.codes], words.offsets)
+        packed = pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, parts)])
+        return packed, shares + self.log_shares[self.subwords.end]
+
+    def windows(self, packed: pa.BinaryArray) -> Windows:
+        sizes = pc.binary_length(packed).to_numpy() // self.symbols.itemsize
+        symbols = np.frombuffer(b"".join(strings_of(packed)), self.symbols.dtype)
+        return Windows(symbols, offsets_of(sizes), self.symbols[self.subwords.end], self.shape)
+
+    def log_probabilities(self, packed: pa.BinaryArray) -> np.ndarray:
+        """Of each text's symbols followed by the end symbol."""
+        network, windows = Network(self.shape, self.weights), self.windows(packed)
         batches = (windows[start : start + _SCORED_WINDOWS] for start in range(0, len(windows), _SCORED_WINDOWS))
         by_window = np.concatenate([network.log_probabilities(*batch).sum(axis=1, dtype=float) for batch in batches])
-        shares = sum_runs(log_shares[words.codes], words.offsets) + self.log_shares[self.subwords.end]
-        return (np.bincount(windows.text, by_window) + shares) / np.log(10)
+        return np.bincount(windows.text, by_window)
 
 
 @dataclass(frozen=True)
@@ -100,41 +108,58 @@ class LanguageModel:
     counts: WordCounts
 
 
-def train_language_model(
-    docs: DataFrame, subwords: Subwords, shape: Architecture = Architecture(), training: Training = Training()
-) -> LanguageModel:
-    """Learn from every whole text of `docs` (doc_id, text), with A to Z lower-cased and white space made uniform.
+def start_model(docs: DataFrame, subwords: Subwords, shape: Architecture = Architecture()) -> LanguageModel:
+    """A model that knows the words and subwords of every whole `text` by their counts, but nothing yet of context.
 
-    Null texts count as empty, and repeated rows count each time. No rows give a model to which all subwords are
-    equally likely. The weights depend a little on how the rows are partitioned; the word counts do not.
+    A to Z are lower-cased and white space is made uniform. Null texts count as empty, and repeated rows count each
+    time. No rows give a model to which all subwords are equally likely.
     """
     counts = count_words(docs)
-    model = _untrained(subwords, _subword_counts(counts, subwords) + SMOOTHING, shape)
-    edges = offsets_of(training.portions).tolist()
+    return LanguageModel(_untrained(subwords, _subword_counts(counts, subwords) + SMOOTHING, shape), counts)
+
+
+def encode_documents(docs: DataFrame, model: LanguageModel, frequent_words: int = 500_000) -> DataFrame:
+    """Tokenize `docs` (doc_id, text) into shared storage, once for both `train` and `score`.
+
+    The result keeps doc_id, to choose rows by. Scores are exact whatever `frequent_words`, the number of word counts
+    that each task holds. Other columns are ignored.
+    """
+    network, frequent = model.network, most_frequent(model.counts, frequent_words)
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[tuple]:
+        for words in map(lower_words, text_blocks(batches)):
+            yield *network.encode(words), *frequent.settle(words)
+
+    schema = f"symbols binary, log_shares double, {PARTIAL_SCORES}"
+    return numbered(with_computed(docs.select("doc_id", "text"), or_empty("text"), encode, schema).drop("text"))
+
+
+def train(model: LanguageModel, encoded: DataFrame, training: Training = Training()) -> LanguageModel:
+    """Learn from every token of some `encode_documents`. The weights depend a little on how rows are partitioned."""
+    network, edges = model.network, offsets_of(training.portions).tolist()
     for epoch, (low, high) in product(range(training.epochs), pairwise(edges)):
         ticket = F.pmod(F.xxhash64("doc_id", F.lit(epoch)), F.lit(edges[-1]))
-        model = _train_portion(docs.where(ticket.between(low, high - 1)), model, training)
-    return LanguageModel(model, counts)
+        network = _train_portion(encoded.where(ticket.between(low, high - 1)), network, training)
+    return replace(model, network=network)
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, frequent_words: int = 500_000) -> DataFrame:
-    """One row per row of `docs` (doc_id, text): doc_id, `n_tokens`, `n_known`, `base_score` and `score`.
+def score(model: LanguageModel, encoded: DataFrame) -> DataFrame:
+    """One row per row of some `encode_documents`: doc_id, `n_tokens`, `n_known`, `base_score` and `score`.
 
     `score` is the network's log10 probability of the whole text and its end. The others describe the text as words
-    plus one end: how many, how many were seen in training, and their unigram score (see `finish_scores`). They are
-    exact whatever `frequent_words`, the number of word counts that each task holds.
+    plus one end: how many, how many the model has counted, and their unigram score (see `finish_scores`).
 
     A null, empty or blank text is just its end. Null and repeated ids and repeated rows are each scored by their own
-    text, and equal texts score alike. Other columns are ignored; no rows give no rows.
+    text, and equal texts score alike. No rows give no rows.
     """
-    network, frequent = model.network, most_frequent(model.counts, frequent_words)
+    network = model.network
 
-    def score(batches: Iterator[pa.Array]) -> Iterator[tuple]:
-        for words in map(lower_words, text_blocks(batches)):
-            yield network.log10_probabilities(words), *frequent.settle(words)
+    def predict(batches: Iterator[pa.Array]) -> Iterator[tuple]:
+        return ((network.log_probabilities(packed),) for packed in text_blocks(batches))
 
-    partial = with_computed(docs.select("doc_id", "text"), or_empty("text"), score, f"score double, {PARTIAL_SCORES}")
-    scores = finish_scores(partial.drop("text"), model.counts)
+    predicted = with_computed(encoded, F.col("symbols"), predict, "log_symbols double")
+    total = ((F.col("log_symbols") + F.col("log_shares")) / log(10)).alias("score")
+    scores = finish_scores(encoded, model.counts).join(predicted.select("row", "doc_id", total), "row")
     return scores.select("doc_id", "n_tokens", "n_known", "base_score", "score")
 
 
@@ -166,12 +191,11 @@ def _untrained(subwords: Subwords, frequencies: np.ndarray, shape: Architecture)
     return SubwordModel(subwords, symbols, log_shares, shape, shape.initial_weights(by_symbol))
 
 
-def _train_portion(docs: DataFrame, model: SubwordModel, training: Training) -> SubwordModel:
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _train_portion(encoded: DataFrame, model: SubwordModel, training: Training) -> SubwordModel:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, random, seen = Network(model.shape, model.weights.copy()), np.random.default_rng(0), 0
         optimizer = Adam(network.vector)
-        for texts in text_blocks(rows["text"] for rows in batches):
-            windows, _ = model.windows(lower_words(texts))
+        for windows in map(model.windows, text_blocks(rows["symbols"] for rows in batches)):
             for chosen in np.array_split(random.permutation(len(windows)), -(-len(windows) // training.batch_windows)):
                 rate = training.learning_rate / (1 + (model.steps + optimizer.steps) / training.decay_steps) ** 0.5
                 optimizer.step(network.gradient(*windows[chosen]), rate)
@@ -181,7 +205,7 @@ def _train_portion(docs: DataFrame, model: SubwordModel, training: Training) ->
             state = np.append(network.vector, model.steps + optimizer.steps).astype(float)
             yield pa.record_batch({"at": np.arange(len(state)), "value": state, "seen": np.full(len(state), seen)})
 
-    copies = docs.select(or_empty("text").alias("text")).mapInArrow(train, "at long, value double, seen long")
+    copies = encoded.select("symbols").mapInArrow(learn, "at long, value double, seen long")
     mean = copies.groupBy("at").agg((F.sum(F.col("value") * F.col("seen")) / F.sum("seen")).alias("value"))
     state = mean.toArrow().sort_by("at")["value"].to_numpy()
     return replace(model, weights=state[:-1].astype(np.float32), steps=float(state[-1])) if len(state) else model

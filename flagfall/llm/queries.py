@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.llm import pieces
+from flagfall.llm import language_model, pieces
 from flagfall.llm.decontamination import find_leaks
 from flagfall.llm.extraction import extract_main_text
 from flagfall.llm.inputs import PIECE_MODEL, SUBWORD_RANKS, WORD_TOKENIZER, read_table, tokenizer_file
-from flagfall.llm.language_model import Subwords, score_documents, train_language_model
 from flagfall.llm.quality_classifier import train_classifier, with_quality_scores
 from flagfall.llm.quality_rules import apply_rules, learn_rules
 from flagfall.llm.sharding import assign_shards
@@ -80,9 +79,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's log10 probability, under models trained on all documents but a held-out tenth."""
     docs, held_out = read_table(spark, data_dir, "documents"), fold_of("doc_id", 10) == 0
-    model = train_language_model(docs.where(~held_out), Subwords(tokenizer_file(SUBWORD_RANKS, tokenizer_dir)))
+    subwords = language_model.Subwords(tokenizer_file(SUBWORD_RANKS, tokenizer_dir))
+    model = language_model.start_model(docs.where(~held_out), subwords)
+    encoded = language_model.encode_documents(docs, model)
+    model = language_model.train(model, encoded.where(~held_out))
     train_tokens = F.lit(model.counts.n_tokens).cast("long").alias("train_tokens")
-    return score_documents(docs, model).select(
+    return language_model.score(model, encoded).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

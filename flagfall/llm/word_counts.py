@@ -91,20 +91,23 @@ def most_frequent(counts: WordCounts, max_words: int) -> FrequentWords:
     return FrequentWords(table["word"].combine_chunks(), table["times"].to_numpy(), counts.n_texts)
 
 
-def finish_scores(partial: DataFrame, counts: WordCounts) -> DataFrame:
-    """Turn the columns `PARTIAL_SCORES` into `n_tokens`, `n_known` and `base_score`, by looking up the rare words.
+def numbered(partial: DataFrame) -> DataFrame:
+    """Store rows with a unique `row`. Once stored, a retried task cannot change the numbers."""
+    return materialize(partial.withColumn("row", F.monotonically_increasing_id()))
+
+
+def finish_scores(rows: DataFrame, counts: WordCounts) -> DataFrame:
+    """From `numbered` rows of `PARTIAL_SCORES` to row, n_tokens, n_known and `base_score`, by looking up rare words.
 
     The score is the sum over tokens of log10((c + 0.1) / (N + 0.1 (V + 1))), for a token counted c times among N
     tokens of V kinds.
     """
-    # The numbers are stored with the rows, so that a retried task cannot change them.
-    rows = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
     found = rows.select("row", F.explode("rare_words").alias("word")).join(counts.table.hint("merge"), "word")
     found = found.groupBy("row").agg(
         F.count("*").alias("n_found"), F.sum(F.log10(F.col("times") + SMOOTHING)).alias("log_found")
     )
-    rows = rows.drop("rare_words").join(found, "row", "left").fillna(0, ["n_found", "log_found"])
+    rows = rows.join(found, "row", "left").fillna(0, ["n_found", "log_found"])
     n_tokens, n_known = F.col("n_tokens"), F.col("n_known") + F.col("n_found")
     log_counts = F.col("log_counts") + F.col("log_found") + (n_tokens - n_known) * log10(SMOOTHING)
     score = log_counts - n_tokens * log10(counts.n_tokens + SMOOTHING * (counts.n_distinct + 1))
-    return rows.withColumns({"n_known": n_known, "base_score": score}).drop("row", "log_counts", "n_found", "log_found")
+    return rows.select("row", "n_tokens", n_known.alias("n_known"), score.alias("base_score"))

@@ -7,11 +7,11 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from flagfall.llm import queries
+from flagfall.llm import attention, queries
 from flagfall.llm.attention import Architecture, Network, Windows
 from flagfall.llm.blocks import offsets_of
 from flagfall.llm.inputs import SUBWORD_RANKS, tokenizer_file
-from flagfall.llm.language_model import Subwords, Training, score_documents, train_language_model
+from flagfall.llm.language_model import Subwords, Training, encode_documents, score, start_model, train
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, with_decoys, words
 
 SHAPE = Architecture(width=4, classes=3, stride=4, overlap=3)
@@ -28,6 +28,15 @@ def network():
     return Network(SHAPE, np.random.default_rng(1).normal(0, 0.7, len(SHAPE.initial_weights(np.ones(9)))))
 
 
+def train_language_model(docs, subwords, training=Training()):
+    model = start_model(docs, subwords)
+    return train(model, encode_documents(docs, model), training)
+
+
+def score_documents(docs, model, **options):
+    return score(model, encode_documents(docs, model, **options))
+
+
 def windows_over(texts):
     return Windows(np.concatenate(texts), offsets_of([len(text) for text in texts]), END, SHAPE)
 
@@ -44,11 +53,11 @@ def unigram_scorer(training_texts):
     counts = Counter(token for text in training_texts for token in [*words(text, lower=True), None])
     denominator = counts.total() + 0.1 * (len(counts) + 1)
 
-    def score(text):
+    def expected(text):
         times = [counts[token] for token in [*words(text, lower=True), None]]
         return len(times), np.count_nonzero(times), pytest.approx(sum(log10((n + 0.1) / denominator) for n in times))
 
-    return score, counts.total()
+    return expected, counts.total()
 
 
 def test_windows_score_each_symbol_once_from_its_own_past_alone(network):
@@ -67,7 +76,15 @@ def test_windows_score_each_symbol_once_from_its_own_past_alone(network):
     assert np.exp(network.log_probabilities(inputs, targets)[targets >= 0]) == pytest.approx(expected)
 
 
-def test_the_gradient_equals_finite_differences(network):
+def test_extreme_weights_still_give_finite_scores(network):
+    extreme = Network(SHAPE, (300 * network.vector).astype(np.float32))
+    SHAPE.unpack(extreme.vector).position[:] = 0
+    assert np.isfinite(extreme.log_probabilities(*windows_over(random_texts())[:])).all()
+
+
+def test_the_gradient_equals_finite_differences(network, monkeypatch):
+    monkeypatch.setattr(attention, "_WINDOWS_AT_ONCE", 5)
+    monkeypatch.setattr(attention, "_TARGETS_AT_ONCE", 16)
     inputs, targets = windows_over(random_texts())[:]
 
     def loss(vector):
@@ -95,7 +112,8 @@ def test_odd_long_and_repeated_rows(spark, subwords):
     training = [*ODD_TEXTS[:8], prose(1, 3000), "x" * 50_000]
     rows = [*enumerate([*ODD_TEXTS, prose(2, 50_000), "x" * 50_000]), *[(99, prose(1, 30))] * 2, (None, prose(3, 30))]
     docs = with_decoys(documents(spark, rows), "score", "row", "n_tokens", "word")
-    model, (expected, _) = train_language_model(documents(spark, training).coalesce(1), subwords), unigram_scorer(training)
+    model = train_language_model(documents(spark, training).coalesce(1), subwords)
+    expected, _ = unigram_scorer(training)
 
     found = score_documents(docs.coalesce(2), model, frequent_words=50).collect()
     assert Counter(row.doc_id for row in found) == Counter(key for key, _ in rows)
