@@ -6,23 +6,26 @@ the bucket of that pair of bands (Manku, Jain and Das Sarma, 2007). A crowded bu
 size that still bring every two of its members together. Tasks compare by bit slices and emit only a spanning forest.
 """
 
-from itertools import combinations, pairwise
+from collections.abc import Iterator
+from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from flagfall.cluster import materialize
 from flagfall.llm.bit_slices import linked_roots
-from flagfall.llm.blocks import cut, expand_ranges, offsets_of, with_computed
+from flagfall.llm.blocks import expand_ranges, offsets_of, strings_of, text_blocks, with_computed
 from flagfall.llm.components import connected_components
 from flagfall.llm.joins import join_skewed
 from flagfall.llm.selection import one_of_each, without
-from flagfall.llm.text import ascii_lower, let, or_empty, shingles, words_of
+from flagfall.llm.text import or_empty
 
-_HASHES_AT_ONCE = 1 << 17
+SEED = 42
+
+_HASHED_BYTES = 1 << 19
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
@@ -32,20 +35,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     Shingles are taken from the whole text with A to Z lower-cased, repeats included, and hashed by XXH64 with seed
     42. A text of fewer words is one shingle. A null, empty or blank text has fingerprint 0.
     """
-    hashes = let(
-        words_of(ascii_lower(or_empty("text"))),
-        lambda words: F.transform(shingles(words, shingle_words), lambda shingle: F.xxhash64(shingle)),
-    )
 
-    def vote(batches):
-        for lists in batches:
-            sizes = pc.list_value_length(lists).to_numpy()
-            for part in cut(sizes, _HASHES_AT_ONCE):
-                yield (_majority(lists[part].flatten().to_numpy().view(np.uint64), sizes[part]),)
+    def vote(batches: Iterator[pa.Array]) -> Iterator[tuple]:
+        for texts in text_blocks(batches, _HASHED_BYTES):
+            hashes = [_shingle_hashes(text, shingle_words) for text in strings_of(texts)]
+            yield (_majority(np.concatenate(hashes), np.fromiter(map(len, hashes), np.int64)),)
 
-    # Spark cannot pass nested array functions straight to Python, and a generator keeps the two steps apart.
-    hashed = docs.select("doc_id", F.explode(F.array(hashes)).alias("hashes"))
-    return with_computed(hashed, F.col("hashes"), vote, "fingerprint long").drop("hashes")
+    texts = docs.select("doc_id", or_empty("text").cast("binary").alias("text"))
+    return with_computed(texts, F.col("text"), vote, "fingerprint long").drop("text")
 
 
 def near_duplicate_groups(
@@ -121,6 +118,13 @@ def _band_pair_masks(max_distance: int) -> list[int]:
     return np.array([a | b for a, b in combinations(bands, 2)], np.uint64).view(np.int64).tolist()
 
 
+def _shingle_hashes(text: bytes, length: int) -> np.ndarray:
+    """The hash of every run of `length` words. On UTF-8 bytes, `lower` and `split` touch nothing beyond ASCII."""
+    words = text.lower().split()
+    runs = zip(*(islice(words, skipped, None) for skipped in range(min(length, len(words)))))
+    return np.fromiter(map(xxh64_intdigest, map(b" ".join, runs), repeat(SEED)), np.uint64)
+
+
 def _majority(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The majority bits of consecutive runs of hashes. Eight bits are counted at once, each in its own byte."""
     # A byte counts to 255, so longer runs are summed in stretches.

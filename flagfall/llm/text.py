@@ -14,26 +14,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
-
-
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z alone, which no locale or Unicode version can change."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def shingles(words: Column, length: int) -> Column:
-    """Every run of `length` words, joined by spaces. Fewer words make one shingle, and no words none.
-
-    `words` is read once per shingle, so it must be a value that is already computed; see `let`.
-    """
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - length, F.lit(0)))
-    joined = F.transform(starts, lambda start: F.concat_ws(" ", *(F.get(words, start + k) for k in range(length))))
-    return F.when(F.size(words) > 0, joined).otherwise(words)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute `value` once per row. Left to itself, Spark computes it again wherever an array function names it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
