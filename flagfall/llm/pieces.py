@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding, by a Viterbi search that words with a common prefix share.
 
-Each task cuts a block of texts into marked words and sorts the distinct ones. That order is a depth-first walk of
-their trie: the forward scores of the common prefix stay on a stack, and only the new characters are searched.
+Each task cuts a block of texts into marked words and sorts the distinct ones that its worker doesn't remember. That
+order is a depth-first walk of their trie: the forward scores of the common prefix stay on a stack, and only the new
+characters are searched.
 
 A unigram model scores a step by its piece's log-probability. The scores of a BPE model are merge ranks, which mean
 nothing when added up. There a step costs 0 if merging leaves the previous piece and this one apart, and is impossible
@@ -24,12 +25,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from flagfall.llm.blocks import Words, cut, offsets_of, spell_out, strings_of, text_blocks, with_computed
+from flagfall.llm.memory import WordMemory, per_worker
 from flagfall.llm.text import or_empty
 
 MARK = "▁"
 
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_STEPS = 1 << 19
+_REMEMBERED_BYTES = 1 << 24
 _DECODED_AT_ONCE = 1 << 20
 
 
@@ -75,12 +78,15 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     scores, the one with the longer last piece wins. Every row is kept, repeats too, with all its columns; existing
     columns of the two names are replaced. The job is one scan without a shuffle.
     """
+    tools = per_worker(
+        docs.sparkSession, lambda: (WordMemory(SharedPrefixSearch(model).encode, _REMEMBERED_BYTES), _Decoder(model))
+    )
 
     def encode_blocks(batches: Iterator[pa.Array]) -> Iterator[tuple]:
-        search, decoder = SharedPrefixSearch(model), _Decoder(model)
+        spellings, decoder = tools()
         for texts in text_blocks(batches):
             words = _marked_words(pa.array(model.mark(strings_of(texts)), pa.string()))
-            ids = spell_out(words, search.encode(words.distinct))
+            ids = spell_out(words, spellings.recall(words.distinct))
             yield ids, pc.equal(decoder.decode(ids), texts)
 
     return with_computed(docs, or_empty("text"), encode_blocks, "piece_ids array<int>, round_trip boolean")
@@ -103,7 +109,7 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 
 class SharedPrefixSearch:
-    """One task's Viterbi search, which remembers the lattice steps it met last."""
+    """One worker's Viterbi search, which remembers the lattice steps it met last."""
 
     def __init__(self, model: PieceModel):
         self._model = model
