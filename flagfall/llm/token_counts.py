@@ -2,7 +2,7 @@
 
 A word starts as one symbol per byte. Its symbols form a linked list, and a heap holds the adjacent pairs by merge
 rank. Each merge removes one symbol, so the count is the initial symbols minus the merges, in O(n log n) even for a
-word of a megabyte. The job is a single scan without a shuffle, and each task merges a repeated word only once.
+word of a megabyte. The job is a single scan without a shuffle, and a worker doesn't merge a word it remembers.
 """
 
 import json
@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from flagfall.llm.blocks import split_words, strings_of, sum_runs, text_blocks, with_computed
+from flagfall.llm.memory import WordMemory, per_worker
 from flagfall.llm.text import or_empty
 
 _REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_BYTES = 1 << 25
 
 # The split pattern of tokenizers that drop all white space, so that no token reaches across it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -80,17 +82,10 @@ def with_token_counts(docs: DataFrame, rules: MergeRules) -> DataFrame:
     A special string inside a text is one token. Null, empty and blank texts count as the tokenizer counts the empty
     or blank text. Every row is kept, repeats too, with all its columns; an existing `n_tokens` is replaced.
     """
+    counter = per_worker(docs.sparkSession, lambda: _Counter(rules))
 
     def count(batches: Iterator[pa.Array]) -> Iterator[tuple]:
-        counter = _Counter(rules)
-        count_word = lru_cache(_REMEMBERED_WORDS)(counter.count)
-        for texts in text_blocks(batches):
-            if rules.drops_white_space:
-                words = split_words(texts)
-                counts = np.fromiter(map(count_word, strings_of(words.distinct)), np.int32)
-                yield (sum_runs(counts[words.codes], words.offsets),)
-            else:
-                yield (np.fromiter(map(counter.count, strings_of(texts)), np.int64),)
+        return ((counter().count_block(texts),) for texts in text_blocks(batches))
 
     return with_computed(docs, or_empty("text"), count, "n_tokens long")
 
@@ -122,15 +117,26 @@ def count_after_merging(word: str, word_end: str, ranks: dict[tuple[str, str], i
 
 
 class _Counter:
-    """One task's counter, which remembers the words it met last."""
+    """One worker's counter, which remembers the words it met last."""
 
     def __init__(self, rules: MergeRules):
         self._special = regex.compile("|".join(map(regex.escape, rules.special_strings)) or "(?!)")
         self._ascii_words = regex.compile(_WORD_PATTERN).findall if rules.drops_white_space else None
         self._normalizer, self._pre_tokenizer = rules.splitter.normalizer, rules.splitter.pre_tokenizer
         self._merged = lru_cache(_REMEMBERED_WORDS)(lambda word: count_after_merging(word, rules.word_end, rules.ranks))
+        self._memory = WordMemory(self._count_each, _REMEMBERED_BYTES) if rules.drops_white_space else None
 
-    def count(self, text: str) -> int:
+    def count_block(self, texts: pa.Array) -> pa.Array:
+        """Where no token reaches across white space, a text's count is the sum of those of its words."""
+        if self._memory is None:
+            return self._count_each(texts)
+        words = split_words(texts)
+        return pa.array(sum_runs(self._memory.recall(words.distinct).to_numpy()[words.codes], words.offsets))
+
+    def _count_each(self, texts: pa.Array) -> pa.Array:
+        return pa.array(np.fromiter(map(self._count, strings_of(texts)), np.int32))
+
+    def _count(self, text: str) -> int:
         stretches = self._special.split(text)
         tokens = len(stretches) - 1
         for stretch in stretches:
@@ -140,7 +146,7 @@ class _Counter:
     def _words(self, text: str) -> list[str]:
         """Words with one character per byte. Beyond printable ASCII, the tokenizer's own Unicode tables decide."""
         if self._ascii_words and text.isascii() and text.isprintable():
-            return self._ascii_words(text.lower())
+            return [text.lower()] if text.isalpha() else self._ascii_words(text.lower())
         if self._normalizer is not None:
             text = self._normalizer.normalize_str(text)
         return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
