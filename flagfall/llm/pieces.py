@@ -33,6 +33,7 @@ MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_STEPS = 1 << 19
 _REMEMBERED_BYTES = 1 << 24
+_ENCODED_BYTES = 6 << 20
 _DECODED_AT_ONCE = 1 << 20
 
 
@@ -84,7 +85,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     def encode_blocks(batches: Iterator[pa.Array]) -> Iterator[tuple]:
         spellings, decoder = tools()
-        for texts in text_blocks(batches):
+        for texts in text_blocks(batches, _ENCODED_BYTES):
             words = _marked_words(pa.array(model.mark(strings_of(texts)), pa.string()))
             ids = spell_out(words, spellings.recall(words.distinct))
             yield ids, pc.equal(decoder.decode(ids), texts)
