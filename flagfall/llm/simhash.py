@@ -2,11 +2,13 @@
 
 Texts are read once, and only their 64-bit fingerprints move. Equal fingerprints collapse first, so a group of copies
 costs one row. The bits are cut into `max_distance + 2` bands; close fingerprints agree on at least two, and meet in
-the bucket of that pair of bands (Manku, Jain and Das Sarma, 2007). A crowded bucket is split into tiles of bounded
-size that still bring every two of its members together. Tasks compare by bit slices and emit only a spanning forest.
+the bucket of that pair of bands (Manku, Jain and Das Sarma, 2007). A very large bucket is divided again by
+`max_distance + 1` stripes of bits, of which close fingerprints agree on at least one. A bucket that is still crowded
+is split into tiles of bounded size that bring every two of its members together. Tasks compare by bit slices and emit
+only a spanning forest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
@@ -26,6 +28,7 @@ from flagfall.llm.text import or_empty
 SEED = 42
 
 _HASHED_BYTES = 1 << 19
+_DIVISIONS = 2
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
@@ -85,11 +88,9 @@ def close_links(prints: DataFrame, max_distance: int = 3, tile_size: int = 8192)
         raise ValueError("Need 0 <= max_distance <= 62 and tile_size >= 2.")
     distinct = materialize(prints.select("fingerprint").distinct())
     masks = _band_pair_masks(max_distance)
-    buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
-    entries = distinct.select("fingerprint", F.explode(buckets).alias("bucket"))
-    crowded = entries.groupBy("bucket").count().where(F.col("count") > tile_size)
-    crowded = materialize(crowded.select("bucket", F.ceil(2 * F.col("count") / tile_size).alias("chunks")))
-    tiled = join_skewed(entries, crowded, "bucket").select("fingerprint", F.explode(_tiles()).alias("tile"))
+    entries = _divided(distinct.withColumn("bucket", F.lit(0)), masks)
+    divisions = [_stripe_masks(max_distance, slant) for slant in range(_DIVISIONS)]
+    tiled, n_copies = _tiled(entries, divisions, tile_size)
 
     def link(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by([("tile", "ascending"), ("fingerprint", "ascending")])
@@ -98,11 +99,38 @@ def close_links(prints: DataFrame, max_distance: int = 3, tile_size: int = 8192)
         return pa.table({"a": roots[roots != values], "b": values[roots != values]})
 
     # Most tiles are tiny, so they are compared in batches of about one full tile's rows.
-    n_batches = distinct.count() * len(masks) // tile_size + 1
+    n_batches = (distinct.count() * len(masks) + n_copies) // tile_size + 1
     batches = tiled.withColumn("batch", F.pmod("tile", F.lit(n_batches))).groupBy("batch")
     return batches.applyInArrow(link, "a long, b long")
 
 
+def _divided(entries: DataFrame, masks: Sequence[int]) -> DataFrame:
+    """Copy each entry (fingerprint, bucket) once per mask, into the part of its bucket that shares those bits."""
+    buckets = (F.xxhash64("bucket", F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks)
+    return entries.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
+
+
+def _tiled(entries: DataFrame, divisions: Sequence[Sequence[int]], tile_size: int) -> tuple[DataFrame, int]:
+    """Deal entries into tiles. Returns rows (fingerprint, tile), and how many more they are than the entries.
+
+    Tiling copies an entry once per chunk of its bucket, and dividing once per mask, so large buckets are divided first.
+    """
+    size, chunks = F.col("count"), F.col("chunks")
+    crowded = entries.groupBy("bucket").count().where(size > tile_size)
+    crowded = materialize(crowded.withColumn("chunks", F.ceil(2 * size / tile_size)))
+    masks = divisions[0] if divisions else ()
+    is_divided = F.zeroifnull(chunks) > 2 * len(masks) if masks else F.lit(False)
+    in_divided, in_tiles = F.when(is_divided, size), F.when(~is_divided, size * (chunks - 2))
+    n_divided, n_copies = crowded.agg(F.zeroifnull(F.sum(in_divided)), F.zeroifnull(F.sum(in_tiles))).first()
+
+    entries = join_skewed(entries, crowded.drop("count"), "bucket")
+    tiled = entries.where(~is_divided).select("fingerprint", F.explode(_tiles()).alias("tile"))
+    if not n_divided:
+        return tiled, n_copies
+    finer, n_finer = _tiled(materialize(_divided(entries.where(is_divided), masks)), divisions[1:], tile_size)
+    return tiled.union(finer), n_copies + n_divided * (len(masks) - 1) + n_finer
+
+
 def _tiles() -> Column:
     """The tiles of an entry: its bucket, or in a crowded bucket one for each pairing of its chunk with another."""
     own = F.pmod(F.xxhash64("fingerprint"), "chunks")
@@ -115,7 +143,20 @@ def _band_pair_masks(max_distance: int) -> list[int]:
     """The bits of every two bands, as signed longs."""
     edges = [64 * band // (max_distance + 2) for band in range(max_distance + 3)]
     bands = [(1 << end) - (1 << start) for start, end in pairwise(edges)]
-    return np.array([a | b for a, b in combinations(bands, 2)], np.uint64).view(np.int64).tolist()
+    return _signed([a | b for a, b in combinations(bands, 2)])
+
+
+def _stripe_masks(max_distance: int, slant: int) -> list[int]:
+    """The bits dealt in turn to `max_distance + 1` masks. Each crosses all bands, and the stripes of the next slant."""
+    n_stripes = max_distance + 1
+    stripes = [0] * n_stripes
+    for bit in range(64):
+        stripes[(bit + slant * (bit // n_stripes)) % n_stripes] |= 1 << bit
+    return _signed(stripes)
+
+
+def _signed(masks: list[int]) -> list[int]:
+    return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
 def _shingle_hashes(text: bytes, length: int) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Fingerprints, links and groups against brute force."""
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from flagfall.cluster import local_frame
 from flagfall.llm import queries
 from flagfall.llm.bit_slices import close_pairs
 from flagfall.llm.components import connected_components
-from flagfall.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
+from flagfall.llm.simhash import _stripe_masks, _tiled, close_links, drop_near_duplicates, near_duplicate_groups
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored, with_decoys, words
 
@@ -64,6 +65,29 @@ def test_crowded_buckets_lose_no_link(spark, tile_size):
     assert smallest_reachable(prints, links) == smallest_reachable(prints, close)
 
 
+def test_a_very_large_bucket_is_divided_rather_than_paired_with_itself(spark):
+    rng = random.Random(3)
+    originals = [rng.getrandbits(38) for _ in range(1500)]
+    pairs = [(value, value ^ sum(1 << bit for bit in rng.sample(range(38), 3))) for value in originals]
+    entries = local_frame(spark, [(value, 0) for pair in pairs for value in pair], "fingerprint long, bucket long")
+    tiled, n_copies = _tiled(entries, [_stripe_masks(3, 0), _stripe_masks(3, 1)], tile_size=32)
+
+    rows, tiles_of = tiled.collect(), defaultdict(set)
+    for value, tile in rows:
+        tiles_of[value].add(tile)
+    # Tiles alone would copy each of the 3,000 entries 187 times.
+    assert len(rows) == 3000 + n_copies == 4 * 3000
+    assert all(tiles_of[a] & tiles_of[b] for a, b in pairs)
+
+
+@pytest.mark.parametrize("radius", [0, 3, 9, 62])
+@pytest.mark.parametrize("slant", [0, 1])
+def test_stripes_share_out_all_bits(radius, slant):
+    stripes = [mask % 2**64 for mask in _stripe_masks(radius, slant)]
+    assert len(stripes) == radius + 1 and all(stripes)
+    assert sum(stripes) == 2**64 - 1 and sum(map(int.bit_count, stripes)) == 64
+
+
 def test_a_long_chain_and_a_hub_each_become_one_component(spark):
     links = [(n, n + 1) for n in range(60)] + [(1000, n) for n in range(1001, 1300)] + [(-1, -2), (-2, -1), (-5, -5)]
     roots = dict(connected_components(local_frame(spark, links, "a long, b long")).collect())
