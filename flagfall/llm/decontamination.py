@@ -6,6 +6,7 @@ shuffled, so neither a passage that a third of the corpus shares nor a hot sourc
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flagfall.cluster import materialize, union_all
-from flagfall.llm.blocks import row_blocks, strings_of
+from flagfall.llm.blocks import row_blocks, strings_of, text_blocks, with_computed
+from flagfall.llm.joins import unused_name
 from flagfall.llm.qgrams import PassageIndex, Tolerance
 from flagfall.llm.selection import without
 from flagfall.llm.text import or_empty
@@ -34,25 +36,39 @@ def find_leaks(
     are. A repeated document is reported each time, and a repeated item once. Of equally close alignments in a band,
     the leftmost is taken. Other columns are ignored.
     """
-    texts = docs.select("doc_id", or_empty("text").alias("text"))
-    items = benchmark.select("item_id", or_empty("text").alias("text"))
-    schema = StructType().add("doc_id", texts.schema[0].dataType).add("item_id", items.schema[0].dataType)
-    schema = schema.add("start", "long").add("end", "long").add("edits", "integer").add("coverage", "double")
-    blocks = _item_blocks(items.where(F.length("text") >= tolerance.min_chars).distinct(), block_chars)
-    found = [materialize(_search(texts, block, tolerance, schema)) for block in blocks]
+    schema = _leak_schema(docs, benchmark)
+    found = [_search(docs, block, tolerance, schema) for block in _item_blocks(benchmark, tolerance, block_chars)]
     return union_all(found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The rows of `docs`, with all their columns, in whose text `find_leaks` finds nothing. Ids play no part."""
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = 1_000_000
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, in whose text `find_leaks` finds nothing. Ids play no part.
+
+    The benchmark's first block filters rows as they are scanned, so a benchmark of one block needs no join however
+    many documents leak it. What further blocks find is removed by the digest of its text.
+    """
+    blocks = _item_blocks(benchmark, tolerance, block_chars)
+    if (first := next(blocks, None)) is None:
+        return docs
     digest = F.md5(or_empty("text"))
-    leaks = find_leaks(docs.select(digest.alias("doc_id"), "text"), benchmark, tolerance)
-    return without(docs, digest, leaks.select("doc_id"))
+    digested = docs.select(digest.alias("doc_id"), "text")
+    if found := [_search(digested, block, tolerance, _leak_schema(digested, benchmark)) for block in blocks]:
+        docs = without(docs, digest, union_all(found).select("doc_id"))
+    return _clean_rows(docs, [item.text for item in first], tolerance)
+
 
+def _leak_schema(docs: DataFrame, benchmark: DataFrame) -> StructType:
+    schema = StructType().add("doc_id", docs.select("doc_id").schema[0].dataType)
+    schema = schema.add("item_id", benchmark.select("item_id").schema[0].dataType)
+    return schema.add("start", "long").add("end", "long").add("edits", "integer").add("coverage", "double")
 
-def _item_blocks(items: DataFrame, block_chars: int) -> Iterator[list[Row]]:
+
+def _item_blocks(benchmark: DataFrame, tolerance: Tolerance, block_chars: int) -> Iterator[list[Row]]:
+    items = benchmark.select("item_id", or_empty("text").alias("text"))
     block, chars = [], 0
-    for item in items.toLocalIterator():
+    for item in items.where(F.length("text") >= tolerance.min_chars).distinct().toLocalIterator():
         if block and chars + len(item.text) > block_chars:
             yield block
             block, chars = [], 0
@@ -62,7 +78,8 @@ def _item_blocks(items: DataFrame, block_chars: int) -> Iterator[list[Row]]:
         yield block
 
 
-def _search(texts: DataFrame, items: list[Row], tolerance: Tolerance, schema: StructType) -> DataFrame:
+def _search(docs: DataFrame, items: list[Row], tolerance: Tolerance, schema: StructType) -> DataFrame:
+    """The passages of one block of items. They are stored at once, so that the block can be let go."""
     item_ids, item_texts = map(list, zip(*items))
     layout = to_arrow_schema(schema)
 
@@ -73,4 +90,17 @@ def _search(texts: DataFrame, items: list[Row], tolerance: Tolerance, schema: St
                 row, item, *measures = map(list, zip(*passages))
                 yield pa.record_batch([rows.column(0).take(row), [item_ids[i] for i in item], *measures], layout)
 
-    return texts.mapInArrow(search, schema)
+    return materialize(docs.select("doc_id", or_empty("text").alias("text")).mapInArrow(search, schema))
+
+
+def _clean_rows(docs: DataFrame, item_texts: list[str], tolerance: Tolerance) -> DataFrame:
+    def judge(batches: Iterator[pa.Array]) -> Iterator[tuple]:
+        index = PassageIndex(item_texts, tolerance)
+        for texts in text_blocks(batches, _SEARCHED_BYTES):
+            is_clean = np.ones(len(texts), bool)
+            for passage in index.search(strings_of(texts)):
+                is_clean[passage.text] = False
+            yield (is_clean,)
+
+    clean = unused_name()
+    return with_computed(docs, or_empty("text"), judge, f"{clean} boolean").where(clean).drop(clean)

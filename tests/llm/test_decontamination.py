@@ -91,6 +91,15 @@ def test_documents_are_dropped_for_their_own_text_alone(spark):
     assert drop_contaminated(docs.limit(0), items).collect() == []
 
 
+@pytest.mark.parametrize("block_chars", [1_000_000, 10])
+def test_every_block_drops_its_leaks_and_a_single_one_needs_no_join(spark, block_chars):
+    clean = documents(spark, [*ODD_TEXTS, prose(7), prose(7)])
+    docs = clean.union(documents(spark, [f"{prose(8)} {ITEM}", OTHER_ITEM, f"{ITEM} {OTHER_ITEM}"]))
+    kept = drop_contaminated(docs, benchmark(spark, [(1, ITEM), (2, OTHER_ITEM)]), block_chars=block_chars)
+    assert rows_of(kept) == rows_of(clean)
+    assert ("Join" in kept._jdf.queryExecution().executedPlan().toString()) == (block_chars == 10)
+
+
 def test_the_query_finds_the_items_that_documents_quote(spark, medium_dir):
     items = [(item["item_id"], item["text"].casefold()) for item in stored(medium_dir, "benchmark")]
     texts = [(doc["doc_id"], doc["text"].casefold()) for doc in stored(medium_dir, "documents")]
