@@ -70,12 +70,6 @@ def extract_main_text(
     copies of an article each keep their text, because boilerplate must be spread wider than the page's own main block.
     Of equally heavy elements the first is the article. Other columns are ignored; no rows give no rows.
     """
-    rows = pages.select("page_id", F.col("url").cast("string"), or_empty("html").alias("html"))
-    rows = rows.withColumn("host", host_of(or_empty("url")))
-    n_slices = F.ceil(F.greatest(F.count("*") / slice_pages, F.sum(F.octet_length("html")) / slice_bytes))
-    large_hosts = materialize(rows.groupBy("host").agg(n_slices.alias("n_slices")).where("n_slices > 1"))
-    rows = join_lookup(rows, large_hosts, ["host"], "left")
-    rows = rows.withColumn("slice", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_slices", F.lit(1))))
 
     def extract(host_slice: pa.Table) -> pa.Table:
         distinct = host_slice["html"].combine_chunks().dictionary_encode()
@@ -84,9 +78,20 @@ def extract_main_text(
         results = pa.table({"text": pa.array(texts, pa.string()), "boilerplate_chars": removed}).take(distinct.indices)
         return results.add_column(0, "page_id", host_slice["page_id"]).add_column(1, "url", host_slice["url"])
 
+    rows = host_slices(pages, slice_pages, slice_bytes)
     schema = StructType().add("page_id", rows.schema["page_id"].dataType).add("url", "string")
     schema = schema.add("text", "string").add("boilerplate_chars", "long")
-    return rows.drop("n_slices").groupBy("host", "slice").applyInArrow(extract, schema)
+    return rows.groupBy("host", "slice").applyInArrow(extract, schema)
+
+
+def host_slices(pages: DataFrame, slice_pages: int, slice_bytes: int) -> DataFrame:
+    """page_id, url and html with `host` and `slice`. All three decide the slice, so none of them can be a hot key."""
+    rows = pages.select("page_id", F.col("url").cast("string"), or_empty("html").alias("html"))
+    rows = rows.withColumn("host", host_of(or_empty("url")))
+    n_slices = F.ceil(F.greatest(F.count("*") / slice_pages, F.sum(F.octet_length("html")) / slice_bytes))
+    large_hosts = materialize(rows.groupBy("host").agg(n_slices.alias("n_slices")).where("n_slices > 1"))
+    number = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_slices", F.lit(1)))
+    return join_lookup(rows, large_hosts, ["host"], "left").withColumn("slice", number).drop("n_slices")
 
 
 def main_texts(pages: list[Page], repetition: Repetition) -> list[tuple[str, int]]:

@@ -12,7 +12,7 @@ import pytest
 
 from flagfall.cluster import local_frame
 from flagfall.llm import queries
-from flagfall.llm.extraction import extract_main_text, suffix_array, token_spreads
+from flagfall.llm.extraction import extract_main_text, host_slices, suffix_array, token_spreads
 from flagfall.llm.markup import parse
 from tests.compare import rows_of
 from tests.llm.corpus import by_id, prose, stored, with_decoys
@@ -69,6 +69,13 @@ def test_repetition_alone_removes_a_template_that_markup_does_not_name(spark):
     assert texts_of(spark, pages + other_host, slice_pages=16) == [*map(" ".join, articles), NOTICE]
 
 
+def test_many_fetches_of_one_address_without_ids_are_spread_over_slices(spark):
+    rows = [(None, "https://front.example/", f"<p>edition {n}") for n in range(2000)]
+    pages = local_frame(spark, rows, "page_id long, url string, html string")
+    slices = rows_of(host_slices(pages, slice_pages=50, slice_bytes=1 << 20), "slice")
+    assert sum(slices.values()) == 2000 and max(slices.values()) < 2 * 50
+
+
 def test_changing_adverts_are_known_by_the_repeats_in_their_slot(spark):
     articles = [[prose(f"title {n}", 5), prose(n), prose(99 + n if n % 3 else "quote")] for n in range(30)]
     pages = [
