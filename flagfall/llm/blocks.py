@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +14,10 @@ from pyspark.sql.types import StructType
 # Larger blocks repeat more of their words, and smaller ones need less memory.
 BLOCK_BYTES = 12 * 1024 * 1024
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark ends a batch after the row that passes the limit, so some room is left for that row.
+_BATCH_BYTES = BLOCK_BYTES - 512 * 1024
+
 
 class Words(NamedTuple):
     """The words of a block of texts. Text i is `distinct[codes[offsets[i]:offsets[i + 1]]]`."""
@@ -30,6 +34,7 @@ def with_computed(
 
     `compute` runs once per task. It takes batches of `source` and yields tuples of columns for the same rows in order.
     """
+    _bound_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     record = to_arrow_type(fields)
 
@@ -42,6 +47,20 @@ def with_computed(
     return rows.withColumns({name: result[name] for name in fields.names})
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` for rows that may be long."""
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(work, schema)
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Have Spark send one block at a time, unless the session says otherwise. Both JVM and worker buffer a batch."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def text_blocks(batches: Iterator[pa.Array], max_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Cut batches of texts into blocks of at most `max_bytes`. A longer text is a block of its own."""
     for texts in batches:

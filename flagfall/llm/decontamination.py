@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flagfall.cluster import materialize, union_all
-from flagfall.llm.blocks import row_blocks, strings_of, text_blocks, with_computed
+from flagfall.llm.blocks import map_batches, row_blocks, strings_of, text_blocks, with_computed
 from flagfall.llm.joins import unused_name
 from flagfall.llm.qgrams import PassageIndex, Tolerance
 from flagfall.llm.selection import without
@@ -90,7 +90,7 @@ def _search(docs: DataFrame, items: list[Row], tolerance: Tolerance, schema: Str
                 row, item, *measures = map(list, zip(*passages))
                 yield pa.record_batch([rows.column(0).take(row), [item_ids[i] for i in item], *measures], layout)
 
-    return materialize(docs.select("doc_id", or_empty("text").alias("text")).mapInArrow(search, schema))
+    return materialize(map_batches(docs.select("doc_id", or_empty("text").alias("text")), search, schema))
 
 
 def _clean_rows(docs: DataFrame, item_texts: list[str], tolerance: Tolerance) -> DataFrame:

@@ -20,7 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.attention import Adam, Architecture, Network, Windows
-from flagfall.llm.blocks import Words, offsets_of, spell_out, strings_of, sum_runs, text_blocks, with_computed
+from flagfall.llm.blocks import (
+    Words,
+    map_batches,
+    offsets_of,
+    spell_out,
+    strings_of,
+    sum_runs,
+    text_blocks,
+    with_computed,
+)
 from flagfall.llm.text import or_empty
 from flagfall.llm.word_counts import (
     PARTIAL_SCORES,
@@ -205,7 +214,7 @@ def _train_portion(encoded: DataFrame, model: SubwordModel, training: Training)
             state = np.append(network.vector, model.steps + optimizer.steps).astype(float)
             yield pa.record_batch({"at": np.arange(len(state)), "value": state, "seen": np.full(len(state), seen)})
 
-    copies = encoded.select("symbols").mapInArrow(learn, "at long, value double, seen long")
+    copies = map_batches(encoded.select("symbols"), learn, "at long, value double, seen long")
     mean = copies.groupBy("at").agg((F.sum(F.col("value") * F.col("seen")) / F.sum("seen")).alias("value"))
     state = mean.toArrow().sort_by("at")["value"].to_numpy()
     return replace(model, weights=state[:-1].astype(np.float32), steps=float(state[-1])) if len(state) else model

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.cluster import materialize
-from flagfall.llm.blocks import Words, row_blocks, split_words, sum_runs
+from flagfall.llm.blocks import Words, map_batches, row_blocks, split_words, sum_runs
 from flagfall.llm.text import or_empty
 
 SMOOTHING = 0.1
@@ -71,7 +71,7 @@ def count_words(docs: DataFrame) -> WordCounts:
             yield pa.record_batch({"word": words.distinct, "times": np.bincount(words.codes)})
             yield pa.record_batch({"word": [""], "times": [len(rows)]})
 
-    partial = docs.select(or_empty("text").alias("text")).mapInArrow(count, "word string, times long")
+    partial = map_batches(docs.select(or_empty("text").alias("text")), count, "word string, times long")
     table = materialize(partial.groupBy("word").agg(F.sum("times").alias("times")))
     totals = table.agg(F.sum("times"), F.count("*"), F.sum(F.when(F.col("word") == "", F.col("times")))).first()
     return WordCounts(table, *(total or 0 for total in totals))
