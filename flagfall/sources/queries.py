@@ -1,11 +1,12 @@
 """Landing and loading, run on a folder of exported tables. Whatever they store goes to scratch space."""
 
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.cluster import local_frame, scratch_folder, union_all
+from flagfall.cluster import in_parallel, local_frame, scratch_folder, union_all
 from flagfall.dataset import Dataset
 from flagfall.functions.measures import sums
 from flagfall.functions.months import FIRST_MONTH, add_months, landing_folder, landing_path
@@ -56,7 +57,9 @@ def land_month(spark: SparkSession, data_dir: str, run_date: date | None = None)
 def load_new_files(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Land every released month, load on two days running, and summarise the raw table."""
     data = Dataset(spark, data_dir, run_date)
-    landing, raw = _land_everything(data), _existing_raw_table(data)
+    raw = _existing_raw_table(data)
+    # The first load needs the adopted rows in partitions, and that copy need not wait for the landing.
+    landing, _ = in_parallel(spark, [partial(_land_everything, data), raw.lay_out])
     for loaded_at in (data.load_time, data.load_time + timedelta(days=1)):
         raw.load_new_files(landing, loaded_at)
     return loaded_file_summary(raw.rows())
