@@ -6,24 +6,29 @@ of the template that holds little but repeats, as changing menus and adverts do.
 of the page around the unique runs is kept. A passage that articles merely quote from each other stays. Markup then
 adds what repetition cannot see, such as reader comments and the menus of a host's only page.
 
-A large host is dealt at random into slices of bounded size, each of which shows the same template. Pages are shuffled
-once, and no task holds more than one slice at a time.
+A large host is dealt into slices of bounded size, and no task holds more than one slice at a time. The slices first
+pool their page counts of every substring, by a 64-bit hash, and then their counts of every slot. So each page is judged
+against its whole host, however that is sliced.
 """
 
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 from flagfall.cluster import join_lookup, materialize
 from flagfall.llm.blocks import offsets_of, split_words, strings_of
 from flagfall.llm.markup import Kind, Page, parse
+from flagfall.llm.pooling import NO_PARCELS, PARCELS, pack, pool, unpack
 from flagfall.llm.text import or_empty
 from flagfall.llm.urls import host_of
 
@@ -32,6 +37,11 @@ _LINK_LIST_SHARE = 0.7
 # How much of a page's weight an element must hold to be its article, with and without the headline inside.
 _WEIGHT_WITH_HEADLINE = 1 / 3
 _WEIGHT_WITHOUT_HEADLINE = 0.8
+# Weights are summed as whole multiples of this, so that the order of summing cannot change a result.
+_WEIGHT_UNIT = 2**-16
+# Every page uses this slot, which is no checksum, so its count is that of the host's pages.
+_EVERY_PAGE = -1
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -64,54 +74,150 @@ def extract_main_text(
 
     `text` is the article's blocks in page order, joined by spaces, from the whole html. `boilerplate_chars` counts the
     characters of the blocks that repetition showed to be boilerplate. Slices hold about `slice_pages` pages or
-    `slice_bytes`, whichever is less.
+    `slice_bytes`, whichever is less. They bound a task's memory, and have no bearing on the result.
 
     Null or empty html gives the empty text. Pages with a null or hostless URL count as one host. Repeated rows and
     copies of an article each keep their text, because boilerplate must be spread wider than the page's own main block.
     Of equally heavy elements the first is the article. Other columns are ignored; no rows give no rows.
     """
 
-    def extract(host_slice: pa.Table) -> pa.Table:
-        distinct = host_slice["html"].combine_chunks().dictionary_encode()
-        parsed = [parse(html) for html in strings_of(distinct.dictionary)]
-        texts, removed = zip(*main_texts(parsed, repetition))
-        results = pa.table({"text": pa.array(texts, pa.string()), "boilerplate_chars": removed}).take(distinct.indices)
-        return results.add_column(0, "page_id", host_slice["page_id"]).add_column(1, "url", host_slice["url"])
-
-    rows = host_slices(pages, slice_pages, slice_bytes)
-    schema = StructType().add("page_id", rows.schema["page_id"].dataType).add("url", "string")
+    def count_substrings(rows: pa.Table) -> pa.Table:
+        return NO_PARCELS if _is_whole_host(rows) else pack(rows, *_Slice(rows, repetition).substring_counts())
+
+    def count_slots(rows: pa.Table, substring_totals: pa.Table) -> pa.Table:
+        if _is_whole_host(rows):
+            return NO_PARCELS
+        part = _Slice(rows, repetition)
+        return pack(rows, *part.slot_counts(part.block_spreads(substring_totals)))
+
+    def extract(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        part = _Slice(rows, repetition)
+        spreads = part.block_spreads(totals.filter(pc.invert(totals["of_slots"])))
+        host = part.host(spreads, totals.filter(totals["of_slots"]))
+        texts, removed = zip(*(_main_text(*page, host, repetition) for page in zip(part.pages, spreads)))
+        results = pa.table({"text": pa.array(texts, pa.string()), "boilerplate_chars": removed}).take(part.page_of_row)
+        return results.add_column(0, "page_id", rows["page_id"]).add_column(1, "url", rows["url"])
+
+    sliced = _with_counted(host_slices(pages, slice_pages, slice_bytes))
+    schema = StructType().add("page_id", sliced.schema["page_id"].dataType).add("url", "string")
     schema = schema.add("text", "string").add("boilerplate_chars", "long")
-    return rows.groupBy("host", "slice").applyInArrow(extract, schema)
+    # The three passes stay in one plan, so that they all read the same shuffle of the pages.
+    substrings = pool(_by_slice(sliced).applyInArrow(count_substrings, PARCELS))
+    substrings = substrings.withColumn("of_slots", F.lit(False))
+    slots = pool(_by_slice(sliced).cogroup(_by_slice(substrings)).applyInArrow(count_slots, PARCELS))
+    both = substrings.unionByName(slots.withColumn("of_slots", F.lit(True)))
+    return _by_slice(sliced).cogroup(_by_slice(both)).applyInArrow(extract, schema)
 
 
 def host_slices(pages: DataFrame, slice_pages: int, slice_bytes: int) -> DataFrame:
-    """page_id, url and html with `host` and `slice`. All three decide the slice, so none of them can be a hot key."""
+    """page_id, url and html, which all decide the slice so that none is a hot key, and `host`, `n_slices`, `slice`."""
     rows = pages.select("page_id", F.col("url").cast("string"), or_empty("html").alias("html"))
     rows = rows.withColumn("host", host_of(or_empty("url")))
     n_slices = F.ceil(F.greatest(F.count("*") / slice_pages, F.sum(F.octet_length("html")) / slice_bytes))
     large_hosts = materialize(rows.groupBy("host").agg(n_slices.alias("n_slices")).where("n_slices > 1"))
-    number = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_slices", F.lit(1)))
-    return join_lookup(rows, large_hosts, ["host"], "left").withColumn("slice", number).drop("n_slices")
-
-
-def main_texts(pages: list[Page], repetition: Repetition) -> list[tuple[str, int]]:
-    """The main text, and the characters of boilerplate, of each of a host's distinct pages."""
-    spreads = block_spreads(pages, repetition.min_tokens)
-    filled, repeated, weight, used_on = Counter(), Counter(), Counter(), Counter()
-    for page, of_blocks in zip(pages, spreads):
-        holders = page.holders()
-        used_on.update({holder.slot for holder in holders})
-        for holder, spread, amount in zip(holders, of_blocks, _weights(page, of_blocks)):
-            filled[holder.slot] += 1
-            repeated[holder.slot] += spread > 1 and holder.tag not in _HEADINGS
-            weight[holder.slot] += amount
-    needed = {slot: max(repetition.min_repeats, repetition.slot_share * blocks) for slot, blocks in filled.items()}
-    host = _Host(
-        n_pages=len(pages),
-        template={slot for slot in filled if repeated[slot] >= needed[slot]},
-        usual_weight={slot: weight[slot] / used_on[slot] for slot in filled},
-    )
-    return [_main_text(page, of_blocks, host, repetition) for page, of_blocks in zip(pages, spreads)]
+    rows = join_lookup(rows, large_hosts, ["host"], "left").withColumn("n_slices", F.coalesce("n_slices", F.lit(1)))
+    return rows.withColumn("slice", F.pmod(F.xxhash64("page_id", "url", "html"), "n_slices"))
+
+
+def _with_counted(sliced: DataFrame) -> DataFrame:
+    """Add `counted`. Html that a host repeats is one page, which only the first of the slices that hold it counts."""
+    rows = sliced.withColumn("digest", F.unhex(F.md5("html")))
+    spans = rows.where("n_slices > 1").groupBy("host", "digest")
+    spans = spans.agg(F.min("slice").alias("first_slice"), F.max("slice").alias("last_slice"))
+    copies = materialize(spans.where("first_slice < last_slice").drop("last_slice"))
+    rows = join_lookup(rows, copies, ["host", "digest"], "left")
+    counted = F.coalesce("first_slice", "slice") == F.col("slice")
+    return rows.withColumn("counted", counted).drop("digest", "first_slice")
+
+
+def _by_slice(rows: DataFrame) -> GroupedData:
+    """Columns are named anew, since Spark cannot tell apart those of two cogrouped frames of one origin."""
+    return rows.select([F.col(name).alias(name) for name in rows.columns]).groupBy("host", "slice")
+
+
+def _is_whole_host(rows: pa.Table) -> bool:
+    return rows["n_slices"][0].as_py() == 1
+
+
+class _Slice:
+    """The distinct pages of one slice and their joined tokens. Totals are the replies of `pool` to its counts."""
+
+    def __init__(self, rows: pa.Table, repetition: Repetition):
+        self._rows, self._rules = rows, repetition
+        distinct = rows["html"].combine_chunks().dictionary_encode()
+        self.pages = [parse(html) for html in strings_of(distinct.dictionary)]
+        self.page_of_row = distinct.indices.to_numpy()
+        self._counted = np.zeros(len(self.pages), bool)
+        self._counted[self.page_of_row] = rows["counted"].to_numpy()
+
+        streams = []
+        for number, page in enumerate(self.pages):
+            streams += (f"<{holder.slot}> {block.text} </>" for block, holder in zip(page.blocks, page.holders()))
+            # A token of its own ends each page, so that no repeat runs on into the next. Blocks hold no such space.
+            streams.append(f"\N{NO-BREAK SPACE}{number}")
+        self._words = split_words(pa.array(streams, pa.string()))
+        self._page_edges = offsets_of([len(page.blocks) + 1 for page in self.pages])
+        self._page_of = np.repeat(np.arange(len(self.pages)), np.diff(self._words.offsets[self._page_edges]))
+
+    def substring_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes of the substrings, and on how many counted pages each occurs."""
+        starts, keys, key_of = self._substrings()
+        order, ranks = suffix_array(self._words.codes, self._rules.min_tokens)
+        adds_page = self._counted[self._page_of]
+        adds_page[order] &= _is_new_page(ranks, self._page_of[order])
+        return keys, np.bincount(key_of[adds_page[starts]], minlength=len(keys))
+
+    def block_spreads(self, substring_totals: pa.Table) -> list[list[int]]:
+        """For each block of each page, the spread in the whole host that three quarters of its tokens reach."""
+        if len(substring_totals):
+            starts, keys, key_of = self._substrings()
+            from_here = np.ones_like(self._page_of)
+            from_here[starts] = unpack(self._rows, keys, substring_totals)[key_of, 0]
+            spreads = _widest_around(from_here, self._rules.min_tokens)
+        else:
+            spreads = token_spreads(self._words.codes, self._page_of, self._rules.min_tokens)
+        sizes = np.diff(self._words.offsets)
+        lift = np.repeat(np.arange(len(sizes)) * (spreads.max() + 1), sizes)
+        quartiles = (np.sort(spreads + lift) - lift)[self._words.offsets[:-1] + sizes // 4]
+        return [of_blocks[:-1].tolist() for of_blocks in np.split(quartiles, self._page_edges[1:-1])]
+
+    def slot_counts(self, spreads: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """The slots, and for each the counted pages that use it, and its blocks, repeats and weight on those."""
+        slots, used_on, filled, repeated, weight = {_EVERY_PAGE}, Counter(), Counter(), Counter(), Counter()
+        for page, of_blocks, is_counted in zip(self.pages, spreads, self._counted):
+            holders = page.holders()
+            slots |= (used := {_EVERY_PAGE, *(holder.slot for holder in holders)})
+            if is_counted:
+                used_on.update(used)
+                for holder, spread, amount in zip(holders, of_blocks, _weights(page, of_blocks)):
+                    filled[holder.slot] += 1
+                    repeated[holder.slot] += spread > 1 and holder.tag not in _HEADINGS
+                    weight[holder.slot] += ceil(amount / _WEIGHT_UNIT)
+        keys = sorted(slots)
+        counts = [[used_on[slot], filled[slot], repeated[slot], weight[slot]] for slot in keys]
+        return np.array(keys, np.int64), np.array(counts, np.int64)
+
+    def host(self, spreads: list[list[int]], slot_totals: pa.Table) -> _Host:
+        """What the whole host shows about the slots of this slice."""
+        slots, counts = self.slot_counts(spreads)
+        used_on, filled, repeated, weight = (unpack(self._rows, slots, slot_totals) if len(slot_totals) else counts).T
+        needed = np.maximum(self._rules.min_repeats, self._rules.slot_share * filled)
+        return _Host(
+            n_pages=used_on[slots == _EVERY_PAGE].item(),
+            template=set(slots[repeated >= needed].tolist()),
+            usual_weight=dict(zip(slots.tolist(), (weight * _WEIGHT_UNIT / used_on).tolist())),
+        )
+
+    def _substrings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where substrings of `min_tokens` start that end within their page, their distinct hashes, and each one's."""
+        words, length = self._words, self._rules.min_tokens
+        tokens = np.fromiter(map(xxh3_64_intdigest, strings_of(words.distinct.cast(pa.binary()))), np.uint64)
+        tokens = tokens[words.codes]
+        starts = np.flatnonzero(np.arange(len(tokens)) + length < words.offsets[self._page_edges[1:]][self._page_of])
+        hashes = np.zeros(len(starts), np.uint64)
+        for step in range(length):
+            hashes = (hashes ^ (hashes >> np.uint64(32))) * _HASH_MULTIPLIER + tokens[starts + step]
+        return starts, *np.unique(hashes.view(np.int64), return_inverse=True)
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,31 +239,24 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
 def token_spreads(tokens: np.ndarray, page_of: np.ndarray, min_tokens: int) -> np.ndarray:
     """For each token, the most pages that share any substring of `min_tokens` around it. Pages are consecutive."""
     starts, ranks = suffix_array(tokens, min_tokens)
-    is_new_page = (np.diff(ranks, prepend=-1) != 0) | (np.diff(page_of[starts], prepend=-1) != 0)
     from_here = np.empty_like(starts)
-    from_here[starts] = np.bincount(ranks[is_new_page])[ranks]
+    from_here[starts] = np.bincount(ranks[_is_new_page(ranks, page_of[starts])])[ranks]
+    return _widest_around(from_here, min_tokens)
+
+
+def _is_new_page(ranks: np.ndarray, pages: np.ndarray) -> np.ndarray:
+    """Which of the sorted suffixes are the first of their page with their beginning."""
+    return (np.diff(ranks, prepend=-1) != 0) | (np.diff(pages, prepend=-1) != 0)
+
+
+def _widest_around(from_here: np.ndarray, min_tokens: int) -> np.ndarray:
+    """For each token, the largest count of the substrings that cover it, given that of the one it starts."""
     spreads = from_here.copy()
     for back in range(1, min_tokens):
         np.maximum(spreads[back:], from_here[:-back], out=spreads[back:])
     return spreads
 
 
-def block_spreads(pages: list[Page], min_tokens: int) -> list[list[int]]:
-    """For each block of each page, the spread that three quarters of its tokens reach."""
-    streams = []
-    for number, page in enumerate(pages):
-        streams += (f"<{holder.slot}> {block.text} </>" for block, holder in zip(page.blocks, page.holders()))
-        # A token of its own ends each page, so that no repeat runs on into the next. Blocks hold no such space.
-        streams.append(f"\N{NO-BREAK SPACE}{number}")
-    words = split_words(pa.array(streams, pa.string()))
-    sizes = np.diff(words.offsets)
-    page_edges = offsets_of([len(page.blocks) + 1 for page in pages])
-    page_of = np.repeat(np.arange(len(pages)), np.diff(words.offsets[page_edges]))
-    lift = np.repeat(np.arange(len(sizes)) * (len(pages) + 1), sizes)
-    rising = np.sort(token_spreads(words.codes, page_of, min_tokens) + lift) - lift
-    return [spreads[:-1].tolist() for spreads in np.split(rising[words.offsets[:-1] + sizes // 4], page_edges[1:-1])]
-
-
 def _weights(page: Page, spreads: list[int]) -> list[float]:
     """How much each block speaks for being the article: its characters outside links, shared among its pages."""
     return [(1 + len(block.text) * (1 - block.link_share)) / spread for block, spread in zip(page.blocks, spreads)]

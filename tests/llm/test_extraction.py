@@ -85,6 +85,32 @@ def test_changing_adverts_are_known_by_the_repeats_in_their_slot(spark):
     assert texts_of(spark, pages) == list(map(" ".join, articles))
 
 
+def test_adverts_that_repeat_only_across_slices_are_removed(spark):
+    articles = [[prose(f"title {n}", 5), prose(n, 40), prose(-n - 999, 40)] for n in range(900)]
+    pages = [
+        ("news", f"<article><h1>{title}</h1><p>{a}<p class=x7>{prose(f'advert {n % 450}', 12)}<p>{b}</article>")
+        for n, (title, a, b) in enumerate(articles)
+    ]
+    assert texts_of(spark, pages) == list(map(" ".join, articles))
+
+
+def test_the_result_is_the_same_however_a_host_is_sliced(spark):
+    def page(n, advert):
+        body = f"<p>{prose(n, 40)}<p class=x7>{prose(f'advert {advert}', 12)}<p>{prose(n + 99)}"
+        return f"<p>{NOTICE * (n % 2)}<div>{body}</div>"
+
+    sites = {
+        "rotating": [*(page(n, n % 20) for n in range(40)), "", "<p>tiny", None],
+        "copied": [page(n, n) for n in range(10)] * 4,
+        "short": [f"<p>{n}<p class=x7>the very end" for n in range(20)],
+    }
+    rows = [(n, f"https://{host}.example/", one) for host, of_host in sites.items() for n, one in enumerate(of_host)]
+    pages = local_frame(spark, rows, "page_id long, url string, html string")
+    whole = rows_of(extract_main_text(pages))
+    for options in ({"slice_pages": 1}, {"slice_pages": 7}, {"slice_bytes": 20_000}):
+        assert rows_of(extract_main_text(pages, **options)) == whole
+
+
 def test_markup_removes_what_does_not_repeat(spark):
     title, first, second, other = prose(1, 5), prose(2, 60), prose(3, 60), prose(4, 30)
     body = f"<h1>{title}</h1><p>{first}<div class='top-ad'>{other}</div><p>{second}</p>"
