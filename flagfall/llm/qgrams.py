@@ -32,24 +32,33 @@ class Tolerance:
 
     An item is searched in windows of `window` characters that start every `stride`; a shorter item is one window.
     A window of m characters may differ by `error_rate * m` edits, but by fewer than m / Q, beyond which the lemma
-    says nothing. Items under `min_chars` are too short to tell a leak from chance, and never match.
+    says nothing. Each word also starts a window for short quotes, which allows no edits: `quote_words` words or
+    `quote_chars` characters, whichever is less. Items and quotes under `min_chars` are too short to tell a leak from
+    chance, and never match.
     """
 
     window: int = 96
     stride: int = 16
     error_rate: float = 0.1
     min_chars: int = 32
+    quote_words: int = 13
+    quote_chars: int = 64
 
     def __post_init__(self):
         if not (Q <= self.min_chars <= self.window and 0 < self.stride <= self.window and self.error_rate >= 0):
             raise ValueError(f"Need {Q} <= min_chars <= window, 0 < stride <= window and error_rate >= 0.")
+        if self.quote_words < 1 or self.quote_chars < 1:
+            raise ValueError("Need quote_words >= 1 and quote_chars >= 1.")
 
     def edits(self, lengths: np.ndarray | int) -> np.ndarray:
         return np.minimum(np.floor(lengths * self.error_rate + 1e-9).astype(np.int64), lengths // Q - 1)
 
 
 class Passage(NamedTuple):
-    """Characters `start` up to `end` of a text match `coverage` of an item's windows, the best with `edits` edits."""
+    """Characters `start` up to `end` of a text match `coverage` of an item's windows, the best with `edits` edits.
+
+    Both are measured on the windows for short quotes only if no other window matches.
+    """
 
     text: int
     item: int
@@ -102,14 +111,20 @@ class PassageIndex:
         starts, ends = starts + (codes[starts] == _SPACE), ends - (codes[ends - 1] == _SPACE)
         slack = np.maximum(ends - starts - tolerance.window, 0)
         self._windows_of_item = np.where(ends - starts >= tolerance.min_chars, -(-slack // tolerance.stride) + 1, 0)
-        self._item, number = expand_ranges(np.zeros_like(starts), self._windows_of_item)
-        self._start = starts[self._item] + np.minimum(number * tolerance.stride, slack[self._item])
-        self._length = np.minimum(ends - starts, tolerance.window)[self._item]
-        self._budget = tolerance.edits(self._length)
+        item, number = expand_ranges(np.zeros_like(starts), self._windows_of_item)
+        start = starts[item] + np.minimum(number * tolerance.stride, slack[item])
+        length = np.minimum(ends - starts, tolerance.window)[item]
+        windows = np.hstack([[start, length, tolerance.edits(length), item], _quote_windows(codes, ends, tolerance)])
+        order = np.argsort(windows[0], kind="stable")
+        self._start, self._length, self._budget, self._item = windows.take(order, axis=1)
+        self._is_quote = order >= len(start)
+        self._quotes_of_item = np.bincount(self._item[self._is_quote], minlength=len(items))
         self._needed = self._length + 1 - (self._budget + 1) * Q
+        self._last_gram = self._start + self._length - Q
+        self._furthest_gram = np.maximum.accumulate(self._last_gram)
 
-        needed_by_item = np.zeros(len(items), np.int64)
-        needed_by_item[self._item] = self._needed
+        needed_by_item = np.full(len(items), tolerance.window)
+        np.minimum.at(needed_by_item, self._item, self._needed)
         owner, positions = expand_ranges(starts, np.where(self._windows_of_item, ends - starts - Q + 1, 0))
         self._needed_at = np.zeros(len(codes), np.int32)
         self._needed_at[positions] = needed_by_item[owner]
@@ -130,9 +145,14 @@ class PassageIndex:
             start, last = folded.origins.take([start, end - 1], mode="clip") - folded.text_starts[text]
             matches += np.stack([text, self._item[window], start, last + 1, edits, window], axis=1).tolist()
         for (text, item), found in groupby(sorted(matches), lambda match: match[:2]):
-            for start, end, edits, windows in _merge_overlapping(match[2:] for match in found):
-                coverage = len(windows) / int(self._windows_of_item[item])
-                yield Passage(text, item, max(start, 0), min(end, len(texts[text])), edits, coverage)
+            for start, end, edits in _merge_overlapping(match[2:] for match in found):
+                yield Passage(text, item, max(start, 0), min(end, len(texts[text])), *self._measure(item, edits))
+
+    def _measure(self, item: int, edits: dict[int, int]) -> tuple[int, float]:
+        """A passage's edits and coverage, given the edits of each of its windows."""
+        if full := [n for window, n in edits.items() if not self._is_quote[window]]:
+            return min(full), len(full) / int(self._windows_of_item[item])
+        return 0, len(edits) / int(self._quotes_of_item[item])
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """The hash slot of the q-gram at each position. Collisions only add hits, so they lose no match."""
@@ -168,12 +188,12 @@ class PassageIndex:
         # The first hit of a qualifying window is followed closely by enough others. Nearly all hits fail that.
         last_needed = np.arange(len(keys)) + self._needed_at.take(keys & low) - 1
         leads = keys[keys.take(last_needed, mode="clip") - keys <= self._window - Q]
-        last_gram = self._start + self._length - Q
-        first_window = np.searchsorted(last_gram, leads & low)
+        first_window = np.searchsorted(self._furthest_gram, leads & low)
         lead, window = expand_ranges(first_window, np.searchsorted(self._start, leads & low, "right") - first_window)
         pairs = np.unique((leads[lead] & ~low) | window)
         band, window = pairs & ~low, pairs & low
-        shared = keys.searchsorted(band | last_gram[window], "right") - keys.searchsorted(band | self._start[window])
+        first_gram, last_gram = band | self._start[window], band | self._last_gram[window]
+        shared = keys.searchsorted(last_gram, "right") - keys.searchsorted(first_gram)
         enough = shared >= self._needed[window]
         return band[enough] >> 32, window[enough]
 
@@ -202,14 +222,24 @@ class PassageIndex:
         return windows[fits], (corner + began)[fits], (corner + lengths + last_row.argmin(axis=0))[fits], edits[fits]
 
 
-def _merge_overlapping(matches: Iterator[list[int]]) -> list[tuple[int, int, int, set[int]]]:
-    """Join matches (start, end, edits, window), given by start, into (start, end, fewest edits, windows)."""
+def _quote_windows(codes: np.ndarray, item_ends: np.ndarray, tolerance: Tolerance) -> np.ndarray:
+    """Rows of start, length, allowed edits and item: the shortest quote from each word that counts as a leak."""
+    in_word = (codes != _SPACE) & (codes != 0)
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    item = np.searchsorted(item_ends, starts, "right")
+    by_words = np.append(ends, len(codes)).take(np.arange(len(ends)) + tolerance.quote_words - 1, mode="clip") - starts
+    length = np.minimum(by_words, tolerance.quote_chars).clip(tolerance.min_chars, tolerance.window)
+    return np.stack([starts, length, np.zeros_like(length), item])[:, starts + length <= item_ends[item]]
+
+
+def _merge_overlapping(matches: Iterator[list[int]]) -> list[tuple[int, int, dict[int, int]]]:
+    """Join matches (start, end, edits, window), given by start, into (start, end, fewest edits by window)."""
     merged = []
     for start, end, edits, window in matches:
-        windows = set()
+        windows = {}
         if merged and start <= merged[-1][1]:
-            start, earlier_end, earlier_edits, windows = merged.pop()
-            end, edits = max(end, earlier_end), min(edits, earlier_edits)
-        windows.add(window)
-        merged.append((start, end, edits, windows))
+            start, earlier_end, windows = merged.pop()
+            end = max(end, earlier_end)
+        windows[window] = min(edits, windows.get(window, edits))
+        merged.append((start, end, windows))
     return merged

@@ -70,6 +70,24 @@ def test_disguised_and_partial_leaks_are_found_but_phrases_are_not():
     assert (part.text, part.item) == (1, 3) and part.coverage < 0.5
 
 
+@pytest.mark.parametrize("word_chars", [2, 4, 8])
+def test_every_quote_of_13_words_or_64_characters_is_found_and_no_shorter_one(word_chars):
+    words = [word[:word_chars] for word in ITEM.split()]
+    quotes = [" ".join(words[at : at + n]) for n in (6, 10, 12, 13) for at in range(len(words) - n + 1)]
+    expected = [number for number, quote in enumerate(quotes) if len(quote.split()) >= 13 or len(quote) >= 64]
+    index = PassageIndex([OTHER_ITEM, "", "?", " ".join(words)], Tolerance())
+    found = index.search([f"0000 0000 0000: {quote.upper()}" for quote in quotes])
+    assert [(passage.text, passage.item) for passage in found] == [(number, 3) for number in expected]
+
+
+def test_a_document_with_a_short_quote_is_dropped_and_clean_ones_stay(spark):
+    words = ITEM.split()
+    clean = [prose(9), " ".join([prose(10), *words[20:27]]), " ".join([*words[-7:], *OTHER_ITEM.split()[:6]])]
+    docs = documents(spark, [*clean, " ".join([prose(11), *words[20:33], prose(12)])])
+    kept = drop_contaminated(docs, benchmark(spark, [(1, ITEM), (2, OTHER_ITEM)]))
+    assert rows_of(kept) == rows_of(documents(spark, clean))
+
+
 @pytest.mark.parametrize("block_chars", [1_000_000, 10])
 def test_odd_long_and_repeated_rows(spark, block_chars):
     long = prose(6, 250_000) + " "
