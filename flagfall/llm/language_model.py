@@ -9,7 +9,7 @@ from base64 import b64decode
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise, product
-from math import log
+from math import isqrt, log
 from pathlib import Path
 
 import numpy as np
@@ -43,6 +43,8 @@ from flagfall.llm.word_counts import (
 )
 
 _SCORED_WINDOWS = 256
+# The frequency of a symbol that only fills up the last classes: next to none, but with a finite logarithm.
+_SPARE_FREQUENCY = 1e-9
 
 
 @dataclass(frozen=True)
@@ -78,8 +80,8 @@ class Subwords:
 class SubwordModel:
     """The network, and how subword ids map to its symbols.
 
-    Frequent ids have a symbol of their own. The others share symbols, and split a symbol's probability by their
-    counts: `log_shares`. Every id has a symbol, so every text has a probability.
+    Every id of the training texts has a symbol of its own. Ids never seen share the remaining symbols, and split a
+    symbol's probability evenly: `log_shares`. Every id has a symbol, so every text has a probability.
     """
 
     subwords: Subwords
@@ -121,10 +123,11 @@ def start_model(docs: DataFrame, subwords: Subwords, shape: Architecture = Archi
     """A model that knows the words and subwords of every whole `text` by their counts, but nothing yet of context.
 
     A to Z are lower-cased and white space is made uniform. Null texts count as empty, and repeated rows count each
-    time. No rows give a model to which all subwords are equally likely.
+    time. No rows give a model to which all subwords are equally likely. `shape.classes` is raised as far as the
+    subwords of the texts need.
     """
     counts = count_words(docs)
-    return LanguageModel(_untrained(subwords, _subword_counts(counts, subwords) + SMOOTHING, shape), counts)
+    return LanguageModel(_untrained(subwords, _subword_counts(counts, subwords), shape), counts)
 
 
 def encode_documents(docs: DataFrame, model: LanguageModel, frequent_words: int = 500_000) -> DataFrame:
@@ -187,14 +190,13 @@ def _subword_counts(counts: WordCounts, subwords: Subwords) -> np.ndarray:
     return np.append(np.bincount(totals["id"].to_numpy(), totals["times"].to_numpy(), subwords.end), counts.n_texts)
 
 
-def _untrained(subwords: Subwords, frequencies: np.ndarray, shape: Architecture) -> SubwordModel:
+def _untrained(subwords: Subwords, times: np.ndarray, shape: Architecture) -> SubwordModel:
+    n_seen, frequencies = int(np.count_nonzero(times)), times + SMOOTHING
+    # At least one symbol is left over for the ids never seen.
+    shape = replace(shape, classes=max(shape.classes, isqrt(n_seen) + 1))
     rank = np.argsort(np.argsort(-frequencies, kind="stable"))
-    n_shared = max(shape.n_symbols // 8, 1)
-    n_own = shape.n_symbols - n_shared
-    symbols = np.where(rank < n_own, rank, n_own + (rank - n_own) % n_shared)
-    by_symbol = np.bincount(symbols, frequencies, shape.n_symbols)
-    if not by_symbol.all():
-        raise ValueError("The network has more symbols than the vocabulary has ids.")
+    symbols = np.where(rank < n_seen, rank, n_seen + (rank - n_seen) % (shape.n_symbols - n_seen))
+    by_symbol = np.maximum(np.bincount(symbols, frequencies, shape.n_symbols), _SPARE_FREQUENCY)
     log_shares = np.log(frequencies / by_symbol[symbols])
     symbols = symbols.astype(np.min_scalar_type(shape.n_symbols))
     return SubwordModel(subwords, symbols, log_shares, shape, shape.initial_weights(by_symbol))

@@ -5,9 +5,10 @@ from math import log10
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from flagfall.llm import attention, queries
+from flagfall.llm import attention, language_model, queries
 from flagfall.llm.attention import Architecture, Network, Windows
 from flagfall.llm.blocks import offsets_of
 from flagfall.llm.inputs import SUBWORD_RANKS, tokenizer_file
@@ -122,6 +123,22 @@ def test_odd_long_and_repeated_rows(spark, subwords):
     assert score_documents(docs.limit(0), model).collect() == []
 
 
+def test_every_subword_of_the_training_texts_has_a_symbol_of_its_own(spark, subwords):
+    text = prose(4, 30_000)
+    seen = np.unique(subwords.spell(pa.array(text.split()))[0])
+    model = start_model(documents(spark, [text]), subwords).network
+    assert len(seen) > Architecture().n_symbols
+    assert (np.bincount(model.symbols)[model.symbols[seen]] == 1).all() and not model.log_shares[seen].any()
+
+
+def test_the_symbols_grow_to_the_whole_vocabulary(subwords):
+    model = language_model._untrained(subwords, np.arange(subwords.end + 1) + 1.0, Architecture())
+    assert len(np.unique(model.symbols)) == subwords.end + 1
+    inputs, targets = model.windows(pa.array([model.symbols[:-1].tobytes()]))[:]
+    probabilities = np.exp(Network(model.shape, model.weights).log_probabilities(inputs, targets)[targets >= 0])
+    assert probabilities.all() and probabilities.sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_an_untrained_model_finds_all_subwords_equally_likely(spark, subwords):
     model = train_language_model(documents(spark, []), subwords)
     [row] = score_documents(documents(spark, ["the"]), model).collect()
