@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 JOIN_SALTS = 16
 MAX_PARALLEL_ACTIONS = 8
+MAX_OPEN_FILES = 128
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 T = TypeVar("T")
 
@@ -45,6 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def allow_unsorted_writes(spark: SparkSession) -> None:
+    """Have partitioned writes pass each row straight to its partition's file, unless the session says otherwise.
+
+    By default a task first sorts all its rows, unpacked, which takes over ten times their size in Parquet. Open files
+    buffer only encoded rows. A task that meets `MAX_OPEN_FILES` partitions sorts the rest of its rows after all.
+    The setting stays, because a stream's file sink looks it up in this session for every batch.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the size of its files shows that a frame is safe to broadcast. This starts no job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_LIMIT_BYTES

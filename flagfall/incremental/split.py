@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flagfall.cluster import local_frame
+from flagfall.cluster import allow_unsorted_writes, local_frame
 from flagfall.functions.validity import verdict
 from flagfall.sources.filesystem import FileSystem, literal_path
 from flagfall.sources.tables import TableSet
@@ -49,6 +49,7 @@ class StoredSplit:
             self.start(local_frame(self.spark, [], staged_stream.schema), run_date)
         elif stored_date != run_date.isoformat():
             raise ValueError(f"The split was made for {stored_date}; requalify it before using {run_date}.")
+        allow_unsorted_writes(staged_stream.sparkSession)
         writer = _judged(staged_stream, run_date).writeStream.format("parquet").partitionBy(*_PARTITIONS)
         return writer.option("path", self._files.url(_STREAMED))
 
