@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flagfall.cluster import local_frame
+from flagfall.cluster import allow_unsorted_writes, local_frame
 from flagfall.sources.filesystem import FileSystem, literal_path
 
 _MANIFESTS = "_manifests"
@@ -75,6 +75,7 @@ class TableSet:
     def swap(self, name: str, rows: DataFrame, partition_by: Sequence[str], emptied: Iterable[str] = ()) -> DataFrame:
         """Replace the partitions that `rows` fall in, and those `emptied`, each whole. Returns `rows` as stored."""
         folder, emptied = f"{name}/write={self.version + 1:06}-{uuid4().hex}", set(emptied)
+        allow_unsorted_writes(rows.sparkSession)
         rows.write.partitionBy(*partition_by).parquet(self._files.url(folder))
         written = [folder]
         for _ in partition_by:

@@ -4,12 +4,19 @@ import json
 
 import pytest
 
-from flagfall.cluster import OPEN_FILES_SETTING, allow_unsorted_writes
+from flagfall.cli import all_queries
+from flagfall.cluster import MAX_OPEN_FILES, OPEN_FILES_SETTING, allow_unsorted_writes
 from flagfall.incremental.split import QUARANTINED, VALID, StoredSplit
+from flagfall.sources.tables import TableSet
 from flagfall.streaming.load import start_validity_split
 from flagfall.streaming.runner import read_raw_stream
+from tests.compare import rows_of
 from tests.tables import RUN_DATE, raw_layout, trip, write_file
 
+STORING_QUERIES = [
+    "backfill_months",
+]
+
 
 @pytest.fixture
 def sorting_writers(spark, tmp_path_factory):
@@ -56,3 +63,15 @@ def test_a_stream_routes_trips_without_sorting_them(spark, tmp_path, inbox, sort
     start_validity_split(read_raw_stream(spark, inbox), split, RUN_DATE).awaitTermination()
     assert (split.read(VALID).count(), split.read(QUARANTINED).count()) == (2, 1)
     assert sorting_writers() == 0
+
+
+def test_a_task_with_more_partitions_than_open_files_stores_every_row(spark, tmp_path):
+    n_parts = MAX_OPEN_FILES + 5
+    rows = spark.range(0, 2 * n_parts, numPartitions=1).selectExpr("id", f"id % {n_parts} AS part")
+    assert rows_of(TableSet(spark, str(tmp_path)).replace("numbers", rows, ["part"])) == rows_of(rows)
+
+
+@pytest.mark.parametrize("name", STORING_QUERIES)
+def test_trips_are_stored_without_sorting_them(spark, awkward_dir, sorting_writers, name):
+    all_queries()[name](spark, awkward_dir)
+    assert sorting_writers() == 0
