@@ -16,6 +16,7 @@ from tests.tables import RUN_DATE, raw_layout, trip, write_file
 STORING_QUERIES = [
     "backfill_months",
     "select_file_month",
+    "incremental_fact_refresh",
 ]
 
 
