@@ -17,6 +17,7 @@ STORING_QUERIES = [
     "backfill_months",
     "select_file_month",
     "incremental_fact_refresh",
+    "load_new_files",
 ]
 
 
