@@ -18,6 +18,7 @@ STORING_QUERIES = [
     "select_file_month",
     "incremental_fact_refresh",
     "load_new_files",
+    "replace_revised_months",
 ]
 
 
