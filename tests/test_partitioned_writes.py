@@ -19,6 +19,7 @@ STORING_QUERIES = [
     "incremental_fact_refresh",
     "load_new_files",
     "replace_revised_months",
+    "requalify_quarantine",
 ]
 
 
