@@ -20,6 +20,7 @@ STORING_QUERIES = [
     "load_new_files",
     "replace_revised_months",
     "requalify_quarantine",
+    "views_follow_loads",
 ]
 
 
