@@ -21,6 +21,7 @@ STORING_QUERIES = [
     "replace_revised_months",
     "requalify_quarantine",
     "views_follow_loads",
+    "warehouse_catch_up",
 ]
 
 
