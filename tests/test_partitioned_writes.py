@@ -22,6 +22,7 @@ STORING_QUERIES = [
     "requalify_quarantine",
     "views_follow_loads",
     "warehouse_catch_up",
+    "fact_trips",
 ]
 
 
