@@ -23,6 +23,7 @@ STORING_QUERIES = [
     "views_follow_loads",
     "warehouse_catch_up",
     "fact_trips",
+    "warehouse_build",
 ]
 
 
