@@ -7,11 +7,12 @@ import pytest
 from flagfall.cli import all_queries
 from flagfall.cluster import MAX_OPEN_FILES, OPEN_FILES_SETTING, allow_unsorted_writes
 from flagfall.incremental.split import QUARANTINED, VALID, StoredSplit
+from flagfall.plans.warehouse import Warehouse
 from flagfall.sources.tables import TableSet
 from flagfall.streaming.load import start_validity_split
 from flagfall.streaming.runner import read_raw_stream
 from tests.compare import rows_of
-from tests.tables import RUN_DATE, raw_layout, trip, write_file
+from tests.tables import RUN_DATE, lookups, raw_layout, trip, write_file
 
 STORING_QUERIES = [
     "backfill_months",
@@ -84,3 +85,10 @@ def test_a_task_with_more_partitions_than_open_files_stores_every_row(spark, tmp
 def test_trips_are_stored_without_sorting_them(spark, awkward_dir, sorting_writers, name):
     all_queries()[name](spark, awkward_dir)
     assert sorting_writers() == 0
+
+
+def test_a_gated_build_stores_the_fact_without_sorting_it(spark, inbox, sorting_writers):
+    warehouse = Warehouse.scratch(spark)
+    warehouse.raw.adopt(inbox)
+    assert not warehouse.build(lookups(spark), RUN_DATE).skipped_tables
+    assert sorting_writers() == 0
