@@ -92,3 +92,12 @@ def test_a_gated_build_stores_the_fact_without_sorting_it(spark, inbox, sorting_
     warehouse.raw.adopt(inbox)
     assert not warehouse.build(lookups(spark), RUN_DATE).skipped_tables
     assert sorting_writers() == 0
+
+
+def test_adopted_trips_are_laid_out_without_sorting_them(spark, inbox, sorting_writers):
+    raw = Warehouse.scratch(spark).raw
+    raw.adopt(inbox)
+    adopted = rows_of(raw.rows())
+    raw.lay_out()
+    assert rows_of(raw.rows()) == adopted
+    assert sorting_writers() == 0
