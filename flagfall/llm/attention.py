@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from math import prod
+from math import log, prod
 from types import SimpleNamespace
 
 import numpy as np
@@ -18,8 +18,11 @@ from flagfall.llm.blocks import expand_ranges, offsets_of
 # Parts of these sizes stay in a core's cache, and their products take BLAS's fast path for small matrices.
 _WINDOWS_AT_ONCE = 64
 _TARGETS_AT_ONCE = 1024
+_CACHE_LINE = 64
 
 _SAFE_LOGIT = 40
+# Powers of two are cheaper than those of e, so logits are taken in bits.
+_BITS_PER_NAT = 1 / log(2)
 
 
 @dataclass(frozen=True)
@@ -103,7 +106,7 @@ class Network:
     """The network over one flat vector of weights, which `Adam` may change in place."""
 
     def __init__(self, shape: Architecture, vector: np.ndarray):
-        self.shape, self.vector, self._gradient = shape, vector, np.zeros_like(vector)
+        self.shape, self.vector, self._gradient = shape, vector, _aligned_zeros(len(vector), vector.dtype)
         self._w, self._grad = shape.unpack(vector), shape.unpack(self._gradient)
         lag = np.arange(shape.stride)[:, None] + shape.overlap - np.arange(shape.overlap + shape.stride)
         self._visible = (lag >= 0) & (lag <= shape.overlap)
@@ -111,116 +114,148 @@ class Network:
         # Seen as complex numbers, two neighbouring cells of an embedding take their sum in one step.
         self._pair_type = np.result_type(vector.dtype, np.complex64)
         self._pairs_of_symbol = np.arange(shape.n_symbols * shape.width // 2).reshape(shape.n_symbols, -1)
+        self._rooms: dict[tuple[str, int], np.ndarray] = {}
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, and 0 for padding."""
-        hidden, result = self._blank_hidden(targets), np.zeros(targets.size, self.vector.dtype)
+        hidden, result, prior = self._blank_hidden(targets), np.zeros(targets.size, self.vector.dtype), self._prior()
         for part, into in zip(_parts(inputs), _parts(hidden)):
-            self._attend(part, into)
+            self._attend(part, prior, into)
         for block in self._predict(hidden, targets):
             steps = np.log(block.odds.take(block.chosen)) - np.log(block.totals)
-            result[block.positions] = steps[0::2] + steps[1::2]
+            result[block.positions] = steps[0] + steps[1]
         return result.reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the targets' mean negative log-probability."""
         self._gradient.fill(0)
-        hidden = self._blank_hidden(targets)
-        layers = [self._attend(part, into) for part, into in zip(_parts(inputs), _parts(hidden))]
-        d_hidden = self._predict_backward(hidden, targets)
-        for layer, part in reversed(list(zip(layers, _parts(d_hidden)))):
-            self._attend_backward(layer, part.reshape(layer.own.shape))
-        return self._gradient / int(np.count_nonzero(targets >= 0))
+        hidden, prior = self._blank_hidden(targets), self._prior()
+        parts = enumerate(zip(_parts(inputs), _parts(hidden)))
+        layers = [self._attend(part, prior, into, number) for number, (part, into) in parts]
+        d_hidden, source = self._predict_backward(hidden, targets)
+        d_prior = sum(
+            self._attend_backward(layers.pop(), self._gather("d_own", d_hidden, part.ravel()))
+            for part in reversed(_parts(source))
+        )
+        self._grad.position[:] = np.bincount(self._lag.ravel(), d_prior)
+        return self._gradient * (1 / int(np.count_nonzero(targets >= 0)))
+
+    def _room(self, name: str, shape: tuple[int, ...], number: int = 0) -> np.ndarray:
+        """Working memory that holds until it is asked for again. It stays in the cache, and starts at a cache line."""
+        room, size = self._rooms.get((name, number)), prod(shape)
+        if room is None or len(room) < size:
+            room = self._rooms[name, number] = _aligned_zeros(size, self.vector.dtype)
+        return room[:size].reshape(shape)
+
+    def _gather(self, name: str, table: np.ndarray, rows: np.ndarray, number: int = 0) -> np.ndarray:
+        """Rows of a table in working memory. All of them exist; clipping only spares numpy a copy of its own."""
+        return table.take(rows, 0, self._room(name, (*rows.shape, table.shape[1]), number), "clip")
+
+    def _prior(self) -> np.ndarray:
+        """The odds that each target of a window gives each input for its position alone."""
+        return np.exp(self._w.position)[self._lag] * self._visible
 
     def _blank_hidden(self, targets: np.ndarray) -> np.ndarray:
-        hidden = np.empty((*targets.shape, self.shape.width + 1), self.vector.dtype)
+        hidden = self._room("hidden", (*targets.shape, self.shape.width + 1))
         hidden[..., -1] = 1
         return hidden
 
-    def _attend(self, inputs: np.ndarray, hidden: np.ndarray) -> SimpleNamespace:
-        """Fill `hidden` by masked attention and the tanh layer. Keys and values fold into `query` and `attended`."""
-        w, shape, s = self._w, self.shape, SimpleNamespace(inputs=inputs)
-        s.embedded = w.embedding.take(inputs, axis=0)
-        s.keys = np.ascontiguousarray(s.embedded.mT)
-        s.own = s.embedded[:, shape.overlap :].reshape(-1, shape.width)
-        s.queries = (s.own @ w.query).reshape(len(inputs), shape.stride, shape.width)
-        s.odds = _exp_of(lambda: s.queries @ s.keys)
-        s.odds *= np.exp(w.position)[self._lag] * self._visible
+    def _attend(self, inputs: np.ndarray, prior: np.ndarray, hidden: np.ndarray, number: int = 0) -> SimpleNamespace:
+        """Fill `hidden` by masked attention and the tanh layer. Keys and values fold into `query` and `attended`.
+
+        What it returns holds until the next call with this `number`.
+        """
+        w, shape, s, kept = self._w, self.shape, SimpleNamespace(inputs=inputs), partial(self._room, number=number)
+        by_window, flat = (len(inputs), shape.stride, shape.width), (len(inputs) * shape.stride, shape.width)
+        term = self._room("term", flat)
+        s.embedded = self._gather("embedded", w.embedding, inputs, number)
+        s.keys, s.own = kept("keys", s.embedded.mT.shape), kept("own", flat)
+        s.keys[:], s.own.reshape(by_window)[:] = s.embedded.mT, s.embedded[:, shape.overlap :]
+        s.queries = np.matmul(s.own, w.query, kept("queries", flat)).reshape(by_window)
+        in_bits = np.multiply(s.queries, _BITS_PER_NAT, term.reshape(by_window))
+        s.odds = _odds_of(partial(np.matmul, in_bits, s.keys, kept("odds", (len(inputs), *prior.shape))))
+        s.odds *= prior
         # The softmax's division is applied to the weighted sum, which is smaller than the odds.
-        s.scale = np.repeat(1 / _row_sums(s.odds), shape.width).reshape(s.own.shape)
-        s.attended = (s.odds @ s.embedded).reshape(s.own.shape)
+        s.scale = (1 / _row_sums(s.odds)).repeat(shape.width).reshape(flat)
+        s.attended = np.matmul(s.odds, s.embedded, kept("attended", by_window)).reshape(flat)
         s.attended *= s.scale
-        s.mixed = s.own @ w.own
-        s.mixed += s.attended @ w.attended
-        hidden[..., :-1] = (s.own + np.tanh(s.mixed, out=s.mixed)).reshape(s.queries.shape)
+        s.mixed = np.matmul(s.own, w.own, kept("mixed", flat))
+        s.mixed += np.matmul(s.attended, w.attended, term)
+        hidden[..., :-1] = np.add(s.own, np.tanh(s.mixed, out=s.mixed), term).reshape(by_window)
         return s
 
-    def _attend_backward(self, s: SimpleNamespace, d_own: np.ndarray) -> None:
-        """Takes the gradient at the hidden layer, and overwrites both arguments."""
-        w, grad = self._w, self._grad
+    def _attend_backward(self, s: SimpleNamespace, d_own: np.ndarray) -> np.ndarray:
+        """From the gradient at the hidden layer to that at the logarithm of `_prior`. Overwrites both arguments."""
+        w, grad, term = self._w, self._grad, self._room("term", d_own.shape)
         d_mixed = np.subtract(1, np.square(s.mixed, out=s.mixed), out=s.mixed)
         d_mixed *= d_own
-        d_own += d_mixed @ w.own.T.copy()
+        d_own += np.matmul(d_mixed, w.own.T.copy(), term)
         grad.own += s.own.T @ d_mixed
         grad.attended += s.attended.T @ d_mixed
-        d_sum = d_mixed @ w.attended.T.copy()
+        d_sum = np.matmul(d_mixed, w.attended.T.copy(), self._room("d_sum", d_own.shape))
         d_sum *= s.scale
         s.attended *= d_sum
         d_sum = d_sum.reshape(s.queries.shape)
-        d_scores = d_sum @ s.keys
+        d_scores = np.matmul(d_sum, s.keys, self._room("d_scores", s.odds.shape))
         d_scores -= _row_sums(s.attended).reshape(len(d_scores), -1, 1)
         d_scores *= s.odds
-        grad.position += np.bincount(self._lag.ravel(), d_scores.sum(axis=0).ravel())
-        d_queries = (d_scores @ s.embedded).reshape(s.own.shape)
+        d_queries = np.matmul(d_scores, s.embedded, d_mixed.reshape(s.queries.shape)).reshape(s.own.shape)
         grad.query += s.own.T @ d_queries
-        d_own += d_queries @ w.query.T.copy()
+        d_own += np.matmul(d_queries, w.query.T.copy(), term)
 
         d_embedded = np.matmul(s.odds.mT, d_sum, out=s.embedded)
         d_embedded += np.matmul(d_scores.mT, s.queries, out=s.keys.reshape(d_embedded.shape))
         d_embedded[:, self.shape.overlap :] += d_own.reshape(s.queries.shape)
         sums, terms = (values.reshape(-1).view(self._pair_type) for values in (grad.embedding, d_embedded))
         np.add.at(sums, self._pairs_of_symbol.take(s.inputs, axis=0).ravel(), terms)
+        return np.ones(len(d_scores), d_scores.dtype) @ d_scores.reshape(len(d_scores), -1)
 
     def _predict(self, hidden: np.ndarray, targets: np.ndarray) -> Iterator[SimpleNamespace]:
-        """Block by block, each target's odds of every class followed by those of every member of its own class."""
+        """Block by block, the targets' odds of every class, and those of every member of their own class.
+
+        Targets lie along the last axis of the odds, so that sums and scaling run over long rows.
+        """
         w, classes, hidden = self._w, self.shape.classes, hidden.reshape(targets.size, -1)
-        layers = np.concatenate([np.broadcast_to(w.class_out.T, w.member_out.mT.shape), w.member_out.mT], axis=2)
-        layers = np.ascontiguousarray(layers)
         # Sorted, the targets of one class are neighbours and share one product with its output layer.
         class_of = (targets.ravel() // classes).astype(np.int16)
         order = np.argsort(class_of, kind="stable")[np.count_nonzero(targets < 0) :]
-        class_of, chosen = class_of.take(order).astype(np.intp), classes * np.arange(2 * len(order))
-        chosen[0::2] += class_of
-        chosen[1::2] += targets.take(order) - classes * class_of
+        class_of = class_of.take(order).astype(np.intp)
+        chosen = np.stack([class_of, classes + targets.take(order) - classes * class_of])
         edges = class_of.searchsorted(np.arange(classes + 1))
 
         for start in range(0, len(order), _TARGETS_AT_ONCE):
             s = SimpleNamespace(positions=order[start : start + _TARGETS_AT_ONCE])
-            n, s.hidden = len(s.positions), hidden.take(s.positions, axis=0)
+            n, s.hidden = len(s.positions), self._gather("sorted", hidden, s.positions)
             bounds = pairwise(np.minimum(np.maximum(edges - start, 0), n).tolist())
             s.groups = [(group, slice(first, last)) for group, (first, last) in enumerate(bounds) if first < last]
-            s.odds = _exp_of(partial(_grouped_product, s.hidden, layers, s.groups))
-            s.totals = _row_sums(s.odds.reshape(-1, classes))
-            s.chosen = chosen[2 * start : 2 * (start + n)] - 2 * classes * start
+            columns, room = self._room("columns", s.hidden.T.shape), self._room("predicted", (2, classes, n))
+            columns[:] = s.hidden.T
+            columns *= _BITS_PER_NAT
+            s.odds = _odds_of(partial(_output_logits, w.class_out, w.member_out, columns, s.groups, room))
+            s.totals = np.ones(classes, s.odds.dtype) @ s.odds
+            s.chosen = chosen[:, start : start + n] * n + np.arange(n)
             yield s
 
-    def _predict_backward(self, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Returns the gradient at the hidden layer, with zeros for padding."""
-        w, grad, classes = self._w, self._grad, self.shape.classes
-        layers = np.concatenate([np.broadcast_to(w.class_out, w.member_out.shape), w.member_out], axis=1)
-        d_layers, layers = np.zeros(layers.shape, layers.dtype), np.ascontiguousarray(layers[..., :-1])
-        d_rows, source, done = [np.zeros((1, self.shape.width), layers.dtype)], np.zeros(targets.size, np.intp), 1
+    def _predict_backward(self, hidden: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Returns rows of gradients at the hidden layer, and the row of each target. That of padding holds zeros."""
+        w, grad, done = self._w, self._grad, 1
+        class_out, member_out = w.class_out[:, :-1], w.member_out[..., :-1]
+        d_hidden, source = self._room("d_hidden", (targets.size + 1, self.shape.width)), np.zeros(targets.size, np.intp)
+        d_hidden[0] = 0
         for s in self._predict(hidden, targets):
-            d_logits = s.odds
-            d_logits *= np.repeat(1 / s.totals, classes).reshape(d_logits.shape)
-            d_logits.reshape(-1)[s.chosen] -= 1
+            s.odds *= (1 / s.totals)[:, None]
+            s.odds.reshape(-1)[s.chosen] -= 1
+            d_classes, d_members = s.odds
+            grad.class_out += d_classes @ s.hidden
+            d_rows = d_hidden[done : done + len(s.positions)]
             for group, rows in s.groups:
-                d_layers[group] += np.dot(d_logits[rows].T, s.hidden[rows])
-            d_rows.append(_grouped_product(d_logits, layers, s.groups))
-            source[s.positions] = done + np.arange(len(s.positions))
-            done += len(s.positions)
-        grad.class_out[:], grad.member_out[:] = d_layers[:, :classes].sum(axis=0), d_layers[:, classes:]
-        return np.concatenate(d_rows).take(source.reshape(targets.shape), axis=0)
+                d_logits, d_layer = d_members[:, rows], grad.member_out[group]
+                d_layer += d_logits @ s.hidden[rows]
+                np.matmul(d_logits.T, member_out[group], d_rows[rows])
+            d_rows += np.matmul(d_classes.T, class_out, self._room("term", d_rows.shape))
+            source[s.positions] = np.arange(done, done + len(d_rows))
+            done += len(d_rows)
+        return d_hidden, source.reshape(targets.shape)
 
 
 class Adam:
@@ -228,27 +263,41 @@ class Adam:
 
     def __init__(self, vector: np.ndarray):
         self._vector, self.steps = vector, 0
-        self._mean, self._square = np.zeros_like(vector), np.zeros_like(vector)
+        self._mean, self._square, self._term = (_aligned_zeros(len(vector), vector.dtype) for _ in range(3))
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
         self.steps += 1
-        # The tiny terms keep the averages of unused weights out of the slow subnormal range.
-        self._mean += 0.1 * (gradient + 1e-20 - self._mean)
-        self._square += 0.01 * (gradient * gradient + 1e-14 - self._square)
-        correction = (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        self._vector -= rate * correction * self._mean / np.sqrt(self._square)
+        mean, square, term = self._mean, self._square, self._term
+        # The tiny terms keep the sums of unused weights out of the slow subnormal range.
+        mean *= 0.9
+        mean += np.add(gradient, 1e-20, out=term)
+        square *= 0.99
+        square += np.add(np.square(gradient, out=term), 1e-14, out=term)
+        # Both are decaying sums, and this factor turns them into unbiased averages.
+        correction = ((1 - 0.99**self.steps) / 0.01) ** 0.5 * 0.1 / (1 - 0.9**self.steps)
+        np.divide(mean, np.sqrt(square, out=term), out=term)
+        self._vector -= np.multiply(term, rate * correction, out=term)
 
 
 def _parts(windows: np.ndarray) -> list[np.ndarray]:
     return [windows[start : start + _WINDOWS_AT_ONCE] for start in range(0, len(windows), _WINDOWS_AT_ONCE)]
 
 
-def _grouped_product(rows: np.ndarray, matrices: np.ndarray, groups: list[tuple[int, slice]]) -> np.ndarray:
-    """Multiply each group of neighbouring rows by its own matrix."""
-    product = np.empty((len(rows), matrices.shape[2]), rows.dtype)
+def _output_logits(
+    class_out: np.ndarray, member_out: np.ndarray, columns: np.ndarray, groups: list[tuple[int, slice]], out: np.ndarray
+) -> np.ndarray:
+    """Multiply all columns by the layer of the classes, and each group of neighbours by the layer of its members."""
+    of_classes, of_members = out
+    np.matmul(class_out, columns, of_classes)
     for group, members in groups:
-        np.dot(rows[members], matrices[group], product[members])
-    return product
+        np.matmul(member_out[group], columns[:, members], of_members[:, members])
+    return out
+
+
+def _aligned_zeros(size: int, dtype: np.dtype) -> np.ndarray:
+    """Numpy's own arrays may start within a cache line, so that every vector instruction on them touches two."""
+    memory = np.zeros(size * dtype.itemsize + _CACHE_LINE, np.uint8)
+    return np.frombuffer(memory, dtype, size, -memory.ctypes.data % _CACHE_LINE)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
@@ -256,11 +305,11 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
 
 
-def _exp_of(logits: Callable[[], np.ndarray]) -> np.ndarray:
-    """Exponentiate in place. In the rare case that this leaves the floating-point range, clip the logits and repeat."""
+def _odds_of(logits: Callable[[], np.ndarray]) -> np.ndarray:
+    """Raise two to logits in bits, in place. In the rare case that this leaves the float range, clip and repeat."""
     try:
         with np.errstate(over="raise", under="raise"):
             values = logits()
-            return np.exp(values, out=values)
+            return np.exp2(values, out=values)
     except FloatingPointError:
-        return np.exp(logits().clip(-_SAFE_LOGIT, _SAFE_LOGIT))
+        return np.exp2(logits().clip(-_SAFE_LOGIT * _BITS_PER_NAT, _SAFE_LOGIT * _BITS_PER_NAT))

@@ -1,5 +1,6 @@
 """The network against token-by-token attention and numeric gradients, and the corpus scores against brute force."""
 
+import tracemalloc
 from collections import Counter
 from math import log10
 from zlib import crc32
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from flagfall.llm import attention, language_model, queries
-from flagfall.llm.attention import Architecture, Network, Windows
+from flagfall.llm.attention import Adam, Architecture, Network, Windows
 from flagfall.llm.blocks import offsets_of
 from flagfall.llm.inputs import SUBWORD_RANKS, tokenizer_file
 from flagfall.llm.language_model import Subwords, Training, encode_documents, score, start_model, train
@@ -96,6 +97,37 @@ def test_the_gradient_equals_finite_differences(network, monkeypatch):
     assert network.gradient(inputs, targets) == pytest.approx(numeric, abs=1e-7)
 
 
+def test_a_training_step_reuses_its_working_memory():
+    shape = Architecture()
+    network = Network(shape, shape.initial_weights(np.ones(shape.n_symbols)))
+    symbols = np.random.default_rng(3).integers(1, shape.n_symbols, 4095)
+    batch, optimizer = Windows(symbols, offsets_of([len(symbols)]), END, shape)[:], Adam(network.vector)
+    optimizer.step(network.gradient(*batch), 0.02)
+    tracemalloc.start()
+    optimizer.step(network.gradient(*batch), 0.02)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1 << 20
+
+
+def test_a_batch_does_not_depend_on_those_before_it(network):
+    windows = windows_over(random_texts())
+    for chosen in (slice(2), slice(None), slice(5, 8)):
+        for method in (Network.gradient, Network.log_probabilities):
+            fresh = method(Network(SHAPE, network.vector), *windows[chosen])
+            assert method(network, *windows[chosen]) == pytest.approx(fresh, abs=1e-12)
+
+
+def test_adam_follows_its_definition():
+    vector, expected, mean, square = np.zeros(5), np.zeros(5), 0, 0
+    optimizer = Adam(vector)
+    for step, gradient in enumerate(np.random.default_rng(4).normal(size=(20, 5)), start=1):
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        expected -= 0.02 * mean / (1 - 0.9**step) / np.sqrt(square / (1 - 0.99**step))
+        optimizer.step(gradient, 0.02)
+    assert vector == pytest.approx(expected)
+
+
 def test_attention_learns_what_the_previous_token_cannot_tell(spark, subwords):
     rng, things = np.random.default_rng(2), ["red", "blue", "green", "black"]
 
