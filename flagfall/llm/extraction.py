@@ -6,13 +6,14 @@ of the template that holds little but repeats, as changing menus and adverts do.
 of the page around the unique runs is kept. A passage that articles merely quote from each other stays. Markup then
 adds what repetition cannot see, such as reader comments and the menus of a host's only page.
 
-A large host is dealt into slices of bounded size, and no task holds more than one slice at a time. The slices first
-pool their page counts of every substring, by a 64-bit hash, and then their counts of every slot. So each page is judged
+Pages are parsed as they are scanned, and travel deflated. A large host is dealt into slices of bounded size, and no
+task holds more than one slice at a time. The slices first rule out the substrings that occur only once in the host.
+They pool their page counts of all others, by a 64-bit hash, and then their counts of every slot. So each page is judged
 against its whole host, however that is sliced.
 """
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple
@@ -26,9 +27,10 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from flagfall.cluster import join_lookup, materialize
-from flagfall.llm.blocks import offsets_of, split_words, strings_of
-from flagfall.llm.markup import Kind, Page, parse
-from flagfall.llm.pooling import NO_PARCELS, PARCELS, pack, pool, unpack
+from flagfall.llm import pooling
+from flagfall.llm.blocks import expand_ranges, offsets_of, strings_of, text_blocks, with_computed
+from flagfall.llm.markup import Inflated, Kind, Page, parse
+from flagfall.llm.pooling import NO_PARCELS, PARCELS
 from flagfall.llm.text import or_empty
 from flagfall.llm.urls import host_of
 
@@ -40,8 +42,11 @@ _WEIGHT_WITHOUT_HEADLINE = 0.8
 # Weights are summed as whole multiples of this, so that the order of summing cannot change a result.
 _WEIGHT_UNIT = 2**-16
 # Every page uses this slot, which is no checksum, so its count is that of the host's pages.
-_EVERY_PAGE = -1
+_EVERY_PAGE = 2**32
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
+# A substring takes several bytes of html, so with this many cells only a few in a hundred share theirs by chance.
+_CELLS_PER_BYTE = 4
 
 
 @dataclass(frozen=True)
@@ -81,53 +86,77 @@ def extract_main_text(
     Of equally heavy elements the first is the article. Other columns are ignored; no rows give no rows.
     """
 
-    def count_substrings(rows: pa.Table) -> pa.Table:
-        return NO_PARCELS if _is_whole_host(rows) else pack(rows, *_Slice(rows, repetition).substring_counts())
+    def announce_substrings(rows: pa.Table) -> pa.Table:
+        if _is_whole_host(rows):
+            return NO_PARCELS
+        keys = np.sort(_Slice(rows, repetition).tokens().substrings()[1])
+        return pooling.pack_beginnings(rows, keys[_is_first(keys)], _CELLS_PER_BYTE * rows["host_bytes"][0].as_py() + 1)
 
-    def count_slots(rows: pa.Table, substring_totals: pa.Table) -> pa.Table:
+    def count_substrings(rows: pa.Table, screened: pa.Table) -> pa.Table:
         if _is_whole_host(rows):
             return NO_PARCELS
-        part = _Slice(rows, repetition)
-        return pack(rows, *part.slot_counts(part.block_spreads(substring_totals)))
+        return pooling.pack(rows, *_Slice(rows, repetition).substring_counts(screened))
 
-    def extract(rows: pa.Table, totals: pa.Table) -> pa.Table:
+    def count_slots(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        if _is_whole_host(rows):
+            return NO_PARCELS
+        part, is_total = _Slice(rows, repetition), replies["is_total"]
+        spreads = part.pooled_spreads(replies.filter(pc.invert(is_total)), replies.filter(is_total))
+        return pa.concat_tables([pooling.pack(rows, *part.slot_counts(spreads)), pooling.pack_note(rows, spreads)])
+
+    def extract(rows: pa.Table, replies: pa.Table) -> pa.Table:
         part = _Slice(rows, repetition)
-        spreads = part.block_spreads(totals.filter(pc.invert(totals["of_slots"])))
-        host = part.host(spreads, totals.filter(totals["of_slots"]))
-        texts, removed = zip(*(_main_text(*page, host, repetition) for page in zip(part.pages, spreads)))
+        spreads = part.own_spreads() if _is_whole_host(rows) else pooling.unpack_note(rows, replies)
+        host = part.host(spreads, replies)
+        texts, removed = zip(*(_main_text(*page, host, repetition) for page in zip(part.pages, part.by_page(spreads))))
         results = pa.table({"text": pa.array(texts, pa.string()), "boilerplate_chars": removed}).take(part.page_of_row)
         return results.add_column(0, "page_id", rows["page_id"]).add_column(1, "url", rows["url"])
 
-    sliced = _with_counted(host_slices(pages, slice_pages, slice_bytes))
+    sliced = _parsed(_with_counted(host_slices(pages, slice_pages, slice_bytes)))
     schema = StructType().add("page_id", sliced.schema["page_id"].dataType).add("url", "string")
     schema = schema.add("text", "string").add("boilerplate_chars", "long")
-    # The three passes stay in one plan, so that they all read the same shuffle of the pages.
-    substrings = pool(_by_slice(sliced).applyInArrow(count_substrings, PARCELS))
-    substrings = substrings.withColumn("of_slots", F.lit(False))
-    slots = pool(_by_slice(sliced).cogroup(_by_slice(substrings)).applyInArrow(count_slots, PARCELS))
-    both = substrings.unionByName(slots.withColumn("of_slots", F.lit(True)))
-    return _by_slice(sliced).cogroup(_by_slice(both)).applyInArrow(extract, schema)
+    # The four passes stay in one plan, so that they all read the same shuffle of the pages.
+    screened = pooling.screen(_by_slice(sliced).applyInArrow(announce_substrings, PARCELS))
+    totals = pooling.pool(_by_slice(sliced).cogroup(_by_slice(screened)).applyInArrow(count_substrings, PARCELS))
+    both = screened.withColumn("is_total", F.lit(False)).unionByName(totals.withColumn("is_total", F.lit(True)))
+    slots = pooling.pool(_by_slice(sliced).cogroup(_by_slice(both)).applyInArrow(count_slots, PARCELS))
+    return _by_slice(sliced).cogroup(_by_slice(slots)).applyInArrow(extract, schema)
 
 
 def host_slices(pages: DataFrame, slice_pages: int, slice_bytes: int) -> DataFrame:
-    """page_id, url and html, which all decide the slice so that none is a hot key, and `host`, `n_slices`, `slice`."""
+    """page_id, url and html, which all decide the slice so that none is a hot key, and `host`, `n_slices`, `slice`.
+
+    A host of several slices also has `host_bytes`, the size of all its html.
+    """
     rows = pages.select("page_id", F.col("url").cast("string"), or_empty("html").alias("html"))
-    rows = rows.withColumn("host", host_of(or_empty("url")))
-    n_slices = F.ceil(F.greatest(F.count("*") / slice_pages, F.sum(F.octet_length("html")) / slice_bytes))
-    large_hosts = materialize(rows.groupBy("host").agg(n_slices.alias("n_slices")).where("n_slices > 1"))
+    rows, size = rows.withColumn("host", host_of(or_empty("url"))), F.sum(F.octet_length("html"))
+    n_slices = F.ceil(F.greatest(F.count("*") / slice_pages, size / slice_bytes)).alias("n_slices")
+    large_hosts = materialize(rows.groupBy("host").agg(n_slices, size.alias("host_bytes")).where("n_slices > 1"))
     rows = join_lookup(rows, large_hosts, ["host"], "left").withColumn("n_slices", F.coalesce("n_slices", F.lit(1)))
     return rows.withColumn("slice", F.pmod(F.xxhash64("page_id", "url", "html"), "n_slices"))
 
 
 def _with_counted(sliced: DataFrame) -> DataFrame:
-    """Add `counted`. Html that a host repeats is one page, which only the first of the slices that hold it counts."""
+    """Add `digest` and `counted`. Html that a host repeats is one page, which only the first of its slices counts."""
     rows = sliced.withColumn("digest", F.unhex(F.md5("html")))
     spans = rows.where("n_slices > 1").groupBy("host", "digest")
     spans = spans.agg(F.min("slice").alias("first_slice"), F.max("slice").alias("last_slice"))
     copies = materialize(spans.where("first_slice < last_slice").drop("last_slice"))
     rows = join_lookup(rows, copies, ["host", "digest"], "left")
     counted = F.coalesce("first_slice", "slice") == F.col("slice")
-    return rows.withColumn("counted", counted).drop("digest", "first_slice")
+    return rows.withColumn("counted", counted).drop("first_slice")
+
+
+def _parsed(rows: DataFrame) -> DataFrame:
+    """Replace `html` by `page`, the bytes of its `Page`."""
+
+    def read(batches: Iterator[pa.Array]) -> Iterator[tuple]:
+        for block in text_blocks(batches):
+            distinct = block.dictionary_encode()
+            pages = pa.array([parse(html).to_bytes() for html in strings_of(distinct.dictionary)], pa.binary())
+            yield (pages.take(distinct.indices),)
+
+    return with_computed(rows, F.col("html"), read, "page binary").drop("html")
 
 
 def _by_slice(rows: DataFrame) -> GroupedData:
@@ -139,52 +168,97 @@ def _is_whole_host(rows: pa.Table) -> bool:
     return rows["n_slices"][0].as_py() == 1
 
 
+class _Tokens:
+    """The joined tokens of some pages, as 64-bit hashes, and their substrings of `length` tokens."""
+
+    def __init__(self, pages: list[Inflated], length: int):
+        streams, page_edges = [], [0]
+        for number, page in enumerate(pages):
+            streams += [b"<%d> %b </> " % block for block in page.slots_and_texts()]
+            # A token of its own ends each page, so that no repeat runs on into the next. Blocks hold no such space.
+            streams.append(f"\N{NO-BREAK SPACE}{number} ".encode())
+            page_edges.append(len(streams))
+        self.codes, ends = hash_tokens(b"".join(streams))
+        self._offsets = ends.searchsorted(offsets_of(list(map(len, streams))))
+        self._page_edges, self._length = np.array(page_edges), length
+        self.page_of = np.repeat(np.arange(len(pages)), np.diff(self._offsets[self._page_edges]))
+
+    def substrings(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where substrings start that end within their page, and their hashes."""
+        size = max(len(self.codes) - self._length, 0)
+        hashes = np.zeros(size, np.uint64)
+        for step in range(self._length):
+            hashes ^= hashes >> np.uint64(32)
+            hashes *= _HASH_MULTIPLIER
+            hashes += self.codes[step : step + size]
+        starts = np.flatnonzero(self.page_of[:size] == self.page_of[self._length :])
+        return starts, hashes[starts]
+
+    def block_spreads(self, of_tokens: np.ndarray) -> np.ndarray:
+        """For each block, page after page, the spread that three quarters of its tokens reach."""
+        sizes = np.diff(self._offsets)
+        lift = np.repeat(np.arange(len(sizes)) * (of_tokens.max() + 1), sizes)
+        quartiles = (np.sort(of_tokens + lift) - lift)[self._offsets[:-1] + sizes // 4]
+        return np.delete(quartiles, self._page_edges[1:] - 1)
+
+
 class _Slice:
-    """The distinct pages of one slice and their joined tokens. Totals are the replies of `pool` to its counts."""
+    """The distinct pages of one slice, in the same order in every pass. Spreads are those of their blocks.
+
+    `screened` and totals are the replies of `pooling.screen` and `pooling.pool` to this slice.
+    """
 
     def __init__(self, rows: pa.Table, repetition: Repetition):
         self._rows, self._rules = rows, repetition
-        distinct = rows["html"].combine_chunks().dictionary_encode()
-        self.pages = [parse(html) for html in strings_of(distinct.dictionary)]
-        self.page_of_row = distinct.indices.to_numpy()
-        self._counted = np.zeros(len(self.pages), bool)
-        self._counted[self.page_of_row] = rows["counted"].to_numpy()
-
-        streams = []
-        for number, page in enumerate(self.pages):
-            streams += (f"<{holder.slot}> {block.text} </>" for block, holder in zip(page.blocks, page.holders()))
-            # A token of its own ends each page, so that no repeat runs on into the next. Blocks hold no such space.
-            streams.append(f"\N{NO-BREAK SPACE}{number}")
-        self._words = split_words(pa.array(streams, pa.string()))
-        self._page_edges = offsets_of([len(page.blocks) + 1 for page in self.pages])
-        self._page_of = np.repeat(np.arange(len(self.pages)), np.diff(self._words.offsets[self._page_edges]))
-
-    def substring_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct hashes of the substrings, and on how many counted pages each occurs."""
-        starts, keys, key_of = self._substrings()
-        order, ranks = suffix_array(self._words.codes, self._rules.min_tokens)
-        adds_page = self._counted[self._page_of]
-        adds_page[order] &= _is_new_page(ranks, self._page_of[order])
-        return keys, np.bincount(key_of[adds_page[starts]], minlength=len(keys))
-
-    def block_spreads(self, substring_totals: pa.Table) -> list[list[int]]:
-        """For each block of each page, the spread in the whole host that three quarters of its tokens reach."""
-        if len(substring_totals):
-            starts, keys, key_of = self._substrings()
-            from_here = np.ones_like(self._page_of)
-            from_here[starts] = unpack(self._rows, keys, substring_totals)[key_of, 0]
-            spreads = _widest_around(from_here, self._rules.min_tokens)
-        else:
-            spreads = token_spreads(self._words.codes, self._page_of, self._rules.min_tokens)
-        sizes = np.diff(self._words.offsets)
-        lift = np.repeat(np.arange(len(sizes)) * (spreads.max() + 1), sizes)
-        quartiles = (np.sort(spreads + lift) - lift)[self._words.offsets[:-1] + sizes // 4]
-        return [of_blocks[:-1].tolist() for of_blocks in np.split(quartiles, self._page_edges[1:-1])]
-
-    def slot_counts(self, spreads: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        digests = rows["digest"].to_numpy()
+        _, firsts, self.page_of_row = np.unique(digests, return_index=True, return_inverse=True)
+        self._inflated = [Inflated(packed) for packed in strings_of(rows["page"].take(firsts))]
+        self._counted, self._pages = rows["counted"].to_numpy()[firsts], None
+
+    @property
+    def pages(self) -> list[Page]:
+        if self._pages is None:
+            self._pages = [inflated.page() for inflated in self._inflated]
+        return self._pages
+
+    def tokens(self) -> _Tokens:
+        return _Tokens(self._inflated, self._rules.min_tokens)
+
+    def substring_counts(self, screened: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes of the substrings that may repeat, and on how many counted pages each occurs."""
+        tokens, length = self.tokens(), self._rules.min_tokens
+        starts, keys, key_of = self._possible_repeats(tokens, screened)
+        key_at = np.full(len(tokens.codes), -1)
+        key_at[starts] = key_of
+        # The suffix array needs only the tokens that these substrings cover.
+        covered = np.flatnonzero(_widest_around(key_at >= 0, length))
+        order, ranks = suffix_array(tokens.codes[covered], length)
+        is_start = key_at[covered[order]] >= 0
+        order, ranks = covered[order[is_start]], ranks[is_start]
+        adds_page = self._counted[tokens.page_of[order]] & _is_new_page(ranks, tokens.page_of[order])
+        return keys, np.bincount(key_at[order[adds_page]], minlength=len(keys))
+
+    def pooled_spreads(self, screened: pa.Table, substring_totals: pa.Table) -> np.ndarray:
+        """The spreads in the whole host."""
+        tokens = self.tokens()
+        starts, keys, key_of = self._possible_repeats(tokens, screened)
+        from_here = np.ones_like(tokens.page_of)
+        from_here[starts] = pooling.unpack(self._rows, keys, substring_totals)[key_of, 0]
+        return tokens.block_spreads(_widest_around(from_here, self._rules.min_tokens))
+
+    def own_spreads(self) -> np.ndarray:
+        """The spreads of a slice that is a whole host."""
+        tokens = self.tokens()
+        return tokens.block_spreads(token_spreads(tokens.codes, tokens.page_of, self._rules.min_tokens))
+
+    def by_page(self, spreads: np.ndarray) -> list[list[int]]:
+        edges = offsets_of([len(page.blocks) for page in self.pages])
+        return [of_blocks.tolist() for of_blocks in np.split(spreads, edges[1:-1])]
+
+    def slot_counts(self, spreads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The slots, and for each the counted pages that use it, and its blocks, repeats and weight on those."""
         slots, used_on, filled, repeated, weight = {_EVERY_PAGE}, Counter(), Counter(), Counter(), Counter()
-        for page, of_blocks, is_counted in zip(self.pages, spreads, self._counted):
+        for page, of_blocks, is_counted in zip(self.pages, self.by_page(spreads), self._counted):
             holders = page.holders()
             slots |= (used := {_EVERY_PAGE, *(holder.slot for holder in holders)})
             if is_counted:
@@ -195,12 +269,17 @@ class _Slice:
                     weight[holder.slot] += ceil(amount / _WEIGHT_UNIT)
         keys = sorted(slots)
         counts = [[used_on[slot], filled[slot], repeated[slot], weight[slot]] for slot in keys]
-        return np.array(keys, np.int64), np.array(counts, np.int64)
+        return np.array(keys, np.uint64), np.array(counts, np.int64)
 
-    def host(self, spreads: list[list[int]], slot_totals: pa.Table) -> _Host:
+    def host(self, spreads: np.ndarray, slot_totals: pa.Table) -> _Host:
         """What the whole host shows about the slots of this slice."""
-        slots, counts = self.slot_counts(spreads)
-        used_on, filled, repeated, weight = (unpack(self._rows, slots, slot_totals) if len(slot_totals) else counts).T
+        if _is_whole_host(self._rows):
+            slots, counts = self.slot_counts(spreads)
+        else:
+            used = {holder.slot for page in self.pages for holder in page.holders()}
+            slots = np.array(sorted(used | {_EVERY_PAGE}), np.uint64)
+            counts = pooling.unpack(self._rows, slots, slot_totals, n_counts=4)
+        used_on, filled, repeated, weight = counts.T
         needed = np.maximum(self._rules.min_repeats, self._rules.slot_share * filled)
         return _Host(
             n_pages=used_on[slots == _EVERY_PAGE].item(),
@@ -208,16 +287,43 @@ class _Slice:
             usual_weight=dict(zip(slots.tolist(), (weight * _WEIGHT_UNIT / used_on).tolist())),
         )
 
-    def _substrings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where substrings of `min_tokens` start that end within their page, their distinct hashes, and each one's."""
-        words, length = self._words, self._rules.min_tokens
-        tokens = np.fromiter(map(xxh3_64_intdigest, strings_of(words.distinct.cast(pa.binary()))), np.uint64)
-        tokens = tokens[words.codes]
-        starts = np.flatnonzero(np.arange(len(tokens)) + length < words.offsets[self._page_edges[1:]][self._page_of])
-        hashes = np.zeros(len(starts), np.uint64)
-        for step in range(length):
-            hashes = (hashes ^ (hashes >> np.uint64(32))) * _HASH_MULTIPLIER + tokens[starts + step]
-        return starts, *np.unique(hashes.view(np.int64), return_inverse=True)
+    def _possible_repeats(self, tokens: _Tokens, screened: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where substrings start that may occur more than once in the host, their distinct hashes, and each one's."""
+        starts, hashes = tokens.substrings()
+        order = np.argsort(hashes)
+        firsts = np.flatnonzero(_is_first(hashes[order]))
+        keys, times = hashes[order[firsts]], np.diff(firsts, append=len(order))
+        chosen = pooling.unpack_shared(self._rows, keys, screened) | (times > 1)
+        key_of, places = expand_ranges(firsts[chosen], times[chosen])
+        return starts[order[places]], keys[chosen], key_of
+
+
+def hash_tokens(stream: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each token of a stream in which one space follows every token, and where those spaces are.
+
+    A token of up to 16 bytes is read as two numbers, so that all of them are hashed at once.
+    """
+    ends = np.flatnonzero(np.frombuffer(stream, np.uint8) == ord(" "))
+    sizes = np.diff(ends, prepend=-1) - 1
+    starts, from_byte = ends - sizes, np.ndarray(len(stream), "<u8", stream + bytes(8), strides=1)
+    hashes = _mixed(from_byte[starts] & _FIRST_BYTES.take(sizes, mode="clip"))
+    hashes += sizes.view(np.uint64)
+    longer = np.flatnonzero(sizes > 8)
+    rest = from_byte[starts[longer] + 8] & _FIRST_BYTES.take(sizes[longer] - 8, mode="clip")
+    hashes[longer] = _mixed(_mixed(hashes[longer]) ^ rest)
+    longest = longer[sizes[longer] > 16]
+    spans = zip(starts[longest].tolist(), ends[longest].tolist())
+    hashes[longest] = np.fromiter((xxh3_64_intdigest(stream[start:end]) for start, end in spans), np.uint64)
+    return hashes, ends
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Spread every bit over the whole number, in place and one to one."""
+    for _ in range(2):
+        values ^= values >> np.uint64(32)
+        values *= _HASH_MULTIPLIER
+    values ^= values >> np.uint64(29)
+    return values
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -244,6 +350,11 @@ def token_spreads(tokens: np.ndarray, page_of: np.ndarray, min_tokens: int) -> n
     return _widest_around(from_here, min_tokens)
 
 
+def _is_first(ordered: np.ndarray) -> np.ndarray:
+    """Which of some sorted values differ from the one before."""
+    return ordered != np.concatenate([~ordered[:1], ordered[:-1]])
+
+
 def _is_new_page(ranks: np.ndarray, pages: np.ndarray) -> np.ndarray:
     """Which of the sorted suffixes are the first of their page with their beginning."""
     return (np.diff(ranks, prepend=-1) != 0) | (np.diff(pages, prepend=-1) != 0)

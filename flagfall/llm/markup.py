@@ -1,12 +1,15 @@
 """Cut a page's HTML into blocks of text, forgiving unclosed and stray tags, in time linear in its length."""
 
+import json
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
-from enum import Enum, auto
+from enum import IntEnum, auto
+from functools import partial
 from html import unescape
+from itertools import accumulate, pairwise
 from typing import NamedTuple
-from zlib import crc32
+from zlib import Z_BLOCK, compressobj, crc32, decompress
 
 # Elements whose content is never the page's text.
 _UNREAD = "script|style|title|textarea|noscript|template|iframe"
@@ -52,9 +55,10 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_to_json = json.JSONEncoder(separators=(",", ":"), check_circular=False).encode
 
 
-class Kind(Enum):
+class Kind(IntEnum):
     """What markup says an element is. A SUSPECT looks like furniture, but might be a wrapper around the whole page."""
 
     PLAIN = auto()
@@ -65,6 +69,14 @@ class Kind(Enum):
     FURNITURE = auto()
 
 
+_KIND_OF = {kind.value: kind for kind in Kind}
+
+# Templates repeat their start tags, so what a bounded number of short ones mean is remembered.
+_SHORT_TAG = 200
+_REMEMBERED_TAGS = 4096
+_described: dict[tuple[str, str], tuple[Kind, bytes]] = {}
+
+
 class Element(NamedTuple):
     """`parent` and `block`, the nearest block element around or at this one, are positions in `Page.elements`.
 
@@ -84,6 +96,10 @@ class Block(NamedTuple):
     link_share: float
 
 
+# These take all fields as one tuple, and cost half as much as the constructors.
+_element, _block = partial(tuple.__new__, Element), partial(tuple.__new__, Block)
+
+
 @dataclass(frozen=True)
 class Page:
     """Elements in the order of their start tags, after a root, and non-empty blocks in page order."""
@@ -95,18 +111,49 @@ class Page:
         """The element of each block."""
         return [self.elements[block.element] for block in self.blocks]
 
+    def to_bytes(self) -> bytes:
+        """The page deflated for a shuffle. Positions are given as distances, which repeat along a list."""
+        elements = [(e.tag, e.kind, e.slot, at - e.block, at - e.parent) for at, e in enumerate(self.elements)]
+        steps = [after - before for before, after in pairwise([0, *(block.element for block in self.blocks)])]
+        outline = _to_json([elements, steps, [block.link_share for block in self.blocks]])
+        lines, packer = "".join(f"\n{block.text}" for block in self.blocks), compressobj()
+        # Outline and text use different characters, so each gets a code of its own.
+        head = packer.compress(outline.encode()) + packer.flush(Z_BLOCK)
+        return head + packer.compress(lines.encode()) + packer.flush()
+
+
+class Inflated:
+    """The content of `Page.to_bytes`, whose blocks can be read without building the whole page."""
+
+    def __init__(self, packed: bytes):
+        outline, *self._texts = decompress(packed).split(b"\n")
+        self._elements, steps, self._link_shares = json.loads(outline.decode())
+        self._holders = list(accumulate(steps))
+
+    def slots_and_texts(self) -> list[tuple[int, bytes]]:
+        """The slot and the UTF-8 text of each block."""
+        return [(self._elements[holder][2], text) for holder, text in zip(self._holders, self._texts)]
+
+    def page(self) -> Page:
+        elements = [
+            _element((tag, _KIND_OF[kind], at - to_parent, at - to_block, slot))
+            for at, (tag, kind, slot, to_block, to_parent) in enumerate(self._elements)
+        ]
+        return Page(elements, list(map(_block, zip(map(bytes.decode, self._texts), self._holders, self._link_shares))))
+
 
 def parse(html: str) -> Page:
     """In each block, character references are decoded and white space is trimmed and reduced to single spaces."""
     reader, position = _Reader(), 0
     for found in _MARKUP.finditer(html):
-        if found.start() > position:
-            reader.text(html[position : found.start()])
-        position = found.end()
-        if found["end"]:
-            reader.end(found["tag"].lower())
-        elif found["tag"]:
-            reader.start(found["tag"].lower(), found["attributes"])
+        start, stop = found.span()
+        if start > position:
+            reader.text(html[position:start])
+        position, (_, is_end, tag, attributes) = stop, found.groups()
+        if is_end:
+            reader.end(tag.lower())
+        elif tag:
+            reader.start(tag.lower(), attributes)
     reader.text(html[position:])
     reader.end_block()
     return reader.page
@@ -116,7 +163,7 @@ class _Reader:
     def __init__(self):
         self.page = Page([Element("", Kind.PLAIN, 0, 0, 0)], [])
         self._elements, self._current = self.page.elements, 0
-        self._open = Counter()
+        self._open = defaultdict(int)
         self._parts, self._link_chars = [], 0
         self._muted_by = None
 
@@ -140,10 +187,9 @@ class _Reader:
         if tag in _VOID or (attributes.endswith("/") and tag != "a"):
             return
         parent, position = self._elements[self._current], len(self._elements)
-        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        classes = [] if tag in _OUTERMOST else _NAME_WORD.findall(values.get("class", ""))
-        kind, slot = _kind(tag, values), crc32(".".join([tag, *classes]).encode(), parent.slot)
-        self._elements.append(Element(tag, kind, self._current, position if tag in _BLOCKS else parent.block, slot))
+        kind, name = _described.get((tag, attributes)) or _describe(tag, attributes)
+        block = position if tag in _BLOCKS else parent.block
+        self._elements.append(_element((tag, kind, self._current, block, crc32(name, parent.slot))))
         self._current = position
         self._open[tag] += 1
         # Furniture inside a line, such as a button, is left out here, since it has no block of its own to drop.
@@ -168,15 +214,31 @@ class _Reader:
 
     def end_block(self) -> None:
         if self._parts:
-            if text := " ".join("".join(self._parts).split()):
+            text = "".join(self._parts).strip()
+            # The plain space is the only white space that counts as printable.
+            if "  " in text or not text.isprintable():
+                text = " ".join(text.split())
+            if text:
                 element = self._elements[self._current].block
-                self.page.blocks.append(Block(text, element, min(self._link_chars / len(text), 1)))
+                self.page.blocks.append(_block((text, element, min(self._link_chars / len(text), 1))))
             self._parts, self._link_chars = [], 0
 
     def _block_around(self) -> Element:
         return self._elements[self._elements[self._current].block]
 
 
+def _describe(tag: str, attributes: str) -> tuple[Kind, bytes]:
+    """An element's kind, and what it adds to its slot."""
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    classes = [] if tag in _OUTERMOST else _NAME_WORD.findall(values.get("class", ""))
+    description = _kind(tag, values), ".".join([tag, *classes]).encode()
+    if len(tag) + len(attributes) <= _SHORT_TAG:
+        if len(_described) >= _REMEMBERED_TAGS:
+            _described.clear()
+        _described[tag, attributes] = description
+    return description
+
+
 def _kind(tag: str, values: dict[str, str]) -> Kind:
     if tag in _OUTERMOST:
         return Kind.PLAIN

@@ -2,8 +2,14 @@
 
 A host's keys are dealt into buckets, whose number grows with its slices, so no task sums a whole host. What a slice has
 for one bucket travels as one packed row, and the totals return in the same order, without their keys.
+
+Where most keys occur once, a screening by their leading bits comes first (Sanders, Schlag and Müller, 2013). Equal keys
+begin alike, so a key whose beginning stands alone needs no counting. Keys that only begin alike are told apart later.
 """
 
+import struct
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,49 +21,138 @@ NO_PARCELS = pa.schema(
     {"host": pa.string(), "slice": pa.int64(), "bucket": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
 ).empty_table()
 
+_REPLIES = "host string, slice long, bucket long, answer binary"
 _SLICES_PER_BUCKET = 4
+# How many numbers follow, and how many low bits each has.
+_HEADER = "<IB"
+
+
+def pack_beginnings(host_slice: pa.Table, keys: np.ndarray, n_cells: int) -> pa.Table:
+    """The `PARCELS` for `screen`. A slice's sorted uint64 keys are cut down to `n_cells` values over all buckets."""
+    cell = np.uint64(min(2**64 * _n_buckets(host_slice) // n_cells + 1, 2**63))
+    parts = _by_bucket(host_slice, keys).items()
+    return _parcels(host_slice, ((bucket, _encode_sorted(keys[part] // cell), None) for bucket, part in parts))
+
+
+def screen(parcels: DataFrame) -> DataFrame:
+    """One reply to each parcel, which lists those of its beginnings that the host has more than once."""
+
+    def find_shared(bucket: pa.Table) -> pa.Table:
+        parts = [_decode_sorted(packed) for packed in strings_of(bucket["keys"])]
+        beginnings = np.concatenate(parts)
+        order, is_shared = np.argsort(beginnings), np.zeros(len(beginnings), bool)
+        ties = np.flatnonzero(np.diff(beginnings[order]) == 0)
+        is_shared[order[ties]] = is_shared[order[ties + 1]] = True
+        return _replies(bucket, (_encode_sorted(np.flatnonzero(part)) for part in _split_like(is_shared, parts)))
+
+    return parcels.groupBy("host", "bucket").applyInArrow(find_shared, _REPLIES)
+
+
+def unpack_shared(host_slice: pa.Table, keys: np.ndarray, replies: pa.Table) -> np.ndarray:
+    """Which of the keys given to `pack_beginnings` another slice may have too. The others are certainly in no other."""
+    parts, is_shared = _by_bucket(host_slice, keys), np.zeros(len(keys), bool)
+    for bucket, answer in _answers(replies).items():
+        is_shared[parts[bucket][_decode_sorted(answer)]] = True
+    return is_shared
 
 
 def pack(host_slice: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """The `PARCELS` of a slice (host, slice, n_slices). Each key has a count or a row of counts, all of them int64."""
-    buckets = _buckets(host_slice, keys)
-    order = np.argsort(buckets, kind="stable")
-    used, firsts = np.unique(buckets[order], return_index=True)
-    sender = {name: host_slice[name][0].as_py() for name in ("host", "slice")}
-    parcels = [
-        sender | {"bucket": bucket, "keys": keys[part].tobytes(), "counts": counts[part].tobytes()}
-        for bucket, part in zip(used.tolist(), np.split(order, firsts[1:]))
-    ]
-    return pa.Table.from_pylist(parcels, NO_PARCELS.schema)
+    """The `PARCELS` of a slice (host, slice, n_slices). Each sorted uint64 key has a count or a row of counts."""
+    within, parts = keys // _n_buckets(host_slice), _by_bucket(host_slice, keys).items()
+    return _parcels(host_slice, ((at, _encode_sorted(within[part]), encode(counts[part])) for at, part in parts))
+
+
+def pack_note(host_slice: pa.Table, numbers: np.ndarray) -> pa.Table:
+    """A parcel that `pool` returns as it is, to save a slice working it out again. It has a bucket to itself."""
+    return _parcels(host_slice, [(_own_bucket(host_slice), None, encode(numbers))])
 
 
 def pool(parcels: DataFrame) -> DataFrame:
-    """One reply to each parcel: host, slice, bucket, and as `counts` the host's totals of the parcel's keys."""
+    """One reply to each parcel: host, slice, bucket, and as `answer` the host's totals of the parcel's keys."""
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        keys, owner = np.unique(_joined(bucket["keys"]), return_inverse=True)
-        counts = _joined(bucket["counts"]).reshape(len(owner), -1)
-        totals = np.zeros((len(keys), counts.shape[1]), np.int64)
+        if bucket["keys"].null_count:
+            return _replies(bucket, strings_of(bucket["counts"]))
+        parts = [_decode_sorted(packed) for packed in strings_of(bucket["keys"])]
+        keys, owner = np.unique(np.concatenate(parts), return_inverse=True)
+        counts = np.concatenate([decode(packed) for packed in strings_of(bucket["counts"])]).reshape(len(owner), -1)
+        totals = np.zeros((len(keys), counts.shape[1]), counts.dtype)
         np.add.at(totals, owner, counts)
-        edges = offsets_of([len(packed) // keys.itemsize for packed in strings_of(bucket["keys"])])
-        replies = pa.array([totals[part].tobytes() for part in np.split(owner, edges[1:-1])], pa.binary())
-        return bucket.select(["host", "slice", "bucket"]).append_column("counts", replies)
+        return _replies(bucket, (encode(totals[part]) for part in _split_like(owner, parts)))
 
-    return parcels.groupBy("host", "bucket").applyInArrow(add_up, "host string, slice long, bucket long, counts binary")
+    return parcels.groupBy("host", "bucket").applyInArrow(add_up, _REPLIES)
 
 
-def unpack(host_slice: pa.Table, keys: np.ndarray, replies: pa.Table) -> np.ndarray:
-    """A row of totals for each of the keys that a slice gave to `pack`."""
-    received = _joined(replies.sort_by("bucket")["counts"]).reshape(len(keys), -1)
-    totals = np.empty_like(received)
-    totals[np.argsort(_buckets(host_slice, keys), kind="stable")] = received
+def unpack(host_slice: pa.Table, keys: np.ndarray, replies: pa.Table, n_counts: int = 1) -> np.ndarray:
+    """A row of `n_counts` totals for each of the keys that a slice gave to `pack`."""
+    answers, totals = _answers(replies), np.empty((len(keys), n_counts), np.int64)
+    for bucket, part in _by_bucket(host_slice, keys).items():
+        totals[part] = decode(answers[bucket]).reshape(len(part), n_counts)
     return totals
 
 
-def _buckets(host_slice: pa.Table, keys: np.ndarray) -> np.ndarray:
-    n_buckets = -(-host_slice["n_slices"][0].as_py() // _SLICES_PER_BUCKET)
-    return (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
+def unpack_note(host_slice: pa.Table, replies: pa.Table) -> np.ndarray:
+    return decode(_answers(replies)[_own_bucket(host_slice)])
+
+
+def encode(numbers: np.ndarray) -> bytes:
+    """Rice-code unsigned numbers: their low bits as they are, then the rest in unary. Shuffles compress these badly."""
+    numbers = np.ascontiguousarray(numbers, "<u8").ravel()
+    width = (int(numbers.mean()) // 2).bit_length() if len(numbers) else 0
+    low = np.unpackbits(numbers.view(np.uint8).reshape(-1, 8), axis=1, count=width, bitorder="little")
+    ends = offsets_of((numbers >> width) + 1)
+    high = np.zeros(ends[-1], np.uint8)
+    high[ends[1:] - 1] = 1
+    return struct.pack(_HEADER, len(numbers), width) + np.packbits(np.concatenate([low.ravel(), high])).tobytes()
+
+
+def decode(packed: bytes) -> np.ndarray:
+    size, width = struct.unpack_from(_HEADER, packed)
+    bits = np.unpackbits(np.frombuffer(packed, np.uint8, offset=struct.calcsize(_HEADER)))
+    narrow = np.min_scalar_type(2**width - 1).newbyteorder("<")
+    low = np.zeros((size, 8 * narrow.itemsize), np.uint8)
+    low[:, :width] = bits[: size * width].reshape(size, width)
+    high = np.diff(np.flatnonzero(bits[size * width :].view(bool)), prepend=-1) - 1
+    return high.astype(np.uint64) << width | np.packbits(low, bitorder="little").view(narrow)
+
+
+def _encode_sorted(numbers: np.ndarray) -> bytes:
+    return encode(np.diff(numbers, prepend=numbers.dtype.type(0)))
+
+
+def _decode_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(decode(packed))
+
+
+def _n_buckets(host_slice: pa.Table) -> int:
+    return -(-host_slice["n_slices"][0].as_py() // _SLICES_PER_BUCKET)
+
+
+def _own_bucket(host_slice: pa.Table) -> int:
+    return -1 - host_slice["slice"][0].as_py()
+
+
+def _by_bucket(host_slice: pa.Table, keys: np.ndarray) -> dict[int, np.ndarray]:
+    """The positions of the keys in each bucket that has any."""
+    n_buckets = _n_buckets(host_slice)
+    buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
+    parts = np.split(np.argsort(buckets, kind="stable"), np.cumsum(np.bincount(buckets)))
+    return {bucket: part for bucket, part in enumerate(parts) if len(part)}
+
+
+def _parcels(host_slice: pa.Table, contents: Iterable[tuple[int, bytes | None, bytes | None]]) -> pa.Table:
+    sender = {name: host_slice[name][0].as_py() for name in ("host", "slice")}
+    parcels = [sender | {"bucket": bucket, "keys": keys, "counts": counts} for bucket, keys, counts in contents]
+    return pa.Table.from_pylist(parcels, NO_PARCELS.schema)
+
+
+def _replies(bucket: pa.Table, answers: Iterable[bytes]) -> pa.Table:
+    return bucket.select(["host", "slice", "bucket"]).append_column("answer", pa.array(list(answers), pa.binary()))
+
+
+def _answers(replies: pa.Table) -> dict[int, bytes]:
+    return dict(zip(replies["bucket"].to_pylist(), replies["answer"].to_pylist()))
 
 
-def _joined(packed: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(strings_of(packed)), np.int64)
+def _split_like(values: np.ndarray, parts: list[np.ndarray]) -> list[np.ndarray]:
+    return np.split(values, offsets_of([len(part) for part in parts])[1:-1])

@@ -8,12 +8,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flagfall.cluster import local_frame
-from flagfall.llm import queries
-from flagfall.llm.extraction import extract_main_text, host_slices, suffix_array, token_spreads
-from flagfall.llm.markup import parse
+from flagfall.llm import pooling, queries
+from flagfall.llm.extraction import extract_main_text, hash_tokens, host_slices, suffix_array, token_spreads
+from flagfall.llm.markup import Inflated, parse
 from tests.compare import rows_of
 from tests.llm.corpus import by_id, prose, stored, with_decoys
 
@@ -111,6 +112,48 @@ def test_the_result_is_the_same_however_a_host_is_sliced(spark):
         assert rows_of(extract_main_text(pages, **options)) == whole
 
 
+def test_pages_are_parsed_before_their_one_shuffle(spark, tmp_path, capsys):
+    rows = [(n, "https://news.example/", f"<p>{NOTICE}<p>{prose(n)}") for n in range(20)]
+    local_frame(spark, rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages"))
+    texts = extract_main_text(spark.read.parquet(str(tmp_path / "pages")), slice_pages=4)
+    texts.collect()
+    texts.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert not re.search("GroupsInArrow.*html#", plan)
+    assert plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("markup", ["", "bare", '<nav><a href=/>é\n"x"</a> y</nav><é\u2028b><x"y><p>a\0b<p>𝔘 \\n'])
+def test_a_page_survives_being_packed(markup):
+    assert Inflated(parse(markup).to_bytes()).page() == parse(markup)
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [1] * 9, [2**64 - 1] * 2, [0] * 99 + [2**63], list(range(0, 70_000, 7))])
+def test_numbers_survive_being_packed(numbers):
+    assert pooling.decode(pooling.encode(np.array(numbers, np.uint64))).tolist() == numbers
+
+
+def test_tokens_hash_alike_only_if_they_are_equal():
+    tokens = [b"a" * left + odd + b"a" * right for left in range(20) for right in range(20) for odd in (b"b", b"\0")]
+    hashes, _ = hash_tokens(b" ".join([*tokens, *reversed(tokens), b""]))
+    assert hashes.tolist() == hashes[::-1].tolist() and len(set(hashes.tolist())) == len(tokens)
+
+
+def test_screening_finds_every_shared_key_for_under_two_bytes_a_key(spark):
+    keys = np.random.default_rng(5).integers(0, 2**64, 45_000, np.uint64)
+    of_slices = [np.sort(keys[start : start + 5100]) for start in range(0, len(keys), 5000)]
+    slices = [pa.table({"host": ["news"], "slice": [n], "n_slices": [9]}) for n in range(9)]
+    parcels = pa.concat_tables(pooling.pack_beginnings(*one, 32 * len(keys)) for one in zip(slices, of_slices))
+    assert parcels["keys"].nbytes < 2 * len(keys)
+
+    replies = pooling.screen(spark.createDataFrame(parcels)).toArrow()
+    distinct, times = np.unique(np.concatenate(of_slices), return_counts=True)
+    for n, own in enumerate(of_slices):
+        flagged = pooling.unpack_shared(slices[n], own, replies.filter(replies["slice"].to_numpy() == n))
+        is_shared = np.isin(own, distinct[times > 1])
+        assert flagged[is_shared].all() and flagged[~is_shared].mean() < 0.05
+
+
 def test_markup_removes_what_does_not_repeat(spark):
     title, first, second, other = prose(1, 5), prose(2, 60), prose(3, 60), prose(4, 30)
     body = f"<h1>{title}</h1><p>{first}<div class='top-ad'>{other}</div><p>{second}</p>"
