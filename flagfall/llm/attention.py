@@ -6,19 +6,25 @@ steps, its class and then the member of that class, so a softmax over n symbols
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import partial, wraps
+from itertools import groupby, pairwise
 from math import log, prod
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 
 from flagfall.llm.blocks import expand_ranges, offsets_of
 
 # Parts of these sizes stay in a core's cache, and their products take BLAS's fast path for small matrices.
-_WINDOWS_AT_ONCE = 64
-_TARGETS_AT_ONCE = 1024
+# Rows whose length is a power of two would compete for the same few places in the cache.
+_WINDOWS_AT_ONCE = 65
+_TARGETS_AT_ONCE = 1008
+_WEIGHTS_AT_ONCE = 32768
+_SMALL_PRODUCT = 1_000_000
 _CACHE_LINE = 64
+# The floats that one vector instruction takes.
+_LANES = 16
 
 _SAFE_LOGIT = 40
 # Powers of two are cheaper than those of e, so logits are taken in bits.
@@ -102,196 +108,269 @@ class Windows:
         return spans[:, :-1], np.where(is_target, spans[:, -self._stride :], -1)
 
 
+def _unbuffered(method: Callable) -> Callable:
+    """Keep numpy from copying rows into a buffer to make them longer. Leaving `errstate` restores its setting."""
+
+    @wraps(method)
+    def call(*args, **kwargs):
+        with np.errstate():
+            np.setbufsize(_LANES**2)
+            return method(*args, **kwargs)
+
+    return call
+
+
 class Network:
-    """The network over one flat vector of weights, which `Adam` may change in place."""
+    """The network over one flat vector of weights, which `Adam` may change in place.
+
+    Every layer has a column per target, so that sums, scaling and softmaxes run along long rows.
+    """
 
     def __init__(self, shape: Architecture, vector: np.ndarray):
         self.shape, self.vector, self._gradient = shape, vector, _aligned_zeros(len(vector), vector.dtype)
         self._w, self._grad = shape.unpack(vector), shape.unpack(self._gradient)
-        lag = np.arange(shape.stride)[:, None] + shape.overlap - np.arange(shape.overlap + shape.stride)
+        lag = np.arange(shape.stride) + shape.overlap - np.arange(shape.overlap + shape.stride)[:, None]
         self._visible = (lag >= 0) & (lag <= shape.overlap)
         self._lag = np.where(self._visible, lag, 0)
         # Seen as complex numbers, two neighbouring cells of an embedding take their sum in one step.
         self._pair_type = np.result_type(vector.dtype, np.complex64)
         self._pairs_of_symbol = np.arange(shape.n_symbols * shape.width // 2).reshape(shape.n_symbols, -1)
-        self._rooms: dict[tuple[str, int], np.ndarray] = {}
-
+        # Each symbol's two rows among the odds of classes and members. Padding, -1, has a class after all others.
+        class_of, member = np.divmod(np.arange(shape.n_symbols + 1), shape.classes)
+        self._class_of = class_of.astype(np.min_scalar_type(shape.classes))
+        self._rows_of = np.array([class_of, shape.classes + member])
+        fitting = _SMALL_PRODUCT // self._w.class_out.size // _LANES * _LANES
+        self._block_size = min(_TARGETS_AT_ONCE, max(fitting, _LANES))
+        self._identity = np.eye(shape.width, dtype=vector.dtype)
+        self._ones = np.ones((2, max(shape.classes, shape.width, len(lag), _WINDOWS_AT_ONCE)), vector.dtype)
+        self._rooms: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
+
+    @_unbuffered
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, and 0 for padding."""
-        hidden, result, prior = self._blank_hidden(targets), np.zeros(targets.size, self.vector.dtype), self._prior()
-        for part, into in zip(_parts(inputs), _parts(hidden)):
-            self._attend(part, prior, into)
-        for block in self._predict(hidden, targets):
+        hidden, w = self._room("hidden", (self.shape.width, targets.size)), self._attention_weights()
+        for windows, columns in self._parts(inputs):
+            self._attend(windows, w, hidden[:, columns])
+        seats = self._seat(targets)
+        result = np.zeros(len(seats.source), self.vector.dtype)
+        for block in self._predict(hidden, seats):
             steps = np.log(block.odds.take(block.chosen)) - np.log(block.totals)
-            result[block.positions] = steps[0] + steps[1]
-        return result.reshape(targets.shape)
+            np.add(steps[0], steps[1], result[block.columns])
+        return result.take(seats.of_target).reshape(targets.shape)
 
+    @_unbuffered
     def gradient(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the targets' mean negative log-probability."""
-        self._gradient.fill(0)
-        hidden, prior = self._blank_hidden(targets), self._prior()
-        parts = enumerate(zip(_parts(inputs), _parts(hidden)))
-        layers = [self._attend(part, prior, into, number) for number, (part, into) in parts]
-        d_hidden, source = self._predict_backward(hidden, targets)
-        d_prior = sum(
-            self._attend_backward(layers.pop(), self._gather("d_own", d_hidden, part.ravel()))
-            for part in reversed(_parts(source))
-        )
-        self._grad.position[:] = np.bincount(self._lag.ravel(), d_prior)
-        return self._gradient * (1 / int(np.count_nonzero(targets >= 0)))
+        """The gradient of the targets' mean negative log-probability. It holds until the next call."""
+        self._gradient.view(np.uint8).fill(0)
+        hidden, w = self._room("hidden", (self.shape.width, targets.size)), self._attention_weights()
+        parts, seats = self._parts(inputs), self._seat(targets)
+        layers = [self._attend(windows, w, hidden[:, columns], n) for n, (windows, columns) in enumerate(parts)]
+        d_seated, d_prior = self._predict_backward(hidden, seats), 0
+        for _, columns in reversed(parts):
+            d_prior += self._attend_backward(layers.pop(), w, d_seated, seats.of_target[columns])
+        self._grad.position[:] = np.bincount(self._lag.ravel(), d_prior.ravel())
+        return self._gradient
 
     def _room(self, name: str, shape: tuple[int, ...], number: int = 0) -> np.ndarray:
         """Working memory that holds until it is asked for again. It stays in the cache, and starts at a cache line."""
-        room, size = self._rooms.get((name, number)), prod(shape)
-        if room is None or len(room) < size:
-            room = self._rooms[name, number] = _aligned_zeros(size, self.vector.dtype)
-        return room[:size].reshape(shape)
-
-    def _gather(self, name: str, table: np.ndarray, rows: np.ndarray, number: int = 0) -> np.ndarray:
-        """Rows of a table in working memory. All of them exist; clipping only spares numpy a copy of its own."""
-        return table.take(rows, 0, self._room(name, (*rows.shape, table.shape[1]), number), "clip")
-
-    def _prior(self) -> np.ndarray:
-        """The odds that each target of a window gives each input for its position alone."""
-        return np.exp(self._w.position)[self._lag] * self._visible
-
-    def _blank_hidden(self, targets: np.ndarray) -> np.ndarray:
-        hidden = self._room("hidden", (*targets.shape, self.shape.width + 1))
-        hidden[..., -1] = 1
-        return hidden
-
-    def _attend(self, inputs: np.ndarray, prior: np.ndarray, hidden: np.ndarray, number: int = 0) -> SimpleNamespace:
+        memory, room = self._rooms.get((name, number), (None, None))
+        if room is None or room.shape != shape:
+            if room is None or len(memory) < prod(shape):
+                memory = _aligned_zeros(prod(shape), self.vector.dtype)
+            room = memory[: prod(shape)].reshape(shape)
+            self._rooms[name, number] = memory, room
+        return room
+
+    def _parts(self, inputs: np.ndarray) -> list[tuple[np.ndarray, slice]]:
+        """A few windows at a time, with the columns of their targets."""
+        bounds = pairwise([*range(0, len(inputs), _WINDOWS_AT_ONCE), len(inputs)])
+        return [(inputs[low:high], slice(low * self.shape.stride, high * self.shape.stride)) for low, high in bounds]
+
+    def _by_window(self, layer: np.ndarray) -> np.ndarray:
+        """See a layer as one matrix per window."""
+        return layer.reshape(len(layer), -1, self.shape.stride).swapaxes(0, 1)
+
+    def _column_sums(self, values: np.ndarray) -> np.ndarray:
+        """As a product of matrices, which is faster than both a sum and a product with a vector."""
+        return (self._ones[:, : values.shape[-2]] @ values)[..., 0, :]
+
+    def _attention_weights(self) -> SimpleNamespace:
+        """Weights as every part of a batch needs them. `prior` holds the odds of each input for its position alone."""
+        w = self._w
+        prior = self._room("prior", (len(self._lag), _WINDOWS_AT_ONCE * self.shape.stride))
+        self._by_window(prior)[:] = np.exp(w.position)[self._lag] * self._visible
+        mixing, back = np.concatenate([w.own, w.attended]).T, np.concatenate([self._identity, w.own.T, w.query.T])
+        return SimpleNamespace(prior=prior, query=w.query.T * _BITS_PER_NAT, mixing=mixing, back=back.copy())
+
+    def _attend(self, inputs: np.ndarray, w: SimpleNamespace, hidden: np.ndarray, number: int = 0) -> SimpleNamespace:
         """Fill `hidden` by masked attention and the tanh layer. Keys and values fold into `query` and `attended`.
 
         What it returns holds until the next call with this `number`.
         """
-        w, shape, s, kept = self._w, self.shape, SimpleNamespace(inputs=inputs), partial(self._room, number=number)
-        by_window, flat = (len(inputs), shape.stride, shape.width), (len(inputs) * shape.stride, shape.width)
-        term = self._room("term", flat)
-        s.embedded = self._gather("embedded", w.embedding, inputs, number)
-        s.keys, s.own = kept("keys", s.embedded.mT.shape), kept("own", flat)
-        s.keys[:], s.own.reshape(by_window)[:] = s.embedded.mT, s.embedded[:, shape.overlap :]
-        s.queries = np.matmul(s.own, w.query, kept("queries", flat)).reshape(by_window)
-        in_bits = np.multiply(s.queries, _BITS_PER_NAT, term.reshape(by_window))
-        s.odds = _odds_of(partial(np.matmul, in_bits, s.keys, kept("odds", (len(inputs), *prior.shape))))
-        s.odds *= prior
-        # The softmax's division is applied to the weighted sum, which is smaller than the odds.
-        s.scale = (1 / _row_sums(s.odds)).repeat(shape.width).reshape(flat)
-        s.attended = np.matmul(s.odds, s.embedded, kept("attended", by_window)).reshape(flat)
-        s.attended *= s.scale
-        s.mixed = np.matmul(s.own, w.own, kept("mixed", flat))
-        s.mixed += np.matmul(s.attended, w.attended, term)
-        hidden[..., :-1] = np.add(s.own, np.tanh(s.mixed, out=s.mixed), term).reshape(by_window)
+        (width, n), by_window, s = hidden.shape, self._by_window, SimpleNamespace(inputs=inputs)
+        s.embedded = _gather(self._w.embedding, inputs, 0, self._room("embedded", (*inputs.shape, width), number))
+        s.both, s.shares = self._room("both", (2 * width, n), number), self._room("shares", (len(w.prior), n), number)
+        s.own, s.attended = s.both[:width], s.both[width:]
+        by_window(s.own)[:] = s.embedded[:, self.shape.overlap :].mT
+        queries = np.matmul(w.query, s.own, self._room("term", (width, n)))
+        _odds_of(partial(np.matmul, s.embedded, by_window(queries), by_window(s.shares)), s.shares)
+        s.shares *= w.prior[:, :n]
+        s.shares *= 1 / self._column_sums(s.shares)
+        np.matmul(s.embedded.mT, by_window(s.shares), by_window(s.attended))
+        s.mixed = np.matmul(w.mixing, s.both, self._room("mixed", (width, n), number))
+        np.add(s.own, np.tanh(s.mixed, out=s.mixed), hidden)
         return s
 
-    def _attend_backward(self, s: SimpleNamespace, d_own: np.ndarray) -> np.ndarray:
-        """From the gradient at the hidden layer to that at the logarithm of `_prior`. Overwrites both arguments."""
-        w, grad, term = self._w, self._grad, self._room("term", d_own.shape)
-        d_mixed = np.subtract(1, np.square(s.mixed, out=s.mixed), out=s.mixed)
-        d_mixed *= d_own
-        d_own += np.matmul(d_mixed, w.own.T.copy(), term)
-        grad.own += s.own.T @ d_mixed
-        grad.attended += s.attended.T @ d_mixed
-        d_sum = np.matmul(d_mixed, w.attended.T.copy(), self._room("d_sum", d_own.shape))
-        d_sum *= s.scale
-        s.attended *= d_sum
-        d_sum = d_sum.reshape(s.queries.shape)
-        d_scores = np.matmul(d_sum, s.keys, self._room("d_scores", s.odds.shape))
-        d_scores -= _row_sums(s.attended).reshape(len(d_scores), -1, 1)
-        d_scores *= s.odds
-        d_queries = np.matmul(d_scores, s.embedded, d_mixed.reshape(s.queries.shape)).reshape(s.own.shape)
-        grad.query += s.own.T @ d_queries
-        d_own += np.matmul(d_queries, w.query.T.copy(), term)
-
-        d_embedded = np.matmul(s.odds.mT, d_sum, out=s.embedded)
-        d_embedded += np.matmul(d_scores.mT, s.queries, out=s.keys.reshape(d_embedded.shape))
-        d_embedded[:, self.shape.overlap :] += d_own.reshape(s.queries.shape)
-        sums, terms = (values.reshape(-1).view(self._pair_type) for values in (grad.embedding, d_embedded))
+    def _attend_backward(
+        self, s: SimpleNamespace, w: SimpleNamespace, d_seated: np.ndarray, at: np.ndarray
+    ) -> np.ndarray:
+        """From the hidden layer's gradient `at` some seats to that of a window's log-prior. Overwrites `s`."""
+        (width, n), by_window, grad = s.own.shape, self._by_window, self._grad
+        paths = self._room("paths", (3, width, n))
+        d_hidden, d_mixed, d_queries = _gather(d_seated, at, 1, paths[0]), paths[1], paths[2]
+        np.subtract(1, np.square(s.mixed, out=d_mixed), out=d_mixed)
+        d_mixed *= d_hidden
+        d_mixing = s.both @ d_mixed.T
+        grad.own += d_mixing[:width]
+        grad.attended += d_mixing[width:]
+        d_attended, d_scores = np.matmul(self._w.attended, d_mixed, s.mixed), self._room("d_scores", s.shares.shape)
+        np.matmul(s.embedded, by_window(d_attended), by_window(d_scores))
+        d_attended *= s.attended
+        d_scores -= self._column_sums(d_attended)
+        d_scores *= s.shares
+        np.matmul(s.embedded.mT, by_window(d_scores), by_window(d_queries))
+        grad.query += s.own @ d_queries.T
+
+        # Embeddings are rows. Working a product out again with a row per target is faster than transposing it.
+        rows, stacked = s.mixed.reshape(n, width), s.mixed.reshape(len(s.inputs), -1, width)
+        np.matmul(d_mixed.T, self._w.attended.T.copy(), rows)
+        d_embedded = np.matmul(by_window(s.shares), stacked, s.embedded)
+        np.matmul(s.own.T, self._w.query, rows)
+        d_embedded += np.matmul(by_window(d_scores), stacked, s.shares.reshape(d_embedded.shape))
+        np.matmul(paths.reshape(-1, n).T, w.back, rows)
+        d_embedded[:, self.shape.overlap :] += stacked
+        sums, terms = grad.embedding.ravel().view(self._pair_type), d_embedded.ravel().view(self._pair_type)
         np.add.at(sums, self._pairs_of_symbol.take(s.inputs, axis=0).ravel(), terms)
-        return np.ones(len(d_scores), d_scores.dtype) @ d_scores.reshape(len(d_scores), -1)
+        return self._column_sums(d_scores.reshape(len(d_scores), len(s.inputs), -1))
 
-    def _predict(self, hidden: np.ndarray, targets: np.ndarray) -> Iterator[SimpleNamespace]:
-        """Block by block, the targets' odds of every class, and those of every member of their own class.
+    def _seat(self, targets: np.ndarray) -> SimpleNamespace:
+        """Give each target a column, so that those of one class are neighbours and share a product with its layer.
 
-        Targets lie along the last axis of the odds, so that sums and scaling run over long rows.
+        Empty seats bring neighbouring rare classes to one size, so that a single call multiplies them all.
         """
-        w, classes, hidden = self._w, self.shape.classes, hidden.reshape(targets.size, -1)
-        # Sorted, the targets of one class are neighbours and share one product with its output layer.
-        class_of = (targets.ravel() // classes).astype(np.int16)
-        order = np.argsort(class_of, kind="stable")[np.count_nonzero(targets < 0) :]
-        class_of = class_of.take(order).astype(np.intp)
-        chosen = np.stack([class_of, classes + targets.take(order) - classes * class_of])
-        edges = class_of.searchsorted(np.arange(classes + 1))
-
-        for start in range(0, len(order), _TARGETS_AT_ONCE):
-            s = SimpleNamespace(positions=order[start : start + _TARGETS_AT_ONCE])
-            n, s.hidden = len(s.positions), self._gather("sorted", hidden, s.positions)
-            bounds = pairwise(np.minimum(np.maximum(edges - start, 0), n).tolist())
-            s.groups = [(group, slice(first, last)) for group, (first, last) in enumerate(bounds) if first < last]
-            columns, room = self._room("columns", s.hidden.T.shape), self._room("predicted", (2, classes, n))
-            columns[:] = s.hidden.T
-            columns *= _BITS_PER_NAT
-            s.odds = _odds_of(partial(_output_logits, w.class_out, w.member_out, columns, s.groups, room))
-            s.totals = np.ones(classes, s.odds.dtype) @ s.odds
-            s.chosen = chosen[:, start : start + n] * n + np.arange(n)
-            yield s
+        class_of = self._class_of.take(targets.ravel())
+        order, counts = class_of.argsort(kind="stable"), np.bincount(class_of, minlength=self.shape.classes + 1)
+        sizes = np.maximum(counts[:-1], np.minimum(np.maximum.accumulate(counts[-2::-1])[::-1], 2 * _LANES))
+        sizes += -sizes % np.where(sizes > _LANES // 4, _LANES, _LANES // 4)
+        shifts = offsets_of(sizes - counts[:-1])
+        seats = shifts.repeat(counts) + np.arange(len(order))
+        s = SimpleNamespace(sizes=sizes.tolist(), of_target=np.empty_like(order))
+        s.source, s.symbols = np.full((2, len(order) + shifts[-1]), -1)
+        s.of_target[order], s.source[seats], s.symbols[seats] = seats, order, targets.take(order)
+        return s
 
-    def _predict_backward(self, hidden: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Returns rows of gradients at the hidden layer, and the row of each target. That of padding holds zeros."""
-        w, grad, done = self._w, self._grad, 1
-        class_out, member_out = w.class_out[:, :-1], w.member_out[..., :-1]
-        d_hidden, source = self._room("d_hidden", (targets.size + 1, self.shape.width)), np.zeros(targets.size, np.intp)
-        d_hidden[0] = 0
-        for s in self._predict(hidden, targets):
-            s.odds *= (1 / s.totals)[:, None]
-            s.odds.reshape(-1)[s.chosen] -= 1
-            d_classes, d_members = s.odds
-            grad.class_out += d_classes @ s.hidden
-            d_rows = d_hidden[done : done + len(s.positions)]
-            for group, rows in s.groups:
-                d_logits, d_layer = d_members[:, rows], grad.member_out[group]
-                d_layer += d_logits @ s.hidden[rows]
-                np.matmul(d_logits.T, member_out[group], d_rows[rows])
-            d_rows += np.matmul(d_classes.T, class_out, self._room("term", d_rows.shape))
-            source[s.positions] = np.arange(done, done + len(d_rows))
-            done += len(d_rows)
-        return d_hidden, source.reshape(targets.shape)
+    def _predict(self, hidden: np.ndarray, seats: SimpleNamespace) -> Iterator[SimpleNamespace]:
+        """Block by block of seats, the odds of every class, and those of every member of the seat's own class."""
+        hidden = _gather(hidden, seats.source, 1, self._room("seated", (len(hidden), len(seats.source))))
+        chosen, start = self._rows_of.take(seats.symbols, 1), 0
+        for n, runs in _blocks(seats.sizes, self._block_size):
+            s = SimpleNamespace(columns=slice(start, start + n), runs=runs)
+            s.hidden = self._room("in_bits", (len(hidden) + 1, n))
+            s.hidden[:-1], s.hidden[-1] = hidden[:, s.columns], 1
+            s.hidden *= _BITS_PER_NAT
+            s.odds = self._room("predicted", (2, self.shape.classes, n))
+            s.groups = [(run.classes, run.part_of(s.hidden), run.part_of(s.odds[1])) for run in runs]
+            _odds_of(partial(_output_logits, self._w.class_out, self._w.member_out, s), s.odds)
+            s.totals, s.chosen = self._column_sums(s.odds), chosen[:, s.columns] * n + np.arange(n)
+            yield s
+            start += n
+
+    def _predict_backward(self, hidden: np.ndarray, seats: SimpleNamespace) -> np.ndarray:
+        """Returns the gradient at the hidden layer by seat. That of padding is zero."""
+        w, grad, is_taken = self._w, self._grad, seats.symbols >= 0
+        class_out, member_out = w.class_out[:, :-1].T, w.member_out[..., :-1].mT
+        weights = is_taken * hidden.dtype.type(1 / np.count_nonzero(is_taken))
+        d_seated = self._room("seated", (len(hidden), len(weights)))
+        for s in self._predict(hidden, seats):
+            s.odds.ravel()[s.chosen] -= s.totals
+            s.odds *= (weights[s.columns] / s.totals)[:, None]
+            s.hidden *= 1 / _BITS_PER_NAT
+            grad.class_out += s.odds[0] @ s.hidden.T
+            by_class, by_member = self._room("d_block", (2, len(hidden), s.hidden.shape[1]))
+            np.matmul(class_out, s.odds[0], by_class)
+            for run, (classes, members, d_logits) in zip(s.runs, s.groups):
+                d_layers = grad.member_out[classes]
+                d_layers += d_logits @ (members.mT.copy() if run.size <= 4 * _LANES else members.mT)
+                np.matmul(member_out[classes], d_logits, run.part_of(by_member))
+            by_class += by_member
+            d_seated[:, s.columns] = by_class
+        d_seated[:, sum(seats.sizes) :] = 0
+        return d_seated
 
 
 class Adam:
     """Adam updates of a vector in place (Kingma and Ba, 2015)."""
 
     def __init__(self, vector: np.ndarray):
-        self._vector, self.steps = vector, 0
-        self._mean, self._square, self._term = (_aligned_zeros(len(vector), vector.dtype) for _ in range(3))
+        self.steps, term = 0, _aligned_zeros(_WEIGHTS_AT_ONCE, vector.dtype)
+        mean, square = (_aligned_zeros(len(vector), vector.dtype) for _ in range(2))
+        parts = (slice(start, start + len(term)) for start in range(0, len(vector), len(term)))
+        self._parts = [(part, vector[part], mean[part], square[part], term[: len(mean[part])]) for part in parts]
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
         self.steps += 1
-        mean, square, term = self._mean, self._square, self._term
-        # The tiny terms keep the sums of unused weights out of the slow subnormal range.
-        mean *= 0.9
-        mean += np.add(gradient, 1e-20, out=term)
-        square *= 0.99
-        square += np.add(np.square(gradient, out=term), 1e-14, out=term)
-        # Both are decaying sums, and this factor turns them into unbiased averages.
+        # Mean and square are decaying sums, and this factor turns them into unbiased averages.
         correction = ((1 - 0.99**self.steps) / 0.01) ** 0.5 * 0.1 / (1 - 0.9**self.steps)
-        np.divide(mean, np.sqrt(square, out=term), out=term)
-        self._vector -= np.multiply(term, rate * correction, out=term)
-
-
-def _parts(windows: np.ndarray) -> list[np.ndarray]:
-    return [windows[start : start + _WINDOWS_AT_ONCE] for start in range(0, len(windows), _WINDOWS_AT_ONCE)]
-
-
-def _output_logits(
-    class_out: np.ndarray, member_out: np.ndarray, columns: np.ndarray, groups: list[tuple[int, slice]], out: np.ndarray
-) -> np.ndarray:
+        for part, weights, mean, square, term in self._parts:
+            # The tiny terms keep the sums of unused weights out of the slow subnormal range.
+            mean *= 0.9
+            mean += gradient[part] if self.steps % 64 else gradient[part] + 1e-20
+            square *= 0.99
+            square += np.add(np.square(gradient[part], out=term), 1e-14, out=term)
+            np.divide(mean, np.sqrt(square, out=term), out=term)
+            weights -= np.multiply(term, rate * correction, out=term)
+
+
+class _Run(NamedTuple):
+    """Neighbouring classes that have `size` columns each in a block."""
+
+    classes: slice
+    columns: slice
+    size: int
+
+    def part_of(self, layer: np.ndarray) -> np.ndarray:
+        """See its columns as one matrix per class."""
+        return layer[:, self.columns].reshape(len(layer), -1, self.size).swapaxes(0, 1)
+
+
+def _blocks(sizes: list[int], limit: int) -> Iterator[tuple[int, list[_Run]]]:
+    """Cut the seats of classes of these sizes into blocks of at most `limit`, each as its width and its runs."""
+    runs, used, first = [], 0, 0
+    for size, equal in groupby(sizes):
+        last = first + len(list(equal))
+        for low, high in pairwise([*range(first, last, limit // (size or 1) or 1), last]):
+            for done in range(0, size, limit):
+                each = min(size - done, limit)
+                if used + (high - low) * each > limit:
+                    yield used, runs
+                    runs, used = [], 0
+                runs.append(_Run(slice(low, high), slice(used, used + (high - low) * each), each))
+                used += (high - low) * each
+        first = last
+    if runs:
+        yield used, runs
+
+
+def _gather(values: np.ndarray, at: np.ndarray, axis: int, out: np.ndarray) -> np.ndarray:
+    """All places exist; wrapping only spares numpy a copy of its own."""
+    return values.take(at, axis, out, "wrap")
+
+
+def _output_logits(class_out: np.ndarray, member_out: np.ndarray, block: SimpleNamespace) -> None:
     """Multiply all columns by the layer of the classes, and each group of neighbours by the layer of its members."""
-    of_classes, of_members = out
-    np.matmul(class_out, columns, of_classes)
-    for group, members in groups:
-        np.matmul(member_out[group], columns[:, members], of_members[:, members])
-    return out
+    np.matmul(class_out, block.hidden, block.odds[0])
+    for classes, members, logits in block.groups:
+        np.matmul(member_out[classes], members, logits)
 
 
 def _aligned_zeros(size: int, dtype: np.dtype) -> np.ndarray:
@@ -300,16 +379,12 @@ def _aligned_zeros(size: int, dtype: np.dtype) -> np.ndarray:
     return np.frombuffer(memory, dtype, size, -memory.ctypes.data % _CACHE_LINE)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Flat sums over the last axis, as one product, which is far faster than summing many short rows."""
-    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
-
-
-def _odds_of(logits: Callable[[], np.ndarray]) -> np.ndarray:
-    """Raise two to logits in bits, in place. In the rare case that this leaves the float range, clip and repeat."""
+def _odds_of(fill: Callable[[], object], values: np.ndarray) -> None:
+    """Raise two to the logits that `fill` puts in `values`. If that leaves the float range, clip them and repeat."""
     try:
         with np.errstate(over="raise", under="raise"):
-            values = logits()
-            return np.exp2(values, out=values)
+            fill()
+            np.exp2(values, out=values)
     except FloatingPointError:
-        return np.exp2(logits().clip(-_SAFE_LOGIT * _BITS_PER_NAT, _SAFE_LOGIT * _BITS_PER_NAT))
+        fill()
+        np.exp2(values.clip(-_SAFE_LOGIT * _BITS_PER_NAT, _SAFE_LOGIT * _BITS_PER_NAT), out=values)

@@ -42,7 +42,10 @@ from flagfall.llm.word_counts import (
     numbered,
 )
 
-_SCORED_WINDOWS = 256
+_SCORED_WINDOWS = 2080
+_WEIGHTS_PER_ROW = 4096
+# Long words are encoded 64 characters at a time, which keeps the merging linear.
+_WORD_PART = " ?[^ ]{1,64}"
 # The frequency of a symbol that only fills up the last classes: next to none, but with a finite logarithm.
 _SPARE_FREQUENCY = 1e-9
 
@@ -64,17 +67,29 @@ class Subwords:
     def __init__(self, path: str):
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         ranks = {b64decode(token): int(rank) for token, rank in lines}
-        # Long words are encoded 64 characters at a time, which keeps the merging linear.
-        self._encoding = tiktoken.Encoding("words", pat_str=" ?[^ ]{1,64}", mergeable_ranks=ranks, special_tokens={})
+        self._tokens, self._ids = pa.array(list(ranks), pa.binary()), np.array(list(ranks.values()), np.uint32)
+        self._encoding: tiktoken.Encoding | None = None
         self.end = max(ranks.values()) + 1
         self._opens_word = np.zeros(self.end, bool)
         self._opens_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
 
+    def __getstate__(self) -> dict:
+        """The encoder stays behind, as most tasks spell nothing and need not build it."""
+        return vars(self) | {"_encoding": None}
+
     def spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, each with a space before it, and the offsets at which the words begin."""
+        if self._encoding is None:
+            ranks = dict(zip(strings_of(self._tokens), self._ids.tolist()))
+            self._encoding = tiktoken.Encoding("words", pat_str=_WORD_PART, mergeable_ranks=ranks, special_tokens={})
         ids = self._encoding.encode_to_numpy(" ".join(["", *strings_of(words)]), disallowed_special=())
         return ids, np.append(np.flatnonzero(self._opens_word[ids]), len(ids))
 
+    def spellings(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. No word may be empty."""
+        ids, offsets = self.spell(words)
+        return pa.ListArray.from_arrays(offsets, ids.astype(np.min_scalar_type(self.end)))
+
 
 @dataclass(frozen=True)
 class SubwordModel:
@@ -91,9 +106,9 @@ class SubwordModel:
     weights: np.ndarray
     steps: float = 0
 
-    def encode(self, words: Words) -> tuple[pa.BinaryArray, np.ndarray]:
+    def encode(self, words: Words, spellings: pa.ListArray) -> tuple[pa.BinaryArray, np.ndarray]:
         """For each text of a block: its packed symbols, and the sum of the log-shares of its subwords and its end."""
-        ids, offsets = self.subwords.spell(words.distinct)
+        ids, offsets = spellings.values.to_numpy(), spellings.offsets.to_numpy()
         texts = spell_out(words, pa.ListArray.from_arrays(offsets, self.symbols[ids]))
         parts = texts.offsets.to_numpy() * self.symbols.itemsize, texts.values.to_numpy()
         shares = sum_runs(sum_runs(self.log_shares[ids], offsets)[words.codes], words.offsets)
@@ -133,14 +148,19 @@ def start_model(docs: DataFrame, subwords: Subwords, shape: Architecture = Archi
 def encode_documents(docs: DataFrame, model: LanguageModel, frequent_words: int = 500_000) -> DataFrame:
     """Tokenize `docs` (doc_id, text) into shared storage, once for both `train` and `score`.
 
-    The result keeps doc_id, to choose rows by. Scores are exact whatever `frequent_words`, the number of word counts
-    that each task holds. Other columns are ignored.
+    The result keeps doc_id, to choose rows by. Scores are exact whatever `frequent_words`, the number of words whose
+    counts and spellings each task holds. Other columns are ignored.
     """
     network, frequent = model.network, most_frequent(model.counts, frequent_words)
+    spelled = network.subwords.spellings(frequent.words)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[tuple]:
         for words in map(lower_words, text_blocks(batches)):
-            yield *network.encode(words), *frequent.settle(words)
+            position = frequent.locate(words.distinct)
+            is_rare = position == len(spelled)
+            spellings = pa.concat_arrays([spelled, network.subwords.spellings(words.distinct.filter(is_rare))])
+            spellings = spellings.take(position + is_rare * offsets_of(is_rare)[:-1])
+            yield *network.encode(words, spellings), *frequent.settle(words, position)
 
     schema = f"symbols binary, log_shares double, {PARTIAL_SCORES}"
     return numbered(with_computed(docs.select("doc_id", "text"), or_empty("text"), encode, schema).drop("text"))
@@ -214,9 +234,21 @@ def _train_portion(encoded: DataFrame, model: SubwordModel, training: Training)
         if seen:
             # The step count is averaged along with the weights, so that the next portion continues the schedule.
             state = np.append(network.vector, model.steps + optimizer.steps).astype(float)
-            yield pa.record_batch({"at": np.arange(len(state)), "value": state, "seen": np.full(len(state), seen)})
+            edges = np.append(np.arange(0, len(state), _WEIGHTS_PER_ROW), len(state))
+            values = pa.ListArray.from_arrays(edges, state)
+            yield pa.record_batch({"at": edges[:-1], "values": values, "seen": np.full(len(values), seen)})
 
-    copies = map_batches(encoded.select("symbols"), learn, "at long, value double, seen long")
-    mean = copies.groupBy("at").agg((F.sum(F.col("value") * F.col("seen")) / F.sum("seen")).alias("value"))
-    state = mean.toArrow().sort_by("at")["value"].to_numpy()
+    copies = map_batches(encoded.select("symbols"), learn, "at long, values array<double>, seen long")
+    mean = copies.groupBy("at").applyInArrow(_average, "at long, values array<double>")
+    state = mean.toArrow().sort_by("at")["values"].combine_chunks().flatten().to_numpy()
     return replace(model, weights=state[:-1].astype(np.float32), steps=float(state[-1])) if len(state) else model
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of all tasks' copies of one row of weights, by the windows they saw. Only a batch is held at a time."""
+    total, seen = 0, 0
+    for copies in batches:
+        times = copies["seen"].to_numpy()
+        total += times @ copies["values"].flatten().to_numpy().reshape(len(times), -1)
+        seen += times.sum()
+    yield pa.record_batch({"at": copies["at"][:1], "values": [total / seen]})

@@ -42,9 +42,14 @@ class FrequentWords:
     times: np.ndarray
     n_texts: int
 
-    def settle(self, words: Words) -> tuple:
-        """Score the frequent words and the end of each text, and list its other words."""
-        position = pc.index_in(words.distinct, self.words).fill_null(len(self.words)).to_numpy()
+    def locate(self, words: pa.Array) -> np.ndarray:
+        """The position of each of some distinct words among the frequent ones. A rare word's lies after the last."""
+        position = np.full(len(words) + 1, len(self.words))
+        position[pc.index_in(self.words, words).fill_null(-1).to_numpy()] = np.arange(len(self.words))
+        return position[:-1]
+
+    def settle(self, words: Words, position: np.ndarray) -> tuple:
+        """Score the frequent words and the end of each text, and list its other words. `position` is from `locate`."""
         is_rare = (position == len(self.words))[words.codes]
         log_counts = np.append(np.log10(self.times + SMOOTHING), 0)[position]
         rare_at = np.flatnonzero(is_rare)
@@ -87,7 +92,7 @@ def most_frequent(counts: WordCounts, max_words: int) -> FrequentWords:
         if n_words > max_words:
             too_low = value
             break
-    table = counts.table.where(level > too_low).toArrow()
+    table = counts.table.where((level > too_low) & (F.col("word") != "")).toArrow()
     return FrequentWords(table["word"].combine_chunks(), table["times"].to_numpy(), counts.n_texts)
 
 

@@ -1,8 +1,10 @@
 """The network against token-by-token attention and numeric gradients, and the corpus scores against brute force."""
 
+import pickle
 import tracemalloc
 from collections import Counter
 from math import log10
+from unittest.mock import patch
 from zlib import crc32
 
 import numpy as np
@@ -118,6 +120,54 @@ def test_a_batch_does_not_depend_on_those_before_it(network):
             assert method(network, *windows[chosen]) == pytest.approx(fresh, abs=1e-12)
 
 
+def test_rare_classes_share_their_products():
+    def n_products(classes):
+        shape = Architecture(classes=classes)
+        batch = Windows(np.arange(1, shape.n_symbols, classes), offsets_of([classes]), END, shape)[:]
+        network = Network(shape, shape.initial_weights(np.ones(shape.n_symbols)))
+        with patch.object(np, "matmul", wraps=np.matmul) as matmul:
+            network.gradient(*batch)
+        return matmul.call_count
+
+    assert n_products(100) == n_products(10)
+
+
+@pytest.mark.parametrize("commonest", [0, 800, 1599])
+def test_classes_of_any_size_and_order_are_predicted_alike(commonest):
+    shape, rng = Architecture(classes=40), np.random.default_rng(5)
+    network = Network(shape, rng.normal(0, 0.3, len(shape.initial_weights(np.ones(shape.n_symbols)))))
+    windows = Windows((commonest + rng.zipf(1.3, 3000) - 1) % shape.n_symbols, offsets_of([5, 2995]), END, shape)
+    alone = [windows[at : at + 1] for at in range(len(windows))]
+    scores = np.concatenate([network.log_probabilities(*window) for window in alone])
+    gradient = sum(network.gradient(inputs, targets) * (targets >= 0).sum() for inputs, targets in alone) / 3002
+    np.testing.assert_allclose(network.log_probabilities(*windows[:]), scores, atol=1e-12)
+    np.testing.assert_allclose(network.gradient(*windows[:]), gradient, atol=1e-12)
+
+
+def test_a_task_builds_the_encoder_only_to_spell(subwords):
+    some = pa.array(["the", "naïve", "x" * 100])
+    ids, _ = subwords.spell(some)
+    shipped = pickle.loads(pickle.dumps(subwords))
+    assert shipped._encoding is None
+    assert shipped.spell(some)[0].tolist() == ids.tolist()
+
+
+def test_copies_are_averaged_by_the_windows_they_saw():
+    copies = pa.record_batch({"at": [8, 8, 8], "values": [[1.0, 0.0], [2.0, 8.0], [7.0, 0.0]], "seen": [1, 3, 4]})
+    [mean] = language_model._average(iter([copies[:2], copies[2:]]))
+    assert mean.to_pylist() == [{"at": 8, "values": [35 / 8, 3.0]}]
+
+
+@pytest.mark.parametrize("frequent_words", [0, 50, 500_000])
+def test_frequent_and_rare_words_are_spelled_alike(spark, subwords, frequent_words):
+    texts = [*ODD_TEXTS, prose(5, 2000), prose(6, 2000)]
+    model = start_model(documents(spark, texts[:-1]), subwords)
+    found = by_id(encode_documents(documents(spark, texts), model, frequent_words))
+    for key, text in enumerate(texts):
+        ids, _ = subwords.spell(pa.array(words(text, lower=True), pa.string()))
+        assert found[key].symbols == model.network.symbols[ids].tobytes()
+
+
 def test_adam_follows_its_definition():
     vector, expected, mean, square = np.zeros(5), np.zeros(5), 0, 0
     optimizer = Adam(vector)
