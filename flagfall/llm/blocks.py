@@ -61,6 +61,12 @@ def _bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
+def release_freed_memory() -> None:
+    """Give the system back what Arrow's and the C allocator hold in reserve. A reused worker would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_blocks(batches: Iterator[pa.Array], max_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Cut batches of texts into blocks of at most `max_bytes`. A longer text is a block of its own."""
     for texts in batches:

@@ -3,6 +3,7 @@
 Only results of pure functions are kept. A new or lost worker therefore costs time, and changes no result.
 """
 
+from collections import deque
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -11,9 +12,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+from flagfall.llm.blocks import release_freed_memory
+
 T = TypeVar("T")
 
 _OFFSET_BYTES = 4
+_JOINED_BYTES = 2 << 20
 
 
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
@@ -30,32 +34,50 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
 
 
 class WordMemory:
-    """The results of `compute`, one per word, for the words met last: at most `max_bytes` of words."""
+    """The results of `compute`, one per word, for the words met last: at most `max_bytes` of words.
+
+    They are kept in segments, newest first. These are rewritten one at a time, so the whole is never held twice.
+    """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int):
         self._compute, self._max_bytes = compute, max_bytes
-        self._words = pa.array([], pa.string())
-        self._results = compute(self._words)
+        no_words = pa.array([], pa.string())
+        self._segments = deque([pa.record_batch({"word": no_words, "result": compute(no_words)})])
 
     def recall(self, words: pa.Array) -> pa.Array:
         """The result for each of some distinct words. Only those that aren't remembered are computed."""
-        position = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        is_met = position >= 0
-        is_new = np.ones(len(words), bool)
-        is_new[position[is_met]] = False
-        found = pa.concat_arrays([self._results.filter(is_met), self._compute(words.filter(is_new))])
-        results = found.take(np.argsort(np.concatenate([position[is_met], np.flatnonzero(is_new)])))
+        results, is_met = self._look_up(words)
 
         # The words of this block go first, and the others fill what room is left.
         room = self._max_bytes - _sizes(words).sum()
         if room >= 0:
-            stays = ~is_met & (np.cumsum(_sizes(self._words) * ~is_met) <= room)
-            self._words, self._results = (
-                pa.concat_arrays([words, self._words.filter(stays)]),
-                pa.concat_arrays([results, self._results.filter(stays)]),
-            )
+            older, self._segments = self._segments, deque([pa.record_batch({"word": words, "result": results})])
+            while older and room > 0:
+                segment = older.popleft()
+                is_other, is_met = ~is_met[: len(segment)], is_met[len(segment) :]
+                sizes = _sizes(segment["word"]) * is_other
+                self._append(segment.filter(is_other & (np.cumsum(sizes) <= room)))
+                room -= sizes.sum()
+                release_freed_memory()
         return results
 
+    def _look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The results of these words, and for each remembered word whether it is among them."""
+        known = pa.Table.from_batches(self._segments)
+        position = pc.index_in(known["word"], words)
+        is_met, met = position.is_valid(), position.drop_null().to_numpy()
+        is_new = np.ones(len(words), bool)
+        is_new[met] = False
+        release_freed_memory()
+        found = pa.concat_arrays([*known["result"].filter(is_met).chunks, self._compute(words.filter(is_new))])
+        return found.take(np.argsort(np.concatenate([met, np.flatnonzero(is_new)]))), is_met.to_numpy()
+
+    def _append(self, segment: pa.RecordBatch) -> None:
+        """Segments shrink as their words are met again, so small neighbours are joined."""
+        if self._segments[-1].nbytes + segment.nbytes <= _JOINED_BYTES:
+            segment = pa.concat_batches([self._segments.pop(), segment])
+        self._segments.append(segment)
+
 
 def _sizes(words: pa.Array) -> np.ndarray:
     return pc.binary_length(words).to_numpy() + _OFFSET_BYTES

@@ -13,7 +13,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from math import inf
 from sys import intern
 
@@ -24,7 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from flagfall.llm.blocks import Words, cut, offsets_of, spell_out, strings_of, text_blocks, with_computed
+from flagfall.llm.blocks import (
+    Words,
+    cut,
+    offsets_of,
+    release_freed_memory,
+    spell_out,
+    strings_of,
+    text_blocks,
+    with_computed,
+)
 from flagfall.llm.memory import WordMemory, per_worker
 from flagfall.llm.text import or_empty
 
@@ -34,6 +43,8 @@ _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_STEPS = 1 << 19
 _REMEMBERED_BYTES = 1 << 24
 _ENCODED_BYTES = 6 << 20
+_EXPANDED_BYTES = 1 << 19
+_UNPACKED_WORDS = 1 << 12
 _DECODED_AT_ONCE = 1 << 20
 
 
@@ -85,10 +96,10 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     def encode_blocks(batches: Iterator[pa.Array]) -> Iterator[tuple]:
         spellings, decoder = tools()
-        for texts in text_blocks(batches, _ENCODED_BYTES):
-            words = _marked_words(pa.array(model.mark(strings_of(texts)), pa.string()))
-            ids = spell_out(words, spellings.recall(words.distinct))
-            yield ids, pc.equal(decoder.decode(ids), texts)
+        for block in text_blocks(batches, _ENCODED_BYTES):
+            for texts, ids in _encode_in_parts(block, model, spellings):
+                yield ids, pc.equal(decoder.decode(ids), texts)
+            release_freed_memory()
 
     return with_computed(docs, or_empty("text"), encode_blocks, "piece_ids array<int>, round_trip boolean")
 
@@ -126,7 +137,8 @@ class SharedPrefixSearch:
         ids, ends = array("i"), array("i", [0])
         # One entry per trie level: the best forward score, that path's last piece, and the moves from there.
         stack, previous, impossible = [(0.0, "", self._moves[""])], "", -inf
-        for word in strings_of(words.take(order)):
+        stretches = (order[start : start + _UNPACKED_WORDS] for start in range(0, len(order), _UNPACKED_WORDS))
+        for word in chain.from_iterable(strings_of(words.take(stretch)) for stretch in stretches):
             shared = 0
             for ours, theirs in zip(word, previous):
                 if ours != theirs:
@@ -245,6 +257,22 @@ class _Decoder:
         return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(edges, offsets), stretches), "")
 
 
+def _encode_in_parts(block: pa.Array, model: PieceModel, spellings: WordMemory) -> Iterator[tuple]:
+    """Consecutive parts of a block, each with its ids. The words of all parts are searched together.
+
+    Marked texts and ids take several times the room of the texts, so only one part's exist at a time.
+    """
+    parts = list(text_blocks([block], _EXPANDED_BYTES))
+    split = [_marked_words(pa.array(model.mark(strings_of(texts)), pa.string())) for texts in parts]
+    pooled = pa.concat_arrays([words.distinct for words in split]).dictionary_encode()
+    release_freed_memory()
+    spelled, start = spellings.recall(pooled.dictionary), 0
+    release_freed_memory()
+    for texts, words in zip(parts, split):
+        yield texts, spell_out(words, spelled.take(pooled.indices.slice(start, len(words.distinct))))
+        start += len(words.distinct)
+
+
 def _as_text(encoded: pa.BinaryArray) -> pa.StringArray:
     try:
         return encoded.cast(pa.string())

@@ -1,6 +1,8 @@
 """Remembering words saves work, stays within its bound and changes no result."""
 
 import random
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 from uuid import uuid4
 
 import pyarrow as pa
@@ -43,6 +45,40 @@ def test_a_word_beyond_the_bound_displaces_nothing():
     assert asked == ["a", "x" * 20, "x" * 20]
 
 
+def long_words(numbers):
+    """Words that count as 1,000 bytes each."""
+    return pa.array([f"{number:0996}" for number in numbers], pa.string())
+
+
+def test_a_large_memory_keeps_exactly_the_words_met_last():
+    rng, asked, remembered = random.Random(2), [], []
+
+    def echo(words):
+        asked[:] = map(int, words.to_pylist())
+        return words
+
+    memory = WordMemory(echo, 5_000_000)
+    for _ in range(40):
+        numbers = rng.sample(range(12_000), rng.choice([0, 3, 700, 2000]))
+        assert memory.recall(long_words(numbers)) == long_words(numbers)
+        assert sorted(asked) == sorted(set(numbers) - set(remembered))
+        remembered = list(dict.fromkeys(numbers + remembered))[:5000]
+
+
+def held_and_peak_bytes():
+    memory = WordMemory(lambda words: words, 16_000_000)
+    for start in range(0, 20_000, 500):
+        memory.recall(long_words(range(start, start + 500)))
+    return pa.total_allocated_bytes(), pa.default_memory_pool().max_memory()
+
+
+def test_what_is_remembered_is_never_held_twice():
+    # Arrow reports the peak of the whole process, so this needs a new one.
+    with ProcessPoolExecutor(1, get_context("spawn")) as pool:
+        held, peak = pool.submit(held_and_peak_bytes).result()
+    assert peak < 1.5 * held
+
+
 def test_tasks_of_one_worker_share_what_it_built(spark):
     identity, n_tasks = per_worker(spark, lambda: uuid4().hex), 8 * spark.sparkContext.defaultParallelism
 

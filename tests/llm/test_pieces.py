@@ -1,6 +1,7 @@
 """The shared-prefix search must give the SentencePiece library's ids, and decoding must undo it."""
 
 import random
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -34,6 +35,26 @@ def test_odd_long_and_repeated_texts(spark, model, library):
     assert [row.round_trip for row in rows] == [pieces.MARK not in (text or "") for text in texts]
 
 
+def test_a_large_batch_is_expanded_a_part_at_a_time(spark, model, library):
+    def mark(texts):
+        if sum(map(len, texts)) > 1 << 20:
+            raise MemoryError("Over a megabyte of text is expanded at once.")
+        return model.mark(texts)
+
+    texts = [text for seed in range(40) for text in (prose(seed, 10_000), "", f"word{seed} ")]
+    assert sum(map(len, texts)) > 1 << 20
+
+    rows = sorted(pieces.encode(documents(spark, texts).coalesce(1), replace(model, mark=mark)).collect())
+    assert [row.piece_ids for row in rows] == library.encode(texts)
+    assert all(row.round_trip for row in rows)
+
+
+def test_empty_texts_around_one_that_is_longer_than_a_part(spark, model, library):
+    texts = ["", prose(5, 200_000), None, ""]
+    rows = sorted(pieces.encode(documents(spark, texts).coalesce(1), model).collect())
+    assert [row.piece_ids for row in rows] == library.encode([text or "" for text in texts])
+
+
 def test_tables_without_any_piece(spark, model):
     assert pieces.decode(pieces.encode(documents(spark, []), model), model).collect() == []
     assert pieces.encode(documents(spark, [(None, None)]), model).collect() == [(None, None, [], True)]
