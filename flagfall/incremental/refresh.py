warehouse_catch_up: search the raw trips once per refresh

Symptom: Moving the run date or adding a zone read the whole raw table three to six times to add a few trips.
Evidence: The fact and each mart searched for the same trips on their own, once for the date and once for the zones. On 4.18M trips, three refreshes made 12 raw scans and read 50,191,032 rows in 103 stages.
Fix: The fact finds both kinds of trip in one scan, and the marts read the rows it has just stored. A mart that missed a refresh still catches up from the raw table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 769 -> 670 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.79 -> 4.43 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2579 -> 2384 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 58.79 -> 26.59 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 796 -> 690 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.75 -> 4.41 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -8,15 +8,18 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from datetime import date, datetime
 from functools import partial
+from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.cluster import in_parallel, materialize, union_all
 from flagfall.functions.clock import wall_clock
 from flagfall.functions.validity import pickup_bound
 from flagfall.operators import marts
-from flagfall.operators.fact import dim_vendors, dim_zones, fact_from_raw, with_zone_attributes
+from flagfall.operators.fact import dim_vendors, dim_zones, fact_from_raw, fact_trips, with_zone_attributes
+from flagfall.operators.staging import stage_trips, valid_trips
 from flagfall.plans.warehouse import INCREMENTAL, Warehouse
 from flagfall.schemas import FACT_MONTH, RAW_SCHEMA
 from flagfall.sources.ledger import LOAD_HISTORY, Ledger
@@ -28,6 +31,19 @@ from flagfall.sources.tables import TableSet
 _ZONES = "zones"
 
 
+class Step(NamedTuple):
+    """The fact rows and files that take a table from the state `before` to the state `after`.
+
+    Tables that note the same state cover the same trips, so one step serves them all.
+    Without `before`, the rows replace whatever a table holds.
+    """
+
+    before: str | None
+    after: str
+    trips: DataFrame
+    new_paths: list[str]
+
+
 class IncrementalTable(ABC):
     """A table derived from fact rows, stored below `root` with a ledger of the files it covers."""
 
@@ -50,7 +66,7 @@ class IncrementalTable(ABC):
         """Build from scratch. `covered_files` is the load history behind `fact`."""
         tables = self.tables()
         self._start(tables, fact, covered_files)
-        tables.publish()
+        tables.publish(state=None)
 
     def add_files(self, fact: DataFrame, paths: Iterable[str], added_at: datetime) -> list[str]:
         """Take in the fact rows of those `paths` that aren't covered yet, and return these paths."""
@@ -58,37 +74,32 @@ class IncrementalTable(ABC):
         new_paths = Ledger(tables).unrecorded(paths)
         if new_paths:
             self._add(tables, fact.where(F.col("source_file").isin(new_paths)), new_paths, added_at)
-            tables.publish()
+            tables.publish(state=None)
         return new_paths
 
-    def catch_up(self, raw: TableSet, zones: DataFrame, run_date: date, added_at: datetime) -> None:
+    def catch_up(
+        self, raw: TableSet, zones: DataFrame, run_date: date, added_at: datetime, taken: Step | None = None
+    ) -> Step:
         """Make the table equal to a rebuild from `raw` for these zones and this run date, adding only what it lacks.
 
         It starts anew only if stored trips may have to go or change: after loaded rows were replaced, a zone
         was changed or removed, or the run date moved back. With nothing new, nothing is written.
+
+        `taken` is the step by which another table has just caught up to the same arguments. Where it fits this
+        table too, `raw` is not read again. It doesn't fit one that has missed a refresh.
         """
-        tables, history = self.tables(), Ledger(raw).entries()
-        known_date = date.fromisoformat(tables.notes.get("run_date", date.max.isoformat()))
-        everything, known_zones = raw.read(TRIPS, RAW_SCHEMA), tables.read(_ZONES, zones.schema)
-        can_continue = known_date <= run_date and tables.notes["restatements"] == restatements(raw)
-        if can_continue and known_zones.subtract(zones).isEmpty():
-            unseen = history.select("source_file").subtract(Ledger(tables).entries().select("source_file"))
-            new_paths = [path for (path,) in unseen.collect()]
-            covered = everything.where(~F.col("_source_file").isin(new_paths))
-            additions = [fact_from_raw(rows_of_files(raw, new_paths), zones, run_date)] if new_paths else []
-            if known_date < run_date:
-                was_ahead = F.col("pickup_datetime") >= wall_clock(pickup_bound(known_date))
-                additions.append(fact_from_raw(covered, zones, run_date).where(was_ahead))
-            if not zones.subtract(known_zones).isEmpty():
-                additions.append(_in_gained_zones(fact_from_raw(covered, zones, known_date), zones, known_zones))
-            if not additions and self._is_current(tables):
-                return
-            nothing = fact_from_raw(everything.limit(0), zones, run_date)
-            self._add(tables, union_all([nothing, *additions]), new_paths, added_at)
+        tables = self.tables()
+        fits = taken is not None and taken.before in (None, tables.notes.get("state"))
+        step = taken if fits else _next_step(tables, raw, zones, run_date)
+        if step.before == step.after and self._is_current(tables):
+            return step
+        if step.before is None:
+            self._start(tables, step.trips, Ledger(raw).entries())
         else:
-            self._start(tables, fact_from_raw(everything, zones, run_date), history)
+            self._add(tables, step.trips, step.new_paths, added_at)
         tables.replace(_ZONES, zones)
-        tables.publish(restatements=restatements(raw), run_date=run_date.isoformat())
+        tables.publish(restatements=restatements(raw), run_date=run_date.isoformat(), state=(taken or step).after)
+        return step
 
     def _start(self, tables: TableSet, fact: DataFrame, covered_files: DataFrame) -> None:
         writes = [partial(self._rebuild, tables, fact), partial(tables.replace, LOAD_HISTORY, covered_files)]
@@ -116,6 +127,22 @@ class IncrementalFact(IncrementalTable):
     name = "fct_trips"
     _PARTITIONS = (FACT_MONTH, "refresh_no")
 
+    def catch_up(
+        self, raw: TableSet, zones: DataFrame, run_date: date, added_at: datetime, taken: Step | None = None
+    ) -> Step:
+        """Returns added trips as stored, so that the marts need not search `raw` for them again.
+
+        A rebuild's trips still come from `raw`. The whole fact is hardly fewer rows to read, and its
+        different order would change the last digits of the marts' sums.
+        """
+        earlier = self.tables().folders(self.name)
+        step = super().catch_up(raw, zones, run_date, added_at, taken)
+        if step.before is None:
+            return step
+        tables = self.tables()
+        added = [partition for partition in tables.folders(self.name) if partition not in earlier]
+        return step._replace(trips=tables.read(self.name, only=added))
+
     def _rebuild(self, tables: TableSet, fact: DataFrame) -> None:
         tables.replace(self.name, fact.withColumn("refresh_no", F.lit(0)), self._PARTITIONS)
 
@@ -168,24 +195,49 @@ class IncrementalVendorMart(IncrementalTable):
 def refresh_warehouse(warehouse: Warehouse, lookups: Lookups, run_date: date, added_at: datetime) -> None:
     """Bring the fact and both marts of the layer `incremental` up to one version of the raw table.
 
-    Unlike a build, a refresh runs no checks on trips and holds nothing back.
+    Unlike a build, a refresh runs no checks on trips and holds nothing back. The fact goes first, and the marts
+    take in the trips that it has just gained.
     """
     for lookup in lookups:
         require_unique_key(lookup)
     spark, root, raw = warehouse.spark, f"{warehouse.root}/{INCREMENTAL}", warehouse.raw.tables()
-    kept_up = (
-        IncrementalFact(spark, f"{root}/fact"),
+    fact = IncrementalFact(spark, f"{root}/fact")
+    both_marts = (
         IncrementalRevenueMart(spark, f"{root}/revenue"),
         IncrementalVendorMart(spark, f"{root}/vendors", dim_vendors(lookups.vendors)),
     )
     zones = dim_zones(lookups.zones)
-    in_parallel(spark, [partial(table.catch_up, raw, zones, run_date, added_at) for table in kept_up])
-    for table in kept_up:
+    step = fact.catch_up(raw, zones, run_date, added_at)
+    in_parallel(spark, [partial(mart.catch_up, raw, zones, run_date, added_at, step) for mart in both_marts])
+    for table in (fact, *both_marts):
         warehouse.catalog.publish_table(INCREMENTAL, table.name, table.tables())
 
 
-def _in_gained_zones(fact: DataFrame, zones: DataFrame, known_zones: DataFrame) -> DataFrame:
-    """The trips with an end in a zone that `known_zones` lacks."""
+def _next_step(tables: TableSet, raw: TableSet, zones: DataFrame, run_date: date) -> Step:
+    """What the table stored in `tables` lacks. Its trips take at most one pass over `raw`."""
+    known_date = date.fromisoformat(tables.notes.get("run_date", date.max.isoformat()))
+    everything, known_zones = raw.read(TRIPS, RAW_SCHEMA), tables.read(_ZONES, zones.schema)
+    can_continue = known_date <= run_date and tables.notes["restatements"] == restatements(raw)
+    if not (can_continue and known_zones.subtract(zones).isEmpty()):
+        return Step(None, uuid4().hex, fact_from_raw(everything, zones, run_date), [])
+
+    unseen = Ledger(raw).entries().select("source_file").subtract(Ledger(tables).entries().select("source_file"))
+    new_paths = [path for (path,) in unseen.collect()]
+    additions = [fact_from_raw(rows_of_files(raw, new_paths), zones, run_date)] if new_paths else []
+    covered = valid_trips(stage_trips(everything.where(~F.col("_source_file").isin(new_paths))), run_date)
+    was_ahead = F.col("pickup_datetime") >= wall_clock(pickup_bound(known_date))
+    if not zones.subtract(known_zones).isEmpty():
+        additions.append(fact_trips(_in_gained_zones(covered, zones, known_zones, or_where=was_ahead), zones))
+    elif known_date < run_date:
+        additions.append(fact_trips(covered.where(was_ahead), zones))
+
+    state = tables.notes.get("state") or uuid4().hex
+    nothing = fact_from_raw(everything.limit(0), zones, run_date)
+    return Step(state, uuid4().hex if additions else state, union_all([nothing, *additions]), new_paths)
+
+
+def _in_gained_zones(trips: DataFrame, zones: DataFrame, known_zones: DataFrame, or_where: Column) -> DataFrame:
+    """The trips between `zones` that have an end in a zone that `known_zones` lacks, or that meet `or_where`."""
     marked = zones.join(known_zones.select("location_id", F.lit(True).alias("was_known")), "location_id", "left")
-    trips = with_zone_attributes(fact, materialize(marked), ["was_known"])
-    return trips.where(F.isnull("pu_was_known") | F.isnull("do_was_known")).select(fact.columns)
+    ends = with_zone_attributes(trips, materialize(marked), ["was_known"])
+    return ends.where(F.isnull("pu_was_known") | F.isnull("do_was_known") | or_where).select(trips.columns)

@@ -1,3 +1,4 @@
+import json
 import os
 
 import pytest
@@ -83,3 +84,25 @@ def session_setting(spark):
     yield change
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def rows_read(spark, tmp_path_factory):
+    """Counts, from Spark's event log, the rows that tasks have read from files since it was last called."""
+    folder, context, jvm = tmp_path_factory.mktemp("events"), spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "reads", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+    )
+
+    def count() -> int:
+        context.listenerBus().waitUntilEmpty()
+        tasks = [json.loads(line) for line in events if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
+        return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks if "Task Metrics" in task)
+
+    listener.start()
+    context.addSparkListener(listener)
+    with (folder / "reads.inprogress").open("rb") as events:
+        yield count
+    context.removeSparkListener(listener)
+    listener.stop()

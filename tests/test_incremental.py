@@ -25,11 +25,23 @@ from tests.tables import (
     fact_frame,
     lookups,
     raw_frame,
+    raw_layout,
     staged_frame,
     trip,
+    write_file,
     zone_frame,
 )
 
+DECEMBER, NEXT_JANUARY = date(2026, 12, 1), date(2027, 1, 31)
+GROWN_ZONES = [*ZONES, (7, "Hills", "Newtown", "Outer")]
+
+
+def adopted(spark, folder, trips):
+    write_file(folder / "existing.parquet", raw_layout(trips))
+    warehouse = Warehouse.scratch(spark)
+    warehouse.raw.adopt(str(folder / "existing.parquet"))
+    return warehouse
+
 
 def load(warehouse, month, trips):
     warehouse.landing.land(raw_frame(warehouse.spark, trips), landing_path(month))
@@ -74,6 +86,50 @@ def test_following_the_raw_table_equals_a_rebuild(spark):
     assert_refresh_equals_rebuild(warehouse)
 
 
+def test_catching_up_reads_raw_trips_once_and_the_marts_only_what_the_fact_gained(spark, tmp_path, rows_read):
+    n_trips = 5000
+    warehouse = adopted(spark, tmp_path, [trip()] * n_trips + [trip("2026-11-01"), trip("2027-01-01"), trip(do=7)])
+    passes = []
+    for run_date, zones in ((RUN_DATE, ZONES), (DECEMBER, ZONES), *[(NEXT_JANUARY, GROWN_ZONES)] * 2):
+        refresh_warehouse(warehouse, lookups(spark, zones), run_date, LOADED_AT)
+        passes.append(rows_read() // n_trips)
+    assert passes == [3, 1, 1, 0]
+
+
+def test_odd_trips_left_out_for_their_date_or_their_zones_are_each_added_once(spark, tmp_path):
+    days = ("2024-01-05", "2026-10-31 23:59:59", "2026-11-01", "2027-01-01")
+    routes = ((1, 2), (7, 2), (1, 7), (7, 7), (7, 999), (None, 7))
+    gaps = ({}, {"vendorid": None}, {"total_amount": None, "fare_amount": None}, {"_source_file": None})
+    trips = [trip(day, pu=pu, do=do, **gap) for day in days for pu, do in routes for gap in gaps]
+    warehouse = adopted(spark, tmp_path, [*trips, *trips, trip(None, None, pu=7), trip("2026-11-02", -1, pu=7)])
+    assert_refresh_equals_rebuild(warehouse)
+    assert_refresh_equals_rebuild(warehouse, DECEMBER, [*ZONES, (7, None, "", None)])
+
+
+def test_a_mart_that_missed_a_refresh_makes_up_for_it_and_follows_the_fact_again(spark, tmp_path, rows_read):
+    n_trips = 5000
+    ahead = [trip(day) for day in ("2026-11-01", "2026-12-01", "2027-01-01")]
+    warehouse = adopted(spark, tmp_path, [trip()] * n_trips + ahead)
+    refresh_warehouse(warehouse, lookups(spark), RUN_DATE, LOADED_AT)
+    with patch.object(IncrementalRevenueMart, "_absorb", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        refresh_warehouse(warehouse, lookups(spark), date(2026, 11, 1), LOADED_AT)
+    assert_refresh_equals_rebuild(warehouse, DECEMBER)
+
+    rows_read()
+    refresh_warehouse(warehouse, lookups(spark), NEXT_JANUARY, LOADED_AT)
+    assert rows_read() // n_trips == 1
+
+
+def test_a_refresh_doesnt_repeat_a_file_that_a_mart_took_in_alone(spark):
+    warehouse, path = Warehouse.scratch(spark), landing_path(FEBRUARY)
+    load(warehouse, JANUARY, [trip()])
+    refresh_warehouse(warehouse, lookups(spark), RUN_DATE, LOADED_AT)
+    load(warehouse, FEBRUARY, [trip()])
+    mart = IncrementalRevenueMart(spark, f"{warehouse.root}/incremental/revenue")
+    assert mart.add_files(fact_frame(spark, [trip(_source_file=path)]), [path], LOADED_AT) == [path]
+    assert_refresh_equals_rebuild(warehouse)
+
+
 def test_catching_up_doesnt_open_earlier_loads(spark, tmp_path):
     warehouse, mart = Warehouse(spark, str(tmp_path)), IncrementalRevenueMart(spark, str(tmp_path / "mart"))
     load(warehouse, JANUARY, [trip()])
