@@ -83,12 +83,14 @@ def backfill(
     A month counts as loaded only if it brought rows. One that came empty before is fetched again.
     """
     raw, landing = warehouse.raw, warehouse.landing
-    gaps = [gap.file_month for gap in pending_months(raw.rows(), first_month, run_date, lag_months).collect()]
+    gaps = [gap.file_month for gap in pending_months(raw.files(), first_month, run_date, lag_months).collect()]
     land_months(publisher, landing, gaps)
-    raw.load_new_files(landing, loaded_at, among=set(landing.paths()) & set(map(landing_path, gaps)))
+    loaded = raw.load_new_files(landing, loaded_at, among=set(landing.paths()) & set(map(landing_path, gaps)))
 
-    filled = rows_of_files(raw.tables(), list(map(landing_path, gaps))).select("_source_file").distinct().collect()
-    unfilled = [month for month in gaps if (landing_path(month),) not in filled]
+    # A load stores nothing for a file without rows, so a listing shows which gaps it filled.
+    stored = raw.tables()
+    filled = {path for path in loaded if rows_of_files(stored, [path]).inputFiles()}
+    unfilled = [month for month in gaps if landing_path(month) not in filled]
     offered_since = [month for month in filter(publisher.offers, unfilled) if not publisher.read_month(month).isEmpty()]
     replace_months(publisher, landing, raw, offered_since, loaded_at)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from flagfall.cluster import in_parallel, local_frame
 from flagfall.functions.months import PUBLICATION_LAG_MONTHS, add_months, due_months, landing_path, with_file_month
+from flagfall.schemas import RAW_MONTH
 from flagfall.sources.landing import LandingZone
 from flagfall.sources.publisher import Publisher
 from flagfall.sources.raw_table import RawTable
@@ -78,7 +79,10 @@ def replace_months(
 def pending_months(
     raw: DataFrame, first_month: date, run_date: date, lag_months: int = PUBLICATION_LAG_MONTHS
 ) -> DataFrame:
-    """The due months from which the raw table has no file. Trips filed under another month don't count."""
+    """The due months from which the raw table has no file. Trips filed under another month don't count.
+
+    `raw` may hold a row per trip or per file. Paths are parsed only if it lacks their stored month.
+    """
     due = local_frame(
         raw.sparkSession,
         [
@@ -87,5 +91,8 @@ def pending_months(
         ],
         "file_month date, due_date date, landing_path string",
     )
-    present = with_file_month(raw.select("_source_file").distinct(), "_source_file")
+    if RAW_MONTH in raw.columns:
+        present = raw.select(RAW_MONTH).distinct().toDF("file_month")
+    else:
+        present = with_file_month(raw.select("_source_file").distinct(), "_source_file")
     return due.join(present, "file_month", "left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flagfall.cluster import local_frame
 from flagfall.functions.months import file_month
-from flagfall.schemas import LOAD_HISTORY_SCHEMA, RAW_PARTITIONS, RAW_SCHEMA
+from flagfall.schemas import LOAD_HISTORY_SCHEMA, RAW_MONTH, RAW_PARTITIONS, RAW_SCHEMA
 from flagfall.sources.conform import as_raw_rows
 from flagfall.sources.landing import LandingZone
 from flagfall.sources.ledger import LOAD_HISTORY, Ledger
@@ -45,6 +45,18 @@ class RawTable:
         """The raw columns, without those of the partitions."""
         return self.tables().read(TRIPS, empty_schema=RAW_SCHEMA).drop(*RAW_PARTITIONS)
 
+    def files(self) -> DataFrame:
+        """The stored month of each file that has rows. The partitions' names tell, so no trip is read.
+
+        Adopted rows have no partitions until they are laid out, and give each trip's path instead.
+        """
+        tables = self.tables()
+        if TRIPS in tables and not tables.partition_columns(TRIPS):
+            return self.rows().select("_source_file")
+        months = [[partition.split("/")[0].removeprefix(f"{RAW_MONTH}=")] for partition in tables.folders(TRIPS)]
+        # The name of the partition for files without a month is no date, and becomes null.
+        return local_frame(self.spark, months, f"{RAW_MONTH} string").select(F.col(RAW_MONTH).try_cast("date"))
+
     def history(self) -> DataFrame:
         return Ledger(self.tables()).entries()
 

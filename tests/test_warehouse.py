@@ -28,7 +28,9 @@ from tests.tables import (
     offer_month,
     old_layout,
     raw_frame,
+    raw_layout,
     trip,
+    write_file,
 )
 
 GOOD_MONTH = [trip(), trip(), trip(pu=4, vendorid=2), trip(dropoff=-5), trip(do=999)]
@@ -168,6 +170,42 @@ def test_a_backfill_fetches_a_month_that_first_came_empty(spark, warehouse, publ
     assert february() is MonthStatus.LOADED and warehouse.read("fct_trips").count() == 3
 
 
+def test_a_backfill_finds_its_gaps_without_reading_loaded_trips(spark, warehouse, publisher, tmp_path, rows_read):
+    n_trips = 1000
+    load(warehouse, JANUARY, [trip()] * n_trips)
+    offer_month(tmp_path, FEBRUARY, new_layout([trip()] * n_trips))
+    rows_read()
+    with patch.object(Warehouse, "build"):
+        first = backfill(warehouse, publisher, lookups(spark), JANUARY, JUNE, LOADED_AT)
+        assert rows_read() // n_trips == len(["land", "load"])
+        second = backfill(warehouse, publisher, lookups(spark), JANUARY, JUNE, LOADED_AT)
+        assert rows_read() == 0
+    assert list(first.months.values()) == ["present", "loaded", "unavailable"]
+    assert list(second.months.values()) == ["present", "present", "unavailable"]
+
+
+def test_a_backfill_judges_odd_paths_alike_before_and_after_they_are_laid_out(spark, warehouse, tmp_path):
+    # These paths are made up for the test. Only the first declares a due month.
+    paths = ["resent/yellow_tripdata_2024-02/yellow_tripdata_2024-03.parquet", "YELLOW_TRIPDATA_2024-01.parquet"]
+    paths += ["yellow_tripdata_2024-13.parquet", "yellow_tripdata_0000-01.parquet", "", None]
+    write_file(tmp_path / "existing.parquet", raw_layout([trip(None, None, _source_file=path) for path in paths] * 2))
+    warehouse.raw.adopt(str(tmp_path / "existing.parquet"))
+    no_offers = FolderPublisher(spark, str(tmp_path / "source"))
+    with patch.object(Warehouse, "build"):
+        for _ in range(2):
+            months = backfill(warehouse, no_offers, lookups(spark), JANUARY, JUNE, LOADED_AT).months
+            assert list(months.values()) == ["unavailable", "present", "unavailable"]
+            warehouse.raw.lay_out()
+
+
+def test_a_backfill_refills_a_month_that_was_revised_to_nothing(spark, warehouse, publisher):
+    load(warehouse, JANUARY, [trip()])
+    warehouse.landing.land(raw_frame(spark, []), landing_path(JANUARY))
+    warehouse.raw.reload_files(warehouse.landing, [landing_path(JANUARY)], LOADED_AT)
+    report = backfill(warehouse, publisher, lookups(spark), JANUARY, APRIL, LOADED_AT)
+    assert report.months == {JANUARY: MonthStatus.LOADED} and warehouse.read("fct_trips").count() == 3
+
+
 def test_views_follow_a_stream_and_what_they_read_is_never_unused(spark, warehouse):
     load(warehouse, JANUARY, GOOD_MONTH)
     warehouse.publish_views(RUN_DATE)
